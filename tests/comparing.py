@@ -48,6 +48,7 @@ def assert_rows(actual, expected):
 
 def assert_matches_sql(result, data_dir, sql):
     actual, expected = result.toArrow(), run_sql(data_dir, sql)
+    assert len(expected) > 0, "the comparison would be empty"
     assert actual.column_names == expected.column_names
     assert_rows(actual, expected)
 

@@ -2,7 +2,9 @@ import os
 
 import pytest
 
-from tickloom.session import build_session
+from tests.odd_market import write_odd_market
+from tickloom.operators.series import SEGMENT_ROWS_SETTING
+from tickloom.session import build_session, scoped_settings
 
 
 @pytest.fixture(scope="session")
@@ -13,15 +15,35 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": 4,
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            # Far from UTC and off the full hour, so that any dependence on the session's zone shows.
-            "spark.sql.session.timeZone": "Pacific/Chatham",
+            "spark.python.sql.dataFrameDebugging.enabled": False,
         },
     )
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture(autouse=True)
+def remote_time_zone(request):
+    """Run every Spark test far from UTC and off the full hour, so that any dependence on the session's zone shows."""
+    if "spark" in request.fixturenames:
+        request.getfixturevalue("spark").conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
+
+
+@pytest.fixture
+def short_segments(spark):
+    """Cut even small series into many segments."""
+    with scoped_settings(spark, {SEGMENT_ROWS_SETTING: 7}):
+        yield
+
+
+@pytest.fixture(scope="session")
+def sample_market():
+    """The market tables at a scale that is large enough for statistics."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
 @pytest.fixture(scope="session")
-def data_root():
-    """The folder that holds the market tables at several scales."""
-    return os.environ["TEST_DATA_DIR"]
+def odd_market(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd_market")
+    write_odd_market(folder)
+    return str(folder)

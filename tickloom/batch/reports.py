@@ -23,7 +23,7 @@ def replay_feed_folder(
 ) -> None:
     """Write the reports that watching a feed folder would have given. A second run replaces them."""
     chosen = find_analysis(analysis, signed_single_loss)
-    chosen.write_reports(chosen.over_lines(read_feed(spark, input_folder, layout), windows, on_error), output_folder)
+    chosen.write_reports(chosen.measure(read_feed(spark, input_folder, layout), windows, on_error), output_folder)
 
 
 def quarantine_bad_input(lines: DataFrame, path: str) -> DataFrame:

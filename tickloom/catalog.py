@@ -1,10 +1,10 @@
-"""The four analyses by name: what each asks of a quote, what it computes and how it is reported."""
+"""The four analyses by name: what each asks of a quote, what it concludes and how that is reported."""
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import Windows
@@ -12,6 +12,7 @@ from tickloom.functions.text import pair_line
 from tickloom.functions.wire import BAR_FIELDS, VOLUME_ONLY, QuoteRule
 from tickloom.operators import analyses
 from tickloom.operators.quotes import parse_ticks
+from tickloom.operators.totals import window_measures
 from tickloom.sinks.reports import write_window_pairs, write_window_report
 
 
@@ -20,32 +21,38 @@ class Analysis:
     """``pair_value`` names the column reported for every symbol. Without it a window's report is its ``message``."""
 
     rule: QuoteRule
-    compute: Callable[[DataFrame, Windows], DataFrame]
+    conclude: Callable[[DataFrame], DataFrame]
     pair_value: str | None = None
 
-    def over_lines(self, lines: DataFrame, windows: Windows, on_error: str) -> DataFrame:
-        """Parse feed lines and analyse them by their time of arrival."""
-        return self.compute(parse_ticks(lines, self.rule, on_error), windows)
+    def over_ticks(self, ticks: DataFrame, windows: Windows) -> DataFrame:
+        return self.conclude(window_measures(ticks, self.rule.needs, windows))
 
-    def report_line(self) -> Column:
-        return pair_line(F.col("symbol"), F.col(self.pair_value)) if self.pair_value else F.col("message")
+    def measure(self, lines: DataFrame, windows: Windows, on_error: str) -> DataFrame:
+        """Parse feed lines and aggregate them, by their time of arrival, into what :attr:`conclude` takes."""
+        return window_measures(parse_ticks(lines, self.rule, on_error), self.rule.needs, windows)
 
-    def write_reports(self, results: DataFrame, folder: str) -> None:
+    def report_lines(self, measures: DataFrame) -> DataFrame:
+        """The reports' text, as ``window_end_ms`` and ``line``."""
+        line = pair_line(F.col("symbol"), F.col(self.pair_value)) if self.pair_value else F.col("message")
+        return self.conclude(measures).select("window_end_ms", line.alias("line"))
+
+    def write_reports(self, measures: DataFrame, folder: str) -> None:
         if self.pair_value:
-            write_window_pairs(results, folder, self.pair_value)
+            write_window_pairs(self.conclude(measures), folder, self.pair_value)
         else:
-            write_window_report(results, folder)
+            write_window_report(self.conclude(measures), folder)
 
 
 _CLOSE = QuoteRule(needs=("close",), checks=BAR_FIELDS)
 _OPEN_AND_CLOSE = QuoteRule(needs=("open", "close"), checks=BAR_FIELDS)
 
 ANALYSES = {
-    "moving_average": Analysis(_CLOSE, analyses.moving_average, "avg_close"),
-    "max_profit": Analysis(_OPEN_AND_CLOSE, analyses.max_profit),
-    "rsi": Analysis(_OPEN_AND_CLOSE, analyses.rsi, "rsi"),
-    "highest_volume": Analysis(VOLUME_ONLY, analyses.highest_volume),
+    "moving_average": Analysis(_CLOSE, analyses.conclude_moving_average, "avg_close"),
+    "max_profit": Analysis(_OPEN_AND_CLOSE, analyses.conclude_max_profit),
+    "rsi": Analysis(_OPEN_AND_CLOSE, analyses.conclude_rsi, "rsi"),
+    "highest_volume": Analysis(VOLUME_ONLY, analyses.conclude_highest_volume),
 }
+RULES = {name: analysis.rule for name, analysis in ANALYSES.items()}
 
 
 def find_analysis(name: str, signed_single_loss: bool = False) -> Analysis:
@@ -56,4 +63,4 @@ def find_analysis(name: str, signed_single_loss: bool = False) -> Analysis:
         return ANALYSES[name]
     if name != "rsi":
         raise ValueError("signed_single_loss applies only to rsi")
-    return replace(ANALYSES[name], compute=partial(analyses.rsi, signed_single_loss=True))
+    return replace(ANALYSES[name], conclude=partial(analyses.conclude_rsi, signed_single_loss=True))

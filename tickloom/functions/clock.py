@@ -40,11 +40,8 @@ class Windows:
         return self.slide_seconds * SECOND_MS
 
     @property
-    def length_text(self) -> str:
-        """The length in words, such as ``10 minutes``."""
-        minutes, rest = divmod(self.length_seconds, 60)
-        amount, unit = (self.length_seconds, "second") if rest else (minutes, "minute")
-        return f"{amount} {unit}" if amount == 1 else f"{amount} {unit}s"
+    def offset_ms(self) -> int:
+        return self.offset_seconds * SECOND_MS
 
 
 TEN_MINUTES = Windows()
@@ -61,13 +58,14 @@ def output_id(window: str = "window") -> Column:
     return F.unix_millis(f"{window}.end").alias("window_end_ms")
 
 
-def window_ends_ms(time: Column | str, windows: Windows = TEN_MINUTES) -> Column:
-    """Ascending array of the ends of the windows that hold ``time``."""
-    millis = F.unix_millis(time)
-    offset_ms = windows.offset_seconds * SECOND_MS
-    first = floor_ms(millis, windows.slide_ms, offset_ms + windows.length_ms) + windows.slide_ms
-    last = floor_ms(millis, windows.slide_ms, offset_ms) + windows.length_ms
-    return F.sequence(first, last, F.lit(windows.slide_ms))
+def first_window_end_ms(time: Column | str, windows: Windows = TEN_MINUTES) -> Column:
+    """End of the earliest window that holds ``time``."""
+    return floor_ms(F.unix_millis(time), windows.slide_ms, windows.offset_ms + windows.length_ms) + windows.slide_ms
+
+
+def last_window_end_ms(time: Column | str, windows: Windows = TEN_MINUTES) -> Column:
+    """End of the latest window that holds ``time``."""
+    return floor_ms(F.unix_millis(time), windows.slide_ms, windows.offset_ms) + windows.length_ms
 
 
 def floor_ms(millis: Column, step_ms: int, offset_ms: int = 0) -> Column:

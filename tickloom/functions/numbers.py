@@ -29,13 +29,9 @@ def clipped(value: Column, low: float, high: float) -> Column:
 
 def number_text(value: Column) -> Column:
     """The shortest text that reads back as ``value``: ``4200.0``, ``17.25``, ``5.0E-4``, ``1.25E7``, ``NaN``."""
-    text = value.cast("string")
     # Before version 19, Java prints needless digits for some very large and very small numbers.
     suspect = (value != 0) & ~F.abs(value).between(1e-3, 1e15) & is_finite(value)
-    shorter = [_scientific_if_exact(value, digits) for digits in (15, 16, 17)]
-    return F.when(suspect, F.coalesce(*shorter, text)).otherwise(text)
-
-
-def _scientific_if_exact(value: Column, digits: int) -> Column:
-    padded = F.format_string(f"%.{digits - 1}E", value)
-    return F.when(padded.cast("double") == value, F.regexp_replace(padded, r"(\.\d+?)0*E\+?(-?)0*", "$1E$2"))
+    attempts = F.transform(F.lit(["%.14E", "%.15E", "%.16E"]), lambda layout: F.printf(layout, value))
+    exact = F.get(F.filter(attempts, lambda attempt: attempt.cast("double") == value), 0)
+    unpadded = F.regexp_replace(exact, r"(\.\d+?)0*E\+?(-?)0*", "$1E$2")
+    return F.coalesce(F.when(suspect, unpadded), value.cast("string"))

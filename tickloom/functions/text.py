@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import TEN_MINUTES, Windows
 from tickloom.functions.numbers import number_text
 
 # Report formats and the field order of an exported tick. Readers of the reports depend on them to the letter.
@@ -18,15 +17,21 @@ def pair_line(symbol: Column, value: Column) -> Column:
     return F.format_string(PAIR_FORMAT, symbol, number_text(value))
 
 
-def profit_message(symbol: Column, profit: Column, windows: Windows = TEN_MINUTES) -> Column:
+def profit_message(symbol: Column, profit: Column, window_seconds: Column) -> Column:
     found = F.format_string(PROFIT_FORMAT, symbol, number_text(profit))
-    return F.when(profit > 0, found).otherwise(NO_PROFIT_FORMAT % windows.length_text)
+    return F.when(profit > 0, found).otherwise(F.format_string(NO_PROFIT_FORMAT, duration_text(window_seconds)))
 
 
 def volume_message(symbol: Column, total_volume: Column) -> Column:
     return F.format_string(VOLUME_FORMAT, symbol, number_text(total_volume))
 
 
+def duration_text(seconds: Column) -> Column:
+    """A length of time in words, such as ``10 minutes`` or ``90 seconds``."""
+    in_minutes = F.format_string("%d minutes", (seconds / 60).cast("long"))
+    return F.when((seconds > 60) & (seconds % 60 == 0), in_minutes).otherwise(F.format_string("%d seconds", seconds))
+
+
 def tick_line() -> Column:
     """A tick as comma-separated text. Nothing is quoted, and a null prints as ``null``."""
     fields = [F.col("symbol"), *(number_text(F.col(name)) for name in TICK_LINE_NUMBERS)]

@@ -6,7 +6,7 @@
 Keys are case-sensitive, unknown keys are ignored and a JSON null is the same as an absent key.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -76,8 +76,8 @@ def wire_time(text: Column) -> Column:
     return F.when(text.rlike(_TIMESTAMP_SHAPE), F.concat(text, F.lit("Z")).try_cast("timestamp_ltz"))
 
 
-def quote_numbers(quote: Column, rule: QuoteRule) -> dict[str, Column]:
-    return {name: wire_number(quote["priceData"][name]) for name in rule.fields}
+def quote_numbers(quote: Column, fields: Iterable[str]) -> dict[str, Column]:
+    return {name: wire_number(quote["priceData"][name]) for name in fields}
 
 
 def quote_fault(quote: Column, numbers: Mapping[str, Column], rule: QuoteRule) -> Column:
@@ -101,6 +101,8 @@ def faults_in_line(line: Column, quotes: Column, rule: QuoteRule) -> Column:
     def fault(quote_no: Column, reason: Column) -> Column:
         return F.struct(quote_no.alias("quote_no"), reason.alias("reason"))
 
-    verdicts = F.transform(quotes, lambda quote, i: fault(i + 1, quote_fault(quote, quote_numbers(quote, rule), rule)))
-    bad_quotes = F.filter(verdicts, lambda verdict: verdict["reason"].isNotNull())
+    def verdict(quote: Column, position: Column) -> Column:
+        return fault(position + 1, quote_fault(quote, quote_numbers(quote, rule.fields), rule))
+
+    bad_quotes = F.filter(F.transform(quotes, verdict), lambda found: found["reason"].isNotNull())
     return F.coalesce(bad_quotes, F.array(fault(F.lit(0), line_fault(line, quotes))))

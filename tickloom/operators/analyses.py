@@ -1,4 +1,8 @@
-"""The four window analyses. Each takes ticks, stored or streaming, and returns rows keyed by ``window_end_ms``."""
+"""The four window analyses. Each takes ticks, stored or streaming, and returns rows keyed by ``window_end_ms``.
+
+An analysis is one aggregate over the ticks, :func:`~tickloom.operators.totals.window_measures`, and a conclusion
+drawn from it. The conclusions are functions of their own, so that a job can store the measures in between.
+"""
 
 import math
 
@@ -6,18 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import TEN_MINUTES, Windows
-from tickloom.functions.indicators import price_change, relative_strength, rsi_from_strength
+from tickloom.functions.indicators import relative_strength, rsi_from_strength
 from tickloom.functions.numbers import comparable
 from tickloom.functions.text import profit_message, volume_message
-from tickloom.operators import totals
 from tickloom.operators.ranking import top_per_window
-from tickloom.operators.ticks import usable
-from tickloom.operators.totals import by_window_end
+from tickloom.operators.totals import WINDOW_KEY, by_window_end, window_measures
 
 
 def moving_average(ticks: DataFrame, windows: Windows = TEN_MINUTES) -> DataFrame:
     """Each symbol's ``tick_count`` and ``avg_close``, its unweighted mean close in the window."""
-    return by_window_end(totals.average_price(ticks, "close", windows))
+    return conclude_moving_average(window_measures(ticks, ["close"], windows))
 
 
 def max_profit(ticks: DataFrame, windows: Windows = TEN_MINUTES) -> DataFrame:
@@ -25,11 +27,7 @@ def max_profit(ticks: DataFrame, windows: Windows = TEN_MINUTES) -> DataFrame:
 
     In a window where no symbol gained, ``symbol`` is null and ``profit`` is 0.0.
     """
-    symbol, profit = F.col("symbol"), F.col("profit")
-    tops = top_per_window(totals.window_profits(ticks, windows), comparable(profit), ["profit"])
-    return by_window_end(tops).withColumns(
-        {"symbol": F.when(profit > 0, symbol), "message": profit_message(symbol, profit, windows)}
-    )
+    return conclude_max_profit(window_measures(ticks, ["open", "close"], windows))
 
 
 def rsi(ticks: DataFrame, windows: Windows = TEN_MINUTES, signed_single_loss: bool = False) -> DataFrame:
@@ -38,20 +36,37 @@ def rsi(ticks: DataFrame, windows: Windows = TEN_MINUTES, signed_single_loss: bo
     With ``signed_single_loss`` a lone falling bar counts as a negative loss, which puts the index outside 0 to 100.
     That is only useful for matching old reports that were computed this way.
     """
+    return conclude_rsi(window_measures(ticks, ["open", "close"], windows), signed_single_loss)
+
+
+def highest_volume(ticks: DataFrame, windows: Windows = TEN_MINUTES) -> DataFrame:
+    """The most heavily traded ``symbol``, its ``total_volume`` and a ``message``."""
+    return conclude_highest_volume(window_measures(ticks, ["volume"], windows))
+
+
+def conclude_moving_average(measures: DataFrame) -> DataFrame:
+    return by_window_end(measures.select(*WINDOW_KEY, "tick_count", "avg_close"))
+
+
+def conclude_max_profit(measures: DataFrame) -> DataFrame:
+    symbol, profit = F.col("symbol"), F.col("profit")
+    length_seconds = F.unix_seconds("window.end") - F.unix_seconds("window.start")
+    verdict = {"symbol": F.when(profit > 0, symbol), "message": profit_message(symbol, profit, length_seconds)}
+    return by_window_end(top_per_window(measures, comparable(profit), ["profit"]).withColumns(verdict))
+
+
+def conclude_rsi(measures: DataFrame, signed_single_loss: bool = False) -> DataFrame:
     gain, loss = F.col("total_gain"), F.col("total_loss")
-    loss_count = F.count_if(price_change() < 0).alias("loss_count")
-    moves = totals.per_window(usable(ticks, finite=["open", "close"]), windows, *totals.gains_and_losses(), loss_count)
-    two_sided = moves.where(gain.isNotNull() & loss.isNotNull())
-    if signed_single_loss:
-        loss = F.when(F.col("loss_count") == 1, -loss).otherwise(loss)
     index = rsi_from_strength(relative_strength(gain, loss))
     if signed_single_loss:
-        index = F.when(comparable(gain + loss) == 0, -math.inf).otherwise(index)
-    return by_window_end(two_sided.select("window", "symbol", "loss_count", index.alias("rsi")))
+        signed = F.when(F.col("loss_count") == 1, -loss).otherwise(loss)
+        cancels = comparable(gain + signed) == 0
+        index = F.when(cancels, -math.inf).otherwise(rsi_from_strength(relative_strength(gain, signed)))
+    two_sided = measures.where(gain.isNotNull() & loss.isNotNull())
+    return by_window_end(two_sided.select(*WINDOW_KEY, "loss_count", index.alias("rsi")))
 
 
-def highest_volume(ticks: DataFrame, windows: Windows = TEN_MINUTES) -> DataFrame:
-    """The most heavily traded ``symbol``, its ``total_volume`` and a ``message``."""
+def conclude_highest_volume(measures: DataFrame) -> DataFrame:
     volume = F.col("total_volume")
-    tops = top_per_window(totals.total_volume(ticks, windows), volume, ["total_volume"])
-    return by_window_end(tops).withColumn("message", volume_message(F.col("symbol"), volume))
+    tops = by_window_end(top_per_window(measures, volume, ["total_volume"]))
+    return tops.withColumn("message", volume_message(F.col("symbol"), volume))

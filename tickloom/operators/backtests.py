@@ -33,14 +33,13 @@ def follow_leader_backtest(ticks: DataFrame) -> DataFrame:
 
 def rsi_outcome_study(ticks: DataFrame, windows: Windows = TEN_MINUTES) -> DataFrame:
     """For each ten-point band of the index, how often the symbol rose or fell in the window right after."""
-    move = comparable(F.avg("close") - F.avg("open")).alias("move")
-    moves = totals.per_window(usable(ticks, finite=["open", "close"]), windows, move, *totals.gains_and_losses())
+    move = comparable(F.col("avg_close") - F.col("avg_open"))
     following = Window.partitionBy("symbol").orderBy("window_end_ms").rangeBetween(windows.length_ms, windows.length_ms)
     index = comparable(rsi_from_totals(F.col("total_gain"), F.col("total_loss")), RSI_DECIMALS)
     outcome = F.col("outcome")
     return (
-        totals.by_window_end(moves)
-        .select(index.alias("rsi"), F.max("move").over(following).alias("outcome"))
+        totals.by_window_end(totals.window_measures(ticks, ["open", "close"], windows))
+        .select(index.alias("rsi"), F.max(move).over(following).alias("outcome"))
         .dropna()
         .groupBy(F.least(F.floor(F.col("rsi") / 10) * 10, F.lit(90)).cast("int").alias("rsi_band"))
         .agg(F.count("*").alias("case_count"), F.count_if(outcome > 0).alias("rose"), F.count_if(outcome < 0).alias("fell"))

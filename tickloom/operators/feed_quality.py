@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import wire
 from tickloom.functions.clock import seconds_between, utc_date
 from tickloom.functions.wire import QuoteRule
-from tickloom.operators.quotes import DROP, parse_ticks, with_quotes
+from tickloom.operators.quotes import DROP, judge_quotes, parse_ticks, with_quotes
 from tickloom.operators.series import cut_series
 
 _COLLECTOR_DAY = ["collector", "arrival_date"]
@@ -16,23 +16,22 @@ _COLLECTOR_DAY = ["collector", "arrival_date"]
 
 def strict_feed_check(lines: DataFrame, rules: Mapping[str, QuoteRule]) -> DataFrame:
     """For each named analysis' rule, how many lines would stop a strict run and which of them comes first."""
-    flags = {rule: f"fails_{number}" for number, rule in enumerate(dict.fromkeys(rules.values()))}
-    judged = with_quotes(lines).withColumns(
-        {flag: F.size(wire.faults_in_line(F.col("line_text"), F.col("quotes"), rule)) > 0 for rule, flag in flags.items()}
-    )
+    line = ["arrived_at", "file_name", "line_no"]
+    faults = judge_quotes(lines, rules).groupBy(*line).agg(*(F.count(analysis).alias(analysis) for analysis in rules))
+    # Counted apart, because a line with an empty array has no quote to stand for it.
+    total_lines = lines.groupBy().count().scalar()
 
-    def verdict(analysis: str, fails: Column) -> Column:
-        first = F.min(F.when(fails, F.struct("arrived_at", "file_name", "line_no")))
+    def verdict(analysis: str) -> Column:
+        failing = F.when(F.col(analysis) > 0, F.struct(*line))
         return F.struct(
             F.lit(analysis).alias("analysis"),
-            F.count("*").alias("total_lines"),
-            F.count_if(fails).alias("failing_lines"),
-            first["file_name"].alias("first_file_name"),
-            first["line_no"].alias("first_line_no"),
+            F.count(failing).alias("failing_lines"),
+            F.min(failing)["file_name"].alias("first_file_name"),
+            F.min(failing)["line_no"].alias("first_line_no"),
         )
 
-    verdicts = F.array(*(verdict(analysis, F.col(flags[rule])) for analysis, rule in rules.items()))
-    return judged.agg(verdicts.alias("verdicts")).select(F.inline("verdicts"))
+    verdicts = faults.agg(F.array(*map(verdict, rules)).alias("verdicts")).select(F.inline("verdicts"))
+    return verdicts.select("analysis", total_lines.alias("total_lines"), *verdicts.columns[1:])
 
 
 def feed_health_report(lines: DataFrame, stale_after_seconds: int = 600) -> DataFrame:

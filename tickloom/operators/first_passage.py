@@ -69,13 +69,16 @@ def _in_lanes(rows: DataFrame, requests: DataFrame, keys: Sequence[str], request
     lane_size = segment_rows(rows.sparkSession, request_count)
     if request_count <= lane_size:
         return rows.withColumn("lane", F.lit(0)), requests.withColumn("lane", F.lit(0))
-    # A crowded key has more than lane_size requests, which bounds the number of such keys like the number of cuts.
-    sizes = requests.groupBy(*keys).agg(F.ceil(F.count("*") / lane_size).cast("int").alias("lanes"))
-    crowded = F.broadcast(sizes.where(F.col("lanes") > 1))
-    lanes = F.coalesce("lanes", F.lit(1))
+
+    def with_lanes(side: DataFrame) -> DataFrame:
+        sizes = requests.groupBy(*keys).agg(F.ceil(F.count("*") / lane_size).cast("int").alias("lanes"))
+        # A crowded key has more than lane_size requests, which bounds their number like that of a series' cuts.
+        crowded = F.broadcast(sizes.where(F.col("lanes") > 1))
+        return side.join(crowded, list(keys), "left").fillna({"lanes": 1})
+
     return (
-        rows.join(crowded, list(keys), "left").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))),
-        requests.join(crowded, list(keys), "left").withColumn("lane", F.pmod(F.hash(*requests.columns), lanes)),
+        with_lanes(rows).withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))),
+        with_lanes(requests).withColumn("lane", F.pmod(F.hash(*requests.columns), "lanes")),
     )
 
 

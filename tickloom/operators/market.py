@@ -10,20 +10,21 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import DAY_MS, TEN_MINUTES, Windows, utc_date, window_date
 from tickloom.functions.indicators import rsi_from_totals
 from tickloom.functions.numbers import comparable
-from tickloom.operators import totals
 from tickloom.operators.analyses import highest_volume
 from tickloom.operators.ranking import leader, place
 from tickloom.operators.ticks import usable
-from tickloom.operators.totals import by_window_end
+from tickloom.operators.totals import by_window_end, total_volume, window_measures
 
 UNKNOWN = "unknown"
 EVERY = "*"
 
+_FULL_BAR = ("open", "close", "volume")
+
 
 def window_summary(ticks: DataFrame, windows: Windows = TEN_MINUTES) -> DataFrame:
     """All four analyses side by side for every window and symbol, with flags for the window's two leaders."""
     profit = F.col("profit")
-    summary = _symbol_totals(ticks, windows).select(
+    summary = window_measures(ticks, _FULL_BAR, windows).select(
         "window",
         "symbol",
         "tick_count",
@@ -58,7 +59,7 @@ def daily_leaderboard(ticks: DataFrame, listings: DataFrame, windows: Windows =
     """How many windows of each day a symbol won by profit, by volume and by both."""
     most_profitable = leader(comparable("profit"), "profit")
     winners = by_window_end(
-        _symbol_totals(ticks, windows)
+        window_measures(ticks, _FULL_BAR, windows)
         .groupBy("window")
         .agg(
             F.when(most_profitable["profit"] > 0, most_profitable["symbol"]).alias("by_profit"),
@@ -88,7 +89,7 @@ def market_breadth(ticks: DataFrame, windows: Windows = TEN_MINUTES) -> DataFram
         return F.sum(F.when(condition, F.col("total_volume")).otherwise(0.0))
 
     breadth = (
-        by_window_end(_symbol_totals(ticks, windows))
+        by_window_end(window_measures(ticks, _FULL_BAR, windows))
         .withColumn("move", comparable(F.col("avg_close") - F.col("avg_open")))
         .groupBy("window_end_ms")
         .agg(
@@ -144,22 +145,8 @@ def with_sector(rows: DataFrame, listings: DataFrame) -> DataFrame:
 
 def relative_volume(ticks: DataFrame, windows: Windows = TEN_MINUTES, days: int = 7) -> DataFrame:
     """Each window's volume beside the symbol's mean volume at the same time on the preceding ``days``."""
-    volumes = by_window_end(totals.total_volume(ticks.where(F.col("volume") >= 0), windows))
+    volumes = by_window_end(total_volume(ticks.where(F.col("volume") >= 0), windows))
     same_time = Window.partitionBy("symbol", F.pmod("window_end_ms", F.lit(DAY_MS))).orderBy("window_end_ms")
     usual = F.avg("total_volume").over(same_time.rangeBetween(-days * DAY_MS, -DAY_MS))
     compared = volumes.select("window_end_ms", "symbol", "total_volume", usual.alias("usual_volume"))
     return compared.withColumn("volume_ratio", F.try_divide("total_volume", "usual_volume"))
-
-
-def _symbol_totals(ticks: DataFrame, windows: Windows) -> DataFrame:
-    """Every measure of a window and symbol. Spark computes only those that the caller goes on to use."""
-    return totals.per_window(
-        usable(ticks, finite=["open", "close", "volume"]),
-        windows,
-        totals.tick_count(),
-        F.avg("open").alias("avg_open"),
-        F.avg("close").alias("avg_close"),
-        F.sum("volume").alias("total_volume"),
-        totals.mean_profit(),
-        *totals.gains_and_losses(),
-    )

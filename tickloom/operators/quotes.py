@@ -3,11 +3,13 @@
 The input has ``line_text`` and ``arrived_at``. Its other columns tell where a line came from and are passed on.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import wire
-from tickloom.functions.wire import LOADABLE, VOLUME_ONLY, QuoteRule
+from tickloom.functions.wire import BAR_FIELDS, LOADABLE, VOLUME_ONLY, QuoteRule
 
 FAIL = "fail"
 DROP = "drop"
@@ -24,7 +26,7 @@ def explode_quotes(lines: DataFrame) -> DataFrame:
 
     An unreadable line gives a single row, with ``quote_no`` 0 and the reason in ``line_fault``.
     """
-    kept = lines.drop("line_text").columns
+    kept = [name for name in lines.columns if name != "line_text"]
     fault = wire.line_fault(F.col("line_text"), F.col("quotes"))
     judged = with_quotes(lines).select(*kept, "quotes", fault.alias("line_fault"))
     elements = F.posexplode(F.coalesce("quotes", F.array(F.lit(None)))).alias("position", "quote")
@@ -32,33 +34,28 @@ def explode_quotes(lines: DataFrame) -> DataFrame:
     return judged.select(*kept, "line_fault", elements).select(*kept, quote_no.alias("quote_no"), "quote", "line_fault")
 
 
+def judge_quotes(lines: DataFrame, rules: Mapping[str, QuoteRule]) -> DataFrame:
+    """Exploded quotes with their fields as doubles and, under each rule's name, the reason why they break it or null."""
+    quote = F.col("quote")
+    fields = [name for name in BAR_FIELDS if any(name in rule.fields for rule in rules.values())]
+    numbers = {name: F.col(name) for name in fields}
+    faults = {rule: F.coalesce("line_fault", wire.quote_fault(quote, numbers, rule)) for rule in set(rules.values())}
+    converted = explode_quotes(lines).withColumns(wire.quote_numbers(quote, fields))
+    return converted.withColumns({name: faults[rule] for name, rule in rules.items()})
+
+
 def parse_ticks(lines: DataFrame, rule: QuoteRule = LOADABLE, on_error: str = FAIL) -> DataFrame:
     """One tick per quote that meets ``rule``: its origin, ``quote_no, symbol, ts, bar_time`` and the rule's fields.
 
     ``ts`` is the line's arrival and ``bar_time`` the quote's own timestamp. A bad line or quote stops the job
     with an error that names its origin, unless ``on_error`` is ``"drop"``.
     """
-    if on_error not in ERROR_MODES:
-        raise ValueError(f"unknown error mode {on_error!r}; choose from {', '.join(ERROR_MODES)}")
-    origin = [*lines.drop("line_text", "arrived_at").columns, "quote_no"]
-    quote = F.col("quote")
-    numbers = {name: F.col(name) for name in rule.fields}
-    judged = (
-        explode_quotes(lines)
-        .withColumns(wire.quote_numbers(quote, rule))
-        .withColumn("fault", F.coalesce("line_fault", wire.quote_fault(quote, numbers, rule)))
-    )
-    tick = F.struct(quote["symbol"].alias("symbol"), wire.wire_time(quote["timestamp"]).alias("bar_time"), *numbers)
-    rejected = F.raise_error(_complaint(origin)) if on_error == FAIL else F.lit(None)
+    origin = _origin(lines)
+    tick = F.struct("quote.symbol", wire.wire_time(F.col("quote.timestamp")).alias("bar_time"), *rule.fields)
     # A generator rather than a filter: no later filter can move ahead of it and hide bad input from a strict run.
-    accepted = F.explode(F.when(F.col("fault").isNull(), F.array(tick)).otherwise(rejected)).alias("tick")
-    return judged.select(*origin, "arrived_at", accepted).select(
-        *origin,
-        "tick.symbol",
-        F.col("arrived_at").alias("ts"),
-        "tick.bar_time",
-        *(f"tick.{name}" for name in rule.fields),
-    )
+    accepted = F.inline(_unless_faulty(F.array(tick), "fault", origin, on_error))
+    ticks = judge_quotes(lines, {"fault": rule}).select(*origin, F.col("arrived_at").alias("ts"), accepted)
+    return ticks.select(*origin, "symbol", "ts", "bar_time", *rule.fields)
 
 
 def parse_volumes(lines: DataFrame, on_error: str = FAIL) -> DataFrame:
@@ -66,6 +63,15 @@ def parse_volumes(lines: DataFrame, on_error: str = FAIL) -> DataFrame:
     return parse_ticks(lines, VOLUME_ONLY, on_error)
 
 
+def parse_for_each(lines: DataFrame, rules: Mapping[str, QuoteRule], on_error: str = FAIL) -> DataFrame:
+    """Parse the lines once for several jobs: a tick comes out once for every ``rule`` that it meets, with that name."""
+    fields = sorted({name for rule in rules.values() for name in rule.needs})
+    ticks = {name: F.struct(F.lit(name).alias("rule"), "quote.symbol", *fields) for name in rules}
+    accepted = F.array(*(_unless_faulty(tick, name, _origin(lines), on_error) for name, tick in ticks.items()))
+    offered = judge_quotes(lines, rules).select(F.col("arrived_at").alias("ts"), F.inline(accepted))
+    return offered.where(F.col("rule").isNotNull())
+
+
 def faulty_lines(lines: DataFrame, rule: QuoteRule = LOADABLE) -> DataFrame:
     """The lines that cannot be loaded whole, each once, with ``faults``, an array of ``(quote_no, reason)``."""
     judged = with_quotes(lines).withColumn("found", wire.faults_in_line(F.col("line_text"), F.col("quotes"), rule))
@@ -73,6 +79,16 @@ def faulty_lines(lines: DataFrame, rule: QuoteRule = LOADABLE) -> DataFrame:
     return judged.select(*lines.columns, F.explode(F.when(F.size("found") > 0, F.array("found"))).alias("faults"))
 
 
-def _complaint(origin: list[str]) -> Column:
-    place = F.concat_ws(", ", *(F.format_string(f"{name}=%s", name) for name in origin))
-    return F.format_string("bad input (%s) at %s", "fault", place)
+def _origin(lines: DataFrame) -> list[str]:
+    return [*(name for name in lines.columns if name not in ("line_text", "arrived_at")), "quote_no"]
+
+
+def _unless_faulty(value: Column, fault: str, origin: list[str], on_error: str) -> Column:
+    """``value`` if the column ``fault`` is null. Otherwise null, or in a strict run an error."""
+    if on_error not in ERROR_MODES:
+        raise ValueError(f"unknown error mode {on_error!r}; choose from {', '.join(ERROR_MODES)}")
+    sound = F.when(F.col(fault).isNull(), value)
+    if on_error == DROP:
+        return sound
+    complaint = "bad input (%s) at " + ", ".join(f"{name}=%s" for name in origin)
+    return sound.otherwise(F.raise_error(F.format_string(complaint, fault, *origin)))

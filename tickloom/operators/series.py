@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.operators.ticks import TICK_ORDER
-from tickloom.session import core_count
+from tickloom.session import core_count, shuffle_partitions
 
 SEGMENT_ROWS_SETTING = "spark.tickloom.segmentRows"
 MIN_SEGMENT_ROWS = 50_000
@@ -24,6 +24,7 @@ MAX_SEGMENT_ROWS = 2_000_000
 # Segments grow rather than pass this number of cuts. It bounds every table that this module broadcasts.
 MAX_CUTS = 500_000
 
+_SEGMENT = ("segment_count", "segment")
 _SEGMENTS_PER_CORE = 4
 _SAMPLES_PER_SEGMENT = 32
 _TOLERATED_SAMPLED_COPIES = 4
@@ -64,12 +65,16 @@ class Series:
 
     @property
     def segment_key(self) -> list[str]:
-        return [*self.keys, "segment_count", "segment"]
+        return [*self.keys, *_SEGMENT]
 
     @property
     def within_segment(self) -> WindowSpec:
         return Window.partitionBy(*self.segment_key).orderBy(*self.order)
 
+    @property
+    def so_far_in_segment(self) -> WindowSpec:
+        return self.within_segment.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
     @property
     def cut_rows(self) -> DataFrame:
         """The rows of the series that have several segments."""
@@ -81,15 +86,24 @@ class Series:
 
     def running(self, **totals: Total) -> DataFrame:
         """Add each total over the series from its first row up to and including the current one."""
-        earlier = Window.partitionBy(*self.keys).orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-        so_far = self.within_segment.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return self._add_totals(totals, so_far, earlier)
-
-    def overall(self, **totals: Total) -> DataFrame:
-        """Add each total over the row's whole series."""
-        whole_segment = self.within_segment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        replacing = {name: total._replace(merge=F.coalesce) for name, total in totals.items()}
-        return self._add_totals(replacing, whole_segment, Window.partitionBy(*self.keys))
+        own = {name: total.aggregate(total.value) for name, total in totals.items()}
+        rows = self.rows.withColumns({name: value.over(self.so_far_in_segment) for name, value in own.items()})
+        if not self.is_cut:
+            return rows
+        earlier = {name: total.aggregate(F.col(name)).over(self._earlier_segments) for name, total in totals.items()}
+        merged = {name: total.merge(F.col("carried")[name], F.col(name)) for name, total in totals.items()}
+        return self._carry(rows, own, earlier).withColumns(merged).drop("carried")
+
+    def numbered(self) -> DataFrame:
+        """Add each row's ``position`` in its series, from 1, and the series' ``length``."""
+        position, length = F.row_number().over(self.within_segment), F.count("*").over(Window.partitionBy(self.segment_key))
+        rows = self.rows.withColumns({"position": position.cast("long"), "length": length})
+        if not self.is_cut:
+            return rows
+        counted = F.sum("rows")
+        across = {"before": counted.over(self._earlier_segments), "all": counted.over(Window.partitionBy(*self.keys))}
+        merged = {"position": F.col("position") + F.zeroifnull("carried.before"), "length": F.coalesce("carried.all", "length")}
+        return self._carry(rows, {"rows": F.count("*")}, across).withColumns(merged).drop("carried")
 
     def per_series(self, rows: DataFrame, *measures: Column) -> DataFrame:
         """Aggregate some of the series' ``rows`` into a table that :meth:`attach` accepts."""
@@ -112,17 +126,15 @@ class Series:
         tails = self.cut_rows.withColumn("from_end", F.row_number().over(backwards)).where(F.col("from_end") <= length)
         return own.unionByName(tails.drop("from_end").withColumns({"segment": F.col("segment") + 1, "lead_in": F.lit(True)}))
 
-    def _add_totals(self, totals: dict[str, Total], own_rows: WindowSpec, segments: WindowSpec) -> DataFrame:
-        rows = self.rows.withColumns({name: t.aggregate(t.value).over(own_rows) for name, t in totals.items()})
-        if not self.is_cut:
-            return rows
-        subtotals = self.cut_rows.groupBy(*self.segment_key).agg(
-            *(t.aggregate(t.value).alias(name) for name, t in totals.items())
-        )
-        outside = F.struct(*(t.aggregate(F.col(name)).over(segments).alias(name) for name, t in totals.items()))
-        carried = subtotals.select(*self.segment_key, outside.alias("outside"))
-        merged = {name: t.merge(F.col("outside")[name], F.col(name)) for name, t in totals.items()}
-        return rows.join(F.broadcast(carried), self.segment_key, "left").withColumns(merged).drop("outside")
+    @property
+    def _earlier_segments(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
+
+    def _carry(self, rows: DataFrame, per_segment: dict[str, Column], across: dict[str, Column]) -> DataFrame:
+        """Aggregate each segment of the cut series, compute ``across`` those rows, and join that on as ``carried``."""
+        subtotals = self.cut_rows.groupBy(*self.segment_key).agg(*(value.alias(name) for name, value in per_segment.items()))
+        carried = F.struct(*(value.alias(name) for name, value in across.items())).alias("carried")
+        return rows.join(F.broadcast(subtotals.select(*self.segment_key, carried)), self.segment_key, "left")
 
 
 def cut_series(
@@ -141,10 +153,15 @@ def cut_series(
     """
     columns = [*keys, *order, *values]
     rows = rows.select(*columns)
-    cuts, most_cuts, heavily_copied = _sample_cuts(rows, keys, order, min_rows)
-    if heavily_copied:
-        rows = rows.distinct()
-    series = Series(_assign_segments(rows, keys, order, cuts, most_cuts), keys, order, is_cut=most_cuts > 0)
+    spark, row_count = rows.sparkSession, rows.count()
+    size = segment_rows(spark, row_count)
+    cuts = _sample_cuts(rows, keys, order, size, min_rows) if row_count > size else _Cuts()
+    placed = _assign_segments(rows.distinct() if cuts.heavily_copied else rows, keys, order, cuts)
+    # More tasks than cores even out the cases in which several full segments hash to the same one.
+    most_tasks = max(shuffle_partitions(spark), _SEGMENTS_PER_CORE * core_count(spark))
+    tasks = min(most_tasks, max(core_count(spark), row_count // size))
+    spread = placed.repartition(tasks, *keys, "segment") if cuts.most else placed.repartition(tasks, *keys)
+    series = Series(spread, keys, order, is_cut=cuts.most > 0)
 
     lagged = {name: F.lag(name).over(series.within_segment) for name in {*order, *previous}}
     is_copy = F.lit(True)
@@ -159,7 +176,7 @@ def cut_series(
             for name in previous
         }
     distinct = series.rows.withColumns({"is_copy": is_copy, **before}).where(~F.col("is_copy"))
-    return series.with_rows(distinct.select(*columns, *before, "segment_count", "segment"))
+    return series.with_rows(distinct.select(*columns, *before, *_SEGMENT))
 
 
 def segment_rows(spark: SparkSession, row_count: int) -> int:
@@ -170,14 +187,15 @@ def segment_rows(spark: SparkSession, row_count: int) -> int:
     return max(wanted, math.ceil(row_count / MAX_CUTS))
 
 
-def _sample_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int
-) -> tuple[DataFrame | None, int, bool]:
+class _Cuts(NamedTuple):
     """The rows at which to cut each long series, the most cuts in one series, and whether copies could fill a task."""
-    row_count = rows.count()
-    size = segment_rows(rows.sparkSession, row_count)
-    if row_count <= size:
-        return None, 0, False
+
+    table: DataFrame | None = None
+    most: int = 0
+    heavily_copied: bool = False
+
+
+def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int, min_rows: int) -> _Cuts:
     stride = max(min(_SAMPLES_PER_SEGMENT, size), min_rows)
     sample = rows.sample(fraction=min(1.0, stride / size), seed=0).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     numbered = sample.withColumn("number", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
@@ -191,23 +209,25 @@ def _sample_cuts(
         .where((F.size("cuts") > 0) | F.col("heavily_copied"))
         .toArrow()
     )
-    most_cuts = pc.max(pc.list_value_length(found["cuts"])).as_py() or 0
-    cuts = rows.sparkSession.createDataFrame(found.drop_columns("heavily_copied")) if most_cuts else None
-    return cuts, most_cuts, bool(pc.any(found["heavily_copied"]).as_py())
+    most = pc.max(pc.list_value_length(found["cuts"])).as_py() or 0
+    table = rows.sparkSession.createDataFrame(found.drop_columns("heavily_copied")) if most else None
+    return _Cuts(table, most, bool(pc.any(found["heavily_copied"]).as_py()))
 
 
-def _assign_segments(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame | None, most_cuts: int
-) -> DataFrame:
+def _assign_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: _Cuts) -> DataFrame:
     """A row's segment is the number of its series' cuts that come before it, found by binary search."""
     rows = rows.withColumns({"segment_count": F.lit(1), "segment": F.lit(0)})
-    if cuts is None:
+    if cuts.table is None:
         return rows
-    segment = F.col("segment")
-    rows = rows.join(F.broadcast(cuts), list(keys), "left")
-    for bit in reversed(range(most_cuts.bit_length())):
-        probe = F.get("cuts", segment + (2**bit - 1))
-        is_before = F.struct(*(probe[name].alias(name) for name in order)) < F.struct(*order)
-        rows = rows.withColumn("segment", segment + F.when(probe.isNotNull() & is_before, 2**bit).otherwise(0))
+    segment, probe = F.col("segment"), F.col("probe")
+    is_before = F.lit(False)
+    for name in reversed(order):
+        is_before = (probe[name] < F.col(name)) | ((probe[name] == F.col(name)) & is_before)
+    rows = rows.join(F.broadcast(cuts.table), list(keys), "left")
+    for step in (2**bit for bit in reversed(range(cuts.most.bit_length()))):
+        rows = rows.withColumn("probe", F.get("cuts", segment + (step - 1)))
+        rows = rows.withColumn("segment", F.when(is_before, segment + step).otherwise(segment))
+    # The generator hides the steps from the optimizer, which would otherwise expand them into one huge expression.
+    rows = rows.withColumn("segment", F.explode(F.array(segment)))
     segment_count = F.coalesce(F.array_size("cuts"), F.lit(0)) + 1
-    return rows.withColumns({"segment_count": segment_count, "cut_before": F.get("cuts", segment - 1)}).drop("cuts")
+    return rows.withColumns({"segment_count": segment_count, "cut_before": F.get("cuts", segment - 1)}).drop("cuts", "probe")

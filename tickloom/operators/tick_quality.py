@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import SECOND_MS, TEN_MINUTES, Windows, utc_date, window_ends_ms
+from tickloom.functions.clock import SECOND_MS, TEN_MINUTES, Windows, first_window_end_ms, last_window_end_ms, utc_date
 from tickloom.functions.numbers import comparable, is_finite
 from tickloom.functions.wire import BAR_FIELDS, PRICE_FIELDS
-from tickloom.operators.series import cut_series, sum_of
+from tickloom.operators.series import cut_series
 from tickloom.operators.ticks import usable
 
 
@@ -39,19 +39,14 @@ def tick_quality_report(ticks: DataFrame) -> DataFrame:
     )
 
 
-def open_window_ends_ms(wait_seconds: int, windows: Windows = TEN_MINUTES) -> Column:
-    """The ends of those windows of a tick that had not closed when it was received, given a waiting time."""
-    received_ms = F.unix_millis("received_at")
-    return F.filter(window_ends_ms("ts", windows), lambda end_ms: received_ms < end_ms + wait_seconds * SECOND_MS)
-
-
 def late_tick_impact(
     ticks: DataFrame, wait_seconds: Sequence[int] = (0, 60, 300, 900, 3600), windows: Windows = TEN_MINUTES
 ) -> DataFrame:
     """For each waiting time, how many ticks would miss none of their windows, only part of them, or all."""
-    ends, received_ms = window_ends_ms("ts", windows), F.unix_millis("received_at")
+    received_ms = F.unix_millis("received_at")
     delays = usable(ticks, present=["ts"]).select(
-        (received_ms - F.array_min(ends)).alias("after_first_ms"), (received_ms - F.array_max(ends)).alias("after_last_ms")
+        (received_ms - first_window_end_ms("ts", windows)).alias("after_first_ms"),
+        (received_ms - last_window_end_ms("ts", windows)).alias("after_last_ms"),
     )
 
     def impact(wait: int) -> Column:
@@ -89,9 +84,7 @@ def price_outliers(ticks: DataFrame, lowest_ratio: float = 0.8, highest_ratio: f
     """
     closes = usable(ticks, finite=["close"]).withColumn("trade_date", utc_date("ts"))
     series = cut_series(closes, ["symbol", "trade_date"], ["ts"], order=["close", "tick_id"])
-    each = sum_of(F.lit(1))
-    numbered = series.with_rows(series.overall(length=each)).running(position=each)
-    middle = numbered.where(F.abs(2 * F.col("position") - F.col("length") - 1) <= 1)
+    middle = series.numbered().where(F.abs(2 * F.col("position") - F.col("length") - 1) <= 1)
     medians = series.per_series(middle, F.avg("close").alias("median_close")).where(F.col("median_close") > 0)
 
     ratio = F.try_divide("close", "median_close")

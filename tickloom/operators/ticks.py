@@ -50,9 +50,9 @@ def latest(column: str) -> Column:
     return F.max_by(column, F.struct(*TICK_ORDER))
 
 
-def select_measure(ticks: DataFrame, measure: str) -> DataFrame:
-    """``symbol``, ``ts`` and one measure, for the ticks in which that measure is finite."""
-    return usable(ticks, finite=[measure]).select("symbol", "ts", measure)
+def select_measure(ticks: DataFrame, *measures: str) -> DataFrame:
+    """``symbol``, ``ts`` and the chosen measures, for the ticks in which those are finite."""
+    return usable(ticks, finite=measures).select("symbol", "ts", *measures)
 
 
 def bar_change(ticks: DataFrame) -> DataFrame:

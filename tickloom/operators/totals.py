@@ -4,11 +4,14 @@ Each is one aggregate that combines rows before the shuffle, so a busy symbol co
 Results keep Spark's ``window`` struct, which carries the watermark; :func:`by_window_end` flattens it for output.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import TEN_MINUTES, Windows, output_id, sliding_window
 from tickloom.functions.indicators import net_profit, price_change, relative_strength
+from tickloom.functions.wire import PRICE_FIELDS
 from tickloom.operators.ticks import gain_bars, loss_bars, select_measure, usable
 
 WINDOW_KEY = ["window", "symbol"]
@@ -28,17 +31,28 @@ def tick_count() -> Column:
     return F.count("*").alias("tick_count")
 
 
-def mean_profit() -> Column:
-    """Aggregate: ``profit``, the mean close minus the mean open, or 0.0 unless that is positive."""
-    return net_profit(F.avg("close"), F.avg("open")).alias("profit")
-
-
 def gains_and_losses() -> list[Column]:
     """Aggregates: ``total_gain`` and ``total_loss``, both positive, and null without such a bar."""
     change = price_change()
     return [F.sum(F.when(change > 0, change)).alias("total_gain"), F.sum(F.when(change < 0, -change)).alias("total_loss")]
 
 
+def measures_from(fields: Collection[str]) -> list[Column]:
+    """Every aggregate that the given tick fields allow. Spark computes only those that are used further on."""
+    measures = [tick_count(), *(F.avg(price).alias(f"avg_{price}") for price in PRICE_FIELDS if price in fields)]
+    if "open" in fields and "close" in fields:
+        profit = net_profit(F.avg("close"), F.avg("open")).alias("profit")
+        measures += [profit, *gains_and_losses(), F.count_if(price_change() < 0).alias("loss_count")]
+    if "volume" in fields:
+        measures.append(F.sum("volume").alias("total_volume"))
+    return measures
+
+
+def window_measures(ticks: DataFrame, fields: Collection[str], windows: Windows = TEN_MINUTES) -> DataFrame:
+    """The measures that ``fields`` allow, from the ticks in which all of those fields are finite."""
+    return per_window(select_measure(ticks, *fields), windows, *measures_from(fields))
+
+
 def price_totals(ticks: DataFrame, windows: Windows = TEN_MINUTES) -> DataFrame:
     """``tick_count, sum_open, sum_close, total_volume``: totals that can be added up across loads."""
     return per_window(
@@ -53,17 +67,17 @@ def price_totals(ticks: DataFrame, windows: Windows = TEN_MINUTES) -> DataFrame:
 
 def average_price(ticks: DataFrame, price: str, windows: Windows = TEN_MINUTES) -> DataFrame:
     """``tick_count`` and ``avg_<price>``, the unweighted mean of one price column."""
-    return per_window(select_measure(ticks, price), windows, tick_count(), F.avg(price).alias(f"avg_{price}"))
+    return window_measures(ticks, [price], windows)
 
 
 def total_volume(ticks: DataFrame, windows: Windows = TEN_MINUTES) -> DataFrame:
     """``tick_count`` and ``total_volume``."""
-    return per_window(select_measure(ticks, "volume"), windows, tick_count(), F.sum("volume").alias("total_volume"))
+    return window_measures(ticks, ["volume"], windows)
 
 
 def window_profits(ticks: DataFrame, windows: Windows = TEN_MINUTES) -> DataFrame:
-    """``profit``, from the ticks that have both prices."""
-    return per_window(usable(ticks, finite=["open", "close"]), windows, mean_profit())
+    """``profit``: the mean close minus the mean open of the ticks that have both, or 0.0 unless that is positive."""
+    return window_measures(ticks, ["open", "close"], windows).select(*WINDOW_KEY, "profit")
 
 
 def total_gains(ticks: DataFrame, windows: Windows = TEN_MINUTES) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import utc_date
@@ -50,7 +50,7 @@ def best_trades(ticks: DataFrame, most: int = 3) -> DataFrame:
     """
     series = cut_series(usable(ticks, positive=["close"]), ["symbol"], ["close"])
     actions = 2 * most
-    so_far = series.within_segment.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = series.so_far_in_segment
     rows = series.rows.withColumns({"buy_first_0": F.lit(0.0), "sell_first_0": F.lit(0.0)})
     for count in range(1, actions + 1):
         paid = F.col("close") if count % 2 else -F.col("close")

@@ -28,4 +28,4 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_volume_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ticks and track the symbols that dominate each day's volume, with a fixed number of counters."""
-    return replay(spark, TICKS, data_dir, boards.volume_leaders, increments=2)
+    return replay(spark, TICKS.only("symbol", "volume"), data_dir, boards.volume_leaders, increments=2)

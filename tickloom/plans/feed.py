@@ -13,8 +13,9 @@ from tickloom.sinks.reports import read_reports
 from tickloom.sources.feed import RECORDED
 from tickloom.sources.tables import FEED_LINES
 from tickloom.streaming import windowed
+from tickloom.streaming.bulletins import watch_by_wall_clock
 from tickloom.streaming.replay import deliveries, replay
-from tickloom.streaming.reports import watch_by_wall_clock, watch_feed
+from tickloom.streaming.reports import watch_feed
 from tickloom.workspace import new_folder
 
 

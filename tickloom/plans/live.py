@@ -38,7 +38,7 @@ def stream_distinct_bar_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a board with each symbol's newest price and its high and low of that day."""
-    return replay(spark, TICKS, data_dir, boards.latest_quotes, increments=2)
+    return replay(spark, TICKS.only("tick_id", "symbol", "ts", "close"), data_dir, boards.latest_quotes, increments=2)
 
 
 def stream_rsi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,5 +48,5 @@ def stream_rsi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_target_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert each user once when a watched symbol's price reaches their target."""
-    entries = WATCHLIST_ENTRIES.read(spark, data_dir)
-    return replay(spark, TICKS, data_dir, alerts.target_alerts, increments=2, entries=entries)
+    ticks, entries = TICKS.only("tick_id", "symbol", "close"), WATCHLIST_ENTRIES.read(spark, data_dir)
+    return replay(spark, ticks, data_dir, alerts.target_alerts, increments=2, entries=entries)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.catalog import ANALYSES
+from tickloom.catalog import RULES
 from tickloom.operators import feed_quality, tick_quality
 from tickloom.sources.tables import FEED_LINES, LISTINGS, TICKS, TOPIC_MESSAGES
 from tickloom.sources.topic import topic_lines
@@ -10,8 +10,7 @@ from tickloom.sources.topic import topic_lines
 
 def strict_feed_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many feed lines would stop a strict run of each analysis, and which line would do so first."""
-    rules = {name: analysis.rule for name, analysis in ANALYSES.items()}
-    return feed_quality.strict_feed_check(FEED_LINES.read(spark, data_dir), rules)
+    return feed_quality.strict_feed_check(FEED_LINES.read(spark, data_dir), RULES)
 
 
 def feed_health_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,12 @@ VOLUME_MESSAGE = f"SELECT window_end_ms, message FROM {top_volumes_of(ticks_with
 
 PAIR_LINE = f"SELECT window_end_ms, {_VOLUME_PAIR} AS line FROM {volumes_of(ticks_with('volume'))}"
 
-WRITE_WINDOW_PAIRS = f"SELECT window_end_ms, {_VOLUME_PAIR} AS line FROM {volumes_of(quotes_with('volume'))}"
+_ON_ONE_LINE = r"replace(replace(line, chr(10), '\n'), chr(13), '\r') AS line"
 
-WRITE_WINDOW_REPORT = f"SELECT window_end_ms, message AS line FROM {top_volumes_of(quotes_with('volume'))}"
+WRITE_WINDOW_PAIRS = f"""
+SELECT window_end_ms, {_ON_ONE_LINE} FROM (SELECT *, {_VOLUME_PAIR} AS line FROM {volumes_of(quotes_with("volume"))})
+"""
+
+WRITE_WINDOW_REPORT = f"""
+SELECT window_end_ms, {_ON_ONE_LINE} FROM (SELECT *, message AS line FROM {top_volumes_of(quotes_with("volume"))})
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tickloom import files
-from tickloom.sinks.partitions import replacing
+from tickloom.sinks.partitions import replacing, save_parquet
 
 _INCREMENT = "increment"
 
@@ -23,7 +23,8 @@ class IncrementLog:
     def append(self, increment: int, rows: DataFrame, *partition_by: str) -> DataFrame | None:
         """Store ``rows`` and return them as stored, or None if there were none."""
         self.declare(rows.schema)
-        replacing(rows.withColumn(_INCREMENT, F.lit(increment)), _INCREMENT, *partition_by).parquet(self.path)
+        numbered = rows.withColumn(_INCREMENT, F.lit(increment))
+        save_parquet(rows.sparkSession, replacing(numbered, _INCREMENT, *partition_by), self.path)
         return self._one(increment) if files.exists(self.spark, self._folder(increment)) else None
 
     def declare(self, schema: StructType) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom import files
-from tickloom.sinks.partitions import in_few_files
+from tickloom.sinks.partitions import in_few_files, save_parquet
 
 _PART = "part"
 
@@ -88,11 +88,12 @@ class MergeTable:
     def _scan(self, commit: dict, parts: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(commit["schema"])
         folders = [f"{self.path}/{commit['folders'][part]}" for part in sorted(parts)]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _write(self, increment: int, rows: DataFrame, kept: dict[str, str]) -> None:
         attempt = f"data/{increment}-{uuid.uuid4().hex[:12]}"
-        in_few_files(rows.select("*", self._part()), _PART).write.partitionBy(_PART).parquet(f"{self.path}/{attempt}")
+        arranged = in_few_files(rows.select("*", self._part()), _PART)
+        save_parquet(rows.sparkSession, arranged.write.partitionBy(_PART), f"{self.path}/{attempt}")
         names = files.child_names(self.spark, f"{self.path}/{attempt}")
         written = {name.removeprefix(f"{_PART}="): f"{attempt}/{name}" for name in names}
         commit = {"schema": rows.schema.jsonValue(), "folders": kept | written}

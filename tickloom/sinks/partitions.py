@@ -2,7 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from tickloom.session import scoped_settings
+
+# Spark's default timestamp encoding has no statistics, so a reader could not skip files by time.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 def replacing(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
@@ -10,6 +15,11 @@ def replacing(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
     return rows.write.partitionBy(*partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
+def save_parquet(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+    with scoped_settings(spark, PARQUET_SETTINGS):
+        writer.parquet(path)
+
+
 def in_few_files(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Gather each partition's rows for writing. Spark merges small partitions and splits large ones among tasks."""
     return rows.hint("rebalance", *partition_by)
@@ -17,5 +27,6 @@ def in_few_files(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 def write_by_date(rows: DataFrame, path: str, date: str = "trade_date", sort_by: Sequence[str] = ()) -> DataFrame:
     """Store ``rows`` split by the column ``date``, replacing only their own dates, and return the whole table."""
-    replacing(in_few_files(rows, date).sortWithinPartitions(date, *sort_by), date).parquet(path)
+    arranged = in_few_files(rows, date).sortWithinPartitions(date, *sort_by)
+    save_parquet(rows.sparkSession, replacing(arranged, date), path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

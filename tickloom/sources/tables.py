@@ -1,6 +1,6 @@
 """The market tables and their declared schemas. A data folder holds each as ``NAME.parquet``, a file or a folder."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +20,11 @@ class Table:
     arrival: str | None = None
     holds_json: bool = False
 
+    def only(self, *columns: str) -> "Table":
+        """The same table narrowed to some columns and its arrival time, for a job that would otherwise copy them all."""
+        declared = (column.strip() for column in self.schema.split(","))
+        return replace(self, schema=", ".join(c for c in declared if c.split()[0] in (*columns, self.arrival)))
+
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 

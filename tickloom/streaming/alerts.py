@@ -19,16 +19,15 @@ def rsi_alerts(
 ) -> StreamJob:
     """Alert whenever a symbol's index enters another zone: overbought, oversold or neutral, where every symbol starts."""
     alerts = IncrementLog(lines.sparkSession, output)
+    readings = IncrementLog(lines.sparkSession, job_folder(output, "readings"))
     last_readings = MergeTable(lines.sparkSession, job_folder(output, "last_readings"))
 
     def alert(closed: DataFrame, increment: int) -> None:
-        closed.persist()
-        try:
-            earlier = last_readings.last_increment(before=increment)
-            alerts.append(increment, zone_changes(closed, closed.limit(0) if earlier is None else last_readings.read(earlier)))
-            last_readings.accumulate(increment, closed, _last_reading)
-        finally:
-            closed.unpersist()
+        if (new := readings.append(increment, closed)) is None:
+            return
+        earlier = last_readings.last_increment(before=increment)
+        alerts.append(increment, zone_changes(new, new.limit(0) if earlier is None else last_readings.read(earlier)))
+        last_readings.accumulate(increment, new, _last_reading)
 
     ticks = parse_ticks(run.clocked(lines, "arrived_at"), QuoteRule(needs=("open", "close")), on_error)
     return StreamJob(run_stream(rsi(ticks, windows).drop("loss_count"), output, run, alert), alerts.read)

@@ -2,12 +2,14 @@
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import files
 from tickloom.session import core_count, shuffle_partitions
+from tickloom.sinks.partitions import save_parquet
 from tickloom.sources.tables import Table
 from tickloom.streaming.run import Mode, Run, StreamJob
 from tickloom.workspace import new_folder
@@ -16,7 +18,7 @@ MIN_INCREMENTS_SETTING = "spark.tickloom.minIncrements"
 
 # A longer recording is delivered in more increments, which keeps the state of open windows in proportion to the cluster.
 _INCREMENT_BYTES_PER_CORE = 128 * 2**20
-_BYTES_PER_STATE_PARTITION = 32 * 2**20
+_BYTES_PER_STATE_PARTITION = 16 * 2**20
 
 
 def replay(
@@ -38,20 +40,20 @@ def deliveries(spark: SparkSession, table: Table, data_dir: str, increments: int
     size = files.size_bytes(spark, path)
     for_size = math.ceil(size / (cores * _INCREMENT_BYTES_PER_CORE))
     increments = max(increments, for_size, int(spark.conf.get(MIN_INCREMENTS_SETTING, "1")))
-    partitions = min(shuffle_partitions(spark), max(cores, size // increments // _BYTES_PER_STATE_PARTITION))
     cuts_us = arrival_cuts_us(spark, table, data_dir, increments)[:-1] if increments > 1 else []
+    last_run = _finishing_run(spark, size // (len(cuts_us) + 1))
     if not cuts_us:
-        yield path, Run(Mode.FINISH, state_partitions=partitions)
+        yield path, last_run
         return
 
     folder = new_folder(spark, "replay")
     increment = sum((F.unix_micros(table.arrival) > cut).cast("int") for cut in cuts_us)
-    table.read(spark, data_dir).withColumn("increment", increment).write.partitionBy("increment").parquet(f"{folder}/held")
+    parts = table.read(spark, data_dir).withColumn("increment", increment)
+    save_parquet(spark, parts.write.partitionBy("increment"), f"{folder}/held")
     files.make_folder(spark, f"{folder}/inbox")
     for number in range(len(cuts_us) + 1):
         files.move(spark, f"{folder}/held/increment={number}", f"{folder}/inbox/{number}")
-        mode = Mode.FINISH if number == len(cuts_us) else Mode.CATCH_UP
-        yield f"{folder}/inbox", Run(mode, state_partitions=partitions)
+        yield f"{folder}/inbox", last_run if number == len(cuts_us) else replace(last_run, mode=Mode.CATCH_UP)
 
 
 def arrival_cuts_us(spark: SparkSession, table: Table, data_dir: str, parts: int) -> list[int]:
@@ -59,3 +61,11 @@ def arrival_cuts_us(spark: SparkSession, table: Table, data_dir: str, parts: int
     shares = [(number + 1) / parts for number in range(parts)]
     (ends,) = table.read(spark, data_dir).agg(F.percentile_approx(F.unix_micros(table.arrival), shares)).first()
     return sorted(set(ends or []))
+
+
+def _finishing_run(spark: SparkSession, increment_bytes: int) -> Run:
+    """A run whose state suits the size of an increment. Every state partition costs a file per increment."""
+    cores = core_count(spark)
+    partitions = min(shuffle_partitions(spark), max(cores, increment_bytes // _BYTES_PER_STATE_PARTITION))
+    fits_heap = increment_bytes <= min(cores, partitions) * _BYTES_PER_STATE_PARTITION
+    return Run(Mode.FINISH, state_partitions=partitions, state_on_disk=not fits_heap)

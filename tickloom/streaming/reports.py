@@ -1,23 +1,13 @@
-"""Watching the quote feed and publishing the four analyses as text reports."""
-
-import time
-from collections.abc import Sequence
-from dataclasses import replace
+"""Watching the quote feed and publishing one of the four analyses as text reports."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tickloom.catalog import ANALYSES, find_analysis
-from tickloom.functions.clock import SECOND_MS, TEN_MINUTES, Windows, output_id, sliding_window
+from tickloom.catalog import find_analysis
+from tickloom.functions.clock import TEN_MINUTES, Windows
 from tickloom.operators.quotes import FAIL
 from tickloom.sinks.increment_log import IncrementLog
-from tickloom.sinks.reports import write_reports
 from tickloom.sources.feed import TEXT, read_feed
-from tickloom.streaming.run import LIVE, Run, StreamJob, job_folder, run_stream, without_beats
-
-BY_WALL_CLOCK = Run(wall_clock=True)
-NOTHING_TO_REPORT = "Nothing to report for last %s"
+from tickloom.streaming.run import LIVE, Run, StreamJob, job_folder, run_stream
 
 
 def watch_feed(
@@ -35,67 +25,15 @@ def watch_feed(
     """Run one analysis on the files that are in a feed folder or arrive there, reporting each window as it closes.
 
     A report is named by its window's end, so one that is written again after a failure replaces itself. The job
-    also keeps the typed results behind the reports, which is what its ``read()`` returns.
+    also keeps the measures behind the reports, from which its ``read()`` gives the results as typed rows.
     """
     chosen = find_analysis(analysis, signed_single_loss)
     lines = run.clocked(read_feed(spark, input_folder, layout, streaming=True), "arrived_at")
-    results = IncrementLog(spark, job_folder(output_folder, "results"))
+    measures = IncrementLog(spark, job_folder(output_folder, "measures"))
 
     def publish(closed: DataFrame, increment: int) -> None:
-        if (stored := results.append(increment, closed)) is not None:
+        if (stored := measures.append(increment, closed)) is not None:
             chosen.write_reports(stored, output_folder)
 
-    return StreamJob(run_stream(chosen.over_lines(lines, windows, on_error), output_folder, run, publish), results.read)
-
-
-def watch_by_wall_clock(
-    spark: SparkSession,
-    input_folder: str,
-    output_folder: str,
-    run: Run = BY_WALL_CLOCK,
-    *,
-    analyses: Sequence[str] = tuple(ANALYSES),
-    launched_at_seconds: int | None = None,
-    layout: str = TEXT,
-    on_error: str = FAIL,
-    windows: Windows = TEN_MINUTES,
-) -> StreamJob:
-    """Publish a bulletin at every slide after launch, whether or not quotes came, so that silence means an outage.
-
-    Files from before the launch, which is now unless given, are ignored. A bulletin is named ``fired_at_ms=<time>``
-    and has a line ``<analysis>: <report line>`` for each result. Giving an earlier launch's time resumes that launch.
-    The job's ``read()`` tells for each firing how many lines each analysis gave.
-    """
-    launch = int(time.time()) if launched_at_seconds is None else launched_at_seconds
-    windows = replace(windows, offset_seconds=(launch - windows.length_seconds) % windows.slide_seconds)
-    home = job_folder(output_folder, f"launch-{launch}")
-    findings, bulletins = IncrementLog(spark, f"{home}/findings"), IncrementLog(spark, f"{home}/bulletins")
-
-    everything = run.with_beats(read_feed(spark, input_folder, layout, streaming=True), "arrived_at")
-    everything = everything.where(F.col("arrived_at") >= F.timestamp_seconds(F.lit(launch)))
-    found = everything.groupBy(sliding_window("arrived_at", windows)).count().select(output_id())
-    for name in analyses:
-        chosen = find_analysis(name)
-        results = chosen.over_lines(without_beats(everything), windows, on_error)
-        lines = results.select("window_end_ms", F.lit(name).alias("analysis"), chosen.report_line().alias("line"))
-        found = found.unionByName(lines, allowMissingColumns=True)
-
-    def publish(closed: DataFrame, increment: int) -> None:
-        stored = findings.append(increment, closed.withColumnRenamed("window_end_ms", "fired_at_ms"))
-        if stored is None:
-            return
-        earlier = findings.newest(before=increment)
-        since_ms = launch * SECOND_MS if earlier is None else _last_firing_ms(earlier)
-        due = spark.range(since_ms + windows.slide_ms, _last_firing_ms(stored) + 1, windows.slide_ms).toDF("fired_at_ms")
-        fired = due.join(stored.dropna(), "fired_at_ms", "left")
-        line = F.coalesce(F.concat("analysis", F.lit(": "), "line"), F.lit(NOTHING_TO_REPORT % windows.length_text))
-        write_reports(fired.withColumn("line", line), output_folder, named_by="fired_at_ms")
-        line_counts = (F.count_if(F.col("analysis") == name).alias(f"{name}_lines") for name in analyses)
-        bulletins.append(increment, fired.groupBy("fired_at_ms").agg(*line_counts))
-
-    bulletins.declare(StructType.fromDDL(", ".join(["fired_at_ms bigint", *(f"{name}_lines bigint" for name in analyses)])))
-    return StreamJob(run_stream(found, home, run, publish), bulletins.read)
-
-
-def _last_firing_ms(findings: DataFrame) -> int:
-    return findings.agg(F.max("fired_at_ms")).first()[0]
+    query = run_stream(chosen.measure(lines, windows, on_error), output_folder, run, publish)
+    return StreamJob(query, lambda: chosen.conclude(measures.read()))

@@ -11,15 +11,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tickloom.functions.clock import END_OF_TIME_MS
 from tickloom.session import scoped_settings
 from tickloom.sinks.increment_log import IncrementLog
+from tickloom.sinks.partitions import PARQUET_SETTINGS
 
-# Used where the session does not say otherwise: state on disk rather than on the heap, and combined before a shuffle.
-_STATE_DEFAULTS = {
+# Each of these settings applies only where the session does not have a value of its own.
+_STREAM_SETTINGS = {
+    **PARQUET_SETTINGS,
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True,
+}
+_STATE_ON_DISK_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True,
 }
 
 
@@ -40,8 +44,10 @@ class Run:
     """How a streaming job is run.
 
     A window closes once input has been seen that is ``wait_seconds`` past its end. With ``wall_clock`` the passing
-    of real time closes it too, which suits only input whose times are current. ``state_partitions`` overrides the
-    session's shuffle partitions and is fixed by a job's first run.
+    of real time closes it too, which suits only input whose times are current.
+
+    Two choices are fixed by a job's first run: ``state_partitions``, which overrides the session's shuffle
+    partitions, and ``state_on_disk``, without which state is kept on the heap, where it is faster but must fit.
     """
 
     mode: Mode = Mode.LIVE
@@ -49,6 +55,7 @@ class Run:
     wait_seconds: int = 60
     wall_clock: bool = False
     state_partitions: int | None = None
+    state_on_disk: bool = True
 
     def clocked(self, rows: DataFrame, time: str) -> DataFrame:
         """Put a watermark on the column ``time`` that can also advance while no rows arrive."""
@@ -68,7 +75,8 @@ class Run:
             writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        settings = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+        wanted = _STREAM_SETTINGS | (_STATE_ON_DISK_SETTINGS if self.state_on_disk else {})
+        settings = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = self.state_partitions
         with scoped_settings(spark, settings):

@@ -8,10 +8,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import SECOND_MS, TEN_MINUTES, Windows, output_id
+from tickloom.functions.clock import SECOND_MS, TEN_MINUTES, Windows, last_window_end_ms, output_id, sliding_window
 from tickloom.operators import market, ranking, sketches, totals
 from tickloom.operators.quotes import DROP, FAIL, parse_volumes
-from tickloom.operators.tick_quality import open_window_ends_ms
 from tickloom.operators.ticks import usable
 from tickloom.operators.totals import by_window_end
 from tickloom.sinks.increment_log import IncrementLog
@@ -55,17 +54,19 @@ def event_time_average(ticks: DataFrame, output: str, run: Run = LIVE, windows:
     into increments. Ticks that missed all their windows are kept in :func:`late_ticks`.
     """
     arrivals = usable(replace(run, wait_seconds=0).clocked(ticks, "received_at"), finite=["close"])
-    placed = arrivals.withColumn("open_windows", open_window_ends_ms(run.wait_seconds, windows))
+    earliest_open_ms = F.unix_millis("received_at") - run.wait_seconds * SECOND_MS + 1
     # A window's closing time inherits the watermark of received_at: arrivals close it, not quote times that run ahead.
     closes_at = F.timestamp_millis(F.col("window_end_ms") + run.wait_seconds * SECOND_MS)
+    closes_at = closes_at.alias("closes_at", metadata=arrivals.schema["received_at"].metadata)
     averages = (
-        placed.select("symbol", "close", F.explode("open_windows").alias("window_end_ms"))
-        .select("*", closes_at.alias("closes_at", metadata=arrivals.schema["received_at"].metadata))
+        by_window_end(arrivals.select("symbol", "close", "received_at", sliding_window("ts", windows)))
+        .where(F.col("window_end_ms") >= earliest_open_ms)
+        .select(closes_at, "window_end_ms", "symbol", "close")
         .groupBy("closes_at", "window_end_ms", "symbol")
         .agg(totals.tick_count(), F.avg("close").alias("avg_close"))
         .select(F.struct("window_end_ms", "symbol", "tick_count", "avg_close").alias("average"))
     )
-    missed = placed.where(F.size("open_windows") == 0).select(F.struct(*ticks.columns).alias("late"))
+    missed = arrivals.where(last_window_end_ms("ts", windows) < earliest_open_ms).select(F.struct("*").alias("late"))
     logs = {"average": IncrementLog(ticks.sparkSession, f"{output}/averages"), "late": late_ticks(ticks.sparkSession, output)}
 
     def store(batch: DataFrame, increment: int) -> None:
