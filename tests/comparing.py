@@ -8,8 +8,7 @@ import duckdb
 import pyarrow as pa
 
 from tickloom.plans import all_plans
-
-TABLES = ("feed_lines", "topic_messages", "ticks", "tick_revisions", "watchlist_entries", "listings", "share_splits")
+from tickloom.sources.tables import ALL_TABLES
 
 
 def sql_definitions():
@@ -23,10 +22,9 @@ def sql_definitions():
 
 def run_sql(data_dir, sql):
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                connection.sql(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for table in ALL_TABLES:
+            path = Path(table.path(data_dir))
+            connection.sql(f"CREATE VIEW {table.name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
-from tests.comparing import assert_matches_sql, rows_of, sql_definitions
+from tests.building import write_table
+from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql, sql_definitions
 from tickloom.plans import all_plans, feed, feed_sql, history, stages
+from tickloom.sources.tables import ALL_TABLES
 
 DEFINITIONS = sql_definitions()
 ON_SAMPLE_TABLES = [
@@ -19,6 +21,15 @@ ON_SAMPLE_TABLES = [
     "industry_correlations",
     "comovement_groups",
 ]
+ON_EMPTY_TABLES = [
+    "write_window_pairs",
+    "moving_average_history",
+    "merge_price_totals",
+    "strict_feed_check",
+    "late_tick_impact",
+    "stream_rsi_alerts",
+    "comovement_groups",
+]
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
@@ -31,6 +42,13 @@ def test_plan_matches_its_sql_on_sample_tables(spark, sample_market, name):
     assert_matches_sql(all_plans()[name](spark, sample_market), sample_market, DEFINITIONS[name])
 
 
+@pytest.mark.parametrize("name", ON_EMPTY_TABLES)
+def test_plan_matches_its_sql_on_empty_tables(spark, tmp_path, name):
+    for table in ALL_TABLES:
+        write_table(tmp_path, table, [])
+    assert_rows(all_plans()[name](spark, str(tmp_path)), run_sql(tmp_path, DEFINITIONS[name]))
+
+
 def test_streamed_profit_reports_name_the_right_winners(spark, odd_market):
     winners = feed.max_profit(spark, odd_market)
     assert_matches_sql(winners.drop("message"), odd_market, feed_sql.MOST_PROFITABLE_SYMBOLS)

@@ -2,6 +2,8 @@
 
 from tickloom.plans.common_sql import FEED_QUOTES, SLOT_END, TOPIC_QUOTES, date_of, judged, quotes_with, ticks_with
 
+_ANALYSES = ["moving_average", "max_profit", "rsi", "highest_volume"]
+
 STRICT_FEED_CHECK = f"""
 WITH passes AS (
     SELECT file_name, line_no,
@@ -11,14 +13,14 @@ WITH passes AS (
     FROM {FEED_QUOTES} GROUP BY ALL
 ), verdicts AS (
     SELECT arrived_at, file_name, line_no,
-        unnest(['moving_average', 'max_profit', 'rsi', 'highest_volume']) AS analysis,
+        unnest({_ANALYSES}) AS analysis,
         NOT coalesce(unnest([with_close, with_both, with_both, with_volume]), readable) AS fails
     FROM {judged("feed_lines")} LEFT JOIN passes USING (file_name, line_no)
 )
-SELECT analysis, count(*) AS total_lines, count(*) FILTER (fails) AS failing_lines,
+SELECT analysis, count(line_no) AS total_lines, count(*) FILTER (fails) AS failing_lines,
     first(file_name ORDER BY arrived_at, file_name, line_no) FILTER (fails) AS first_file_name,
     first(line_no ORDER BY arrived_at, file_name, line_no) FILTER (fails) AS first_line_no
-FROM verdicts GROUP BY analysis
+FROM unnest({_ANALYSES}) AS names(analysis) LEFT JOIN verdicts USING (analysis) GROUP BY analysis
 """
 
 FEED_HEALTH_REPORT = f"""
@@ -69,7 +71,7 @@ SELECT wait_seconds, count(*) FILTER (missed = 0) AS missed_none, count(*) FILTE
 FROM (
     SELECT wait_seconds, epoch_us(received_at) - ({SLOT_END} + wait_seconds * 1000) * 1000 AS overdue_us,
         (overdue_us >= 0)::INTEGER + (overdue_us >= 300000000)::INTEGER AS missed
-    FROM ticks, unnest([0, 60, 300, 900, 3600]) AS waits(wait_seconds) WHERE ts IS NOT NULL
+    FROM unnest([0, 60, 300, 900, 3600]) AS waits(wait_seconds) LEFT JOIN ticks ON ts IS NOT NULL
 ) GROUP BY ALL
 """
 

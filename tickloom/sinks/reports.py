@@ -35,7 +35,9 @@ def write_reports(lines: DataFrame, folder: str, named_by: str = "window_end_ms"
 
 
 def read_reports(spark: SparkSession, folder: str, named_by: str = "window_end_ms") -> DataFrame:
-    """The lines of all reports in a folder, as ``named_by`` and ``line``."""
+    """The lines of all reports in a folder, which may have none, as ``named_by`` and ``line``."""
     # By default Spark lists every report's folder in a task of its own.
     with scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": core_count(spark)}):
-        return spark.read.schema(f"line string, {named_by} bigint").text(folder).select(named_by, "line")
+        lines = spark.read.text(folder)
+    name = F.col(named_by) if named_by in lines.columns else F.lit(None)
+    return lines.select(name.cast("long").alias(named_by), F.col("value").alias("line"))

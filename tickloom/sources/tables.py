@@ -80,3 +80,5 @@ WATCHLIST_ENTRIES = Table(
 )
 LISTINGS = Table("listings", "symbol string, company_name string, sector string, industry string, venue string")
 SHARE_SPLITS = Table("share_splits", "symbol string, ex_date date, new_shares int, old_shares int")
+
+ALL_TABLES = (FEED_LINES, TOPIC_MESSAGES, TICKS, TICK_REVISIONS, WATCHLIST_ENTRIES, LISTINGS, SHARE_SPLITS)

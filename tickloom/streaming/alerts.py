@@ -30,7 +30,9 @@ def rsi_alerts(
         last_readings.accumulate(increment, new, _last_reading)
 
     ticks = parse_ticks(run.clocked(lines, "arrived_at"), QuoteRule(needs=("open", "close")), on_error)
-    return StreamJob(run_stream(rsi(ticks, windows).drop("loss_count"), output, run, alert), alerts.read)
+    indexes = rsi(ticks, windows).drop("loss_count")
+    alerts.declare(zone_changes(indexes, indexes).schema)
+    return StreamJob(run_stream(indexes, output, run, alert), alerts.read)
 
 
 def zone_changes(readings: DataFrame, last_readings: DataFrame) -> DataFrame:
