@@ -35,8 +35,8 @@ def ms(minutes):
 
 def tick(tick_id, symbol, ts, close, **fields):
     """A tick that is flat at its close, trades 100 shares and arrives at once, unless ``fields`` say otherwise."""
-    flat = dict.fromkeys(("open", "high", "low", "close"), close)
-    return {"tick_id": tick_id, "symbol": symbol, "ts": ts, **flat, "volume": 100.0, "received_at": ts or START, **fields}
+    bar = {"open": close, "high": close, "low": close, "close": close, "volume": 100.0}
+    return {"tick_id": tick_id, "symbol": symbol, "ts": ts, **bar, "received_at": ts or START, **fields}
 
 
 def quote(symbol, timestamp="2024-01-01 00:00:00", **price_data):
@@ -44,8 +44,7 @@ def quote(symbol, timestamp="2024-01-01 00:00:00", **price_data):
 
 
 def arrow_table(table, rows):
-    columns = (column.split() for column in table.schema.split(","))
-    return pa.Table.from_pylist(rows, pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns]))
+    return pa.Table.from_pylist(rows, pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in table.columns.items()]))
 
 
 def frame(spark, table, rows):

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from tests.odd_market import write_odd_market
-from tickloom.operators.series import SEGMENT_ROWS_SETTING
+from tickloom.operators.segments import SEGMENT_ROWS_SETTING
 from tickloom.session import build_session, scoped_settings
 
 
@@ -15,7 +15,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": 4,
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.python.sql.dataFrameDebugging.enabled": False,
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -16,9 +16,29 @@ from tickloom.sources import tables
 BUSY = "HOT"
 LISTED = [BUSY, "AAA", "BBB", "CCC", "DDD.B", "FLAT"]
 ODD_SYMBOLS = ["", "aaa", " BBB ", "ＡＡＡ", "A,B", "😀", "two\nlines", "ß"]
+ODD_VALUES = [None, math.nan, math.inf, -math.inf, 0.0, -5.0, 1001.0, 2**-11]
 BAD_NUMBERS = ["n/a", "1,250", "", "NaN", "Infinity", "-", "1.2.3", "0x1p3", "1e999", True, [1]]
-BAD_TIMES = ["2024-02-30 14:00:00", "0000-00-00 00:00:00", "pending", "2024-01-01T23:50:00", "2024-1-1 23:50:00", None, 7]
-BAD_LINES = ["", "   ", "\t", "<html>down</html>", "null", '{"symbol": "AAA"}', '[{"symbol": "AA', "[0]", "[[]]", "[] []"]
+BAD_TIMES = [
+    "2024-02-30 14:00:00",
+    "0000-00-00 00:00:00",
+    "pending",
+    "2024-01-01T23:50:00",
+    "2024-1-1 23:50:00",
+    None,
+    7,
+]
+BAD_LINES = [
+    "",
+    "   ",
+    "\t",
+    "<html>down</html>",
+    "null",
+    '{"symbol": "AAA"}',
+    '[{"symbol": "AA',
+    "[0]",
+    "[[]]",
+    "[] []",
+]
 # Minutes after the start at which trading opens. The first session runs through midnight, and the last is a week later.
 SESSIONS = [23 * 60, 47 * 60 - 120, 8 * 24 * 60 - 60]
 
@@ -44,7 +64,8 @@ def _symbol(chance):
 
 
 def _moment(chance, minutes=150):
-    return at(chance.choice(SESSIONS) + chance.randrange(minutes), microseconds=chance.choice([0, 0, 0, -1, 1, 30_000_000]))
+    minute = chance.choice(SESSIONS) + chance.randrange(minutes)
+    return at(minute, microseconds=chance.choice([0, 0, 0, -1, 1, 30_000_000]))
 
 
 def _ticks(chance):
@@ -57,10 +78,10 @@ def _ticks(chance):
         if symbol == "FLAT":
             opening = close = 50.0
         delay = datetime.timedelta(seconds=chance.choice([0, 0, 0.25, 1, 60, 300, 360, 660, 900, -2, -900, 90_000]))
-        bar = {"open": opening, "high": max(opening, close), "low": min(opening, close), "volume": chance.randrange(4) * 1e2}
-        row = tick(tick_id, symbol, ts, close, **bar, received_at=ts + delay)
+        bar = {"open": opening, "high": max(opening, close), "low": min(opening, close)}
+        row = tick(tick_id, symbol, ts, close, **bar, volume=chance.randrange(4) * 100.0, received_at=ts + delay)
         if chance.random() < 0.12:
-            row[chance.choice(BAR_FIELDS)] = chance.choice([None, math.nan, math.inf, -math.inf, 0.0, -5.0, 1001.0, 2**-11])
+            row[chance.choice(BAR_FIELDS)] = chance.choice(ODD_VALUES)
         if chance.random() < 0.03:
             row[chance.choice(["symbol", "ts"])] = None
         rows.append(row)
@@ -95,7 +116,8 @@ def _quote(chance, arrived_at):
 
     bar_time = arrived_at - datetime.timedelta(minutes=chance.choice([1, 1, 2, 10, 11, 1500]))
     prices = {name: sent(100 + chance.randrange(4) / 10) for name in BAR_FIELDS}
-    made = quote(_symbol(chance), f"{bar_time:%Y-%m-%d %H:%M}:00", **prices | {"volume": sent(chance.choice([0, 100, 5e6]))})
+    made = quote(_symbol(chance), f"{bar_time:%Y-%m-%d %H:%M}:00", **prices)
+    made["priceData"]["volume"] = sent(chance.choice([0, 100, 5e6]))
     field = chance.choice(BAR_FIELDS)
     match chance.randrange(40):
         case 0:
@@ -122,7 +144,8 @@ def _feed_lines(chance):
         if arrived_at > at(days=3):
             arrived_at -= datetime.timedelta(days=7)
         for line_no in range(1, chance.choice([2, 2, 4])):
-            rows.append({"file_name": name, "line_no": line_no, "arrived_at": arrived_at, "line_text": _line(chance, arrived_at)})
+            text = _line(chance, arrived_at)
+            rows.append({"file_name": name, "line_no": line_no, "arrived_at": arrived_at, "line_text": text})
     return rows
 
 
@@ -152,17 +175,19 @@ def _entries(chance):
 
 
 def _listings():
-    classes = [("Tools", "Saws"), ("Tools", "Saws"), ("Tools", None), (None, "Saws"), ("unknown", "Saws"), ("Food", "Saws")]
+    sectors = ["Tools", "Tools", "Tools", None, "unknown", "Food"]
+    industries = ["Saws", "Saws", None, "Saws", "Saws", "Saws"]
+    names = [None if symbol == "AAA" else f"{symbol} 商事" for symbol in LISTED]
     rows = [
-        {"symbol": symbol, "company_name": None if symbol == "AAA" else f"{symbol} 商事", "sector": sector, "industry": industry}
-        for symbol, (sector, industry) in zip(LISTED, classes, strict=True)
+        {"symbol": symbol, "company_name": name, "sector": sector, "industry": industry}
+        for symbol, name, sector, industry in zip(LISTED, names, sectors, industries, strict=True)
     ]
     return [*rows, {"symbol": "SS"}]
 
 
 def _splits():
-    announced = [(BUSY, 1, 2, 1), (BUSY, 1, 2, 1), (BUSY, 1, 3, 1), (BUSY, 8, 1, 10), (BUSY, 9, 5, 1), ("AAA", 2, None, None)]
+    announced = [(BUSY, 1, 2, 1), (BUSY, 1, 2, 1), (BUSY, 1, 3, 1), (BUSY, 8, 1, 10), (BUSY, 9, 5, 1)]
     return [
         {"symbol": symbol, "ex_date": at(days=day).date(), "new_shares": new, "old_shares": old}
-        for symbol, day, new, old in [*announced, ("BBB", 2, 0, 1), ("CCC", -3, 2, 1)]
+        for symbol, day, new, old in [*announced, ("AAA", 2, None, None), ("BBB", 2, 0, 1), ("CCC", -3, 2, 1)]
     ]

@@ -61,7 +61,8 @@ def test_floating_point_noise_neither_breaks_a_tie_nor_makes_a_profit(spark):
     bars = [("B", 0.1, 0.4), ("A", 100.0, 100.3), ("0", 100.1, 100.2), ("0", 100.3, 100.2)]
     ticks = tick_frame(spark, [tick(0, symbol, at(1), close, open=opening) for symbol, opening, close in bars])
     ranks = first_window(totals.by_window_end(ranking.rank_by_profit(totals.window_profits(ticks))))
-    assert_rows(ranks.select("symbol", F.col("profit") > 0, "profit_rank"), [("A", True, 1), ("B", True, 2), ("0", False, 3)])
+    found = ranks.select("symbol", F.col("profit") > 0, "profit_rank")
+    assert_rows(found, [("A", True, 1), ("B", True, 2), ("0", False, 3)])
 
 
 def test_an_analysis_gives_the_same_on_a_stream(spark, tmp_path):
@@ -97,6 +98,7 @@ def test_generated_ticks_agree_with_plain_python(spark, bars):
         if min(moves) < 0 < max(moves):
             indexes.append((*key, 100 * sum(move for move in moves if move > 0) / sum(map(abs, moves))))
 
-    ticks = tick_frame(spark, [tick(0, symbol, at(minute), close, open=opening) for symbol, minute, opening, close in bars])
+    rows = [tick(0, symbol, at(minute), close, open=opening) for symbol, minute, opening, close in bars]
+    ticks = tick_frame(spark, rows)
     assert_rows(analyses.moving_average(ticks), averages)
     assert_rows(analyses.rsi(ticks).drop("loss_count"), indexes)

@@ -35,12 +35,14 @@ def assert_leaders(leaders, true_volumes):
         assert day_volume == pytest.approx(totals[date], rel=1e-12)
         assert true_volumes[date, symbol] >= 0.01 * day_volume
         assert abs(estimate - true_volumes[date, symbol]) <= 0.005 * day_volume
-    assert {key for key, volume in true_volumes.items() if volume >= 0.02 * totals[key[0]]} <= {row[:2] for row in leaders}
+    dominant = {key for key, volume in true_volumes.items() if volume >= 0.02 * totals[key[0]]}
+    assert dominant <= {row[:2] for row in leaders}
 
 
 def test_return_quantiles(spark, market):
     usable = "symbol IS NOT NULL AND isfinite(open) AND isfinite(close) AND open > 0 AND close > 0"
-    returns = dict(rows_of(run_sql(market, f"SELECT symbol, list(close / open - 1) FROM ticks WHERE {usable} GROUP BY 1")))
+    sql = f"SELECT symbol, list(close / open - 1) FROM ticks WHERE {usable} GROUP BY 1"
+    returns = dict(rows_of(run_sql(market, sql)))
     found = rows_of(estimates.approx_return_quantiles(spark, market))
     assert {row[0]: row[1] for row in found} == {symbol: len(values) for symbol, values in returns.items()}
     for symbol, _, *quantiles in found:
@@ -51,7 +53,7 @@ def test_delay_quantiles(spark, market):
     hour, delay = "epoch_us(received_at) // 3600000000 * 3600000", "(epoch_us(received_at) - epoch_us(ts)) / 1e6"
     delays = dict(rows_of(run_sql(market, f"SELECT {hour}, list({delay}) FROM ticks WHERE ts IS NOT NULL GROUP BY 1")))
     found = rows_of(estimates.approx_delay_quantiles(spark, market))
-    assert {row[0]: row[1:3] for row in found} == {start: (len(values), max(values)) for start, values in delays.items()}
+    assert [row[:3] for row in found] == [(start, len(values), max(values)) for start, values in delays.items()]
     for start, _, _, *quantiles in found:
         assert_quantiles(quantiles, [0.5, 0.95, 0.99], delays[start], 1e-6)
 
@@ -72,7 +74,8 @@ def test_bar_coverage(spark, market):
 
 def test_streamed_volume_leaders(spark, odd_market):
     usable = "symbol IS NOT NULL AND isfinite(volume) AND volume > 0"
-    sums = run_sql(odd_market, f"SELECT {date_of('received_at')}, symbol, sum(volume) FROM ticks WHERE {usable} GROUP BY ALL")
+    sql = f"SELECT {date_of('received_at')}, symbol, sum(volume) FROM ticks WHERE {usable} GROUP BY ALL"
+    sums = run_sql(odd_market, sql)
     leaders = rows_of(estimates.approx_volume_leaders(spark, odd_market))
     assert_leaders(leaders, {(date, symbol): volume for date, symbol, volume in rows_of(sums)})
 

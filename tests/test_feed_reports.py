@@ -15,7 +15,11 @@ from tickloom.streaming.reports import watch_feed
 from tickloom.streaming.run import Mode, Run
 
 REPORTS = {
-    "moving_average": {ms(5): ["(ACME,11.0)", "(BOLT,4.5)"], ms(10): ["(ACME,10.0)", "(BOLT,4.75)"], ms(15): ["(ACME,8.0)", "(BOLT,5.0)"]},
+    "moving_average": {
+        ms(5): ["(ACME,11.0)", "(BOLT,4.5)"],
+        ms(10): ["(ACME,10.0)", "(BOLT,4.75)"],
+        ms(15): ["(ACME,8.0)", "(BOLT,5.0)"],
+    },
     "max_profit": {
         ms(5): ["Stock: -> ACME , Profit: -> 1.0"],
         ms(10): ["Stock: -> BOLT , Profit: -> 0.25"],

@@ -28,7 +28,8 @@ def shortest_text(value):
 
 
 def test_a_tick_on_a_bound_belongs_to_the_window_that_starts_there(spark):
-    ticks = tick_frame(spark, [tick(1, "A", at(5, microseconds=-1), 1.0), tick(2, "A", at(5), 1.0), tick(3, "A", None, 1.0)])
+    times = {1: at(5, microseconds=-1), 2: at(5), 3: None}
+    ticks = tick_frame(spark, [tick(tick_id, "A", ts, 1.0) for tick_id, ts in times.items()])
     ends = ticks.select("tick_id", clock.sliding_window("ts")).select("tick_id", clock.output_id())
     assert_rows(ends, [(1, ms(5)), (1, ms(10)), (2, ms(10)), (2, ms(15))])
 
@@ -50,15 +51,16 @@ def test_impossible_windows_are_refused(seconds):
 
 
 def test_dates_and_hours_are_utc_also_before_the_epoch(spark):
-    just_before = F.timestamp_micros(F.lit(-1))
-    date, hour, slot_end = evaluate(spark, clock.utc_date(just_before), clock.utc_hour(just_before), clock.slot_end_ms(just_before))
+    time = F.timestamp_micros(F.lit(-1))
+    date, hour, slot_end = evaluate(spark, clock.utc_date(time), clock.utc_hour(time), clock.slot_end_ms(time))
     assert (date.isoformat(), hour, slot_end) == ("1969-12-31", 23, 0)
 
 
 def test_numbers_print_with_the_fewest_digits(spark):
     chance = random.Random(1)
     values = [0.0, -0.0, 4200.0, 0.001, 5e-4, 1e7, -1.25e7, 2e23, 9.5e21, 2.0**-31, 1.7e308]
-    values += [round(chance.uniform(0, 2000), 4) for _ in range(500)] + [10 ** chance.uniform(-12, 15) for _ in range(500)]
+    values += [round(chance.uniform(0, 2000), 4) for _ in range(500)]
+    values += [10 ** chance.uniform(-12, 15) for _ in range(500)]
     printed = spark.createDataFrame(pa.table({"value": values})).select("value", number_text(F.col("value")))
     assert [(value, words) for value, words in rows_of(printed) if words != shortest_text(value)] == []
 

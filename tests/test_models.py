@@ -1,13 +1,13 @@
 """The models: accuracy on held-out data, no look-ahead, stored models, and odd input."""
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.building import at, frame, ms, tick, tick_frame
 from tests.comparing import assert_rows, rows_of, run_sql
 from tests.odd_market import SESSIONS
+from tickloom.functions.wire import BAR_FIELDS
 from tickloom.models import cancellations, direction, profiles, regimes, volume
 from tickloom.plans import research
 from tickloom.plans.common_sql import SLOT_END, date_of, ticks_with, windowed
@@ -17,15 +17,17 @@ PRICED = ticks_with("open", "close", also="open > 0 AND close > 0", once=True)
 TRADED = ticks_with("volume", also="volume >= 0", once=True)
 
 
-def area_under_curve(labels, scores):
-    ranks, positive = pd.Series(scores).rank().to_numpy(), np.asarray(labels) == 1
+def area_under_curve(scored, column):
+    ranks, positive = scored[column].rank(), scored["label"] == 1
     return (ranks[positive].mean() - (positive.sum() + 1) / 2) / (~positive).sum()
 
 
 def last_days_slots(market, ticks, own, outcome):
     """The last day's slots that have a next one, with a measure of their ``own`` and the next slot's ``outcome``."""
     sql = f"""
-        WITH slots AS (SELECT symbol, {SLOT_END} AS slot_end_ms, {own} AS own, {outcome} AS outcome FROM {ticks} GROUP BY ALL)
+        WITH slots AS (
+            SELECT symbol, {SLOT_END} AS slot_end_ms, {own} AS own, {outcome} AS outcome FROM {ticks} GROUP BY ALL
+        )
         SELECT a.symbol, a.slot_end_ms, a.own, b.outcome
         FROM slots AS a JOIN slots AS b ON a.symbol = b.symbol AND a.slot_end_ms + 300000 = b.slot_end_ms
         QUALIFY rank() OVER (ORDER BY (a.slot_end_ms - 300000) // 86400000 DESC) = 1
@@ -35,7 +37,8 @@ def last_days_slots(market, ticks, own, outcome):
 
 def scored_directions(spark, market, model_path):
     truth = last_days_slots(market, PRICED, "avg(close) / avg(open)", "round(avg(close) - avg(open), 9) > 0")
-    scored = direction.predict_next_direction(TICKS.read(spark, market), model_path).toPandas().merge(truth, how="outer")
+    ticks = TICKS.read(spark, market)
+    scored = direction.predict_next_direction(ticks, model_path).toPandas().merge(truth, how="outer")
     assert (scored["label"] == scored["outcome"]).all() and scored["probability"].between(0, 1).all()
     return scored
 
@@ -49,13 +52,14 @@ def scored_volumes(spark, market):
 
 
 def scored_cancellations(spark, market):
-    finite = ", ".join(f"if(isfinite({name}), {name}, NULL) AS {name}" for name in ("open", "high", "low", "close", "volume"))
+    finite = ", ".join(f"if(isfinite({name}), {name}, NULL) AS {name}" for name in BAR_FIELDS)
     sql = f"""
         SELECT DISTINCT tick_id, tick_id IN (SELECT tick_id FROM tick_revisions WHERE kind = 'cancel') AS cancelled,
             coalesce(high < low OR least(open, high, low, close) <= 0 OR volume < 0, false) AS suspect
         FROM (SELECT tick_id, ts, {finite} FROM ticks) WHERE {date_of("ts")} = (SELECT {date_of("max(ts)")} FROM ticks)
     """
-    scored = research.score_cancelled_ticks(spark, market).toPandas().merge(run_sql(market, sql).to_pandas(), how="outer")
+    truth = run_sql(market, sql).to_pandas()
+    scored = research.score_cancelled_ticks(spark, market).toPandas().merge(truth, how="outer")
     assert (scored["label"] == scored["cancelled"]).all() and scored["score"].between(0, 1).all()
     assert scored["tick_id"].is_unique
     return scored
@@ -63,7 +67,7 @@ def scored_cancellations(spark, market):
 
 def test_direction_ranks_about_as_well_as_momentum_and_can_be_reloaded(spark, sample_market, tmp_path):
     scored = scored_directions(spark, sample_market, str(tmp_path / "model"))
-    assert area_under_curve(scored["label"], scored["probability"]) >= area_under_curve(scored["label"], scored["own"]) - 0.03
+    assert area_under_curve(scored, "probability") >= area_under_curve(scored, "own") - 0.03
 
     examples = direction.direction_examples(TICKS.read(spark, sample_market)).drop("label")
     again = scored.merge(direction.DIRECTION.score(examples, str(tmp_path / "model")).toPandas())
@@ -72,12 +76,13 @@ def test_direction_ranks_about_as_well_as_momentum_and_can_be_reloaded(spark, sa
 
 def test_volume_forecast_beats_repeating_the_last_slot(spark, sample_market):
     logs = np.log1p(scored_volumes(spark, sample_market)[["predicted_volume", "own", "outcome"]])
-    assert (logs["predicted_volume"] - logs["outcome"]).abs().mean() <= 0.98 * (logs["own"] - logs["outcome"]).abs().mean()
+    errors = logs.sub(logs["outcome"], axis=0).abs().mean()
+    assert errors["predicted_volume"] <= 0.98 * errors["own"]
 
 
 def test_cancellation_scores_beat_the_plain_validity_rule(spark, sample_market):
     scored = scored_cancellations(spark, sample_market)
-    assert area_under_curve(scored["label"], scored["score"]) >= area_under_curve(scored["label"], scored["suspect"])
+    assert area_under_curve(scored, "score") >= area_under_curve(scored, "suspect")
 
 
 def test_supervised_models_score_every_example_among_odd_rows(spark, odd_market, tmp_path):
@@ -86,7 +91,9 @@ def test_supervised_models_score_every_example_among_odd_rows(spark, odd_market,
     assert len(scored_cancellations(spark, odd_market))
 
 
-@pytest.mark.parametrize("examples_of", [direction.direction_examples, volume.volume_examples, cancellations.tick_symptoms])
+@pytest.mark.parametrize(
+    "examples_of", [direction.direction_examples, volume.volume_examples, cancellations.tick_symptoms]
+)
 def test_later_ticks_do_not_change_features(spark, odd_market, examples_of):
     ticks = TICKS.read(spark, odd_market)
     early = examples_of(ticks.where(F.unix_millis("ts") < ms(SESSIONS[1] + 60))).drop("label", "next_volume")

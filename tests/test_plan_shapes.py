@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from tickloom.catalog import ANALYSES
 from tickloom.functions.clock import TEN_MINUTES
 from tickloom.operators.quotes import DROP, faulty_lines
-from tickloom.operators.series import SEGMENT_ROWS_SETTING, cut_series
+from tickloom.operators.segments import SEGMENT_ROWS_SETTING
+from tickloom.operators.series import cut_series
 from tickloom.plans import all_plans
 from tickloom.session import scoped_settings
 from tickloom.sources.tables import FEED_LINES, TICKS
 
+SHUFFLES = {"moving_average": 1, "max_profit": 2, "rsi": 1, "highest_volume": 2}
+RECURRENCES = ("exponential_averages", "smoothed_rsi")
 BUILT_IN_ONLY = [
     name
     for name, plan in all_plans().items()
-    if plan.__module__.endswith(("quality", "market", "indicators")) and name not in ("exponential_averages", "smoothed_rsi")
+    if plan.__module__.endswith(("quality", "market", "indicators")) and name not in RECURRENCES
 ]
 
 
@@ -34,7 +37,7 @@ def nodes(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
-@pytest.mark.parametrize(("name", "shuffles"), [("moving_average", 1), ("max_profit", 2), ("rsi", 1), ("highest_volume", 2)])
+@pytest.mark.parametrize(("name", "shuffles"), SHUFFLES.items())
 def test_an_analysis_is_one_pruned_scan_without_a_join(spark, odd_market, explained, name, shuffles):
     analysis = ANALYSES[name]
     plan = explained(analysis.over_ticks(TICKS.read(spark, odd_market), TEN_MINUTES))
@@ -60,7 +63,7 @@ def test_no_python_and_no_join_of_all_with_all(spark, odd_market, short_segments
     [(10**6, 30_000, 1), (1000, 30_000, 1), (1000, 20_000, 2)],
     ids=["uncut", "cut", "a third are copies of one tick"],
 )
-def test_a_series_is_shuffled_once_unless_copies_must_be_merged_first(spark, explained, segment_rows, distinct_ticks, shuffles):
+def test_a_series_is_shuffled_once_unless_copies_abound(spark, explained, segment_rows, distinct_ticks, shuffles):
     ticks = spark.range(30_000).select(F.least("id", F.lit(distinct_ticks)).alias("tick_id"))
     ticks = ticks.withColumns({"symbol": (F.col("tick_id") % 2).cast("string"), "ts": F.timestamp_seconds("tick_id")})
     with scoped_settings(spark, {SEGMENT_ROWS_SETTING: segment_rows}):

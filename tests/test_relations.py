@@ -19,8 +19,8 @@ from tickloom.sources.tables import LISTINGS, TICKS
 
 def ticks_with_returns(spark, returns):
     """One tick per symbol and slot, with the given return. NaN leaves the slot empty."""
-    bars = [(symbol, slot, value) for symbol, values in returns.items() for slot, value in enumerate(values)]
-    rows = [tick(n, symbol, at(5 * slot), 100 * (1 + value), open=100.0) for n, (symbol, slot, value) in enumerate(bars)]
+    bars = [(symbol, at(5 * slot), value) for symbol, values in returns.items() for slot, value in enumerate(values)]
+    rows = [tick(n, symbol, ts, 100 * (1 + value), open=100.0) for n, (symbol, ts, value) in enumerate(bars)]
     return tick_frame(spark, rows)
 
 
@@ -38,8 +38,8 @@ def test_first_at_least_equals_a_scan(size):
     chance = np.random.default_rng(size)
     values, levels = chance.integers(0, 20, size).astype(float), chance.integers(0, 22, 300).astype(float)
     starts = chance.integers(0, size + 1, 300)
-    scanned = [next((i for i in range(start, size) if values[i] >= level), size) for start, level in zip(starts, levels)]
-    assert first_at_least(values, starts, levels).tolist() == scanned
+    for start, level, found in zip(starts, levels, first_at_least(values, starts, levels), strict=True):
+        assert found == next((index for index in range(start, size) if values[index] >= level), size)
 
 
 def test_components_of_long_chains_stars_and_loops(spark):
@@ -52,14 +52,16 @@ def test_components_of_long_chains_stars_and_loops(spark):
 
 def test_results_do_not_depend_on_the_tiling(spark, odd_market, monkeypatch):
     monkeypatch.setattr(correlation, "MAX_BLOCK_SYMBOLS", 1)
-    assert_matches_sql(research.industry_correlations(spark, odd_market), odd_market, research_sql.INDUSTRY_CORRELATIONS)
+    pairs = research.industry_correlations(spark, odd_market)
+    assert_matches_sql(pairs, odd_market, research_sql.INDUSTRY_CORRELATIONS)
     assert_matches_sql(research.comovement_groups(spark, odd_market), odd_market, research_sql.COMOVEMENT_GROUPS)
 
 
 def test_a_chain_of_links_joins_symbols_that_are_not_correlated(spark, monkeypatch):
     monkeypatch.setattr(correlation, "MAX_BLOCK_SYMBOLS", 2)
     shocks = np.random.default_rng(0).normal(0, 0.01, (10, 1000))
-    returns = {f"S{number}": shocks[number] + shocks[number + 1] for number in range(8)} | {"ALONE": shocks[9], "THIN": [0.1]}
+    returns = {f"S{number}": shocks[number] + shocks[number + 1] for number in range(8)}
+    returns |= {"ALONE": shocks[9], "THIN": [0.1]}
     groups = correlation.comovement_groups(ticks_with_returns(spark, returns))
     assert_rows(groups, [*((f"S{number}", "S0", 8) for number in range(8)), ("ALONE", "ALONE", 1), ("THIN", "THIN", 1)])
 

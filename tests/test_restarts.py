@@ -48,7 +48,8 @@ def restart_with(spark, tmp_path):
 
     def restart(start, table, rows, mode=Mode.CATCH_UP):
         write_table(tmp_path / "in", table, rows, name=str(len(list(tmp_path.glob("in/*")))))
-        return start(table.load(spark, str(tmp_path / "in"), streaming=True), str(tmp_path / "out"), Run(mode)).wait().read()
+        inbox = table.load(spark, str(tmp_path / "in"), streaming=True)
+        return start(inbox, str(tmp_path / "out"), Run(mode)).wait().read()
 
     return restart
 
@@ -88,9 +89,12 @@ def test_arrivals_close_event_time_windows_and_quote_times_do_not(spark, tmp_pat
     first = [tick(1, "A", at(1), 10.0), from_the_future, tick(3, "A", at(2), 20.0, received_at=at(6))]
     assert_rows(restart_with(windowed.event_time_average, TICKS, first), [(ms(5), "A", 1, 10.0)])
 
-    second = [tick(4, "A", at(3), 60.0, received_at=at(11, microseconds=-1)), tick(5, "A", at(4), 1e6, received_at=at(11))]
-    averages = restart_with(windowed.event_time_average, TICKS, second, Mode.FINISH)
-    assert_rows(averages, [(ms(5), "A", 1, 10.0), (ms(10), "A", 3, 30.0), (ms(605), "B", 1, 1.0), (ms(610), "B", 1, 1.0)])
+    just_in_time = tick(4, "A", at(3), 60.0, received_at=at(11, microseconds=-1))
+    too_late = tick(5, "A", at(4), 1e6, received_at=at(11))
+    assert_rows(
+        restart_with(windowed.event_time_average, TICKS, [just_in_time, too_late], Mode.FINISH),
+        [(ms(5), "A", 1, 10.0), (ms(10), "A", 3, 30.0), (ms(605), "B", 1, 1.0), (ms(610), "B", 1, 1.0)],
+    )
     assert_rows(windowed.late_ticks(spark, str(tmp_path / "out")).read().select("tick_id", "close"), [(5, 1e6)])
 
 

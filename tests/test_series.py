@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.building import at, tick, tick_frame
 from tests.comparing import assert_rows, rows_of
 from tickloom.operators import indicators, trades
-from tickloom.operators.series import MAX_CUTS, SEGMENT_ROWS_SETTING, cut_series, segment_rows, sum_of
+from tickloom.operators.segments import MAX_CUTS, SEGMENT_ROWS_SETTING, segment_rows
+from tickloom.operators.series import cut_series, sum_of
 from tickloom.session import scoped_settings
 from tickloom.sources.tables import TICKS
 
@@ -26,9 +27,10 @@ def any_segments(spark, request):
 def histories(odd_market):
     """Each symbol's ``(tick_id, close)`` in order."""
     rows = {row["tick_id"]: row for row in pq.read_table(TICKS.path(odd_market)).to_pylist()}.values()
-    complete = (row for row in rows if None not in (row["symbol"], row["ts"], row["close"]) and math.isfinite(row["close"]))
+    complete = (row for row in rows if None not in (row["symbol"], row["ts"], row["close"]))
+    finite = (row for row in complete if math.isfinite(row["close"]))
     by_symbol = defaultdict(list)
-    for row in sorted(complete, key=lambda row: (row["ts"], row["tick_id"])):
+    for row in sorted(finite, key=lambda row: (row["ts"], row["tick_id"])):
         by_symbol[row["symbol"]].append((row["tick_id"], row["close"]))
     return list(by_symbol.values())
 
@@ -73,7 +75,11 @@ def test_best_trades_equal_the_best_of_all_choices(spark, histories):
         choices = (chosen for count in range(most + 1) for chosen in itertools.combinations(closes, 2 * count))
         return max(math.fsum(chosen[1::2]) - math.fsum(chosen[::2]) for chosen in choices)
 
-    rows = [tick(100 * n + i, str(n), at(i), close) for n, closes in enumerate(stretches) for i, close in enumerate(closes)]
+    rows = [
+        tick(100 * number + minute, str(number), at(minute), close)
+        for number, closes in enumerate(stretches)
+        for minute, close in enumerate(closes)
+    ]
     with scoped_settings(spark, {SEGMENT_ROWS_SETTING: 3}):
         found = trades.best_trades(tick_frame(spark, rows))
     assert_rows(found, [(str(n), *(best(closes, most) for most in (1, 2, 3))) for n, closes in enumerate(stretches)])

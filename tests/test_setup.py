@@ -15,7 +15,8 @@ from tickloom.workspace import SHARED_FOLDER_SETTING, materialize, new_folder, s
 
 def test_watching_is_live_strict_and_polls_every_minute_by_default():
     arguments = build_parser().parse_args(["watch", "rsi", "in", "out"])
-    assert (arguments.mode, arguments.poll, arguments.on_error, arguments.signed_single_loss) == ("live", 60, "fail", False)
+    assert (arguments.mode, arguments.poll, arguments.on_error) == ("live", 60, "fail")
+    assert not arguments.signed_single_loss
 
 
 def test_an_unknown_analysis_is_refused(capsys):

@@ -49,7 +49,8 @@ def test_the_gains_and_losses_tables_keep_one_sided_symbols(spark, tmp_path):
 
 
 def test_the_archive_keeps_every_tick_once_and_unchanged(spark, tmp_path):
-    rows = [tick(1, "A", at(), -0.0), tick(2, "A", at(), -0.0), tick(3, None, at(days=1), math.nan), tick(4, "A", None, 1.0)]
+    equal_quotes = [tick(1, "A", at(), -0.0), tick(2, "A", at(), -0.0)]
+    rows = [*equal_quotes, tick(3, None, at(days=1), math.nan), tick(4, "A", None, 1.0)]
     ticks = tick_frame(spark, rows * 2)
     for _ in range(2):
         compact_tick_archive(ticks, str(tmp_path))
@@ -73,7 +74,8 @@ def test_revisions_can_be_applied_again_and_extended(spark, tmp_path):
         assert_rows(history.table.read().select("tick_id", "close", "correction_count"), [(1, 5.0, 1), (3, 3.0, 0)])
 
     history.add(tick_frame(spark, [tick(1, "A", at(), 1.0), tick(2, "A", at(days=1), 2.0), tick(4, "A", at(), 4.0)]))
-    history.revise(notices(spark, *issued, {"tick_id": 1, "kind": "correct", "open": 6.0}, {"tick_id": 3, "kind": "cancel"}))
+    issued += [{"tick_id": 1, "kind": "correct", "open": 6.0}, {"tick_id": 3, "kind": "cancel"}]
+    history.revise(notices(spark, *issued))
     stored = history.table.read().select("tick_id", "open", "close", "correction_count")
     assert_rows(stored, [(1, 6.0, 5.0, 2), (4, 4.0, 4.0, 0)])
 
@@ -104,8 +106,9 @@ def test_a_late_tick_updates_old_totals_and_a_repeated_load_adds_nothing(spark,
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), F.col("id") % 3)
     table.accumulate(0, amounts(spark, 0, 3), summed)
+    failure = F.raise_error("disk full").cast("long")
     with pytest.raises(Exception, match="disk full"):
-        table.merge(1, amounts(spark, 2, 4), lambda stored, _: stored.withColumn("amount", F.raise_error("disk full").cast("long")))
+        table.merge(1, amounts(spark, 2, 4), lambda stored, _: stored.withColumn("amount", failure))
     assert table.last_increment() == 0
 
     table.accumulate(1, amounts(spark, 2, 4), summed)

@@ -60,13 +60,14 @@ def test_a_bad_quote_gets_the_first_reason_that_applies(spark):
 def test_numbers_may_be_bare_or_decimal_text(spark):
     accepted = {1.5: 1.5, 7: 7.0, " 1.5 ": 1.5, "1e3": 1000.0, "1d": 1.0, "2.5F": 2.5, "+.5": 0.5, "-3.": -3.0}
     refused = ["", "abc", "1,000", "NaN", "Infinity", "inf", "1e999", "0x10p0", "1_0", "１２", True, {}]
-    line = json.dumps([quote(str(number), close=sent) for number, sent in enumerate([*accepted, *refused])])
+    line = json.dumps([quote("A", close=sent) for sent in [*accepted, *refused]])
     ticks = parse_ticks(line_frame(spark, [line]), on_error=DROP)
-    assert_rows(ticks.select("symbol", "close"), [(str(number), value) for number, value in enumerate(accepted.values())])
+    assert_rows(ticks.select("quote_no", "close"), list(enumerate(accepted.values(), 1)))
 
 
 def test_bar_time_is_utc_and_null_unless_exact(spark):
-    times = ["2024-01-01 00:05:00", "2024-02-30 00:00:00", "2024-01-01 24:00:00", "2024-01-01", "2024-01-01 00:05:00\n", None]
+    invalid = ["2024-02-30 00:00:00", "2024-01-01 24:00:00", "2024-01-01", "2024-01-01 00:05:00\n", None]
+    times = ["2024-01-01 00:05:00", *invalid]
     ticks = parse_ticks(line_frame(spark, [json.dumps([quote("A", time) for time in times])]))
     assert_rows(ticks.select("quote_no", F.unix_millis("bar_time")), [(1, ms(5)), *((n, None) for n in range(2, 7))])
 
@@ -115,7 +116,7 @@ def test_a_clean_feed_passes_the_strict_check(spark):
 
 
 def test_keys_are_unescaped_and_counted_once_per_quote(spark):
-    line = r'[{"a": null, "a": 2, "priceData": {"close": {"deep": 1}}}, {"priceData": "{\"x\": 1}"}]'
+    line = r'[{"a": null, "\u0061": 2, "priceData": {"close": {"deep": 1}}}, {"priceData": "{\"x\": 1}"}]'
     profile = wire_key_profile(line_frame(spark, [line])).select("scope", "key_name", "quote_count", "expected")
     assert_rows(profile, [("quote", "a", 1, False), ("quote", "priceData", 2, True), ("priceData", "close", 1, True)])
 

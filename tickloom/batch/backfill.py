@@ -34,7 +34,8 @@ def store_and_pair_moves(ticks: DataFrame, folder: str, windows: Windows = TEN_M
     """Store the tables ``gains`` and ``losses`` in a folder, and return them paired into relative strengths."""
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
-        return write_by_date(rows.withColumn("trade_date", utc_date("window.start")), f"{folder}/{name}").drop("trade_date")
+        dated = rows.withColumn("trade_date", utc_date("window.start"))
+        return write_by_date(dated, f"{folder}/{name}").drop("trade_date")
 
     gains = stored(totals.total_gains(ticks, windows), "gains")
     losses = stored(totals.total_losses(ticks, windows), "losses")

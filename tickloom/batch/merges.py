@@ -1,12 +1,12 @@
-"""Tables that are kept up to date in place as revisions and late ticks come in. Only the dates affected are rewritten."""
+"""Tables that are kept up to date as revisions and late ticks come in. Only the dates affected are rewritten."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import TEN_MINUTES, Windows, utc_date, window_date
 from tickloom.functions.wire import BAR_FIELDS
-from tickloom.operators import revisions as revising
 from tickloom.operators.analyses import moving_average
+from tickloom.operators.revisions import net_revisions, restated_averages, revised_ticks
 from tickloom.operators.ticks import each_once
 from tickloom.operators.totals import by_window_end, price_totals
 from tickloom.sinks.increment_log import IncrementLog
@@ -23,17 +23,23 @@ class TickHistory:
 
     def add(self, ticks: DataFrame) -> None:
         """Insert the ticks that are not stored. Follow it with :meth:`revise`, since they may have notices."""
-        new = each_once(ticks).select("tick_id", "symbol", "ts", *BAR_FIELDS, F.lit(0).cast("long").alias("correction_count"))
-        self.table.merge(
-            self.table.next_increment(), new, lambda stored, new: stored.unionByName(new.join(stored, "tick_id", "left_anti"))
-        )
+
+        def insert(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.unionByName(new.join(stored, "tick_id", "left_anti"))
+
+        uncorrected = F.lit(0).cast("long").alias("correction_count")
+        delivered = each_once(ticks).select("tick_id", "symbol", "ts", *BAR_FIELDS, uncorrected)
+        self.table.merge(self.table.next_increment(), delivered, insert)
 
     def revise(self, revisions: DataFrame) -> None:
         """Update and delete ticks. For each tick it mentions, ``revisions`` must hold all notices issued so far."""
-        located = self.table.read().select("tick_id", "ts").join(revising.net_revisions(revisions), "tick_id")
-        self.table.merge(
-            self.table.next_increment(), located, lambda stored, net: revising.revised_ticks(stored, net.drop("ts"))
-        )
+
+        def apply(stored: DataFrame, net: DataFrame) -> DataFrame:
+            return revised_ticks(stored, net.drop("ts"))
+
+        # A notice names only its tick, whose time tells which partition has to be rewritten.
+        located = self.table.read().select("tick_id", "ts").join(net_revisions(revisions), "tick_id")
+        self.table.merge(self.table.next_increment(), located, apply)
 
 
 class PublishedAverages:
@@ -48,12 +54,12 @@ class PublishedAverages:
         self._upsert(moving_average(ticks, self.windows).select(*_WINDOW_KEY, "avg_close"))
 
     def restate(self, ticks: DataFrame, revisions: DataFrame) -> DataFrame:
-        """Replace the averages that revisions touch, delete those left without a close, and return the old and new values.
+        """Replace the averages that revisions touch, and delete those that are left without a close.
 
-        These are also kept beside the table, under ``restatements``, as a record of what was changed.
+        Returns their old and new values, which are also kept beside the table under ``restatements``.
         """
         record = IncrementLog(self.table.spark, f"{self.table.path}/restatements")
-        restated = revising.restated_averages(ticks, revisions, self.windows)
+        restated = restated_averages(ticks, revisions, self.windows)
         recorded = record.append(self.table.next_increment(), restated)
         if recorded is None:
             return restated.limit(0)

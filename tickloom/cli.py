@@ -139,7 +139,9 @@ def _stream(arguments: argparse.Namespace) -> None:
         rows = arguments.table.load(spark, arguments.input, streaming=True)
     if "length" in arguments:
         options["windows"] = _windows_of(arguments)
-    options |= {name: table.load(spark, getattr(arguments, name)) for name, table in SIDE_TABLES.items() if name in arguments}
+    for name, table in SIDE_TABLES.items():
+        if name in arguments:
+            options[name] = table.load(spark, getattr(arguments, name))
     arguments.start(rows, arguments.output, _run_of(arguments), **options).wait()
 
 
@@ -174,25 +176,27 @@ def _folder_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _feed_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--layout", choices=LAYOUTS, default=TEXT, help="JSON files (default) or lines recorded as Parquet")
+    parser.add_argument("--layout", choices=LAYOUTS, default=TEXT, help="JSON files (default) or a Parquet recording")
     parser.add_argument("--on-error", choices=ERROR_MODES, default=FAIL, help="stop at bad input (default) or skip it")
 
 
 def _window_options(parser: argparse.ArgumentParser) -> None:
-    seconds = {"type": int, "metavar": "SECONDS"}
-    parser.add_argument("--length", default=TEN_MINUTES.length_seconds, help="window length (%(default)s)", **seconds)
-    parser.add_argument("--slide", default=TEN_MINUTES.slide_seconds, help="time between windows (%(default)s)", **seconds)
-    parser.add_argument("--offset", default=TEN_MINUTES.offset_seconds, help="shift from the epoch (%(default)s)", **seconds)
+    _seconds_option(parser, "--length", TEN_MINUTES.length_seconds, "length of a window")
+    _seconds_option(parser, "--slide", TEN_MINUTES.slide_seconds, "time between the starts of windows")
+    _seconds_option(parser, "--offset", TEN_MINUTES.offset_seconds, "shift of the windows from the epoch")
 
 
 def _run_options(parser: argparse.ArgumentParser) -> None:
-    seconds = {"type": int, "metavar": "SECONDS"}
-    parser.add_argument("--mode", type=Mode, choices=list(Mode), default=LIVE.mode, help="how long to run (%(default)s)")
-    parser.add_argument("--poll", default=LIVE.poll_seconds, help="time between looks for input (%(default)s)", **seconds)
-    parser.add_argument("--wait", default=LIVE.wait_seconds, help="time a window waits for late input (%(default)s)", **seconds)
+    parser.add_argument("--mode", type=Mode, choices=list(Mode), default=LIVE.mode, help="default: %(default)s")
+    _seconds_option(parser, "--poll", LIVE.poll_seconds, "time between looks for new input")
+    _seconds_option(parser, "--wait", LIVE.wait_seconds, "time that a window waits for late input")
     parser.add_argument("--wall-clock", action="store_true", help="also close windows as real time passes")
 
 
+def _seconds_option(parser: argparse.ArgumentParser, flag: str, default: int, meaning: str) -> None:
+    parser.add_argument(flag, type=int, default=default, metavar="SECONDS", help=f"{meaning} (default: {default})")
+
+
 def _report_options(arguments: argparse.Namespace) -> dict:
     return {
         "layout": arguments.layout,

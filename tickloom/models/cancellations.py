@@ -40,8 +40,9 @@ def tick_symptoms(ticks: DataFrame) -> DataFrame:
         F.col("volume") < 0,
         F.greatest(*(F.col(name).isNull() for name in ("symbol", *BAR_FIELDS))),
     ]
+    top, bottom = F.greatest("open", "close"), F.least("open", "close")
     measures = {
-        "wick": F.greatest(F.try_divide("high", F.greatest("open", "close")), F.try_divide(F.least("open", "close"), "low")),
+        "wick": F.greatest(F.try_divide("high", top), F.try_divide(bottom, "low")),
         "jump": F.exp(F.greatest(*(F.abs(F.log(name) - F.col("usual_log_price")) for name in ("open", "close")))),
         "surge": F.exp(F.log1p("volume") - F.col("usual_log_volume")),
     }
@@ -57,11 +58,12 @@ def score_cancelled_ticks(ticks: DataFrame, revisions: DataFrame, model_path: st
     """Train and store the model, and return each of the last day's ticks with its ``label`` and its ``score``."""
     cancelled = revisions.where(F.col("kind") == CANCEL).select("tick_id", F.lit(1).alias("label")).distinct()
     examples = tick_symptoms(ticks).join(cancelled, "tick_id", "left").fillna({"label": 0})
-    return CANCELLATION.hold_out_last_day(examples, model_path).select("tick_id", "label", F.col("estimate").alias("score"))
+    scored = CANCELLATION.hold_out_last_day(examples, model_path)
+    return scored.select("tick_id", "label", F.col("estimate").alias("score"))
 
 
 def _usual_levels(bars: DataFrame) -> DataFrame:
-    """For each symbol and slot, the median price and volume levels of the slots before it, which one bad print cannot move."""
+    """For each symbol and slot, the median price and volume levels of the slots before it."""
     before = Window.partitionBy("symbol").orderBy("slot_end_ms").rowsBetween(-_SLOTS_OF_CONTEXT, -1)
 
     def median_before(name: str) -> Column:

@@ -22,7 +22,10 @@ DIRECTION = Learner(
 
 
 def direction_examples(ticks: DataFrame) -> DataFrame:
-    """One row per symbol and slot with ticks. ``label`` tells if the next slot gained, and is null if it has no ticks."""
+    """The features of each symbol and slot with ticks, all between -1 and 1.
+
+    ``label`` tells whether the next slot gained, and is null if that slot has no ticks.
+    """
     slots = (
         each_once(usable(ticks, positive=["open", "close"]))
         .groupBy("symbol", slot_end_ms())

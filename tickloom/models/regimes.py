@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickloom.functions.clock import DAY_MS, TEN_MINUTES, Windows
 from tickloom.functions.indicators import bar_return
@@ -20,8 +21,14 @@ from tickloom.operators.totals import by_window_end, per_window
 
 _ITERATIONS = 20
 _SMALLEST_VARIANCE = 1e-18
-_FITTED = (
-    "window_end_ms bigint, symbol string, turbulent_probability double, calm_volatility double, turbulent_volatility double"
+_FITTED = pa.schema(
+    {
+        "window_end_ms": pa.int64(),
+        "symbol": pa.string(),
+        "turbulent_probability": pa.float64(),
+        "calm_volatility": pa.float64(),
+        "turbulent_volatility": pa.float64(),
+    }
 )
 
 
@@ -39,7 +46,8 @@ def volatility_regimes(ticks: DataFrame, windows: Windows = TEN_MINUTES) -> Data
     bars = each_once(usable(ticks, positive=["open", "close"]))
     evidence = per_window(bars, windows, F.count(square).alias("bars"), F.zeroifnull(F.sum(square)).alias("squares"))
     history = F.sort_array(F.collect_list(F.struct("window_end_ms", "bars", "squares")))
-    fitted = by_window_end(evidence).groupBy("symbol").agg(history.alias("history")).mapInArrow(fit, _FITTED)
+    histories = by_window_end(evidence).groupBy("symbol").agg(history.alias("history"))
+    fitted = histories.mapInArrow(fit, from_arrow_schema(_FITTED))
     regime = F.when(F.col("turbulent_probability") > 0.5, "turbulent").otherwise("calm")
     return fitted.select("window_end_ms", "symbol", regime.alias("regime"), *fitted.columns[2:])
 
@@ -49,12 +57,11 @@ def _fit_symbols(batch: pa.RecordBatch, windows: Windows) -> pa.RecordBatch:
     owner, history = pc.list_parent_indices(batch["history"]).to_numpy(), batch["history"].flatten()
     end_ms = history.field("window_end_ms").to_numpy()
     # Overlapping windows share their bars, so each window gets only its part of the evidence.
-    bars, squares = (history.field(name).to_numpy() * windows.slide_ms / windows.length_ms for name in ("bars", "squares"))
+    part = windows.slide_ms / windows.length_ms
+    bars, squares = part * history.field("bars").to_numpy(), part * history.field("squares").to_numpy()
     day = (end_ms - windows.length_ms) // DAY_MS
     continued = np.append((np.diff(owner) == 0) & (np.diff(day) == 0), False)
-    steps = [np.flatnonzero(~np.roll(continued, 1))]
-    while continued[steps[-1]].any():
-        steps.append(steps[-1][continued[steps[-1]]] + 1)
+    steps = _steps_of_chains(continued)
 
     def total(values: np.ndarray) -> np.ndarray:
         return np.bincount(owner, values, len(batch))[owner]
@@ -71,13 +78,21 @@ def _fit_symbols(batch: pa.RecordBatch, windows: Windows) -> pa.RecordBatch:
         stay = (total(twice) + 4) / (total(chance * continued) + 5)
         enter = (total(np.roll(chance, -1) * continued - twice) + 1) / (total((1 - chance) * continued) + 20)
     fitted = [end_ms, batch["symbol"].take(owner), chance.clip(0, 1), np.sqrt(calm), np.sqrt(turbulent)]
-    return pa.record_batch(fitted, [column.split()[0] for column in _FITTED.split(",")])
+    return pa.record_batch(fitted, schema=_FITTED)
+
+
+def _steps_of_chains(continued: np.ndarray) -> list[np.ndarray]:
+    """The positions of every chain's first window, then those of every chain's second, and so on."""
+    steps = [np.flatnonzero(~np.roll(continued, 1))]
+    while (going_on := continued[steps[-1]]).any():
+        steps.append(steps[-1][going_on] + 1)
+    return steps
 
 
 def _smoothed_chances(
     likelihood_ratio: np.ndarray, enter: np.ndarray, stay: np.ndarray, steps: list[np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The chance that each window is turbulent, and that the next one is too. ``steps[n]`` holds every day's nth window."""
+    """The chance that each window is turbulent, and that the next is too, by a forward and a backward pass."""
     expected = enter / (enter + 1 - stay)
     chance, twice = np.empty_like(expected), np.zeros_like(expected)
     for number, now in enumerate(steps):

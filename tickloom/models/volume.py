@@ -13,7 +13,16 @@ from tickloom.operators.ticks import each_once, usable
 _LARGEST_LOG = 700.0
 
 VOLUME = Learner(
-    features=("log_volume", "log_ticks", "recent_volume", "hour_volume", "hour_ticks", "usual_volume", "quiet_tail", "pause"),
+    features=(
+        "log_volume",
+        "log_ticks",
+        "recent_volume",
+        "hour_volume",
+        "hour_ticks",
+        "usual_volume",
+        "quiet_tail",
+        "pause",
+    ),
     estimator=lambda: LinearRegression(solver="normal", weightCol="weight", regParam=1e-4),
     estimate=lambda: F.col("prediction"),
     untrained=lambda: F.col("log_volume"),
@@ -21,7 +30,10 @@ VOLUME = Learner(
 
 
 def volume_examples(ticks: DataFrame) -> DataFrame:
-    """One row per symbol and slot with ticks. ``label`` is ln(1 + ``next_volume``), null if the next slot has no ticks."""
+    """The features of each symbol and slot with ticks.
+
+    ``label`` is ln(1 + ``next_volume``), and is null if the next slot has no ticks.
+    """
     slots = (
         each_once(usable(ticks, finite=["volume"]).where(F.col("volume") >= 0))
         .groupBy("symbol", slot_end_ms())
@@ -29,7 +41,8 @@ def volume_examples(ticks: DataFrame) -> DataFrame:
         .withColumn("log_volume", F.log1p("volume"))
     )
     in_time = Window.partitionBy("symbol").orderBy("slot_end_ms")
-    recent, hour, ever = (in_time.rowsBetween(start, Window.currentRow) for start in (-2, -11, Window.unboundedPreceding))
+    recent, hour = in_time.rowsBetween(-2, Window.currentRow), in_time.rowsBetween(-11, Window.currentRow)
+    ever = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     slot_end = F.col("slot_end_ms")
     examples = slots.select(
         "symbol",

@@ -42,7 +42,11 @@ def rsi_outcome_study(ticks: DataFrame, windows: Windows = TEN_MINUTES) -> DataF
         .select(index.alias("rsi"), F.max(move).over(following).alias("outcome"))
         .dropna()
         .groupBy(F.least(F.floor(F.col("rsi") / 10) * 10, F.lit(90)).cast("int").alias("rsi_band"))
-        .agg(F.count("*").alias("case_count"), F.count_if(outcome > 0).alias("rose"), F.count_if(outcome < 0).alias("fell"))
+        .agg(
+            F.count("*").alias("case_count"),
+            F.count_if(outcome > 0).alias("rose"),
+            F.count_if(outcome < 0).alias("fell"),
+        )
         .withColumn("rise_share", F.col("rose") / F.col("case_count"))
     )
 

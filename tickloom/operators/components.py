@@ -36,10 +36,12 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return links.join(_lowest_roots(links), "node").select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
+    downward = links.join(_lowest_roots(links), "node")
+    return downward.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
 def _forms_stars(links: DataFrame) -> bool:
     """Whether every node that has a root takes part in no other link."""
     ends = links.select(F.posexplode(F.array("root", "node")).alias("has_root", "end"))
-    return ends.groupBy("end").agg(((F.max("has_root") == 1) & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
+    unsettled = (F.max("has_root") == 1) & (F.count("*") > 1)
+    return ends.groupBy("end").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()

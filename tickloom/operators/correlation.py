@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import COMPARISON_DECIMALS
 from tickloom.operators.components import connected_components
 from tickloom.operators.returns import FLAT_DEVIATION, return_histories, return_matrix
-from tickloom.session import core_count, shuffle_partitions
+from tickloom.session import core_count, uneven_task_count
 from tickloom.workspace import materialize
 
 MIN_BLOCK_SYMBOLS = 16
@@ -95,7 +95,7 @@ def _per_tile(
         histories.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-        .repartition(shuffle_partitions(histories.sparkSession), *tile)
+        .repartition(uneven_task_count(histories.sparkSession), *tile)
         .groupBy(*tile)
         .applyInArrow(work, schema)
     )

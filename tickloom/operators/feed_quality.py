@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import wire
 from tickloom.functions.clock import seconds_between, utc_date
 from tickloom.functions.wire import QuoteRule
-from tickloom.operators.quotes import DROP, judge_quotes, parse_ticks, with_quotes
+from tickloom.operators.quotes import DROP, check_quotes, parse_ticks, with_quotes
 from tickloom.operators.series import cut_series
 
 _COLLECTOR_DAY = ["collector", "arrival_date"]
@@ -17,7 +17,7 @@ _COLLECTOR_DAY = ["collector", "arrival_date"]
 def strict_feed_check(lines: DataFrame, rules: Mapping[str, QuoteRule]) -> DataFrame:
     """For each named analysis' rule, how many lines would stop a strict run and which of them comes first."""
     line = ["arrived_at", "file_name", "line_no"]
-    faults = judge_quotes(lines, rules).groupBy(*line).agg(*(F.count(analysis).alias(analysis) for analysis in rules))
+    faults = check_quotes(lines, rules).groupBy(*line).agg(*(F.count(analysis).alias(analysis) for analysis in rules))
     # Counted apart, because a line with an empty array has no quote to stand for it.
     total_lines = lines.groupBy().count().scalar()
 
@@ -36,7 +36,8 @@ def strict_feed_check(lines: DataFrame, rules: Mapping[str, QuoteRule]) -> DataF
 
 def feed_health_report(lines: DataFrame, stale_after_seconds: int = 600) -> DataFrame:
     """For each collector and day: what it delivered, how much was unreadable or stale, and its longest silence."""
-    lines = lines.withColumns({"collector": F.substring_index("file_name", "/", 1), "arrival_date": utc_date("arrived_at")})
+    collector = F.substring_index("file_name", "/", 1)
+    lines = lines.withColumns({"collector": collector, "arrival_date": utc_date("arrived_at")})
 
     def is_stale(quote: Column) -> Column:
         return seconds_between(wire.wire_time(quote["timestamp"]), "arrived_at") > stale_after_seconds
@@ -86,11 +87,11 @@ def wire_key_profile(lines: DataFrame) -> DataFrame:
 def reconcile_feed_topic(feed_lines: DataFrame, topic_lines: DataFrame) -> DataFrame:
     """For every bar in either source: the first close that each gave, whether they agree and which was faster."""
 
-    def first_quotes(lines: DataFrame, source: str) -> DataFrame:
+    def quotes_from(lines: DataFrame, source: str) -> DataFrame:
         ticks = parse_ticks(lines.select("arrived_at", "line_text"), QuoteRule(needs=("close",)), DROP)
-        return ticks.where(F.col("bar_time").isNotNull()).select("symbol", "bar_time", F.struct("ts", "close").alias(source))
+        return ticks.dropna(subset="bar_time").select("symbol", "bar_time", F.struct("ts", "close").alias(source))
 
-    both = first_quotes(feed_lines, "feed").unionByName(first_quotes(topic_lines, "topic"), allowMissingColumns=True)
+    both = quotes_from(feed_lines, "feed").unionByName(quotes_from(topic_lines, "topic"), allowMissingColumns=True)
     feed, topic = F.min("feed"), F.min("topic")
     status = (
         F.when(topic.isNull(), "feed_only")

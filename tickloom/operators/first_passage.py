@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickloom.operators.series import Series, cut_series, segment_rows
+from tickloom.operators.segments import segment_rows
+from tickloom.operators.series import Series, cut_series
 
 
 def first_reaching(ticks: DataFrame, requests: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def first_reaching(ticks: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def _route(series: Series, requests: DataFrame, request_count: int) -> DataFrame:
-    """Send each request to the first high enough segment that ends after its time, and to the first that starts after it.
+    """Give each request two segments that reach its level: the first to end after its time, and the first to start so.
 
     The former may reach the level only before the request's time. The latter cannot fail.
     """
@@ -64,7 +65,9 @@ def _search(rows: DataFrame, requests: DataFrame, keys: Sequence[str], row_id: s
     return rows.groupBy(*keys, "lane").cogroup(requests.groupBy(*keys, "lane")).applyInArrow(search_group, schema)
 
 
-def _in_lanes(rows: DataFrame, requests: DataFrame, keys: Sequence[str], request_count: int) -> tuple[DataFrame, DataFrame]:
+def _in_lanes(
+    rows: DataFrame, requests: DataFrame, keys: Sequence[str], request_count: int
+) -> tuple[DataFrame, DataFrame]:
     """Deal the requests of a crowded key into lanes, and give every lane a copy of that key's rows."""
     lane_size = segment_rows(rows.sparkSession, request_count)
     if request_count <= lane_size:
@@ -93,6 +96,7 @@ def first_at_least(values: np.ndarray, starts: np.ndarray, levels: np.ndarray) -
         tree[width : 2 * width] = tree[2 * width : 4 * width].reshape(-1, 2).max(axis=1)
         width //= 2
 
+    # Skip to the right over ever larger subtrees until one is high enough, then descend to its first such leaf.
     nodes = starts + leaves
     while (too_low := tree[nodes] < levels).any():
         following = nodes[too_low] + 1

@@ -95,5 +95,6 @@ def average_crossovers(ticks: DataFrame, fast_minutes: int = 10, slow_minutes: i
         .where(side != 0)
         .withColumn("previous_side", F.lag(side).over(in_time))
         .where(side != F.col("previous_side"))
-        .select("symbol", "slot_end_ms", "fast_avg", "slow_avg", F.when(side > 0, "up").otherwise("down").alias("direction"))
+        .withColumn("direction", F.when(side > 0, "up").otherwise("down"))
+        .select("symbol", "slot_end_ms", "fast_avg", "slow_avg", "direction")
     )

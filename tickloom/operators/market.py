@@ -112,7 +112,8 @@ def sector_rollup(ticks: DataFrame, listings: DataFrame) -> DataFrame:
         .agg(F.sum("volume").alias("volume"), F.sum(F.col("close") * F.col("volume")).alias("turnover"))
     )
     levels = ["trade_date", "sector", "industry"]
-    grain = F.when(F.grouping("sector") == 1, "market").when(F.grouping("industry") == 1, "sector").otherwise("industry")
+    all_sectors, all_industries = F.grouping("sector") == 1, F.grouping("industry") == 1
+    grain = F.when(all_sectors, "market").when(all_industries, "sector").otherwise("industry")
     rolled = (
         with_sector(days, listings)
         .groupingSets([levels, levels[:2], levels[:1]], *levels)

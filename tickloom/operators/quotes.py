@@ -28,14 +28,15 @@ def explode_quotes(lines: DataFrame) -> DataFrame:
     """
     kept = [name for name in lines.columns if name != "line_text"]
     fault = wire.line_fault(F.col("line_text"), F.col("quotes"))
-    judged = with_quotes(lines).select(*kept, "quotes", fault.alias("line_fault"))
+    checked = with_quotes(lines).select(*kept, "quotes", fault.alias("line_fault"))
     elements = F.posexplode(F.coalesce("quotes", F.array(F.lit(None)))).alias("position", "quote")
     quote_no = F.when(F.col("line_fault").isNull(), F.col("position") + 1).otherwise(0)
-    return judged.select(*kept, "line_fault", elements).select(*kept, quote_no.alias("quote_no"), "quote", "line_fault")
+    exploded = checked.select(*kept, "line_fault", elements)
+    return exploded.select(*kept, quote_no.alias("quote_no"), "quote", "line_fault")
 
 
-def judge_quotes(lines: DataFrame, rules: Mapping[str, QuoteRule]) -> DataFrame:
-    """Exploded quotes with their fields as doubles and, under each rule's name, the reason why they break it or null."""
+def check_quotes(lines: DataFrame, rules: Mapping[str, QuoteRule]) -> DataFrame:
+    """Exploded quotes with their fields as doubles and, under each rule's name, why they break it or null."""
     quote = F.col("quote")
     fields = [name for name in BAR_FIELDS if any(name in rule.fields for rule in rules.values())]
     numbers = {name: F.col(name) for name in fields}
@@ -54,7 +55,7 @@ def parse_ticks(lines: DataFrame, rule: QuoteRule = LOADABLE, on_error: str = FA
     tick = F.struct("quote.symbol", wire.wire_time(F.col("quote.timestamp")).alias("bar_time"), *rule.fields)
     # A generator rather than a filter: no later filter can move ahead of it and hide bad input from a strict run.
     accepted = F.inline(_unless_faulty(F.array(tick), "fault", origin, on_error))
-    ticks = judge_quotes(lines, {"fault": rule}).select(*origin, F.col("arrived_at").alias("ts"), accepted)
+    ticks = check_quotes(lines, {"fault": rule}).select(*origin, F.col("arrived_at").alias("ts"), accepted)
     return ticks.select(*origin, "symbol", "ts", "bar_time", *rule.fields)
 
 
@@ -68,15 +69,15 @@ def parse_for_each(lines: DataFrame, rules: Mapping[str, QuoteRule], on_error: s
     fields = sorted({name for rule in rules.values() for name in rule.needs})
     ticks = {name: F.struct(F.lit(name).alias("rule"), "quote.symbol", *fields) for name in rules}
     accepted = F.array(*(_unless_faulty(tick, name, _origin(lines), on_error) for name, tick in ticks.items()))
-    offered = judge_quotes(lines, rules).select(F.col("arrived_at").alias("ts"), F.inline(accepted))
+    offered = check_quotes(lines, rules).select(F.col("arrived_at").alias("ts"), F.inline(accepted))
     return offered.where(F.col("rule").isNotNull())
 
 
 def faulty_lines(lines: DataFrame, rule: QuoteRule = LOADABLE) -> DataFrame:
     """The lines that cannot be loaded whole, each once, with ``faults``, an array of ``(quote_no, reason)``."""
-    judged = with_quotes(lines).withColumn("found", wire.faults_in_line(F.col("line_text"), F.col("quotes"), rule))
+    checked = with_quotes(lines).withColumn("found", wire.faults_in_line(F.col("line_text"), F.col("quotes"), rule))
     # A filter on the faults would be pushed below the parser and make it run again.
-    return judged.select(*lines.columns, F.explode(F.when(F.size("found") > 0, F.array("found"))).alias("faults"))
+    return checked.select(*lines.columns, F.explode(F.when(F.size("found") > 0, F.array("found"))).alias("faults"))
 
 
 def _origin(lines: DataFrame) -> list[str]:

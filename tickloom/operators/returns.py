@@ -22,7 +22,7 @@ def slot_returns(ticks: DataFrame) -> DataFrame:
 
 
 def return_histories(ticks: DataFrame) -> DataFrame:
-    """One row per symbol, with its ``slot_count`` and its returns in time order as the arrays ``slots`` and ``returns``.
+    """One row per symbol, with its ``slot_count, mean, deviation`` and the arrays ``slots`` and ``returns``.
 
     A row grows with the calendar, by at most 288 values a day, and not with the number of ticks.
     """

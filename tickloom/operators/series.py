@@ -1,37 +1,24 @@
 """Computing along ordered series of any length, such as all ticks of a symbol.
 
 A window partitioned by symbol would sort a busy symbol's whole history in one task. Here a long series is cut
-into consecutive segments of about equal size, at rows drawn from a sample. Windows run within segments, and
-what a segment needs from those before it comes from a small table with one row per segment. The sample decides
-only how the work is divided, never a result.
+into segments, and windows run within those. What a segment needs from the ones before it comes from a small
+table with one row per segment. Series that are short enough to stay whole pay for none of this.
 """
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.operators.segments import Cuts, assign_segments, find_cuts, segment_rows
 from tickloom.operators.ticks import TICK_ORDER
-from tickloom.session import core_count, shuffle_partitions
-
-SEGMENT_ROWS_SETTING = "spark.tickloom.segmentRows"
-MIN_SEGMENT_ROWS = 50_000
-MAX_SEGMENT_ROWS = 2_000_000
-# Segments grow rather than pass this number of cuts. It bounds every table that this module broadcasts.
-MAX_CUTS = 500_000
-
-_SEGMENT = ("segment_count", "segment")
-_SEGMENTS_PER_CORE = 4
-_SAMPLES_PER_SEGMENT = 32
-_TOLERATED_SAMPLED_COPIES = 4
+from tickloom.session import core_count, uneven_task_count
 
 
 class Total(NamedTuple):
-    """An aggregate whose results for two stretches of a series can be merged."""
+    """An aggregate of ``value`` whose results for two stretches of a series can be merged."""
 
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
@@ -65,7 +52,8 @@ class Series:
 
     @property
     def segment_key(self) -> list[str]:
-        return [*self.keys, *_SEGMENT]
+        """The columns that identify a segment. With the count among them, a filter on it runs before any window."""
+        return [*self.keys, "segment_count", "segment"]
 
     @property
     def within_segment(self) -> WindowSpec:
@@ -96,14 +84,23 @@ class Series:
 
     def numbered(self) -> DataFrame:
         """Add each row's ``position`` in its series, from 1, and the series' ``length``."""
-        position, length = F.row_number().over(self.within_segment), F.count("*").over(Window.partitionBy(self.segment_key))
-        rows = self.rows.withColumns({"position": position.cast("long"), "length": length})
+        rows = self.rows.select(
+            "*",
+            F.row_number().over(self.within_segment).cast("long").alias("position"),
+            F.count("*").over(Window.partitionBy(*self.segment_key)).alias("length"),
+        )
         if not self.is_cut:
             return rows
-        counted = F.sum("rows")
-        across = {"before": counted.over(self._earlier_segments), "all": counted.over(Window.partitionBy(*self.keys))}
-        merged = {"position": F.col("position") + F.zeroifnull("carried.before"), "length": F.coalesce("carried.all", "length")}
-        return self._carry(rows, {"rows": F.count("*")}, across).withColumns(merged).drop("carried")
+        across = {
+            "earlier_rows": F.sum("rows").over(self._earlier_segments),
+            "all_rows": F.sum("rows").over(Window.partitionBy(*self.keys)),
+        }
+        return (
+            self._carry(rows, {"rows": F.count("*")}, across)
+            .withColumn("position", F.col("position") + F.zeroifnull("carried.earlier_rows"))
+            .withColumn("length", F.coalesce("carried.all_rows", "length"))
+            .drop("carried")
+        )
 
     def per_series(self, rows: DataFrame, *measures: Column) -> DataFrame:
         """Aggregate some of the series' ``rows`` into a table that :meth:`attach` accepts."""
@@ -123,18 +120,25 @@ class Series:
         if not self.is_cut:
             return own
         backwards = Window.partitionBy(*self.segment_key).orderBy(*map(F.desc, self.order))
-        tails = self.cut_rows.withColumn("from_end", F.row_number().over(backwards)).where(F.col("from_end") <= length)
-        return own.unionByName(tails.drop("from_end").withColumns({"segment": F.col("segment") + 1, "lead_in": F.lit(True)}))
+        borrowed = (
+            self.cut_rows.withColumn("from_end", F.row_number().over(backwards))
+            .where(F.col("from_end") <= length)
+            .withColumns({"segment": F.col("segment") + 1, "lead_in": F.lit(True)})
+        )
+        return own.unionByName(borrowed.drop("from_end"))
 
     @property
     def _earlier_segments(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
 
-    def _carry(self, rows: DataFrame, per_segment: dict[str, Column], across: dict[str, Column]) -> DataFrame:
-        """Aggregate each segment of the cut series, compute ``across`` those rows, and join that on as ``carried``."""
-        subtotals = self.cut_rows.groupBy(*self.segment_key).agg(*(value.alias(name) for name, value in per_segment.items()))
-        carried = F.struct(*(value.alias(name) for name, value in across.items())).alias("carried")
-        return rows.join(F.broadcast(subtotals.select(*self.segment_key, carried)), self.segment_key, "left")
+    def _carry(self, rows: DataFrame, per_segment: Mapping[str, Column], across: Mapping[str, Column]) -> DataFrame:
+        """Aggregate each segment of the cut series, compute ``across`` those rows, and join that on as ``carried``.
+
+        A cut series has one segment more than it has cuts, so the limit on cuts bounds what is broadcast.
+        """
+        subtotals = self.cut_rows.groupBy(*self.segment_key).agg(*_named(per_segment))
+        carried = subtotals.select(*self.segment_key, F.struct(*_named(across)).alias("carried"))
+        return rows.join(F.broadcast(carried), self.segment_key, "left")
 
 
 def cut_series(
@@ -149,85 +153,37 @@ def cut_series(
 
     Keys and order must not be null. Rows that agree in both are taken to be copies and are kept once. Each
     column in ``previous`` gets a companion ``previous_<name>``, its value in the row before. Every segment but
-    a series' last has at least ``min_rows`` rows.
+    a series' last has at least ``min_rows`` rows. The rows are counted and sampled at once, in two short jobs.
     """
-    columns = [*keys, *order, *values]
-    rows = rows.select(*columns)
-    spark, row_count = rows.sparkSession, rows.count()
+    spark, rows = rows.sparkSession, rows.select(*keys, *order, *values)
+    row_count = rows.count()
     size = segment_rows(spark, row_count)
-    cuts = _sample_cuts(rows, keys, order, size, min_rows) if row_count > size else _Cuts()
-    placed = _assign_segments(rows.distinct() if cuts.heavily_copied else rows, keys, order, cuts)
-    # More tasks than cores even out the cases in which several full segments hash to the same one.
-    most_tasks = max(shuffle_partitions(spark), _SEGMENTS_PER_CORE * core_count(spark))
-    tasks = min(most_tasks, max(core_count(spark), row_count // size))
+    cuts = find_cuts(rows, keys, order, size, min_rows) if row_count > size else Cuts()
+
+    # The sort puts copies side by side at no cost, so they get a shuffle of their own only if they could fill a task.
+    placed = assign_segments(rows.distinct() if cuts.heavily_copied else rows, keys, order, cuts)
+    tasks = min(uneven_task_count(spark), max(core_count(spark), row_count // size))
     spread = placed.repartition(tasks, *keys, "segment") if cuts.most else placed.repartition(tasks, *keys)
     series = Series(spread, keys, order, is_cut=cuts.most > 0)
+    return series.with_rows(_without_copies(series, previous))
+
 
-    lagged = {name: F.lag(name).over(series.within_segment) for name in {*order, *previous}}
+def _without_copies(series: Series, previous: Sequence[str]) -> DataFrame:
+    """Keep the first of every run of copies, and give it the ``previous`` values."""
+    lagged = {name: F.lag(name).over(series.within_segment) for name in (*series.order, *previous)}
     is_copy = F.lit(True)
-    for name in order:
+    for name in series.order:
         is_copy &= lagged[name].eqNullSafe(F.col(name))
-    before = {f"previous_{name}": lagged[name] for name in previous}
-    if series.is_cut:
-        # A segment ends with the row at which it was cut, so that row also precedes the next segment's first.
-        opens_segment = lagged[order[0]].isNull()
-        before = {
-            f"previous_{name}": F.when(opens_segment, F.col("cut_before")[name]).otherwise(lagged[name])
-            for name in previous
-        }
-    distinct = series.rows.withColumns({"is_copy": is_copy, **before}).where(~F.col("is_copy"))
-    return series.with_rows(distinct.select(*columns, *before, *_SEGMENT))
-
 
-def segment_rows(spark: SparkSession, row_count: int) -> int:
-    """How many of ``row_count`` rows one task should get from a single key."""
-    even_share = row_count // (_SEGMENTS_PER_CORE * core_count(spark))
-    configured = spark.conf.get(SEGMENT_ROWS_SETTING, None)
-    wanted = int(configured) if configured else min(max(even_share, MIN_SEGMENT_ROWS), MAX_SEGMENT_ROWS)
-    return max(wanted, math.ceil(row_count / MAX_CUTS))
+    def before(name: str) -> Column:
+        if not series.is_cut:
+            return lagged[name]
+        opens_segment = lagged[series.order[0]].isNull()
+        return F.when(opens_segment, F.col("cut_before")[name]).otherwise(lagged[name])
 
+    marked = series.rows.withColumns({"is_copy": is_copy, **{f"previous_{name}": before(name) for name in previous}})
+    return marked.where(~F.col("is_copy")).drop("is_copy", "cut_before")
 
-class _Cuts(NamedTuple):
-    """The rows at which to cut each long series, the most cuts in one series, and whether copies could fill a task."""
 
-    table: DataFrame | None = None
-    most: int = 0
-    heavily_copied: bool = False
-
-
-def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int, min_rows: int) -> _Cuts:
-    stride = max(min(_SAMPLES_PER_SEGMENT, size), min_rows)
-    sample = rows.sample(fraction=min(1.0, stride / size), seed=0).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    numbered = sample.withColumn("number", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    cut = F.when(F.col("number") % stride == 0, F.struct(*rows.drop(*keys).columns))
-    found = (
-        numbered.groupBy(*keys)
-        .agg(
-            F.sort_array(F.collect_list(cut)).alias("cuts"),
-            (F.max("copies") > _TOLERATED_SAMPLED_COPIES).alias("heavily_copied"),
-        )
-        .where((F.size("cuts") > 0) | F.col("heavily_copied"))
-        .toArrow()
-    )
-    most = pc.max(pc.list_value_length(found["cuts"])).as_py() or 0
-    table = rows.sparkSession.createDataFrame(found.drop_columns("heavily_copied")) if most else None
-    return _Cuts(table, most, bool(pc.any(found["heavily_copied"]).as_py()))
-
-
-def _assign_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: _Cuts) -> DataFrame:
-    """A row's segment is the number of its series' cuts that come before it, found by binary search."""
-    rows = rows.withColumns({"segment_count": F.lit(1), "segment": F.lit(0)})
-    if cuts.table is None:
-        return rows
-    segment, probe = F.col("segment"), F.col("probe")
-    is_before = F.lit(False)
-    for name in reversed(order):
-        is_before = (probe[name] < F.col(name)) | ((probe[name] == F.col(name)) & is_before)
-    rows = rows.join(F.broadcast(cuts.table), list(keys), "left")
-    for step in (2**bit for bit in reversed(range(cuts.most.bit_length()))):
-        rows = rows.withColumn("probe", F.get("cuts", segment + (step - 1)))
-        rows = rows.withColumn("segment", F.when(is_before, segment + step).otherwise(segment))
-    # The generator hides the steps from the optimizer, which would otherwise expand them into one huge expression.
-    rows = rows.withColumn("segment", F.explode(F.array(segment)))
-    segment_count = F.coalesce(F.array_size("cuts"), F.lit(0)) + 1
-    return rows.withColumns({"segment_count": segment_count, "cut_before": F.get("cuts", segment - 1)}).drop("cuts", "probe")
+def _named(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]

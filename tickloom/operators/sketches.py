@@ -82,16 +82,20 @@ def shrink_volume_counters(shares: DataFrame, counters: int = VOLUME_COUNTERS) -
         .agg(F.sum(volume).alias("volume"))
         .withColumn("place", F.row_number().over(day.orderBy(F.col("symbol").isNotNull(), volume.desc(), "symbol")))
         .where(F.col("place") <= first_let_go)
-        .select("load_date", "symbol", F.when(F.col("symbol").isNull(), volume).otherwise(volume - loss).alias("volume"))
+        .withColumn("volume", F.when(F.col("symbol").isNull(), volume).otherwise(volume - loss))
         .where(volume > 0)
+        .drop("place")
     )
 
 
 def volume_leaders(counters: DataFrame, least_share: float = 0.015) -> DataFrame:
     """From volume counters, the symbols with at least ``least_share`` of their day's volume."""
     day_volume = F.max(F.when(F.col("symbol").isNull(), F.col("volume"))).over(Window.partitionBy("load_date"))
-    estimates = counters.select("load_date", "symbol", F.col("volume").alias("estimated_volume"), day_volume.alias("day_volume"))
-    return estimates.where(F.col("symbol").isNotNull() & (F.col("estimated_volume") >= least_share * F.col("day_volume")))
+    return (
+        counters.withColumn("day_volume", day_volume)
+        .where(F.col("symbol").isNotNull() & (F.col("volume") >= least_share * F.col("day_volume")))
+        .withColumnRenamed("volume", "estimated_volume")
+    )
 
 
 def _quantiles(value: Column, percents: Sequence[int]) -> list[Column]:

@@ -14,7 +14,7 @@ from tickloom.operators.ticks import usable
 
 
 def validity_breaches() -> dict[str, Column]:
-    """For each validity rule, whether a tick breaks it. The last three judge only ticks with five finite values."""
+    """Whether a tick breaks each validity rule. The last three apply only to ticks with five finite values."""
     finite = [is_finite(name) for name in BAR_FIELDS]
     missing_value = F.greatest(*(F.col(name).isNull() for name in BAR_FIELDS))
     non_finite = F.least(*finite).eqNullSafe(False)

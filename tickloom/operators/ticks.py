@@ -18,7 +18,7 @@ def usable(
     positive: Sequence[str] = (),
     present: Sequence[str] = ("symbol", "ts"),
 ) -> DataFrame:
-    """Ticks in which the ``present`` columns are not null, the ``finite`` ones finite and the ``positive`` ones both."""
+    """Ticks whose named columns are finite, finite and positive, or just not null."""
     keep = F.lit(True)
     for name in present:
         keep &= F.col(name).isNotNull()

@@ -34,7 +34,10 @@ def tick_count() -> Column:
 def gains_and_losses() -> list[Column]:
     """Aggregates: ``total_gain`` and ``total_loss``, both positive, and null without such a bar."""
     change = price_change()
-    return [F.sum(F.when(change > 0, change)).alias("total_gain"), F.sum(F.when(change < 0, -change)).alias("total_loss")]
+    return [
+        F.sum(F.when(change > 0, change)).alias("total_gain"),
+        F.sum(F.when(change < 0, -change)).alias("total_loss"),
+    ]
 
 
 def measures_from(fields: Collection[str]) -> list[Column]:

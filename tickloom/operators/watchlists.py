@@ -1,15 +1,20 @@
-"""Analyses of users' own baskets of symbols. An entry is on its list from ``added_at`` until just before ``removed_at``."""
+"""Analyses of users' own baskets of symbols.
+
+An entry is on its list from ``added_at`` until just before ``removed_at``, or for good if that is null.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import END_OF_TIME_MS, SECOND_MS, TEN_MINUTES, Windows, output_id, sliding_window
+from tickloom.functions.clock import END_OF_TIME_MS, TEN_MINUTES, Windows
 from tickloom.functions.numbers import is_finite
 from tickloom.operators.first_passage import first_reaching
 from tickloom.operators.ranking import rank_by_profit
 from tickloom.operators.series import cut_series, max_of
 from tickloom.operators.ticks import usable
 from tickloom.operators.totals import window_profits
+from tickloom.session import shuffle_partitions, uneven_task_count
+from tickloom.workspace import materialize
 
 # Windows are handled in blocks of 2**6, so that a symbol's membership of a list is one 64-bit mask per block.
 _BLOCK_BITS = 6
@@ -20,21 +25,14 @@ _TICK, _ADDED, _REMOVED = range(3)
 
 def watchlist_winners(ticks: DataFrame, entries: DataFrame, windows: Windows = TEN_MINUTES) -> DataFrame:
     """How many windows each symbol was the most profitable member of each list, and its best profit among them."""
-    number = _first_window_from(F.timestamp_millis(output_id()), windows)
-    block = F.shiftright(number, _BLOCK_BITS).alias("block")
-    gain = F.struct(number.bitwiseAND(_LAST_BIT).cast("int").alias("bit"), "profit_rank", "profit")
-    gains = (
-        rank_by_profit(window_profits(ticks, windows).where(F.col("profit") > 0))
-        .groupBy("symbol", block)
-        .agg(F.collect_list(gain).alias("gains"))
-    )
-    quoted_blocks = ticks.select(sliding_window("ts", windows)).select(block).distinct().agg(F.collect_list("block"))
-
+    gains = materialize(_ranked_gains(ticks, windows))
+    blocks = gains.agg(F.collect_set("block")).scalar()
+    # Memberships compress so well that Spark would take them for small and broadcast them, hence the hint.
     # After the join a list has one row per symbol and block, so even a very long list fits a task block by block.
     winners = (
-        _memberships(entries, quoted_blocks.scalar(), windows)
-        .join(gains, ["symbol", "block"])
-        .repartition("watchlist_id", "block")
+        _memberships(entries, blocks, windows)
+        .join(gains.hint("merge"), ["symbol", "block"])
+        .repartition(uneven_task_count(ticks.sparkSession), "watchlist_id", "block")
         .select("watchlist_id", "block", "entry_id", "mask", F.inline("gains"))
         .where(F.bit_get("mask", "bit") == 1)
         .groupBy("watchlist_id", "block", "bit")
@@ -99,26 +97,40 @@ def target_hits(ticks: DataFrame, entries: DataFrame) -> DataFrame:
 def _first_window_from(time: Column, windows: Windows) -> Column:
     """Serial number of the first window that ends at or after ``time``."""
     slide_us = F.lit(windows.slide_ms * 1000)
-    since_first_us = F.unix_micros(time) - (windows.offset_seconds * SECOND_MS + windows.length_ms) * 1000
+    since_first_us = F.unix_micros(time) - (windows.offset_ms + windows.length_ms) * 1000
     return F.rint((since_first_us + F.pmod(-since_first_us, slide_us)) / slide_us).cast("long")
 
 
+def _ranked_gains(ticks: DataFrame, windows: Windows) -> DataFrame:
+    """For each symbol and block, the array ``gains`` of its profitable windows, each with its ``bit`` in the block."""
+    number = _first_window_from(F.col("window.end"), windows)
+    gain = F.struct(number.bitwiseAND(_LAST_BIT).cast("int").alias("bit"), "profit_rank", "profit")
+    return (
+        rank_by_profit(window_profits(ticks, windows).where(F.col("profit") > 0))
+        .groupBy("symbol", F.shiftright(number, _BLOCK_BITS).alias("block"))
+        .agg(F.collect_list(gain).alias("gains"))
+    )
+
+
 def _memberships(entries: DataFrame, blocks: Column, windows: Windows) -> DataFrame:
-    """For each list, symbol and block, the ``mask`` of windows at whose end the symbol was on the list."""
-    first, last = F.col("first"), F.col("last")
-    spans = entries.withColumns(
-        {
-            "first": _first_window_from(F.col("added_at"), windows),
-            "last": F.coalesce(_first_window_from(F.col("removed_at"), windows) - 1, F.lit(END_OF_TIME_MS)),
-        }
-    ).where(first <= last)
+    """For each list, symbol and block, the ``mask`` of windows at whose end the symbol was on the list.
+
+    Overlapping entries merge into one row, for which one of their ids stands.
+    """
+    first_window = _first_window_from(F.col("added_at"), windows)
+    last_window = _first_window_from(F.col("removed_at"), windows) - 1
     block_start = F.shiftleft("block", _BLOCK_BITS)
-    from_first = F.call_function("shiftleft", F.lit(-1).cast("long"), F.greatest(first - block_start, F.lit(0)).cast("int"))
-    spare_bits = F.greatest(block_start + _LAST_BIT - last, F.lit(0)).cast("int")
-    up_to_last = F.call_function("shiftrightunsigned", F.lit(-1).cast("long"), spare_bits)
+    bits = {
+        "first_bit": F.greatest(F.col("first_window") - block_start, F.lit(0)),
+        "last_bit": F.least(F.col("last_window") - block_start, F.lit(_LAST_BIT)),
+    }
+    mask = F.expr(f"shiftleft(-1L, int(first_bit)) & shiftrightunsigned(-1L, {_LAST_BIT} - int(last_bit))")
     return (
-        spans.withColumn("block", F.explode(blocks))
-        .where((first <= block_start + _LAST_BIT) & (last >= block_start))
+        entries.repartition(shuffle_partitions(entries.sparkSession), "entry_id")
+        .withColumns({"first_window": first_window, "last_window": last_window})
+        .withColumn("block", F.explode(blocks))
+        .withColumns(bits)
+        .where(F.col("first_bit") <= F.col("last_bit"))
         .groupBy("watchlist_id", "symbol", "block")
-        .agg(F.bit_or(from_first.bitwiseAND(up_to_last)).alias("mask"), F.min("entry_id").alias("entry_id"))
+        .agg(F.bit_or(mask).alias("mask"), F.min("entry_id").alias("entry_id"))
     )

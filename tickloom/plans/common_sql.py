@@ -1,11 +1,12 @@
 """Pieces of DuckDB SQL that the definitions share. They favour being obviously right over being fast."""
 
+from tickloom.functions.wire import BAR_FIELDS
+
 PROFIT = "CASE WHEN round(avg(close) - avg(open), 9) > 0 THEN avg(close) - avg(open) ELSE 0 END"
 GAIN = "sum(close - open) FILTER (close > open)"
 LOSS = "sum(open - close) FILTER (close < open)"
 SLOT_END = "(epoch_us(ts) // 300000000 + 1) * 300000"
 WINDOW_DATE = "(DATE '1970-01-01' + ((window_end_ms - 600000) // 86400000)::INTEGER)"
-BAR_FIELDS = ("open", "high", "low", "close", "volume")
 
 
 def date_of(time: str) -> str:
@@ -34,11 +35,12 @@ def number_text(value: str) -> str:
         WHEN isnan({value}) THEN 'NaN'
         WHEN isinf({value}) THEN if({value} < 0, '-Infinity', 'Infinity')
         WHEN {value} = 0 OR (abs({value}) >= 0.001 AND abs({value}) < 1e7) THEN {value}::VARCHAR
-        ELSE if({value} < 0, '-', '') || {digits}[1] || '.' || coalesce(nullif({digits}[2:], ''), '0') || 'E' || {exponent}
+        ELSE if({value} < 0, '-', '') || {digits}[1] || '.' || coalesce(nullif({digits}[2:], ''), '0')
+            || 'E' || {exponent}
     END"""
 
 
-def judged(lines: str) -> str:
+def parsed_lines(lines: str) -> str:
     """Lines with their JSON ``elements`` and whether they are ``readable``."""
     return f"""(
         SELECT *, coalesce(
@@ -53,23 +55,29 @@ def judged(lines: str) -> str:
 
 
 def quotes_of(lines: str) -> str:
-    """Every element of the readable lines. A field is null unless it is a finite number; ``sound`` is false if one is bad."""
+    """Every element of the readable lines. A field is null unless it is a finite number.
+
+    ``sound`` is false where a field was sent that is no such number.
+    """
+    timestamp = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
     decimal = r"^ *([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[dDfF]? *$"
     sent = {name: f"(quote ->> '$.priceData.{name}')" for name in BAR_FIELDS}
     parsed = {name: f"try_cast(regexp_extract({text}, '{decimal}', 1) AS DOUBLE)" for name, text in sent.items()}
+    numbers = ", ".join(f"if(isfinite({number}), {number}, NULL) AS {name}" for name, number in parsed.items())
+    sound = " AND ".join(f"({text} IS NULL OR {name} IS NOT NULL)" for name, text in sent.items())
     return f"""(
-        SELECT *, {" AND ".join(f"({text} IS NULL OR {name} IS NOT NULL)" for name, text in sent.items())} AS sound
+        SELECT *, {sound} AS sound
         FROM (
             SELECT *, arrived_at AS ts, quote ->> '$.symbol' AS symbol,
                 coalesce(json_type(quote) = 'OBJECT', false) AS is_object,
                 coalesce(json_type(quote, '$.priceData') = 'OBJECT', false) AS has_prices,
-                CASE WHEN regexp_full_match(quote ->> '$.timestamp', '[0-9]{{4}}(-[0-9]{{2}}){{2}} [0-9]{{2}}(:[0-9]{{2}}){{2}}')
+                CASE WHEN regexp_full_match(quote ->> '$.timestamp', '{timestamp}')
                      THEN try_strptime((quote ->> '$.timestamp') || '+00', '%Y-%m-%d %H:%M:%S%z') END AS bar_time,
-                {", ".join(f"CASE WHEN isfinite({number}) THEN {number} END AS {name}" for name, number in parsed.items())}
+                {numbers}
             FROM (
                 SELECT * EXCLUDE (line_text, elements),
                     unnest(elements) AS quote, generate_subscripts(elements, 1)::INTEGER AS quote_no
-                FROM {judged(lines)} WHERE readable
+                FROM {parsed_lines(lines)} WHERE readable
             )
         )
     )"""

@@ -48,8 +48,8 @@ def replay_feed_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the reports of all four analyses in batch, and count the lines of each report written."""
 
     def written(analysis: str) -> DataFrame:
-        output = new_folder(spark, analysis)
-        batch_reports.replay_feed_folder(spark, analysis, FEED_LINES.path(data_dir), output, layout=RECORDED, on_error=DROP)
+        feed, output = FEED_LINES.path(data_dir), new_folder(spark, analysis)
+        batch_reports.replay_feed_folder(spark, analysis, feed, output, layout=RECORDED, on_error=DROP)
         return read_reports(spark, output).withColumn("analysis", F.lit(analysis))
 
     lines = reduce(DataFrame.unionByName, map(written, ANALYSES))

@@ -1,6 +1,7 @@
-"""DuckDB definitions of the indicators. The smoothed averages are recurrences, which the tests follow in plain loops."""
+"""DuckDB definitions of the indicators. The two recurrences have none; the tests follow them in plain loops."""
 
-from tickloom.plans.common_sql import BAR_FIELDS, SLOT_END, date_of, ticks_with
+from tickloom.functions.wire import BAR_FIELDS
+from tickloom.plans.common_sql import SLOT_END, date_of, ticks_with
 
 _CLOSES = ticks_with("close", once=True)
 _POSITIVE_CLOSES = f"(SELECT *, {date_of('ts')} AS trade_date FROM {ticks_with('close', also='close > 0', once=True)})"
@@ -34,10 +35,13 @@ WITH days AS (
     SELECT DISTINCT * FROM share_splits
     WHERE new_shares > 0 AND old_shares > 0 AND ex_date <= (SELECT max(trade_date) FROM days)
 )
-SELECT symbol, trade_date, split_factor, close * split_factor AS adjusted_close, volume / split_factor AS adjusted_volume
+SELECT symbol, trade_date, split_factor,
+    close * split_factor AS adjusted_close, volume / split_factor AS adjusted_volume
 FROM (
     SELECT *, coalesce(
-        (SELECT product(old_shares / new_shares) FROM splits WHERE splits.symbol = days.symbol AND ex_date > trade_date), 1
+        (SELECT product(old_shares / new_shares) FROM splits
+         WHERE splits.symbol = days.symbol AND ex_date > trade_date),
+        1
     ) AS split_factor
     FROM days
 )
@@ -45,7 +49,8 @@ FROM (
 
 AVERAGE_CROSSOVERS = f"""
 WITH averages AS (
-    SELECT symbol, {SLOT_END} + age * 300000 AS slot_end_ms, avg(close) FILTER (age < 2) AS fast_avg, avg(close) AS slow_avg
+    SELECT symbol, {SLOT_END} + age * 300000 AS slot_end_ms,
+        avg(close) FILTER (age < 2) AS fast_avg, avg(close) AS slow_avg
     FROM {ticks_with("close")}, range(12) AS slots(age) GROUP BY 1, 2 HAVING min(age) = 0
 ), sided AS (
     SELECT *, if(fast_avg > slow_avg, 'up', 'down') AS direction FROM averages WHERE round(fast_avg - slow_avg, 9) <> 0
@@ -77,7 +82,8 @@ FROM (
 
 BEST_SINGLE_TRADE = f"""
 WITH closes AS {_POSITIVE_CLOSES}, best AS (
-    SELECT symbol, trade_date, sell.close - buy.close AS profit, buy.tick_id AS buy_tick_id, sell.tick_id AS sell_tick_id
+    SELECT symbol, trade_date, sell.close - buy.close AS profit,
+        buy.tick_id AS buy_tick_id, sell.tick_id AS sell_tick_id
     FROM closes AS buy JOIN closes AS sell USING (symbol, trade_date)
     WHERE (buy.ts, buy.tick_id) < (sell.ts, sell.tick_id) AND round(profit, 9) > 0
     QUALIFY row_number() OVER (

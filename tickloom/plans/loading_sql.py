@@ -1,6 +1,15 @@
 """DuckDB definitions of what the loading jobs store."""
 
-from tickloom.plans.common_sql import BAR_FIELDS, FEED_QUOTES, TOPIC_QUOTES, date_of, judged, quotes_with, ticks_with, windowed
+from tickloom.functions.wire import BAR_FIELDS
+from tickloom.plans.common_sql import (
+    FEED_QUOTES,
+    TOPIC_QUOTES,
+    date_of,
+    parsed_lines,
+    quotes_with,
+    ticks_with,
+    windowed,
+)
 
 _TICK = "quote_no, symbol, ts, bar_time, open, high, low, close, volume"
 _CANCELLED = "tick_id IN (SELECT tick_id FROM tick_revisions WHERE kind = 'cancel')"
@@ -17,7 +26,7 @@ INGEST_TOPIC_TICKS = f"SELECT message_id, {_TICK} FROM {quotes_with(also='has_pr
 
 QUARANTINE_BAD_INPUT = f"""
 SELECT file_name, line_no, 0 AS quote_no, if(trim(line_text, ' ') = '', 'blank_line', 'bad_line') AS reason
-FROM {judged("feed_lines")} WHERE NOT readable
+FROM {parsed_lines("feed_lines")} WHERE NOT readable
 UNION ALL
 SELECT file_name, line_no, quote_no,
     CASE WHEN NOT is_object THEN 'null_quote' WHEN symbol IS NULL THEN 'no_symbol'

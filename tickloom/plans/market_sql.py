@@ -5,8 +5,8 @@ from tickloom.plans.history_sql import HIGHEST_VOLUME_HISTORY, WINDOW_SUMMARY
 
 LEADER_STREAKS = f"""
 WITH marked AS (
-    SELECT *, coalesce(lag(symbol) OVER in_time <> symbol OR lag(window_end_ms) OVER in_time <> window_end_ms - 300000, true)
-        AS starts
+    SELECT *, lag(symbol) OVER in_time IS DISTINCT FROM symbol
+        OR lag(window_end_ms) OVER in_time <> window_end_ms - 300000 AS starts
     FROM ({HIGHEST_VOLUME_HISTORY}) WINDOW in_time AS (ORDER BY window_end_ms)
 )
 SELECT min(window_end_ms) AS first_end_ms, max(window_end_ms) AS last_end_ms, symbol, count(*) AS window_count

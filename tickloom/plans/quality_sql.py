@@ -1,6 +1,14 @@
 """DuckDB definitions of the quality reports."""
 
-from tickloom.plans.common_sql import FEED_QUOTES, SLOT_END, TOPIC_QUOTES, date_of, judged, quotes_with, ticks_with
+from tickloom.plans.common_sql import (
+    FEED_QUOTES,
+    SLOT_END,
+    TOPIC_QUOTES,
+    date_of,
+    parsed_lines,
+    quotes_with,
+    ticks_with,
+)
 
 _ANALYSES = ["moving_average", "max_profit", "rsi", "highest_volume"]
 
@@ -15,7 +23,7 @@ WITH passes AS (
     SELECT arrived_at, file_name, line_no,
         unnest({_ANALYSES}) AS analysis,
         NOT coalesce(unnest([with_close, with_both, with_both, with_volume]), readable) AS fails
-    FROM {judged("feed_lines")} LEFT JOIN passes USING (file_name, line_no)
+    FROM {parsed_lines("feed_lines")} LEFT JOIN passes USING (file_name, line_no)
 )
 SELECT analysis, count(line_no) AS total_lines, count(*) FILTER (fails) AS failing_lines,
     first(file_name ORDER BY arrived_at, file_name, line_no) FILTER (fails) AS first_file_name,
@@ -33,7 +41,7 @@ WITH counted AS (
         file_name, readable, quotes, stale,
         epoch_us(arrived_at) - lag(epoch_us(arrived_at)) OVER (PARTITION BY collector, arrival_date ORDER BY arrived_at)
             AS gap_us
-    FROM {judged("feed_lines")} LEFT JOIN counted USING (file_name, line_no)
+    FROM {parsed_lines("feed_lines")} LEFT JOIN counted USING (file_name, line_no)
 )
 SELECT collector, arrival_date, count(DISTINCT file_name) AS file_count, count(*) AS line_count,
     count(*) FILTER (NOT readable) AS bad_lines, coalesce(sum(quotes), 0)::BIGINT AS quote_count,

@@ -29,7 +29,8 @@ SELECT *, product(trade_ratio) OVER (PARTITION BY {WINDOW_DATE} ORDER BY window_
 
 RSI_OUTCOME_STUDY = f"""
 WITH readings AS (
-    SELECT window_end_ms, symbol, round(100 * {GAIN} / ({GAIN} + {LOSS}), 6) AS rsi, round(avg(close) - avg(open), 9) AS move
+    SELECT window_end_ms, symbol, round(100 * {GAIN} / ({GAIN} + {LOSS}), 6) AS rsi,
+        round(avg(close) - avg(open), 9) AS move
     FROM {windowed(ticks_with("open", "close"))} GROUP BY window_end_ms, symbol
 )
 SELECT least(floor(earlier.rsi / 10) * 10, 90)::INTEGER AS rsi_band, count(*) AS case_count,

@@ -11,13 +11,12 @@ from tickloom.sinks import reports
 from tickloom.sources.tables import FEED_LINES, TICKS
 from tickloom.workspace import new_folder
 
-_WINDOW_KEY = ("window_end_ms", "symbol")
-
 
 def explode_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every element of the feed's readable lines with the symbol and timestamp as they were sent."""
     elements = quotes.explode_quotes(FEED_LINES.read(spark, data_dir)).where(F.col("quote_no") > 0)
-    return elements.select("file_name", "line_no", "quote_no", "quote.symbol", F.col("quote.timestamp").alias("sent_time"))
+    sent_time = F.col("quote.timestamp").alias("sent_time")
+    return elements.select("file_name", "line_no", "quote_no", "quote.symbol", sent_time)
 
 
 def parse_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +47,7 @@ def loss_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the windows in which each tick counts."""
     placed = TICKS.read(spark, data_dir).select("tick_id", "ts", clock.sliding_window("ts"))
-    return placed.select("tick_id", "ts", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"))
+    return placed.selectExpr("tick_id", "ts", "window.start AS window_start", "window.end AS window_end")
 
 
 def output_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,15 +88,15 @@ def net_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each symbol's ratio of gains to losses per window, where it has both."""
-    bars = ticks.usable(TICKS.read(spark, data_dir), finite=["open", "close"])
-    moves = by_window_end(totals.per_window(bars, clock.TEN_MINUTES, *totals.gains_and_losses())).dropna()
+    moves = by_window_end(totals.window_measures(TICKS.read(spark, data_dir), ["open", "close"]))
     strength = indicators.relative_strength(F.col("total_gain"), F.col("total_loss"))
-    return moves.select(*_WINDOW_KEY, strength.alias("relative_strength"))
+    return moves.select("window_end_ms", "symbol", strength.alias("relative_strength")).dropna()
 
 
 def rsi_from_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each relative strength beside the index that it gives."""
-    return relative_strength(spark, data_dir).withColumn("rsi", indicators.rsi_from_strength(F.col("relative_strength")))
+    strengths = relative_strength(spark, data_dir)
+    return strengths.withColumn("rsi", indicators.rsi_from_strength(F.col("relative_strength")))
 
 
 def top_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +124,8 @@ def pair_line(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_window_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a report of all symbols' volumes for every window of the feed, and read the lines back."""
     folder = new_folder(spark, "volume_pairs")
-    reports.write_window_pairs(by_window_end(totals.total_volume(parse_volumes(spark, data_dir))), folder, "total_volume")
+    volumes = by_window_end(totals.total_volume(parse_volumes(spark, data_dir)))
+    reports.write_window_pairs(volumes, folder, "total_volume")
     return reports.read_reports(spark, folder)
 
 

@@ -30,7 +30,8 @@ GAIN_BARS = f"SELECT * EXCLUDE (direction) FROM ({BAR_CHANGE}) WHERE direction =
 LOSS_BARS = f"SELECT * EXCLUDE (direction) FROM ({BAR_CHANGE}) WHERE direction = 'loss'"
 
 SLIDING_WINDOW = f"""
-SELECT tick_id, ts, to_timestamp(window_end_ms // 1000 - 600) AS window_start, to_timestamp(window_end_ms // 1000) AS window_end
+SELECT tick_id, ts, to_timestamp(window_end_ms // 1000 - 600) AS window_start,
+    to_timestamp(window_end_ms // 1000) AS window_end
 FROM {windowed("ticks")} WHERE ts IS NOT NULL
 """
 
@@ -39,7 +40,8 @@ OUTPUT_ID = f"SELECT window_end_ms, count(*) AS line_count FROM {windowed('feed_
 PRICE_TOTALS = MERGE_PRICE_TOTALS
 
 AVERAGE_PRICE = f"""
-SELECT window_end_ms, symbol, count(*) AS tick_count, avg(open) AS avg_open FROM {windowed(ticks_with("open"))} GROUP BY ALL
+SELECT window_end_ms, symbol, count(*) AS tick_count, avg(open) AS avg_open
+FROM {windowed(ticks_with("open"))} GROUP BY ALL
 """
 
 TOTAL_VOLUME = f"SELECT * FROM {volumes_of(ticks_with('volume'))}"

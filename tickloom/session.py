@@ -8,14 +8,23 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+TASKS_PER_CORE = 4
+
+_DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": False,
+    "spark.ui.showConsoleProgress": False,
+    # Recording the Python line behind every column expression slows down the building of large plans.
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, object] | None = None) -> SparkSession:
     """Return a session that prints times in UTC. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("tickloom")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": False, "spark.ui.showConsoleProgress": False}
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager
@@ -42,3 +51,8 @@ def core_count(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """Number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def uneven_task_count(spark: SparkSession) -> int:
+    """Number of tasks for a few large groups. Having more tasks than cores makes up for groups that share one."""
+    return max(shuffle_partitions(spark), TASKS_PER_CORE * core_count(spark))

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tickloom import files
 from tickloom.sinks.partitions import in_few_files, save_parquet
+from tickloom.workspace import cached
 
 _PART = "part"
 
@@ -32,8 +33,7 @@ class MergeTable:
 
     def last_increment(self, before: int | None = None) -> int | None:
         """Number of the newest increment applied, or of the newest ``before`` a given one."""
-        applied = (int(name.removesuffix(".json")) for name in files.child_names(self.spark, f"{self.path}/commits"))
-        return max((number for number in applied if before is None or number < before), default=None)
+        return max((number for number in self._increments() if before is None or number < before), default=None)
 
     def next_increment(self) -> int:
         last = self.last_increment()
@@ -57,27 +57,28 @@ class MergeTable:
         The first increment is stored as it is. One whose number is not above the last is ignored.
         """
         last = self.last_increment()
+        if last is not None and increment <= last:
+            return
         if last is None:
             self._write(increment, changes, kept={})
-        elif increment > last and self.partition is None:
+        elif self.partition is None:
             self._write(increment, combine(self.read(last), changes), kept={})
-        elif increment > last:
+        else:
             commit = self._commit(last)
-            changes.persist()
-            try:
-                touched = {row[0] for row in changes.select(self._part()).distinct().collect()}
+            with cached(changes):
+                touched = {row[_PART] for row in changes.select(self._part()).distinct().collect()}
                 kept = {part: folder for part, folder in commit["folders"].items() if part not in touched}
-                self._write(increment, combine(self._scan(commit, touched & commit["folders"].keys()), changes), kept)
-            finally:
-                changes.unpersist()
+                stored = self._scan(commit, touched & commit["folders"].keys())
+                self._write(increment, combine(stored, changes), kept)
 
     def superseded_folders(self, keep: int = 2) -> list[str]:
         """Folders that the newest ``keep`` versions no longer use, for housekeeping to remove."""
-        names = files.child_names(self.spark, f"{self.path}/commits")
-        numbers = sorted((int(name.removesuffix(".json")) for name in names), reverse=True)
-        used = [set(self._commit(number)["folders"].values()) for number in numbers]
+        used = [set(self._commit(number)["folders"].values()) for number in reversed(self._increments())]
         return sorted(f"{self.path}/{folder}" for folder in set().union(*used[keep:]).difference(*used[:keep]))
 
+    def _increments(self) -> list[int]:
+        return sorted(int(name.removesuffix(".json")) for name in files.child_names(self.spark, f"{self.path}/commits"))
+
     def _part(self) -> Column:
         value = F.lit(None) if self.partition is None else self.partition
         return F.coalesce(value.cast("string"), F.lit("none")).alias(_PART)

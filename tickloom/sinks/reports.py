@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import pair_line
-from tickloom.session import core_count, scoped_settings, shuffle_partitions
+from tickloom.session import core_count, scoped_settings
 from tickloom.sinks.partitions import replacing
 
 # On a local disk Hadoop would put a checksum file beside every report. Other file systems ignore these options.
@@ -25,10 +25,10 @@ def write_reports(lines: DataFrame, folder: str, named_by: str = "window_end_ms"
     """Write the column ``line`` in sorted order, one file per value of ``named_by``, replacing earlier versions."""
     # A line break inside a symbol is spelled out, so that it cannot pass for a further line of the report.
     one_line = F.replace(F.replace(F.col("line"), F.lit("\n"), F.lit(r"\n")), F.lit("\r"), F.lit(r"\r"))
-    # Creating the many small files is the costly part, so the tasks are not merged by size.
+    # Creating the many small files is the costly part, so every core gets some however few bytes they hold.
     reports = (
         lines.select(named_by, one_line.alias("line"))
-        .repartition(shuffle_partitions(lines.sparkSession), named_by)
+        .repartition(core_count(lines.sparkSession), named_by)
         .sortWithinPartitions(named_by, "line")
     )
     replacing(reports, named_by).options(**_NO_CHECKSUM_FILES).text(folder)

@@ -1,5 +1,6 @@
 """The market tables and their declared schemas. A data folder holds each as ``NAME.parquet``, a file or a folder."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,19 +12,22 @@ from tickloom.session import core_count
 _THIN_BYTES_PER_CORE = 32 * 2**20
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
-    """A Parquet table. ``arrival`` names the column that tells when a row came in."""
+    """A Parquet table with the type of each of its ``columns``. ``arrival`` tells when a row came in."""
 
     name: str
-    schema: str
+    columns: Mapping[str, str]
     arrival: str | None = None
     holds_json: bool = False
 
-    def only(self, *columns: str) -> "Table":
-        """The same table narrowed to some columns and its arrival time, for a job that would otherwise copy them all."""
-        declared = (column.strip() for column in self.schema.split(","))
-        return replace(self, schema=", ".join(c for c in declared if c.split()[0] in (*columns, self.arrival)))
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
+
+    def only(self, *names: str) -> "Table":
+        """The table narrowed to some columns and its arrival time, for a job that would otherwise copy them all."""
+        return replace(self, columns={name: self.columns[name] for name in (*names, self.arrival)})
 
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
@@ -49,36 +53,48 @@ def _as_pattern(file: str) -> str:
     return f"{folder}{slash}{{{name}}}"
 
 
-_BAR = "open double, high double, low double, close double, volume double"
+_BAR = {"open": "double", "high": "double", "low": "double", "close": "double", "volume": "double"}
 
 FEED_LINES = Table(
     "feed_lines",
-    "file_name string, line_no int, arrived_at timestamp, line_text string",
+    {"file_name": "string", "line_no": "int", "arrived_at": "timestamp", "line_text": "string"},
     arrival="arrived_at",
     holds_json=True,
 )
 TOPIC_MESSAGES = Table(
     "topic_messages",
-    "message_id bigint, shard int, published_at timestamp, message_key string, payload binary",
+    {"message_id": "bigint", "shard": "int", "published_at": "timestamp", "message_key": "string", "payload": "binary"},
     arrival="published_at",
     holds_json=True,
 )
 TICKS = Table(
     "ticks",
-    f"tick_id bigint, symbol string, ts timestamp, {_BAR}, received_at timestamp",
+    {"tick_id": "bigint", "symbol": "string", "ts": "timestamp", **_BAR, "received_at": "timestamp"},
     arrival="received_at",
 )
 TICK_REVISIONS = Table(
     "tick_revisions",
-    f"revision_id bigint, tick_id bigint, kind string, revised_at timestamp, {_BAR}",
+    {"revision_id": "bigint", "tick_id": "bigint", "kind": "string", "revised_at": "timestamp", **_BAR},
     arrival="revised_at",
 )
 WATCHLIST_ENTRIES = Table(
     "watchlist_entries",
-    "entry_id bigint, watchlist_id bigint, symbol string, added_at timestamp, removed_at timestamp,"
-    " target_price double",
+    {
+        "entry_id": "bigint",
+        "watchlist_id": "bigint",
+        "symbol": "string",
+        "added_at": "timestamp",
+        "removed_at": "timestamp",
+        "target_price": "double",
+    },
+)
+LISTINGS = Table(
+    "listings",
+    {"symbol": "string", "company_name": "string", "sector": "string", "industry": "string", "venue": "string"},
+)
+SHARE_SPLITS = Table(
+    "share_splits",
+    {"symbol": "string", "ex_date": "date", "new_shares": "int", "old_shares": "int"},
 )
-LISTINGS = Table("listings", "symbol string, company_name string, sector string, industry string, venue string")
-SHARE_SPLITS = Table("share_splits", "symbol string, ex_date date, new_shares int, old_shares int")
 
 ALL_TABLES = (FEED_LINES, TOPIC_MESSAGES, TICKS, TICK_REVISIONS, WATCHLIST_ENTRIES, LISTINGS, SHARE_SPLITS)

@@ -17,7 +17,7 @@ from tickloom.streaming.run import LIVE, Run, StreamJob, job_folder, run_stream
 def rsi_alerts(
     lines: DataFrame, output: str, run: Run = LIVE, windows: Windows = TEN_MINUTES, on_error: str = FAIL
 ) -> StreamJob:
-    """Alert whenever a symbol's index enters another zone: overbought, oversold or neutral, where every symbol starts."""
+    """Alert whenever a symbol's index becomes overbought, becomes oversold or returns to neutral."""
     alerts = IncrementLog(lines.sparkSession, output)
     readings = IncrementLog(lines.sparkSession, job_folder(output, "readings"))
     last_readings = MergeTable(lines.sparkSession, job_folder(output, "last_readings"))
@@ -56,7 +56,8 @@ def target_alerts(ticks: DataFrame, output: str, run: Run = LIVE, *, entries: Da
         waiting = entries.join(alerts.read(before=increment), "entry_id", "left_anti") if increment else entries
         alerts.append(increment, target_hits(batch, waiting))
 
-    return StreamJob(run_stream(ticks.select("tick_id", "symbol", "close", "received_at"), output, run, alert), alerts.read)
+    closes = ticks.select("tick_id", "symbol", "close", "received_at")
+    return StreamJob(run_stream(closes, output, run, alert), alerts.read)
 
 
 def _last_reading(readings: DataFrame) -> DataFrame:

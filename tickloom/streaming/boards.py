@@ -33,8 +33,8 @@ def latest_bars(lines: DataFrame, output: str, run: Run = LIVE, on_error: str =
     def published(bars: DataFrame) -> DataFrame:
         return bars.select("symbol", "bar_time", *BAR_FIELDS, "arrived_at", "quote_count")
 
-    quotes = _timed_quotes(parse_ticks(lines, QuoteRule(needs=BAR_FIELDS), on_error)).withColumnRenamed("ts", "arrived_at")
-    return _keep_table(quotes, output, run, utc_date("bar_time"), newest, published)
+    whole_bars = parse_ticks(lines, QuoteRule(needs=BAR_FIELDS), on_error).withColumnRenamed("ts", "arrived_at")
+    return _keep_table(_timed_quotes(whole_bars), output, run, utc_date("bar_time"), newest, published)
 
 
 def distinct_bar_volume(
@@ -73,8 +73,8 @@ def latest_quotes(ticks: DataFrame, output: str, run: Run = LIVE) -> StreamJob:
 
 def volume_leaders(ticks: DataFrame, output: str, run: Run = LIVE) -> StreamJob:
     """The symbols that dominate each day's volume, from a fixed number of counters per day."""
-    shares = sketches.volume_shares(ticks)
-    return _keep_table(shares, output, run, F.col("load_date"), sketches.shrink_volume_counters, sketches.volume_leaders)
+    shares, day = sketches.volume_shares(ticks), F.col("load_date")
+    return _keep_table(shares, output, run, day, sketches.shrink_volume_counters, sketches.volume_leaders)
 
 
 def _timed_quotes(ticks: DataFrame) -> DataFrame:
@@ -89,6 +89,7 @@ def _keep_table(
     reduce: Callable[[DataFrame], DataFrame],
     published: Callable[[DataFrame], DataFrame],
 ) -> StreamJob:
+    """Fold a stream into a table by ``reduce``. The job's ``read()`` gives the ``published`` view of that table."""
     table = MergeTable(rows.sparkSession, output, partition)
     query = run_stream(rows, output, run, lambda batch, increment: table.accumulate(increment, batch, reduce))
     return StreamJob(query, lambda: published(table.read()))

@@ -1,4 +1,7 @@
-"""All four analyses by the wall clock: a bulletin at every slide, whether or not quotes came, so silence means an outage."""
+"""All four analyses by the wall clock.
+
+A bulletin appears at every slide, whether or not quotes came, so a missing one means that the job is down.
+"""
 
 import time
 from dataclasses import replace
@@ -63,7 +66,7 @@ def watch_by_wall_clock(
 
 
 def _all_measures(polls: DataFrame, windows: Windows, on_error: str) -> DataFrame:
-    """One aggregate for all analyses. Lines and beats also count under a null ``rule``, so that quiet windows close too."""
+    """One aggregate for all analyses. Every poll also counts under a null ``rule``, so quiet windows close too."""
     ticks = parse_for_each(without_beats(polls), RULES, on_error)
     marked = ticks.unionByName(polls.select(F.col("arrived_at").alias("ts")), allowMissingColumns=True)
     return marked.groupBy(sliding_window("ts", windows), "rule", "symbol").agg(*measures_from(ticks.columns))

@@ -8,6 +8,7 @@ from tickloom.operators.quotes import DROP, FAIL, faulty_lines, parse_ticks
 from tickloom.sinks.increment_log import IncrementLog
 from tickloom.sources.topic import topic_lines
 from tickloom.streaming.run import LIVE, Run, StreamJob, job_folder, run_stream
+from tickloom.workspace import cached
 
 _DATE = "arrival_date"
 
@@ -30,13 +31,10 @@ def ingest_topic_ticks(messages: DataFrame, output: str, run: Run = LIVE) -> Str
     delivered = IncrementLog(spark, job_folder(output, "delivered"))
 
     def store(batch: DataFrame, increment: int) -> None:
-        fresh = topic_lines(_first_deliveries(batch, delivered, increment), "payload", _DATE).persist()
-        try:
+        with cached(topic_lines(_first_deliveries(batch, delivered, increment), "payload", _DATE)) as fresh:
             ticks.append(increment, parse_ticks(fresh.drop("payload"), on_error=DROP), _DATE)
             quarantine.append(increment, faulty_lines(fresh).drop("line_text", _DATE))
             delivered.append(increment, fresh.select("message_id", _DATE), _DATE)
-        finally:
-            fresh.unpersist()
 
     return StreamJob(run_stream(messages, output, run, store), lambda: ticks.read().drop(_DATE))
 

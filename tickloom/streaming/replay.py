@@ -16,13 +16,18 @@ from tickloom.workspace import new_folder
 
 MIN_INCREMENTS_SETTING = "spark.tickloom.minIncrements"
 
-# A longer recording is delivered in more increments, which keeps the state of open windows in proportion to the cluster.
+# A longer recording is delivered in more increments, which keeps the state in proportion to the cluster.
 _INCREMENT_BYTES_PER_CORE = 128 * 2**20
 _BYTES_PER_STATE_PARTITION = 16 * 2**20
 
 
 def replay(
-    spark: SparkSession, table: Table, data_dir: str, start: Callable[..., StreamJob], increments: int = 1, **options: object
+    spark: SparkSession,
+    table: Table,
+    data_dir: str,
+    start: Callable[..., StreamJob],
+    increments: int = 1,
+    **options: object,
 ) -> DataFrame:
     """Stream a whole table through the job ``start(stream, output, run, **options)``, and return what it stored."""
     output = new_folder(spark, start.__name__)

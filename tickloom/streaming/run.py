@@ -114,7 +114,7 @@ def job_folder(output: str, name: str) -> str:
 
 
 def run_stream(rows: DataFrame, output: str, run: Run, store: Callable[[DataFrame, int], object]) -> StreamingQuery:
-    """Hand each increment of a stream and its number to ``store``. After a failure the last one is handed over again."""
+    """Hand each increment of a stream and its number to ``store``. After a failure the last one comes again."""
     return run.start(rows.sparkSession, rows.writeStream.outputMode("append").foreachBatch(store), output)
 
 

@@ -16,6 +16,7 @@ from tickloom.operators.totals import by_window_end
 from tickloom.sinks.increment_log import IncrementLog
 from tickloom.sources.topic import topic_lines
 from tickloom.streaming.run import LIVE, Run, StreamJob, append_stream, run_stream
+from tickloom.workspace import cached
 
 
 def feed_volumes(
@@ -53,31 +54,19 @@ def event_time_average(ticks: DataFrame, output: str, run: Run = LIVE, windows:
     Lateness is judged from each tick's ``received_at``, so the result does not depend on how the stream is cut
     into increments. Ticks that missed all their windows are kept in :func:`late_ticks`.
     """
-    arrivals = usable(replace(run, wait_seconds=0).clocked(ticks, "received_at"), finite=["close"])
-    earliest_open_ms = F.unix_millis("received_at") - run.wait_seconds * SECOND_MS + 1
-    # A window's closing time inherits the watermark of received_at: arrivals close it, not quote times that run ahead.
-    closes_at = F.timestamp_millis(F.col("window_end_ms") + run.wait_seconds * SECOND_MS)
-    closes_at = closes_at.alias("closes_at", metadata=arrivals.schema["received_at"].metadata)
-    averages = (
-        by_window_end(arrivals.select("symbol", "close", "received_at", sliding_window("ts", windows)))
-        .where(F.col("window_end_ms") >= earliest_open_ms)
-        .select(closes_at, "window_end_ms", "symbol", "close")
-        .groupBy("closes_at", "window_end_ms", "symbol")
-        .agg(totals.tick_count(), F.avg("close").alias("avg_close"))
-        .select(F.struct("window_end_ms", "symbol", "tick_count", "avg_close").alias("average"))
-    )
-    missed = arrivals.where(last_window_end_ms("ts", windows) < earliest_open_ms).select(F.struct("*").alias("late"))
-    logs = {"average": IncrementLog(ticks.sparkSession, f"{output}/averages"), "late": late_ticks(ticks.sparkSession, output)}
+    spark, wait_ms = ticks.sparkSession, run.wait_seconds * SECOND_MS
+    logs = {"average": IncrementLog(spark, f"{output}/averages"), "late": late_ticks(spark, output)}
 
     def store(batch: DataFrame, increment: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             for kind, log in logs.items():
                 log.append(increment, batch.where(F.col(kind).isNotNull()).select(f"{kind}.*"))
-        finally:
-            batch.unpersist()
 
-    both = averages.unionByName(missed, allowMissingColumns=True)
+    # The wait is part of each window's closing time, so the watermark must not add it a second time.
+    arrivals = usable(replace(run, wait_seconds=0).clocked(ticks, "received_at"), finite=["close"])
+    averages = _timely_averages(arrivals, windows, wait_ms).select(F.struct("*").alias("average"))
+    missed = arrivals.where(F.unix_millis("received_at") >= last_window_end_ms("ts", windows) + wait_ms)
+    both = averages.unionByName(missed.select(F.struct("*").alias("late")), allowMissingColumns=True)
     return StreamJob(run_stream(both, output, run, store), logs["average"].read)
 
 
@@ -111,6 +100,24 @@ def delay_quantiles(ticks: DataFrame, output: str, run: Run = LIVE) -> StreamJob
     return append_stream(sketches.delay_quantiles(run.clocked(ticks, "received_at")), output, run)
 
 
+def _timely_averages(arrivals: DataFrame, windows: Windows, wait_ms: int) -> DataFrame:
+    """The mean close of the ticks that were received before their window's closing time.
+
+    That time inherits the watermark of ``received_at``, so arrivals close a window and quote times that run ahead
+    do not.
+    """
+    closes_at = F.timestamp_millis(F.col("window_end_ms") + wait_ms)
+    watermarked = closes_at.alias("closes_at", metadata=arrivals.schema["received_at"].metadata)
+    return (
+        by_window_end(arrivals.select("symbol", "close", "received_at", sliding_window("ts", windows)))
+        .where(F.col("received_at") < closes_at)
+        .select(watermarked, "window_end_ms", "symbol", "close")
+        .groupBy("closes_at", "window_end_ms", "symbol")
+        .agg(totals.tick_count(), F.avg("close").alias("avg_close"))
+        .drop("closes_at")
+    )
+
+
 def _once(rows: DataFrame) -> DataFrame:
     """Drop copies from a stream with a watermark. Unlike ``dropDuplicates``, this merges them before the shuffle."""
     return rows.groupBy(*rows.columns).count().drop("count")
