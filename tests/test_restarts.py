@@ -7,16 +7,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tests.building import at, ms, tick, write_table
 from tests.comparing import assert_matches_sql, assert_rows
-from tickloom.plans import live_sql, loading_sql
+from tickloom.plans import feed_sql, live_sql, loading_sql
+from tickloom.session import scoped_settings
 from tickloom.sources.tables import FEED_LINES, LISTINGS, TICKS, TOPIC_MESSAGES, WATCHLIST_ENTRIES
 from tickloom.streaming import alerts, boards, ingest, windowed
-from tickloom.streaming.replay import deliveries
+from tickloom.streaming.replay import MIN_INCREMENTS_SETTING, deliveries
 from tickloom.streaming.run import Mode, Run
 
 JOBS = [
     (ingest.ingest_feed_ticks, FEED_LINES, {}, loading_sql.INGEST_FEED_TICKS),
     (ingest.ingest_topic_ticks, TOPIC_MESSAGES, {}, loading_sql.INGEST_TOPIC_TICKS),
     (boards.latest_bars, FEED_LINES, {}, loading_sql.UPSERT_LATEST_BARS),
+    (windowed.volume_ranking, FEED_LINES, {}, feed_sql.RANK_BY_VOLUME),
     (alerts.rsi_alerts, FEED_LINES, {}, live_sql.STREAM_RSI_ALERTS),
     (alerts.target_alerts, TICKS, {"entries": WATCHLIST_ENTRIES}, live_sql.STREAM_TARGET_ALERTS),
     (windowed.close_open_profits, TICKS, {}, live_sql.JOIN_CLOSE_OPEN),
@@ -71,6 +73,16 @@ def test_restarts_and_a_repeated_increment_change_nothing(
     assert_matches_sql(job.read(), odd_market, sql)
 
 
+def test_a_recording_is_delivered_whole_and_in_order_of_arrival(spark, odd_market):
+    with scoped_settings(spark, {MIN_INCREMENTS_SETTING: 4}):
+        parts = [(TICKS.load(spark, inbox), run.mode) for inbox, run in deliveries(spark, TICKS, odd_market)]
+    assert [mode for _, mode in parts] == [Mode.CATCH_UP] * 3 + [Mode.FINISH]
+    ticks, arrival_us = TICKS.read(spark, odd_market), F.unix_micros("received_at")
+    for so_far, _ in parts[:-1]:
+        assert_rows(so_far, ticks.where(arrival_us <= so_far.agg(F.max(arrival_us)).first()[0]))
+    assert_rows(parts[-1][0], ticks)
+
+
 def test_a_redelivery_is_recognized_however_late_it_comes(spark, tmp_path, restart_with):
     def message(message_id, days, payload=b'[{"symbol": "A", "priceData": {}}]'):
         return {"message_id": message_id, "published_at": at(days=days), "payload": payload}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.building import at, tick, tick_frame
 from tests.comparing import assert_rows, rows_of
 from tickloom.operators import indicators, trades
+from tickloom.operators.lanes import find_lanes
 from tickloom.operators.segments import MAX_CUTS, SEGMENT_ROWS_SETTING, segment_rows
 from tickloom.operators.series import cut_series, sum_of
 from tickloom.session import scoped_settings
@@ -100,6 +101,17 @@ def test_a_busy_symbol_is_cut_evenly_even_within_one_instant(spark):
     assert largest < 4000
 
 
+def test_only_a_crowded_key_is_dealt_into_lanes_and_every_row_keeps_its_partner(spark):
+    ticks = one_busy_symbol(spark, 100_000)
+    with scoped_settings(spark, {SEGMENT_ROWS_SETTING: 2000}):
+        lanes = find_lanes(ticks, ["symbol"])
+    assert lanes.crowded["symbol"].to_pylist() == ["HOT"]
+    joined = lanes.deal(ticks, "tick_id").join(lanes.copy(ticks.select("symbol").distinct()), ["symbol", "lane"])
+    largest, total = joined.groupBy("symbol", "lane").count().agg(F.max("count"), F.sum("count")).first()
+    assert total == 100_000
+    assert largest < 4000
+
+
 def test_totals_carry_across_thousands_of_segments(spark, short_segments):
     series = cut_series(one_busy_symbol(spark, 60_000), ["symbol"], previous=["tick_id"])
     busy = series.running(seen=sum_of(F.lit(1))).where(F.col("symbol") == "HOT")

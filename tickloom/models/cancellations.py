@@ -27,13 +27,32 @@ CANCELLATION = Learner(
 
 def tick_symptoms(ticks: DataFrame) -> DataFrame:
     """For each tick with a ``ts``, what is odd about it on its own and beside its symbol's preceding slots."""
-    bars = each_once(usable(ticks, present=["ts"])).select(
+    delivered = usable(ticks, present=["ts"]).select(
         "tick_id",
         "symbol",
         slot_end_ms(),
         utc_date("ts").alias("trade_date"),
         *(finite_or_null(F.col(name)).alias(name) for name in BAR_FIELDS),
     )
+    bars, slot = each_once(delivered), ["symbol", "slot_end_ms"]
+    # A symbol may be null, which no join on it would match, so crowded keys are told by their hash.
+    hashed = {"slot_hash": F.xxhash64(*slot)}
+    lanes = find_lanes(delivered.withColumns(hashed), list(hashed))
+    levels = lanes.copy(_usual_levels(bars).withColumns(hashed))
+    in_context = lanes.deal(bars.withColumns(hashed), "tick_id").join(levels, [*slot, "lane"], "left")
+    return in_context.select("tick_id", "trade_date", *_symptoms())
+
+
+def score_cancelled_ticks(ticks: DataFrame, revisions: DataFrame, model_path: str) -> DataFrame:
+    """Train and store the model, and return each of the last day's ticks with its ``label`` and its ``score``."""
+    cancelled = revisions.where(F.col("kind") == CANCEL).select("tick_id", F.lit(1).alias("label")).distinct()
+    examples = tick_symptoms(ticks).join(cancelled, "tick_id", "left").fillna({"label": 0})
+    scored = CANCELLATION.hold_out_last_day(examples, model_path)
+    return scored.select("tick_id", "label", F.col("estimate").alias("score"))
+
+
+def _symptoms() -> list[Column]:
+    """The model's features, from a tick's finite values and its symbol's usual levels."""
     flaws = [
         F.col("high") < F.col("low"),
         F.least(*PRICE_FIELDS) <= 0,
@@ -47,19 +66,7 @@ def tick_symptoms(ticks: DataFrame) -> DataFrame:
         "surge": F.exp(F.log1p("volume") - F.col("usual_log_volume")),
     }
     symptoms = [*flaws, *(measures[measure] > step for measure, steps in _STEPS.items() for step in steps)]
-    return bars.join(_usual_levels(bars), ["symbol", "slot_end_ms"], "left").select(
-        "tick_id",
-        "trade_date",
-        *(shown.eqNullSafe(True).alias(name) for name, shown in zip(CANCELLATION.features, symptoms, strict=True)),
-    )
-
-
-def score_cancelled_ticks(ticks: DataFrame, revisions: DataFrame, model_path: str) -> DataFrame:
-    """Train and store the model, and return each of the last day's ticks with its ``label`` and its ``score``."""
-    cancelled = revisions.where(F.col("kind") == CANCEL).select("tick_id", F.lit(1).alias("label")).distinct()
-    examples = tick_symptoms(ticks).join(cancelled, "tick_id", "left").fillna({"label": 0})
-    scored = CANCELLATION.hold_out_last_day(examples, model_path)
-    return scored.select("tick_id", "label", F.col("estimate").alias("score"))
+    return [shown.eqNullSafe(True).alias(name) for name, shown in zip(CANCELLATION.features, symptoms, strict=True)]
 
 
 def _usual_levels(bars: DataFrame) -> DataFrame:

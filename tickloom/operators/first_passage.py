@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickloom.operators.segments import segment_rows
+from tickloom.operators.lanes import find_lanes
 from tickloom.operators.series import Series, cut_series
 
 
@@ -48,8 +48,9 @@ def _route(series: Series, requests: DataFrame, request_count: int) -> DataFrame
 
 def _search(rows: DataFrame, requests: DataFrame, keys: Sequence[str], row_id: str, request_count: int) -> DataFrame:
     """Answer each request from the rows with the same ``keys``, of which there is a bounded number."""
-    rows, requests = _in_lanes(rows.select(*keys, "at_us", row_id, "close"), requests, keys, request_count)
     answer = ["at_us", row_id, "close"]
+    lanes = find_lanes(requests, keys, request_count)
+    rows, requests = lanes.copy(rows.select(*keys, *answer)), lanes.deal(requests, *requests.columns)
     schema = StructType([*requests.schema, *rows.select(*answer).schema])
     arrow_schema = to_arrow_schema(schema)
 
@@ -65,26 +66,6 @@ def _search(rows: DataFrame, requests: DataFrame, keys: Sequence[str], row_id: s
     return rows.groupBy(*keys, "lane").cogroup(requests.groupBy(*keys, "lane")).applyInArrow(search_group, schema)
 
 
-def _in_lanes(
-    rows: DataFrame, requests: DataFrame, keys: Sequence[str], request_count: int
-) -> tuple[DataFrame, DataFrame]:
-    """Deal the requests of a crowded key into lanes, and give every lane a copy of that key's rows."""
-    lane_size = segment_rows(rows.sparkSession, request_count)
-    if request_count <= lane_size:
-        return rows.withColumn("lane", F.lit(0)), requests.withColumn("lane", F.lit(0))
-
-    def with_lanes(side: DataFrame) -> DataFrame:
-        sizes = requests.groupBy(*keys).agg(F.ceil(F.count("*") / lane_size).cast("int").alias("lanes"))
-        # A crowded key has more than lane_size requests, which bounds their number like that of a series' cuts.
-        crowded = F.broadcast(sizes.where(F.col("lanes") > 1))
-        return side.join(crowded, list(keys), "left").fillna({"lanes": 1})
-
-    return (
-        with_lanes(rows).withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))),
-        with_lanes(requests).withColumn("lane", F.pmod(F.hash(*requests.columns), "lanes")),
-    )
-
-
 def first_at_least(values: np.ndarray, starts: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """For each start and level, the first index from the start whose value reaches the level, or ``len(values)``."""
     leaves = 1 << len(values).bit_length()

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import TEN_MINUTES, Windows
-from tickloom.functions.numbers import finite_or_null
+from tickloom.functions.numbers import is_finite
 from tickloom.functions.wire import BAR_FIELDS
 from tickloom.operators.ticks import usable
 from tickloom.operators.totals import by_window_end, per_window
@@ -43,13 +43,20 @@ def revised_ticks(ticks: DataFrame, net: DataFrame) -> DataFrame:
 
 def restated_averages(ticks: DataFrame, revisions: DataFrame, windows: Windows = TEN_MINUTES) -> DataFrame:
     """The mean close before and after revision, for each window and symbol with a cancelled or corrected close."""
+
+    def mean_of_finite(close: Column) -> Column:
+        weight = F.when(is_finite(close), F.col("copies"))
+        return F.sum(weight * close) / F.sum(weight)
+
+    # Copies count in the averages, but are merged before the join so that no tick can crowd one of its tasks.
+    alike = (F.first(name).alias(name) for name in ("symbol", "ts", "close"))
+    counted = usable(ticks).groupBy("tick_id").agg(*alike, F.count("*").alias("copies"))
     cancelled = F.col("cancelled").eqNullSafe(True)
-    new_close = F.when(~cancelled, F.coalesce("new_close", "close"))
     averages = per_window(
-        usable(ticks).join(net_revisions(revisions), "tick_id", "left"),
+        counted.join(net_revisions(revisions), "tick_id", "left"),
         windows,
-        F.avg(finite_or_null(F.col("close"))).alias("old_avg_close"),
-        F.avg(finite_or_null(new_close)).alias("new_avg_close"),
+        mean_of_finite(F.col("close")).alias("old_avg_close"),
+        mean_of_finite(F.when(~cancelled, F.coalesce("new_close", "close"))).alias("new_avg_close"),
         F.bool_or(cancelled | F.col("new_close").isNotNull()).alias("touched"),
     )
     return by_window_end(averages.where("touched").drop("touched"))

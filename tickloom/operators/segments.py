@@ -19,8 +19,8 @@ MIN_SEGMENT_ROWS = 50_000
 MAX_SEGMENT_ROWS = 2_000_000
 # Segments grow rather than pass this number of cuts. That bounds the tables with a row per cut, which are broadcast.
 MAX_CUTS = 500_000
+SAMPLES_PER_SEGMENT = 32
 
-_SAMPLES_PER_SEGMENT = 32
 _TOLERATED_SAMPLED_COPIES = 4
 
 
@@ -46,7 +46,7 @@ def segment_rows(spark: SparkSession, row_count: int) -> int:
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int, min_rows: int) -> Cuts:
     """Pick about every ``size``-th row of each series, and never two that are fewer than ``min_rows`` apart."""
-    stride = max(min(_SAMPLES_PER_SEGMENT, size), min_rows)
+    stride = max(min(SAMPLES_PER_SEGMENT, size), min_rows)
     values = [name for name in rows.columns if name not in (*keys, *order)]
     cut = F.when(F.col("number") % stride == 0, F.struct(*order, *values))
     found = (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import END_OF_TIME_MS, TEN_MINUTES, Windows
 from tickloom.functions.numbers import is_finite
 from tickloom.operators.first_passage import first_reaching
+from tickloom.operators.lanes import find_lanes
 from tickloom.operators.ranking import rank_by_profit
 from tickloom.operators.series import cut_series, max_of
 from tickloom.operators.ticks import usable
@@ -26,12 +27,13 @@ _TICK, _ADDED, _REMOVED = range(3)
 def watchlist_winners(ticks: DataFrame, entries: DataFrame, windows: Windows = TEN_MINUTES) -> DataFrame:
     """How many windows each symbol was the most profitable member of each list, and its best profit among them."""
     gains = materialize(_ranked_gains(ticks, windows))
-    blocks = gains.agg(F.collect_set("block")).scalar()
+    memberships = _memberships(entries, gains.agg(F.collect_set("block")).scalar(), windows)
+    lanes = find_lanes(entries, ["symbol"])
     # Memberships compress so well that Spark would take them for small and broadcast them, hence the hint.
     # After the join a list has one row per symbol and block, so even a very long list fits a task block by block.
     winners = (
-        _memberships(entries, blocks, windows)
-        .join(gains.hint("merge"), ["symbol", "block"])
+        lanes.deal(memberships, "watchlist_id")
+        .join(lanes.copy(gains).hint("merge"), ["symbol", "block", "lane"])
         .repartition(uneven_task_count(ticks.sparkSession), "watchlist_id", "block")
         .select("watchlist_id", "block", "entry_id", "mask", F.inline("gains"))
         .where(F.bit_get("mask", "bit") == 1)

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 TASKS_PER_CORE = 4
 
 _DEFAULT_SETTINGS = {
@@ -24,7 +25,10 @@ def build_session(master: str | None = None, settings: Mapping[str, object] | No
     builder = SparkSession.builder.appName("tickloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, core_count(spark))
+    return spark
 
 
 @contextmanager
@@ -43,6 +47,11 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iter
                 spark.conf.set(key, value)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs on this one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def core_count(spark: SparkSession) -> int:
     """Number of tasks that the cluster can run at once."""
     return spark.sparkContext.defaultParallelism
@@ -50,7 +59,7 @@ def core_count(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
 
 
 def uneven_task_count(spark: SparkSession) -> int:

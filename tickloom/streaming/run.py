@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.functions.clock import END_OF_TIME_MS
-from tickloom.session import scoped_settings
+from tickloom.session import SHUFFLE_PARTITIONS_SETTING, scoped_settings
 from tickloom.sinks.increment_log import IncrementLog
 from tickloom.sinks.partitions import PARQUET_SETTINGS
 
@@ -78,7 +78,7 @@ class Run:
         wanted = _STREAM_SETTINGS | (_STATE_ON_DISK_SETTINGS if self.state_on_disk else {})
         settings = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
         if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = self.state_partitions
+            settings[SHUFFLE_PARTITIONS_SETTING] = self.state_partitions
         with scoped_settings(spark, settings):
             return writer.option("checkpointLocation", job_folder(output, "checkpoint")).start()
 
