@@ -85,7 +85,7 @@ def test_cancellation_scores_beat_the_plain_validity_rule(spark, sample_market):
     assert area_under_curve(scored, "score") >= area_under_curve(scored, "suspect")
 
 
-def test_supervised_models_score_every_example_among_odd_rows(spark, odd_market, tmp_path):
+def test_supervised_models_score_every_example_among_odd_rows(spark, odd_market, short_segments, tmp_path):
     assert len(scored_directions(spark, odd_market, str(tmp_path / "model")))
     assert len(scored_volumes(spark, odd_market))
     assert len(scored_cancellations(spark, odd_market))

@@ -105,8 +105,9 @@ def test_only_a_crowded_key_is_dealt_into_lanes_and_every_row_keeps_its_partner(
     ticks = one_busy_symbol(spark, 100_000)
     with scoped_settings(spark, {SEGMENT_ROWS_SETTING: 2000}):
         lanes = find_lanes(ticks, ["symbol"])
-    assert lanes.crowded["symbol"].to_pylist() == ["HOT"]
-    joined = lanes.deal(ticks, "tick_id").join(lanes.copy(ticks.select("symbol").distinct()), ["symbol", "lane"])
+    partners = lanes.copy(ticks.select("symbol").distinct())
+    assert_rows(partners.where(F.col("lane") == 1), [("HOT", 1)])
+    joined = lanes.deal(ticks, "tick_id").join(partners, ["symbol", "lane"])
     largest, total = joined.groupBy("symbol", "lane").count().agg(F.max("count"), F.sum("count")).first()
     assert total == 100_000
     assert largest < 4000

@@ -6,15 +6,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import at, frame, ms, tick, tick_frame
+from tests.building import at, frame, ms, report_files, tick, tick_frame
 from tests.comparing import assert_rows, rows_of
 from tickloom.batch.archive import compact_tick_archive
 from tickloom.batch.backfill import backfill, store_and_pair_moves
 from tickloom.batch.merges import PriceTotals, PublishedAverages, TickHistory
 from tickloom.batch.reports import export_tick_lines
 from tickloom.operators.analyses import moving_average
+from tickloom.session import SHUFFLE_PARTITIONS_SETTING, core_count, scoped_settings
 from tickloom.sinks.increment_log import IncrementLog
 from tickloom.sinks.merge_table import MergeTable
+from tickloom.sinks.reports import write_reports
 from tickloom.sources.tables import TICK_REVISIONS
 
 
@@ -65,6 +67,14 @@ def test_exported_lines_are_utf8_without_a_header(spark, tmp_path):
     assert written.decode() == "Ａ,é,1.0E7,5.0E-4,5.0E-4,5.0E-4,5.0E-4\n"
 
 
+def test_reports_are_written_by_all_cores_also_after_a_small_shuffle(spark, tmp_path):
+    with scoped_settings(spark, {SHUFFLE_PARTITIONS_SETTING: core_count(spark)}):
+        counts = spark.range(1000).groupBy((F.col("id") % 100).alias("window_end_ms")).count()
+        write_reports(counts.withColumn("line", F.col("count").cast("string")), str(tmp_path))
+    assert report_files(tmp_path) == dict.fromkeys(range(100), ["10"])
+    assert len({path.name for path in tmp_path.glob("*/part-*")}) >= min(core_count(spark), 4)
+
+
 def test_revisions_can_be_applied_again_and_extended(spark, tmp_path):
     history = TickHistory(spark, str(tmp_path))
     history.add(tick_frame(spark, [tick(1, "A", at(), 1.0), tick(2, "A", at(days=1), 2.0), tick(3, "A", None, 3.0)]))

@@ -129,6 +129,8 @@ def test_text_files_give_numbered_lines_timed_by_modification(spark, tmp_path):
     lines = read_feed(spark, str(folder)).withColumn("arrived_at", F.unix_millis("arrived_at"))
     expected = [("c 1/é+%.json", number, ms(1), text) for number, text in enumerate(["[]", "", "last"], 1)]
     assert_rows(lines, [*expected, ("crlf.json", 1, START_MS, "one"), ("crlf.json", 2, START_MS, "two")])
+    unnumbered = read_feed(spark, str(folder), numbered=False)
+    assert_rows(unnumbered, read_feed(spark, str(folder)).withColumn("line_no", F.lit(None)))
 
 
 def test_unknown_options_are_refused(spark):

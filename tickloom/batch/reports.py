@@ -23,7 +23,8 @@ def replay_feed_folder(
 ) -> None:
     """Write the reports that watching a feed folder would have given. A second run replaces them."""
     chosen = find_analysis(analysis, signed_single_loss)
-    chosen.write_reports(chosen.measure(read_feed(spark, input_folder, layout), windows, on_error), output_folder)
+    lines = read_feed(spark, input_folder, layout, numbered=on_error == FAIL)
+    chosen.write_reports(chosen.measure(lines, windows, on_error), output_folder)
 
 
 def quarantine_bad_input(lines: DataFrame, path: str) -> DataFrame:

@@ -8,6 +8,7 @@ from tickloom.functions.clock import slot_end_ms, utc_date
 from tickloom.functions.numbers import finite_or_null
 from tickloom.functions.wire import BAR_FIELDS, PRICE_FIELDS
 from tickloom.models.supervised import Learner, even_odds, positive_probability
+from tickloom.operators.lanes import find_lanes
 from tickloom.operators.revisions import CANCEL
 from tickloom.operators.ticks import each_once, usable
 
@@ -35,11 +36,8 @@ def tick_symptoms(ticks: DataFrame) -> DataFrame:
         *(finite_or_null(F.col(name)).alias(name) for name in BAR_FIELDS),
     )
     bars, slot = each_once(delivered), ["symbol", "slot_end_ms"]
-    # A symbol may be null, which no join on it would match, so crowded keys are told by their hash.
-    hashed = {"slot_hash": F.xxhash64(*slot)}
-    lanes = find_lanes(delivered.withColumns(hashed), list(hashed))
-    levels = lanes.copy(_usual_levels(bars).withColumns(hashed))
-    in_context = lanes.deal(bars.withColumns(hashed), "tick_id").join(levels, [*slot, "lane"], "left")
+    lanes = find_lanes(delivered, slot)
+    in_context = lanes.deal(bars, "tick_id").join(lanes.copy(_usual_levels(bars)), [*slot, "lane"], "left")
     return in_context.select("tick_id", "trade_date", *_symptoms())
 
 

@@ -30,7 +30,7 @@ class Learner:
     def train(self, examples: DataFrame, model_path: str) -> PipelineModel:
         """Fit a model to all ``examples`` and store it at a path that must not exist yet."""
         if self.discrete:
-            weighted = examples.groupBy(*self.features, "label").agg(F.count("*").alias("weight"))
+            weighted = materialize(examples.groupBy(*self.features, "label").agg(F.count("*").alias("weight")))
         else:
             weighted = examples.withColumn("weight", F.lit(1.0))
         assembler = VectorAssembler(inputCols=list(self.features), outputCol="features")

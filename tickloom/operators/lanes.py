@@ -12,7 +12,7 @@ from tickloom.operators.segments import SAMPLES_PER_SEGMENT, segment_rows
 
 @dataclass(frozen=True)
 class Lanes:
-    """``crowded`` gives some keys their number of ``lanes``. All others have a single one."""
+    """``crowded`` gives some keys, told by their hash so that null is one too, more than one lane."""
 
     keys: Sequence[str]
     crowded: pa.Table | None = None
@@ -32,7 +32,8 @@ class Lanes:
 
     def _with_lanes(self, rows: DataFrame) -> DataFrame:
         crowded = F.broadcast(rows.sparkSession.createDataFrame(self.crowded))
-        return rows.join(crowded, list(self.keys), "left").fillna({"lanes": 1})
+        matched = rows.join(crowded, F.xxhash64(*self.keys) == F.col("key_hash"), "left")
+        return matched.drop("key_hash").fillna({"lanes": 1})
 
 
 def find_lanes(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> Lanes:
@@ -47,7 +48,7 @@ def find_lanes(rows: DataFrame, keys: Sequence[str], row_count: int | None = Non
     samples_per_lane = min(SAMPLES_PER_SEGMENT, size)
     crowded = (
         rows.sample(fraction=samples_per_lane / size, seed=0)
-        .groupBy(*keys)
+        .groupBy(F.xxhash64(*keys).alias("key_hash"))
         .agg(F.ceil(F.count("*") / samples_per_lane).cast("int").alias("lanes"))
         .where(F.col("lanes") > 1)
         .toArrow()

@@ -26,9 +26,10 @@ def write_reports(lines: DataFrame, folder: str, named_by: str = "window_end_ms"
     # A line break inside a symbol is spelled out, so that it cannot pass for a further line of the report.
     one_line = F.replace(F.replace(F.col("line"), F.lit("\n"), F.lit(r"\n")), F.lit("\r"), F.lit(r"\r"))
     # Creating the many small files is the costly part, so every core gets some however few bytes they hold.
+    # Partitioning by the name itself could coincide with an earlier shuffle, which Spark would reuse and then merge.
     reports = (
         lines.select(named_by, one_line.alias("line"))
-        .repartition(core_count(lines.sparkSession), named_by)
+        .repartition(core_count(lines.sparkSession), F.xxhash64(named_by))
         .sortWithinPartitions(named_by, "line")
     )
     replacing(reports, named_by).options(**_NO_CHECKSUM_FILES).text(folder)

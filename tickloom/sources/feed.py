@@ -15,26 +15,30 @@ LAYOUTS = (TEXT, RECORDED)
 _LINE_BREAK = r"\r\n|\r|\n"
 
 
-def read_feed(spark: SparkSession, folder: str, layout: str = TEXT, streaming: bool = False) -> DataFrame:
+def read_feed(
+    spark: SparkSession, folder: str, layout: str = TEXT, streaming: bool = False, numbered: bool = True
+) -> DataFrame:
     """The lines of a feed folder and its subfolders: ``file_name, line_no, arrived_at, line_text``.
 
     In the ``text`` layout the folder holds the collectors' own files. The ``recorded`` layout holds the same
     lines as Parquet with those four columns, which keeps the arrival times when a feed is archived or copied.
+
+    To number its lines, a text file, which is normally a single poll, is read whole. Without ``numbered``
+    a file of any size is split among tasks, and ``line_no`` is null.
     """
     if layout == RECORDED:
         return FEED_LINES.load(spark, folder, streaming)
     if layout != TEXT:
         raise ValueError(f"unknown feed layout {layout!r}; choose from {', '.join(LAYOUTS)}")
     reader = spark.readStream if streaming else spark.read
-    # A collector's file is a single poll. Reading it whole is what lets its lines be numbered.
-    polls = reader.text(folder, wholetext=True, recursiveFileLookup=True).where(F.col("value") != "")
-    lines = F.split(F.regexp_replace("value", rf"(?:{_LINE_BREAK})\z", ""), _LINE_BREAK)
-    numbered = polls.select(
-        _name_within(files.absolute_path(spark, folder)).alias("file_name"),
-        arrival_time().alias("arrived_at"),
-        F.posexplode(lines).alias("position", "line_text"),
-    )
-    return numbered.select("file_name", (F.col("position") + 1).alias("line_no"), "arrived_at", "line_text")
+    texts = reader.text(folder, wholetext=numbered, recursiveFileLookup=True)
+    origin = [_name_within(files.absolute_path(spark, folder)).alias("file_name"), arrival_time().alias("arrived_at")]
+    if numbered:
+        pieces = F.split(F.regexp_replace("value", rf"(?:{_LINE_BREAK})\z", ""), _LINE_BREAK)
+        lines = texts.where(F.col("value") != "").select(*origin, F.posexplode(pieces).alias("position", "line_text"))
+    else:
+        lines = texts.select(*origin, F.lit(None).cast("int").alias("position"), F.col("value").alias("line_text"))
+    return lines.select("file_name", (F.col("position") + 1).alias("line_no"), "arrived_at", "line_text")
 
 
 def arrival_time() -> Column:

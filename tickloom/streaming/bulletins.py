@@ -60,7 +60,8 @@ def watch_by_wall_clock(
         counted = fired.groupBy("fired_at_ms").agg(*(count.alias(name) for name, count in line_counts.items()))
         bulletins.append(increment, counted)
 
-    polls = run.with_beats(read_feed(spark, input_folder, layout, streaming=True), "arrived_at")
+    feed = read_feed(spark, input_folder, layout, streaming=True, numbered=on_error == FAIL)
+    polls = run.with_beats(feed, "arrived_at")
     since_launch = polls.where(F.col("arrived_at") >= F.timestamp_seconds(F.lit(launch)))
     return StreamJob(run_stream(_all_measures(since_launch, windows, on_error), home, run, publish), bulletins.read)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import files
-from tickloom.session import core_count, shuffle_partitions
+from tickloom.session import core_count, heap_bytes, shuffle_partitions
 from tickloom.sinks.partitions import save_parquet
 from tickloom.sources.tables import Table
 from tickloom.streaming.run import Mode, Run, StreamJob
@@ -19,6 +19,8 @@ MIN_INCREMENTS_SETTING = "spark.tickloom.minIncrements"
 # A longer recording is delivered in more increments, which keeps the state in proportion to the cluster.
 _INCREMENT_BYTES_PER_CORE = 128 * 2**20
 _BYTES_PER_STATE_PARTITION = 16 * 2**20
+# State can be ten times the size of its Parquet input, and stays on the heap only if it would take a tenth at most.
+_HEAP_PER_INPUT_BYTE = 100
 
 
 def replay(
@@ -52,7 +54,7 @@ def deliveries(spark: SparkSession, table: Table, data_dir: str, increments: int
         return
 
     folder = new_folder(spark, "replay")
-    increment = sum((F.unix_micros(table.arrival) > cut).cast("int") for cut in cuts_us)
+    increment = F.size(F.filter(F.lit(cuts_us), lambda cut: cut < F.unix_micros(table.arrival)))
     parts = table.read(spark, data_dir).withColumn("increment", increment)
     save_parquet(spark, parts.write.partitionBy("increment"), f"{folder}/held")
     files.make_folder(spark, f"{folder}/inbox")
@@ -72,5 +74,5 @@ def _finishing_run(spark: SparkSession, increment_bytes: int) -> Run:
     """A run whose state suits the size of an increment. Every state partition costs a file per increment."""
     cores = core_count(spark)
     partitions = min(shuffle_partitions(spark), max(cores, increment_bytes // _BYTES_PER_STATE_PARTITION))
-    fits_heap = increment_bytes <= min(cores, partitions) * _BYTES_PER_STATE_PARTITION
-    return Run(Mode.FINISH, state_partitions=partitions, state_on_disk=not fits_heap)
+    room = min(min(cores, partitions) * _BYTES_PER_STATE_PARTITION, heap_bytes(spark) // _HEAP_PER_INPUT_BYTE)
+    return Run(Mode.FINISH, state_partitions=partitions, state_on_disk=increment_bytes > room)

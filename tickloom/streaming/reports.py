@@ -28,7 +28,8 @@ def watch_feed(
     also keeps the measures behind the reports, from which its ``read()`` gives the results as typed rows.
     """
     chosen = find_analysis(analysis, signed_single_loss)
-    lines = run.clocked(read_feed(spark, input_folder, layout, streaming=True), "arrived_at")
+    feed = read_feed(spark, input_folder, layout, streaming=True, numbered=on_error == FAIL)
+    lines = run.clocked(feed, "arrived_at")
     measures = IncrementLog(spark, job_folder(output_folder, "measures"))
 
     def publish(closed: DataFrame, increment: int) -> None:
