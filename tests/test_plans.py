@@ -1,6 +1,7 @@
 """Every ready-made job that SQL can state, against its SQL."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -63,8 +64,9 @@ def test_profit_messages_read_back_as_the_backfilled_winners(spark, odd_market):
         assert read_profit_message(messages[end_ms]) == (symbol, pytest.approx(profit))
 
 
-def test_every_plan_says_what_it_does():
-    assert all(plan.__doc__ for plan in all_plans().values())
+def test_every_plan_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    assert [name for name, plan in all_plans().items() if not plan.__doc__ or f"`{name}`" not in guide] == []
 
 
 def read_profit_message(message):

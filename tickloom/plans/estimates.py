@@ -11,21 +11,33 @@ from tickloom.workspace import new_folder
 
 
 def approx_bar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of each day's load, and estimate the distinct symbol-minutes of that day and of all so far."""
+    """About how many symbol-minutes have been loaded, per day and in total.
+
+    A 16 KB sketch is stored for each day, from which any range of days is answered without reading ticks.
+    """
     daily = sketches.bar_sketches(TICKS.read(spark, data_dir))
     return sketches.bar_coverage(write_by_date(daily, new_folder(spark, "bar_sketches"), "load_date"))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the tails of each symbol's bar returns."""
+    """The typical and the extreme one-bar returns of each symbol, from a sketch.
+
+    The tails are a starting point for risk limits and for deciding what deserves an alert.
+    """
     return sketches.return_quantiles(TICKS.read(spark, data_dir))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the ticks and estimate each hour's typical and worst delivery delays."""
+    """How late the ticks of each hour were: the median, two high percentiles and the worst.
+
+    Rising figures warn that windows will start to lose ticks.
+    """
     return replay(spark, TICKS, data_dir, windowed.delay_quantiles)
 
 
 def approx_volume_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the ticks and track the symbols that dominate each day's volume, with a fixed number of counters."""
+    """The symbols with a large share of each day's volume, live, from 400 counters per day.
+
+    The stored state has the same size however many symbols trade.
+    """
     return replay(spark, TICKS.only("symbol", "volume"), data_dir, boards.volume_leaders, increments=2)

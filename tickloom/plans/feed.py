@@ -20,32 +20,50 @@ from tickloom.workspace import new_folder
 
 
 def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the feed and report each symbol's mean close of the last 10 minutes, every 5 minutes."""
+    """Live report of every symbol's mean close, one text file per window.
+
+    Averaging over ten minutes of arrivals evens out single polls. A quote that is sent again counts again.
+    """
     return _watch(spark, data_dir, "moving_average").drop("tick_count")
 
 
 def max_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the feed and report the most profitable symbol of the last 10 minutes, every 5 minutes."""
+    """Live one-line report naming the symbol whose mean close is furthest above its mean open.
+
+    It tells at a glance what is rising fastest in price. A window in which nothing rose says so instead.
+    """
     return _watch(spark, data_dir, "max_profit")
 
 
 def rsi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the feed and report each symbol's relative strength index of the last 10 minutes, every 5 minutes."""
+    """Live report of the share of each symbol's movement that was upward, from 0 to 100.
+
+    High values suggest overbuying and low ones overselling. A symbol needs a rising and a falling bar to get one.
+    """
     return _watch(spark, data_dir, "rsi").drop("loss_count")
 
 
 def highest_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the feed and report the most heavily traded symbol of the last 10 minutes, every 5 minutes."""
+    """Live one-line report naming the symbol with the most shares traded.
+
+    It shows where the market's attention is. Prices are not read, so a quote with broken ones still counts.
+    """
     return _watch(spark, data_dir, "highest_volume")
 
 
 def rsi_signed_single_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the strength index with a lone loss keeping its sign, to match old reports that were made that way."""
+    """The strength report as older systems computed it, for comparing against their archives.
+
+    A window's only falling bar keeps its minus sign, so values can leave the range of 0 to 100.
+    """
     return _watch(spark, data_dir, "rsi", signed_single_loss=True)
 
 
 def replay_feed_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the reports of all four analyses in batch, and count the lines of each report written."""
+    """The text reports of all four analyses for a finished feed, with a count of the lines in each.
+
+    Use it to regenerate reports after an outage or a correction. It needs no streaming state.
+    """
 
     def written(analysis: str) -> DataFrame:
         feed, output = FEED_LINES.path(data_dir), new_folder(spark, analysis)
@@ -57,7 +75,10 @@ def replay_feed_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wall_clock_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a bulletin every 5 minutes from the feed's first arrival, quotes or not, and count the lines of each."""
+    """A combined bulletin for every five minutes since the first file, with its line counts.
+
+    Quiet periods get a bulletin too, so a reader can tell a silent market from a stopped job.
+    """
     (launch,) = FEED_LINES.read(spark, data_dir).agg(F.unix_seconds(F.min("arrived_at"))).first()
     output = new_folder(spark, "bulletins")
     for inbox, run in deliveries(spark, FEED_LINES, data_dir):
@@ -67,7 +88,10 @@ def wall_clock_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the feed's volume with a stop halfway, a restart for the rest and one more restart with nothing new."""
+    """A restart drill: volume totals from a job that is stopped once and started twice more.
+
+    The second start finishes the feed and the third finds nothing new. Totals must equal those of an unbroken run.
+    """
     output = new_folder(spark, "volumes")
     for inbox, run in deliveries(spark, FEED_LINES, data_dir, increments=2):
         lines = FEED_LINES.load(spark, inbox, streaming=True)
@@ -76,12 +100,18 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the feed's full ranking of symbols by traded volume for each window."""
+    """Every symbol's place by shares traded in each window of the live feed.
+
+    It gives the whole field behind the volume report's winner. A window is stored only when it is complete.
+    """
     return replay(spark, FEED_LINES, data_dir, windowed.volume_ranking, on_error=DROP)
 
 
 def short_window_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each symbol's volume in windows of 4 minutes that start every 2."""
+    """Live volume per symbol in four-minute windows, two minutes apart.
+
+    Shorter windows show a surge sooner than the standard ones.
+    """
     short = Windows(length_seconds=240, slide_seconds=120)
     return replay(spark, FEED_LINES, data_dir, windowed.feed_volumes, windows=short, on_error=DROP).drop("quote_count")
 

@@ -14,47 +14,74 @@ from tickloom.workspace import new_folder
 
 
 def moving_average_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill every symbol's mean close of every window into a table."""
+    """Table of past mean closes and tick counts per window and symbol.
+
+    It is split by date, so that one day can be redone after late or corrected data.
+    """
     return _backfill(spark, data_dir, analyses.moving_average)
 
 
 def max_profit_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the most profitable symbol of every window into a table."""
+    """Table of the profit winner of each past window.
+
+    The symbol is null where nothing rose. Other jobs can read this instead of the text reports.
+    """
     return _backfill(spark, data_dir, analyses.max_profit).drop("message")
 
 
 def rsi_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill every symbol's relative strength index of every window into a table."""
+    """Table of past strength readings per window and symbol.
+
+    Only symbols that moved both ways within a window have one.
+    """
     return _backfill(spark, data_dir, analyses.rsi).drop("loss_count")
 
 
 def highest_volume_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the most heavily traded symbol of every window into a table."""
+    """Table of the volume winner of each past window.
+
+    Volumes are taken as delivered, including zero and negative ones.
+    """
     return _backfill(spark, data_dir, analyses.highest_volume).drop("message")
 
 
 def window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all four analyses side by side for every window and symbol, as one table for dashboards."""
+    """One wide table with the mean close, volume, profit and strength of each window and symbol.
+
+    Two flags mark the window's winners, so that a dashboard needs no joins.
+    """
     return _backfill(spark, data_dir, market.window_summary)
 
 
 def rank_by_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all symbols of each window by net profit."""
+    """Every symbol's place by profit in each past window.
+
+    It shows how close the runners-up were. Symbols that did not rise share a profit of zero and come last.
+    """
     return by_window_end(ranking.rank_by_profit(window_profits(TICKS.read(spark, data_dir))))
 
 
 def join_gains_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store total gains and total losses as separate tables, and pair them into relative strengths."""
+    """Relative strength from two stored tables, one of gains and one of losses.
+
+    Each table is useful alone, because it also has the symbols that moved only one way.
+    """
     return store_and_pair_moves(TICKS.read(spark, data_dir), new_folder(spark, "moves"))
 
 
 def bar_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every bar its move from open to close, and mark it as a gain, a loss or flat."""
+    """Each tick's close minus its open, labelled gain, loss or flat.
+
+    This is the raw material of the strength index.
+    """
     return ticks.bar_change(TICKS.read(spark, data_dir)).select("tick_id", "symbol", "ts", "price_change", "direction")
 
 
 def tick_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the tick history as comma-separated lines of text."""
+    """All ticks as plain text, for tools that cannot read Parquet.
+
+    A line is ``symbol,volume,high,low,close,open``, without quoting.
+    """
     return export_tick_lines(TICKS.read(spark, data_dir), new_folder(spark, "tick_lines"))
 
 

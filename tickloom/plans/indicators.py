@@ -7,60 +7,96 @@ from tickloom.sources.tables import SHARE_SPLITS, TICKS
 
 
 def candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resample the ticks into candles of 5 minutes, an hour and a day."""
+    """Chart bars at three zoom levels: five minutes, one hour and one day.
+
+    All levels are made from the same ticks, so they agree with each other.
+    """
     return resampling.candles(TICKS.read(spark, data_dir))
 
 
 def filled_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each symbol's close on a 5-minute grid, carrying the last price through pauses."""
+    """A gapless five-minute series of closes for each symbol and day.
+
+    Charts and comparisons need a price in every slot. A counter shows how old a carried price is.
+    """
     return resampling.filled_closes(TICKS.read(spark, data_dir))
 
 
 def split_adjusted_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make daily closes and volumes comparable across share splits."""
+    """Daily closes and volumes restated in today's shares.
+
+    Without this, a two-for-one split looks like a crash of 50%.
+    """
     return resampling.split_adjusted_daily(TICKS.read(spark, data_dir), SHARE_SPLITS.read(spark, data_dir))
 
 
 def average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signal when a symbol's 10-minute moving average crosses its 60-minute one."""
+    """The moments at which a symbol's ten-minute mean passes its hourly mean, up or down.
+
+    Trend followers read these as signals to buy and to sell.
+    """
     return indicators.average_crossovers(TICKS.read(spark, data_dir))
 
 
 def rolling_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the mean of the last 20 closes, with bands two standard deviations wide on each side."""
+    """A 20-tick mean of the close, inside an envelope of two standard deviations.
+
+    A close outside the envelope is unusual for that symbol's recent behaviour.
+    """
     return indicators.rolling_bands(TICKS.read(spark, data_dir))
 
 
 def exponential_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the exponential averages of the close over 12 and 26 ticks."""
+    """Two fading averages of the close, with spans of 12 and 26 ticks.
+
+    They react sooner than a plain mean, and the gap between them measures momentum.
+    """
     return indicators.exponential_averages(TICKS.read(spark, data_dir))
 
 
 def smoothed_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the smoothed 14-period strength index, from close to close."""
+    """Wilder's 14-period strength index at every tick.
+
+    This is the index that charting tools show. It compares each close with the one before.
+    """
     return indicators.smoothed_rsi(TICKS.read(spark, data_dir))
 
 
 def session_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the running volume-weighted average price through each trading day."""
+    """The average price paid per share so far that day, at every tick.
+
+    Traders measure their own fills against it.
+    """
     return indicators.session_vwap(TICKS.read(spark, data_dir))
 
 
 def on_balance_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accumulate each symbol's volume, signed by the direction of its price."""
+    """A running balance of volume on upticks minus volume on downticks.
+
+    It shows whether buying or selling has the weight behind it.
+    """
     return indicators.on_balance_volume(TICKS.read(spark, data_dir))
 
 
 def best_single_trade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each symbol's best purchase and later sale within a day."""
+    """With hindsight, the two ticks of each day at which to have bought and sold a symbol.
+
+    It is the ceiling against which a one-trade strategy can be measured.
+    """
     return trades.best_single_trade(TICKS.read(spark, data_dir))
 
 
 def best_three_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the most that one, two or three successive trades could have earned in each symbol."""
+    """With hindsight, the largest gain per share from at most one, two or three trades in a symbol.
+
+    The steps between the three figures show what further trades are worth.
+    """
     return trades.best_trades(TICKS.read(spark, data_dir), most=3)
 
 
 def daily_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each symbol's realized volatility and its worst fall from a peak, per day."""
+    """How much each symbol's price shook during a day, and its deepest slide from a high.
+
+    Both are relative, so cheap and dear symbols can be compared.
+    """
     return trades.daily_risk(TICKS.read(spark, data_dir))

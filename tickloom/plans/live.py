@@ -12,41 +12,65 @@ from tickloom.streaming.replay import replay
 
 
 def join_close_open(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join a stream of average closes with a stream of average opens into each symbol's net profit."""
+    """Live profit per symbol, from two independent streams of mean closes and mean opens.
+
+    A tick that lacks one of the prices still counts for the other.
+    """
     return replay(spark, TICKS, data_dir, windowed.close_open_profits)
 
 
 def stream_event_time_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average closes by quote time, closing each window after a minute's wait and keeping what came too late."""
+    """Live mean closes by the time of the quote, which delivery delays cannot shift.
+
+    A window waits one minute for stragglers. Ticks that come later than all their windows are stored apart.
+    """
     return replay(spark, TICKS, data_dir, windowed.event_time_average, increments=2)
 
 
 def stream_quote_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reveal halts and outages by cutting each symbol's ticks into stretches of activity."""
+    """The periods in which each symbol kept ticking, with no pause above 15 minutes.
+
+    The gaps between them are trading halts or failures of the source.
+    """
     return replay(spark, TICKS, data_dir, windowed.quote_sessions)
 
 
 def stream_sector_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report from the topic the most heavily traded symbol of each sector in every window."""
+    """The volume winner within each sector, live from the topic.
+
+    In the market-wide report a few large symbols drown out the small sectors.
+    """
     return replay(spark, TOPIC_MESSAGES, data_dir, windowed.sector_leaders, listings=LISTINGS.read(spark, data_dir))
 
 
 def stream_distinct_bar_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the feed's volume with each bar counted once, beside the plain total that repeated polling inflates."""
+    """True volume beside quoted volume for each window of the feed.
+
+    Collectors poll the same bar repeatedly, so a plain sum overstates what was traded.
+    """
     return replay(spark, FEED_LINES, data_dir, boards.distinct_bar_volume, increments=2, on_error=DROP)
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a board with each symbol's newest price and its high and low of that day."""
+    """A price board: every symbol's last close and its range for that day.
+
+    Ticks may come in any order without an old price replacing a newer one.
+    """
     return replay(spark, TICKS.only("tick_id", "symbol", "ts", "close"), data_dir, boards.latest_quotes, increments=2)
 
 
 def stream_rsi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert whenever a symbol in the feed becomes overbought, becomes oversold or returns to neutral."""
+    """A log of the moments at which a symbol's strength crosses 70 or 30, either way.
+
+    Only changes are logged, so a symbol that stays overbought raises one alert.
+    """
     return replay(spark, FEED_LINES, data_dir, alerts.rsi_alerts, increments=2, on_error=DROP)
 
 
 def stream_target_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert each user once when a watched symbol's price reaches their target."""
+    """A log of watchlist targets that have been reached, each with the tick that did it.
+
+    An entry fires once, and only while it is on its list.
+    """
     ticks, entries = TICKS.only("tick_id", "symbol", "close"), WATCHLIST_ENTRIES.read(spark, data_dir)
     return replay(spark, ticks, data_dir, alerts.target_alerts, increments=2, entries=entries)

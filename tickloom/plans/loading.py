@@ -13,28 +13,43 @@ from tickloom.workspace import new_folder
 
 
 def ingest_feed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into a typed tick table that tells where and when each quote arrived."""
+    """The feed's quotes as a typed table, so that later jobs need not parse JSON.
+
+    Every row names the file, line and position it came from.
+    """
     return replay(spark, FEED_LINES, data_dir, ingest.ingest_feed_ticks, on_error=DROP)
 
 
 def ingest_topic_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into a tick table, storing redelivered messages once and setting unreadable ones aside."""
+    """The topic's quotes as a typed table, with every message taken exactly once.
+
+    A broker may deliver a message again at any time. Messages with faults are kept aside with their bytes.
+    """
     return replay(spark, TOPIC_MESSAGES, data_dir, ingest.ingest_topic_ticks, increments=2)
 
 
 def quarantine_bad_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside the feed lines that cannot be loaded whole, and list each bad line or quote with the reason."""
+    """A table of the feed input that loading skips, and the list of its faults.
+
+    The raw text is kept, so that a collector can be fixed and its lines loaded afterwards.
+    """
     quarantine = reports.quarantine_bad_input(FEED_LINES.read(spark, data_dir), new_folder(spark, "quarantine"))
     return quarantine.select("file_name", "line_no", F.inline("faults"))
 
 
 def upsert_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table with the newest version of every one-minute bar while the feed repeats and revises them."""
+    """One current row for each symbol and minute, merged in as the feed arrives.
+
+    Collectors send a bar many times and sometimes change it. The last version to arrive wins.
+    """
     return replay(spark, FEED_LINES, data_dir, boards.latest_bars, increments=3, on_error=DROP)
 
 
 def merge_tick_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the tick history, and apply the source's corrections and cancellations to it."""
+    """The tick history as the source now stands behind it: corrected, and without cancelled ticks.
+
+    Applying the same notices again is harmless, so the job can simply be rerun.
+    """
     history = TickHistory(spark, new_folder(spark, "tick_history"))
     history.add(TICKS.read(spark, data_dir))
     history.revise(TICK_REVISIONS.read(spark, data_dir))
@@ -42,7 +57,10 @@ def merge_tick_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restate_revised_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the moving averages, then replace those that revisions touch and list their old and new values."""
+    """The published mean closes that later notices affect, before and after.
+
+    Only those rows of the published table change. The result tells consumers what to update.
+    """
     ticks = TICKS.read(spark, data_dir)
     averages = PublishedAverages(spark, new_folder(spark, "published_averages"))
     averages.publish(ticks)
@@ -50,7 +68,10 @@ def restate_revised_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_price_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build sums and counts per window in three loads, so that late ticks update windows stored earlier."""
+    """Running sums and counts per window, built up over three loads.
+
+    Sums can be added to where means cannot, so a late tick costs one small merge and not a backfill.
+    """
     totals = PriceTotals(spark, new_folder(spark, "price_totals"))
     for received_until_us in arrival_cuts_us(spark, TICKS, data_dir, parts=3) or [0]:
         totals.load(TICKS.read(spark, data_dir), received_until_us)
@@ -58,5 +79,8 @@ def merge_price_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_tick_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the raw ticks as an archive split by date, without redeliveries, and account for each date's rows."""
+    """A tidy long-term copy of the raw ticks, and a tally of rows in and out for each date.
+
+    Only redeliveries are dropped. Ticks without a time are stored beside the archive.
+    """
     return archive.compact_tick_archive(TICKS.read(spark, data_dir), new_folder(spark, "tick_archive"))

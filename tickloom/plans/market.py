@@ -7,35 +7,56 @@ from tickloom.sources.tables import LISTINGS, TICKS, WATCHLIST_ENTRIES
 
 
 def leader_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the unbroken stretches during which one symbol stayed the most heavily traded."""
+    """Runs of consecutive windows with the same volume winner.
+
+    They tell lasting interest in a symbol from a single large trade.
+    """
     return market.leader_streaks(TICKS.read(spark, data_dir))
 
 
 def daily_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how many windows each stock won per day, by profit and by volume."""
+    """Each day's tally of profit wins and volume wins by company.
+
+    It condenses a day's hundreds of one-line reports into a short list.
+    """
     return market.daily_leaderboard(TICKS.read(spark, data_dir), LISTINGS.read(spark, data_dir))
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many symbols rose and fell in each window, with the day's running advance-decline line."""
+    """Risers against fallers in each window, by number and by volume, with the day's running balance.
+
+    It tells whether a move is carried by the whole market or by a few symbols.
+    """
     return market.market_breadth(TICKS.read(spark, data_dir))
 
 
 def sector_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll each day's volume and turnover up by industry, by sector and for the whole market."""
+    """Daily shares and value traded at three levels: industry, sector and market.
+
+    Unclassified symbols count as ``unknown``, so that every level adds up to the same total.
+    """
     return market.sector_rollup(TICKS.read(spark, data_dir), LISTINGS.read(spark, data_dir))
 
 
 def relative_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot unusual trading by comparing a symbol's volume with its volume at that time in the past week."""
+    """Each window's volume as a multiple of what is normal for that symbol at that time of day.
+
+    Normal is the mean of the preceding week, which allows for the daily rush at the open and the close.
+    """
     return market.relative_volume(TICKS.read(spark, data_dir))
 
 
 def watchlist_winners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how often each symbol was the most profitable one on each watchlist."""
+    """The profit contest held within each user's list: wins and best profit per member.
+
+    A symbol competes only in the windows that end while it is on the list.
+    """
     return watchlists.watchlist_winners(TICKS.read(spark, data_dir), WATCHLIST_ENTRIES.read(spark, data_dir))
 
 
 def watchlist_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each watched symbol's price moved while it was on its list."""
+    """The price of each watched symbol on joining its list and on leaving it, or now.
+
+    The ratio shows a user how a pick turned out. Splits are not allowed for.
+    """
     return watchlists.watchlist_performance(TICKS.read(spark, data_dir), WATCHLIST_ENTRIES.read(spark, data_dir))

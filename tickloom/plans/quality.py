@@ -9,41 +9,65 @@ from tickloom.sources.topic import topic_lines
 
 
 def strict_feed_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how many feed lines would stop a strict run of each analysis, and which line would do so first."""
+    """A dry run of strict parsing: the lines at which each analysis would stop.
+
+    Run it before turning off the skipping of bad input.
+    """
     return feed_quality.strict_feed_check(FEED_LINES.read(spark, data_dir), RULES)
 
 
 def feed_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each collector delivered each day, how much was broken or stale, and its longest silence."""
+    """A daily scorecard for each collector: files, broken lines, old quotes and the longest pause.
+
+    It points to the collector behind a gap or a run of bad input.
+    """
     return feed_quality.feed_health_report(FEED_LINES.read(spark, data_dir))
 
 
 def wire_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every key that the feed sends, to reveal the unknown and miscased ones that the parser ignores."""
+    """An inventory of the JSON keys in the feed, with when each was first and last seen.
+
+    The parser ignores keys that it does not know, so a renamed field would otherwise go unnoticed.
+    """
     return feed_quality.wire_key_profile(FEED_LINES.read(spark, data_dir))
 
 
 def reconcile_feed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the feed with the topic bar by bar, for coverage, agreement and speed."""
+    """For each bar, which of the two sources had it, whether their closes agree and which came first.
+
+    This is the evidence needed to replace one source by the other.
+    """
     messages = TOPIC_MESSAGES.read(spark, data_dir)
     return feed_quality.reconcile_feed_topic(FEED_LINES.read(spark, data_dir), topic_lines(messages))
 
 
 def late_tick_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many ticks each candidate waiting time would lose, to help choose how long windows stay open."""
+    """The ticks that would come too late, for waits from none to an hour.
+
+    A longer wait loses fewer ticks but delays every report. This puts numbers on that choice.
+    """
     return tick_quality.late_tick_impact(TICKS.read(spark, data_dir))
 
 
 def tick_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, for each day of loading, the ticks that break each validity rule."""
+    """Daily counts of redelivered, incomplete and impossible ticks.
+
+    A jump in any column means that the source has changed or broken.
+    """
     return tick_quality.tick_quality_report(TICKS.read(spark, data_dir))
 
 
 def unlisted_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the quoted symbols that the directory lacks, with the listing that was probably meant."""
+    """Symbols that have ticks but no listing, with a repair where trimming and capitals give one.
+
+    A misspelled symbol takes ticks away from the real one in every other result.
+    """
     return tick_quality.unlisted_symbols(TICKS.read(spark, data_dir), LISTINGS.read(spark, data_dir))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the closes that lie more than 20% from their symbol's median of the day."""
+    """Ticks priced more than 20% away from their symbol's median of the day.
+
+    One such print can move a whole window's mean, while it leaves the median alone.
+    """
     return tick_quality.price_outliers(TICKS.read(spark, data_dir))

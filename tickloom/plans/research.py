@@ -9,61 +9,97 @@ from tickloom.workspace import new_folder
 
 
 def follow_leader_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test what buying each window's most profitable symbol and holding it for 5 minutes would have earned."""
+    """The outcome of always holding the last profit winner for five minutes, compounded through each day.
+
+    It answers whether the profit report is worth acting on. Trading costs are ignored.
+    """
     return backtests.follow_leader_backtest(TICKS.read(spark, data_dir))
 
 
 def rsi_outcome_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often prices rose or fell in the 10 minutes after each level of the strength index."""
+    """What happened in the next window, by band of the strength index.
+
+    It shows whether high readings were followed by further rises or by falls.
+    """
     return backtests.rsi_outcome_study(TICKS.read(spark, data_dir))
 
 
 def walk_forward_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick each day's window length and strength threshold on the days before it, and test the rule on that day."""
+    """For each day, the strength rule that had worked best before it, and what that rule then earned.
+
+    Choosing on the past and scoring on the next day keeps the search from flattering itself.
+    """
     return backtests.walk_forward_tuning(TICKS.read(spark, data_dir))
 
 
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how strongly each symbol's returns follow the whole market's."""
+    """Each symbol's sensitivity to the market's five-minute returns, and how tight that link is.
+
+    A beta above one means that the symbol amplifies the market's moves.
+    """
     return returns.market_beta(TICKS.read(spark, data_dir))
 
 
 def industry_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate the returns of the listed symbols of each industry, to find those that move together."""
+    """How closely the five-minute returns of competitors track each other.
+
+    Highly correlated symbols are candidates for hedging one with the other.
+    """
     return correlation.industry_correlations(TICKS.read(spark, data_dir), LISTINGS.read(spark, data_dir))
 
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover groups of symbols that move together, directly or through others, whatever their sector."""
+    """Families of symbols that are connected by strong correlations.
+
+    They show the market's real structure, which need not follow the listed sectors.
+    """
     return correlation.comovement_groups(TICKS.read(spark, data_dir))
 
 
 def market_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the strongest common factor in all returns, and show how much each symbol loads on it."""
+    """The first principal component of returns: each symbol's weight in it, and how much it explains.
+
+    A large share means that the market moves as one and that spreading holdings helps little.
+    """
     return factor.market_factor_loadings(TICKS.read(spark, data_dir))
 
 
 def predict_next_direction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn whether a symbol will show a profit in the next 5 minutes, and predict the last day."""
+    """Trains a model of whether the next five minutes will gain, and scores it on the last day.
+
+    The model is stored, so that it can score later ticks.
+    """
     return direction.predict_next_direction(TICKS.read(spark, data_dir), new_folder(spark, "direction_model"))
 
 
 def forecast_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each symbol's volume of the next 5 minutes, and forecast the last day."""
+    """Trains a model of the next five minutes' volume, and scores it on the last day.
+
+    Expected volume tells how large an order can be placed without moving the price. The model is stored.
+    """
     return volume.forecast_volume(TICKS.read(spark, data_dir), new_folder(spark, "volume_model"))
 
 
 def score_cancelled_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from past cancellations which ticks are likely to be faulty, and score the last day."""
+    """Trains a model of which ticks the source will withdraw, and scores it on the last day.
+
+    A suspect tick can then be held back before its cancellation arrives. The model is stored.
+    """
     ticks, revisions = TICKS.read(spark, data_dir), TICK_REVISIONS.read(spark, data_dir)
     return cancellations.score_cancelled_ticks(ticks, revisions, new_folder(spark, "cancellation_model"))
 
 
 def cluster_volume_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the symbols by when in the day their volume is traded."""
+    """Four types of daily trading rhythm, and the type of each symbol.
+
+    A symbol's type suggests at which hours it is easiest to trade.
+    """
     return profiles.cluster_volume_profiles(TICKS.read(spark, data_dir))
 
 
 def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each symbol's calm and turbulent states, and label every window with its state."""
+    """Whether each symbol was calm or turbulent in each window, by its own standards.
+
+    Thresholds and backtests can then be set and read separately for the two states.
+    """
     return regimes.volatility_regimes(TICKS.read(spark, data_dir))
