@@ -22,7 +22,7 @@ JOBS = [
     (alerts.rsi_alerts, FEED_LINES, {}, live_sql.STREAM_RSI_ALERTS),
     (alerts.target_alerts, TICKS, {"entries": WATCHLIST_ENTRIES}, live_sql.STREAM_TARGET_ALERTS),
     (windowed.close_open_profits, TICKS, {}, live_sql.JOIN_CLOSE_OPEN),
-    (windowed.quote_sessions, TICKS, {}, live_sql.STREAM_QUOTE_SESSIONS),
+    (boards.quote_sessions, TICKS, {}, live_sql.STREAM_QUOTE_SESSIONS),
     (windowed.sector_leaders, TOPIC_MESSAGES, {"listings": LISTINGS}, live_sql.STREAM_SECTOR_LEADERS),
 ]
 
@@ -112,9 +112,10 @@ def test_arrivals_close_event_time_windows_and_quote_times_do_not(spark, tmp_pat
 
 def test_a_gap_of_exactly_the_limit_continues_a_session_across_a_restart(restart_with):
     first = [tick(1, "A", at(0), 1.0), tick(2, "B", at(15), 1.0)]
-    assert restart_with(windowed.quote_sessions, TICKS, first).isEmpty()
+    still_open = restart_with(boards.quote_sessions, TICKS, first)
+    assert_rows(still_open.select("symbol", "tick_count"), [("A", 1), ("B", 1)])
     second = [first[1], tick(3, "A", at(15), 1.0), tick(4, "A", at(30, microseconds=1), 1.0)]
-    sessions = restart_with(windowed.quote_sessions, TICKS, second, Mode.FINISH)
+    sessions = restart_with(boards.quote_sessions, TICKS, second, Mode.FINISH)
     found = sessions.select("symbol", F.unix_millis("first_at"), "tick_count")
     assert_rows(found, [("A", ms(0), 2), ("A", ms(30), 1), ("B", ms(15), 1)])
 

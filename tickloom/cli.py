@@ -33,9 +33,9 @@ STREAM_JOBS = {
     TICKS: [
         windowed.close_open_profits,
         windowed.event_time_average,
-        windowed.quote_sessions,
         windowed.delay_quantiles,
         boards.latest_quotes,
+        boards.quote_sessions,
         boards.volume_leaders,
         alerts.target_alerts,
     ],

@@ -32,7 +32,7 @@ def stream_quote_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The gaps between them are trading halts or failures of the source.
     """
-    return replay(spark, TICKS, data_dir, windowed.quote_sessions)
+    return replay(spark, TICKS.only("tick_id", "symbol"), data_dir, boards.quote_sessions, increments=2)
 
 
 def stream_sector_leaders(spark: SparkSession, data_dir: str) -> DataFrame:

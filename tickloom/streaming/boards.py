@@ -9,14 +9,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import TEN_MINUTES, Windows, utc_date
+from tickloom.functions.clock import SECOND_MS, TEN_MINUTES, Windows, period_start_ms, seconds_between, utc_date
 from tickloom.functions.wire import BAR_FIELDS, QuoteRule
 from tickloom.operators import sketches
 from tickloom.operators.quotes import FAIL, parse_ticks, parse_volumes
 from tickloom.operators.ticks import TICK_ORDER, usable
 from tickloom.operators.totals import by_window_end, per_window
 from tickloom.sinks.merge_table import MergeTable
-from tickloom.streaming.run import LIVE, Run, StreamJob, run_stream
+from tickloom.streaming.ledger import DeliveryLedger
+from tickloom.streaming.run import LIVE, Run, StreamJob, job_folder, run_stream
 
 _QUOTE_ORDER = ("arrived_at", "file_name", "line_no", "quote_no")
 
@@ -71,6 +72,38 @@ def latest_quotes(ticks: DataFrame, output: str, run: Run = LIVE) -> StreamJob:
     return _keep_table(quotes, output, run, None, newest, lambda board: board)
 
 
+def quote_sessions(ticks: DataFrame, output: str, run: Run = LIVE, gap_seconds: int = 900) -> StreamJob:
+    """Each symbol's periods of activity, including the ones still going on.
+
+    A period ends when more than ``gap_seconds`` pass until the next tick arrives. No such pause fits inside a
+    stretch of that length, so the table needs only each stretch's first and last arrival and its number of ticks.
+    """
+    stretches = MergeTable(ticks.sparkSession, output, utc_date("first_at"))
+    ledger = DeliveryLedger(ticks.sparkSession, job_folder(output, "delivered"), "tick_id", "received_at")
+    extent = [
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("tick_count").alias("tick_count"),
+    ]
+
+    def per_stretch(rows: DataFrame) -> DataFrame:
+        stretch = [utc_date("first_at"), period_start_ms("first_at", gap_seconds * SECOND_MS)]
+        return rows.groupBy("symbol", *stretch).agg(*extent).select(*rows.columns)
+
+    def store(batch: DataFrame, increment: int) -> None:
+        with ledger.first_deliveries(increment, batch) as fresh:
+            single = fresh.selectExpr("symbol", "received_at AS first_at", "received_at AS last_at", "1 AS tick_count")
+            stretches.accumulate(increment, single, per_stretch)
+
+    def sessions() -> DataFrame:
+        reach = F.make_interval(secs=seconds_between("first_at", "last_at") + gap_seconds)
+        merged = stretches.read().groupBy("symbol", F.session_window("first_at", reach)).agg(*extent)
+        return merged.drop("session_window")
+
+    arrivals = usable(ticks, present=["symbol"]).select("tick_id", "symbol", "received_at")
+    return StreamJob(run_stream(arrivals, output, run, store), sessions)
+
+
 def volume_leaders(ticks: DataFrame, output: str, run: Run = LIVE) -> StreamJob:
     """The symbols that dominate each day's volume, from a fixed number of counters per day."""
     shares, day = sketches.volume_shares(ticks), F.col("load_date")

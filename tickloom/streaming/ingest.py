@@ -1,14 +1,13 @@
 """Loading the feed and the topic into typed tick tables, split by the UTC date of arrival."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom.functions.clock import utc_date
 from tickloom.operators.quotes import DROP, FAIL, faulty_lines, parse_ticks
 from tickloom.sinks.increment_log import IncrementLog
 from tickloom.sources.topic import topic_lines
+from tickloom.streaming.ledger import DeliveryLedger
 from tickloom.streaming.run import LIVE, Run, StreamJob, job_folder, run_stream
-from tickloom.workspace import cached
 
 _DATE = "arrival_date"
 
@@ -28,26 +27,18 @@ def ingest_topic_ticks(messages: DataFrame, output: str, run: Run = LIVE) -> Str
     """
     spark = messages.sparkSession
     ticks, quarantine = IncrementLog(spark, f"{output}/ticks"), topic_quarantine(spark, output)
-    delivered = IncrementLog(spark, job_folder(output, "delivered"))
+    ledger = DeliveryLedger(spark, job_folder(output, "delivered"), "message_id", "published_at")
 
     def store(batch: DataFrame, increment: int) -> None:
-        with cached(topic_lines(_first_deliveries(batch, delivered, increment), "payload", _DATE)) as fresh:
-            ticks.append(increment, parse_ticks(fresh.drop("payload"), on_error=DROP), _DATE)
-            quarantine.append(increment, faulty_lines(fresh).drop("line_text", _DATE))
-            delivered.append(increment, fresh.select("message_id", _DATE), _DATE)
+        with ledger.first_deliveries(increment, batch) as fresh:
+            quotes = parse_ticks(topic_lines(fresh), on_error=DROP)
+            ticks.append(increment, quotes.withColumn(_DATE, utc_date("ts")), _DATE)
+            quarantine.append(increment, faulty_lines(topic_lines(fresh, "payload")).drop("line_text"))
 
-    return StreamJob(run_stream(messages, output, run, store), lambda: ticks.read().drop(_DATE))
+    query = run_stream(messages.select("message_id", "published_at", "payload"), output, run, store)
+    return StreamJob(query, lambda: ticks.read().drop(_DATE))
 
 
 def topic_quarantine(spark: SparkSession, output: str) -> IncrementLog:
     """The messages set aside by the topic job with this output: ``message_id, arrived_at, payload, faults``."""
     return IncrementLog(spark, f"{output}/quarantine")
-
-
-def _first_deliveries(batch: DataFrame, delivered: IncrementLog, increment: int) -> DataFrame:
-    """The messages not seen before. A redelivery keeps its publication time, so only those dates' ids are consulted."""
-    messages = batch.select("message_id", "published_at", "payload", utc_date("published_at").alias(_DATE))
-    delivered.declare(messages.select("message_id", _DATE).schema)
-    dates = [row[_DATE] for row in messages.select(_DATE).distinct().collect()]
-    known = delivered.read(before=increment).where(F.col(_DATE).isin(dates))
-    return messages.distinct().join(known, "message_id", "left_anti")

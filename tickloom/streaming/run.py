@@ -13,11 +13,6 @@ from tickloom.session import SHUFFLE_PARTITIONS_SETTING, scoped_settings
 from tickloom.sinks.increment_log import IncrementLog
 from tickloom.sinks.partitions import PARQUET_SETTINGS
 
-# Each of these settings applies only where the session does not have a value of its own.
-_STREAM_SETTINGS = {
-    **PARQUET_SETTINGS,
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True,
-}
 _STATE_ON_DISK_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -70,12 +65,15 @@ class Run:
         return timed.observe("clock", F.max(time).alias("latest"))
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, output: str) -> StreamingQuery:
-        """Start ``writer`` with this run's trigger and the checkpoint that belongs to the folder ``output``."""
+        """Start ``writer`` with this run's trigger and the checkpoint that belongs to the folder ``output``.
+
+        Where the session has its own settings for state or for Parquet, those are kept.
+        """
         if self.mode == Mode.LIVE:
             writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        wanted = _STREAM_SETTINGS | (_STATE_ON_DISK_SETTINGS if self.state_on_disk else {})
+        wanted = PARQUET_SETTINGS | (_STATE_ON_DISK_SETTINGS if self.state_on_disk else {})
         settings = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
         if self.state_partitions:
             settings[SHUFFLE_PARTITIONS_SETTING] = self.state_partitions

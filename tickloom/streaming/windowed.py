@@ -1,6 +1,6 @@
 """Streaming jobs whose results are final once the clock has passed them, and are then appended to a table.
 
-Open windows and sessions are in Spark's state store, so they survive a restart.
+Open windows are in Spark's state store, so they survive a restart.
 """
 
 from dataclasses import replace
@@ -75,17 +75,6 @@ def late_ticks(spark: SparkSession, output: str) -> IncrementLog:
     return IncrementLog(spark, f"{output}/late_ticks")
 
 
-def quote_sessions(ticks: DataFrame, output: str, run: Run = LIVE, gap_seconds: int = 900) -> StreamJob:
-    """Each symbol's stretches of activity. One ends when more than ``gap_seconds`` pass until the next tick arrives."""
-    arrivals = usable(run.clocked(ticks, "received_at"), present=["symbol"])
-    sessions = (
-        _once(arrivals.select("received_at", "tick_id", "symbol"))
-        .groupBy("symbol", F.session_window("received_at", f"{gap_seconds} seconds"))
-        .agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"), totals.tick_count())
-    )
-    return append_stream(sessions.drop("session_window"), output, run)
-
-
 def sector_leaders(
     messages: DataFrame, output: str, run: Run = LIVE, *, listings: DataFrame, windows: Windows = TEN_MINUTES
 ) -> StreamJob:
