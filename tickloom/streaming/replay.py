@@ -18,6 +18,8 @@ MIN_INCREMENTS_SETTING = "spark.tickloom.minIncrements"
 
 # A longer recording is delivered in more increments, which keeps the state in proportion to the cluster.
 _INCREMENT_BYTES_PER_CORE = 128 * 2**20
+# Small row groups let every core read a share of an increment, even if few tasks wrote it.
+_ROW_GROUP_BYTES = 8 * 2**20
 _BYTES_PER_STATE_PARTITION = 16 * 2**20
 # State can be ten times the size of its Parquet input, and stays on the heap only if it would take a tenth at most.
 _HEAP_PER_INPUT_BYTE = 100
@@ -56,7 +58,8 @@ def deliveries(spark: SparkSession, table: Table, data_dir: str, increments: int
     folder = new_folder(spark, "replay")
     increment = F.size(F.filter(F.lit(cuts_us), lambda cut: cut < F.unix_micros(table.arrival)))
     parts = table.read(spark, data_dir).withColumn("increment", increment)
-    save_parquet(spark, parts.write.partitionBy("increment"), f"{folder}/held")
+    writer = parts.write.partitionBy("increment").option("parquet.block.size", _ROW_GROUP_BYTES)
+    save_parquet(spark, writer, f"{folder}/held")
     files.make_folder(spark, f"{folder}/inbox")
     for number in range(len(cuts_us) + 1):
         files.move(spark, f"{folder}/held/increment={number}", f"{folder}/inbox/{number}")
