@@ -49,7 +49,7 @@ def test_table_commands(spark, tmp_path):
 
 def test_jobs_are_listed_with_their_purpose(capsys):
     main(["list"])
-    assert "candles                     Resample the ticks" in capsys.readouterr().out
+    assert "candles                     Chart bars at three zoom levels" in capsys.readouterr().out
 
 
 def test_scoped_settings_are_put_back_after_an_error(spark):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import utc_date
 from tickloom.functions.numbers import comparable
-from tickloom.operators.series import cut_series, max_of, min_of
+from tickloom.operators.series import Series, cut_series, max_of, min_of
 from tickloom.operators.ticks import TICK_ORDER, usable
 
 _DAY = ["symbol", "trade_date"]
@@ -26,6 +26,7 @@ def best_single_trade(ticks: DataFrame) -> DataFrame:
     best = F.min(F.struct((-comparable(gain)).alias("behind"), tick.alias("tick"), "close", gain.alias("gain")))
     sales = series.per_series(series.running(cheapest=min_of(F.col("close"))), best.alias("sale"))
 
+    # The cheapest close before the sale need not be the earliest that ties with it, so the purchase is sought anew.
     earned = F.col("sale.close") - F.col("close")
     gained = F.col("sale.behind") < 0
     ties_best = F.when(earned >= F.col("sale.gain") - _NEAR, comparable(earned) == -F.col("sale.behind"))
@@ -50,27 +51,12 @@ def best_trades(ticks: DataFrame, most: int = 3) -> DataFrame:
     """
     series = cut_series(usable(ticks, positive=["close"]), ["symbol"], ["close"])
     actions = 2 * most
-    so_far = series.so_far_in_segment
-    rows = series.rows.withColumns({"buy_first_0": F.lit(0.0), "sell_first_0": F.lit(0.0)})
-    for count in range(1, actions + 1):
-        paid = F.col("close") if count % 2 else -F.col("close")
-        rows = rows.withColumns(
-            {
-                f"buy_first_{count}": F.max(F.col(f"buy_first_{count - 1}") - paid).over(so_far),
-                f"sell_first_{count}": F.max(F.col(f"sell_first_{count - 1}") + paid).over(so_far),
-            }
-        )
-    chains = [f"{start}_{count}" for start in ("buy_first", "sell_first") for count in range(actions + 1)]
-    reports = rows.groupBy(*series.segment_key).agg(*(F.max(chain).alias(chain) for chain in chains))
+    reports = _best_chains(series, actions)
+    in_order = F.sort_array(F.collect_list(F.struct("segment", "buy_first", "sell_first")))
 
     def after_segment(cash: Column, report: Column) -> Column:
-        def best_after(done: int) -> Column:
-            ways = (cash[had] + report[f"{'sell' if had % 2 else 'buy'}_first_{done - had}"] for had in range(done + 1))
-            return F.array_max(F.array(*ways))
-
-        return F.array(*map(best_after, range(actions + 1)))
+        return F.array(*(_best_cash(cash, report, done) for done in range(actions + 1)))
 
-    in_order = F.sort_array(F.collect_list(F.struct("segment", *chains)))
     untraded = F.lit([0.0] + [-math.inf] * actions)
     result = reports.groupBy("symbol").agg(F.aggregate(in_order, untraded, after_segment).alias("cash"))
     result = result.withColumn("profit_1", F.col("cash")[2])
@@ -96,5 +82,29 @@ def daily_risk(ticks: DataFrame) -> DataFrame:
     )
 
 
+def _best_chains(series: Series, actions: int) -> DataFrame:
+    """For each segment, ``buy_first`` and ``sell_first``: the best cash flow of 0 to ``actions`` alternating actions.
+
+    Several actions may fall on one tick, where they cancel out, so "exactly" also means "at most".
+    """
+    first_signs = {"buy_first": -1, "sell_first": 1}
+    rows = series.rows.withColumns({f"{chain}_0": F.lit(0.0) for chain in first_signs})
+    for done in range(actions):
+        acted = {
+            f"{chain}_{done + 1}": F.col(f"{chain}_{done}") + sign * (-1) ** done * F.col("close")
+            for chain, sign in first_signs.items()
+        }
+        rows = rows.withColumns({name: F.max(flow).over(series.so_far_in_segment) for name, flow in acted.items()})
+    return rows.groupBy(*series.segment_key).agg(
+        *(F.array(*(F.max(f"{chain}_{done}") for done in range(actions + 1))).alias(chain) for chain in first_signs)
+    )
+
+
+def _best_cash(cash: Column, report: Column, done: int) -> Column:
+    """The most cash after ``done`` actions, given the most ``cash`` after each number of them before a segment."""
+    ways = (cash[had] + report["sell_first" if had % 2 else "buy_first"][done - had] for had in range(done + 1))
+    return F.array_max(F.array(*ways))
+
+
 def _daily_closes(ticks: DataFrame) -> DataFrame:
     return usable(ticks, positive=["close"]).withColumn("trade_date", utc_date("ts"))

@@ -1,7 +1,7 @@
 """Streaming jobs for which no row is too late, because they keep revising a table.
 
-An increment is first reduced to one row per key and then folded into the stored rows by the same reduction. The
-result therefore depends neither on the order of arrival nor on how the stream is cut.
+An increment is first reduced to one row per key and then folded into the stored rows by the same reduction. An
+exact result therefore depends neither on the order of arrival nor on how the stream is cut.
 """
 
 from collections.abc import Callable

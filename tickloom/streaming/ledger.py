@@ -6,11 +6,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom import files
 from tickloom.functions.clock import utc_date
-from tickloom.sinks.increment_log import IncrementLog
+from tickloom.sinks.partitions import replacing, save_parquet
 from tickloom.workspace import cached
 
 _DATE = "delivery_date"
+_INCREMENT = "increment"
 
 
 class DeliveryLedger:
@@ -21,22 +23,29 @@ class DeliveryLedger:
     """
 
     def __init__(self, spark: SparkSession, path: str, id_column: str, time_column: str) -> None:
-        self._log = IncrementLog(spark, path)
+        self._spark, self._path = spark, path
         self._id, self._time = id_column, time_column
 
     @contextmanager
     def first_deliveries(self, increment: int, rows: DataFrame) -> Iterator[DataFrame]:
         """Yield, each once, the rows that no earlier increment had, and record them when the block succeeds."""
-        self._log.declare(self._entries(rows).schema)
-        with cached(rows.distinct().join(self._taken(increment, rows), self._id, "left_anti")) as fresh:
+        with cached(self._unseen(increment, rows)) as fresh:
             yield fresh
-            self._log.append(increment, self._entries(fresh), _DATE)
+            place = {_DATE: utc_date(self._time), _INCREMENT: F.lit(increment)}
+            entries = fresh.select(self._id, self._time).withColumns(place)
+            save_parquet(entries.sparkSession, replacing(entries, *place), self._path)
 
-    def _entries(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self._id, self._time, utc_date(self._time).alias(_DATE))
-
-    def _taken(self, increment: int, rows: DataFrame) -> DataFrame:
+    def _unseen(self, increment: int, rows: DataFrame) -> DataFrame:
         micros = F.unix_micros(self._time)
-        dates, *span = self._entries(rows).agg(F.collect_set(_DATE), F.min(micros), F.max(micros)).first()
-        first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in span)
-        return self._log.read(before=increment).where(F.col(_DATE).isin(dates) & F.col(self._time).between(first, last))
+        dates, first_us, last_us = rows.agg(F.collect_set(utc_date(self._time)), F.min(micros), F.max(micros)).first()
+        stored = {f"{_DATE}={date}" for date in dates}.intersection(files.child_names(self._spark, self._path))
+        if not stored:
+            return rows.distinct()
+        taken = (
+            self._spark.read.schema(rows.select(self._id, self._time).schema)
+            .option("basePath", self._path)
+            .parquet(*(f"{self._path}/{name}" for name in stored))
+            .where(F.col(_INCREMENT) < increment)
+            .where(F.col(self._time).between(F.timestamp_micros(F.lit(first_us)), F.timestamp_micros(F.lit(last_us))))
+        )
+        return rows.distinct().join(taken, self._id, "left_anti")
