@@ -4,6 +4,7 @@ import argparse
 import datetime
 import inspect
 from collections.abc import Sequence
+from dataclasses import replace
 
 from tickloom.batch.backfill import backfill
 from tickloom.batch.reports import replay_feed_folder
@@ -12,7 +13,7 @@ from tickloom.functions.clock import TEN_MINUTES, Windows
 from tickloom.operators.quotes import ERROR_MODES, FAIL
 from tickloom.plans import all_plans
 from tickloom.session import build_session
-from tickloom.sources.feed import LAYOUTS, TEXT, read_feed
+from tickloom.sources.feed import LAYOUTS, TEXT, naming_lines, read_feed
 from tickloom.sources.tables import FEED_LINES, LISTINGS, TICKS, TOPIC_MESSAGES, WATCHLIST_ENTRIES
 from tickloom.streaming import alerts, boards, ingest, windowed
 from tickloom.streaming.bulletins import watch_by_wall_clock
@@ -40,6 +41,8 @@ STREAM_JOBS = {
         alerts.target_alerts,
     ],
 }
+# The feed jobs whose results depend on a line's number, for which a text file is read whole.
+NUMBERING_JOBS = (ingest.ingest_feed_ticks, boards.latest_bars)
 # The further tables that some of those jobs take, by the name of their parameter.
 SIDE_TABLES = {"listings": LISTINGS, "entries": WATCHLIST_ENTRIES}
 
@@ -60,6 +63,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     watch = add_command("watch", _watch)
     _add_options(watch, _analysis_options, _folder_options, _feed_options, _window_options, _run_options)
+    watch.add_argument("--from-launch", action="store_true", help="pass over files from before the job's first start")
 
     replay = add_command("replay", _replay)
     _add_options(replay, _analysis_options, _folder_options, _feed_options, _window_options)
@@ -98,8 +102,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _watch(arguments: argparse.Namespace) -> None:
     """Watch a feed folder and write a text report for every window."""
-    folders = (arguments.input, arguments.output)
-    watch_feed(build_session(), arguments.analysis, *folders, _run_of(arguments), **_report_options(arguments)).wait()
+    options = _report_options(arguments) | {"from_launch": arguments.from_launch}
+    for run in _runs_of(arguments):
+        watch_feed(build_session(), arguments.analysis, arguments.input, arguments.output, run, **options).wait()
 
 
 def _replay(arguments: argparse.Namespace) -> None:
@@ -132,17 +137,20 @@ def _backfill(arguments: argparse.Namespace) -> None:
 def _stream(arguments: argparse.Namespace) -> None:
     """Run a streaming job that keeps a table."""
     spark, options = build_session(), {}
-    if arguments.table is FEED_LINES:
-        rows = read_feed(spark, arguments.input, arguments.layout, streaming=True)
-        options["on_error"] = arguments.on_error
-    else:
-        rows = arguments.table.load(spark, arguments.input, streaming=True)
     if "length" in arguments:
         options["windows"] = _windows_of(arguments)
     for name, table in SIDE_TABLES.items():
         if name in arguments:
             options[name] = table.load(spark, getattr(arguments, name))
-    arguments.start(rows, arguments.output, _run_of(arguments), **options).wait()
+    if arguments.table is not FEED_LINES:
+        rows = arguments.table.load(spark, arguments.input, streaming=True)
+        arguments.start(rows, arguments.output, _run_of(arguments), **options).wait()
+        return
+    for run in _runs_of(arguments):
+        reading = {"streaming": True, "numbered": arguments.start in NUMBERING_JOBS, "batch_bytes": run.batch_bytes}
+        lines = read_feed(spark, arguments.input, arguments.layout, **reading)
+        with naming_lines(spark, arguments.input):
+            arguments.start(lines, arguments.output, run, on_error=arguments.on_error, **options).wait()
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -191,6 +199,8 @@ def _run_options(parser: argparse.ArgumentParser) -> None:
     _seconds_option(parser, "--poll", LIVE.poll_seconds, "time between looks for new input")
     _seconds_option(parser, "--wait", LIVE.wait_seconds, "time that a window waits for late input")
     parser.add_argument("--wall-clock", action="store_true", help="also close windows as real time passes")
+    backlog = "how much of a backlog of text files to take at once (default: %(default)s)"
+    parser.add_argument("--batch-bytes", type=int, default=LIVE.max_batch_bytes, metavar="BYTES", help=backlog)
 
 
 def _seconds_option(parser: argparse.ArgumentParser, flag: str, default: int, meaning: str) -> None:
@@ -211,7 +221,16 @@ def _windows_of(arguments: argparse.Namespace) -> Windows:
 
 
 def _run_of(arguments: argparse.Namespace) -> Run:
-    return Run(arguments.mode, arguments.poll, arguments.wait, arguments.wall_clock)
+    timing = (arguments.mode, arguments.poll, arguments.wait, arguments.wall_clock)
+    return Run(*timing, max_batch_bytes=arguments.batch_bytes)
+
+
+def _runs_of(arguments: argparse.Namespace) -> list[Run]:
+    """A finishing run takes its input in one batch, so the backlog of a text feed is caught up with first."""
+    run = _run_of(arguments)
+    if run.mode == Mode.FINISH and arguments.layout == TEXT:
+        return [replace(run, mode=Mode.CATCH_UP, wall_clock=False), run]
+    return [run]
 
 
 def _summary(function) -> str:

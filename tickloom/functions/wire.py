@@ -18,12 +18,6 @@ PRICE_FIELDS = ("open", "high", "low", "close")
 BAR_FIELDS = (*PRICE_FIELDS, "volume")
 QUOTE_KEYS = ("symbol", "timestamp", "priceData")
 
-# Numbers are read as text and converted later, because feeds send them both quoted and bare.
-QUOTE_SCHEMA = (
-    "struct<symbol: string, timestamp: string,"
-    " priceData: struct<open: string, high: string, low: string, close: string, volume: string>>"
-)
-
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _TIMESTAMP_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
@@ -52,7 +46,13 @@ LOADABLE = QuoteRule(checks=BAR_FIELDS)
 VOLUME_ONLY = QuoteRule(needs=("volume",))
 
 
-def quote_array(line: Column, element_schema: str = QUOTE_SCHEMA) -> Column:
+def quote_schema(fields: Iterable[str] = BAR_FIELDS) -> str:
+    """A quote with some of its numbers. They are read as text, because feeds send them both quoted and bare."""
+    numbers = ", ".join(f"{name}: string" for name in fields)
+    return f"struct<symbol: string, timestamp: string, priceData: struct<{numbers}>>"
+
+
+def quote_array(line: Column, element_schema: str = quote_schema()) -> Column:
     """The elements of a line, or null unless the whole line is one JSON array of objects and nulls."""
     # On its own, from_json accepts a bare object and ignores text after the array. Inside an outer array both fail.
     framed = F.concat(F.lit("["), line, F.lit(",null]"))

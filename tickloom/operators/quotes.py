@@ -3,7 +3,7 @@
 The input has ``line_text`` and ``arrived_at``. Its other columns tell where a line came from and are passed on.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,19 +16,19 @@ DROP = "drop"
 ERROR_MODES = (FAIL, DROP)
 
 
-def with_quotes(lines: DataFrame) -> DataFrame:
-    """Add ``quotes``, the line's parsed array, which is null for an unreadable line."""
-    return lines.withColumn("quotes", wire.quote_array(F.col("line_text")))
+def with_quotes(lines: DataFrame, fields: Sequence[str] = BAR_FIELDS) -> DataFrame:
+    """Add ``quotes``, the line's parsed array with only these ``fields``, which is null for an unreadable line."""
+    return lines.withColumn("quotes", wire.quote_array(F.col("line_text"), wire.quote_schema(fields)))
 
 
-def explode_quotes(lines: DataFrame) -> DataFrame:
+def explode_quotes(lines: DataFrame, fields: Sequence[str] = BAR_FIELDS) -> DataFrame:
     """One row per element of each line, as ``quote_no`` (from 1) and the unconverted ``quote``.
 
     An unreadable line gives a single row, with ``quote_no`` 0 and the reason in ``line_fault``.
     """
     kept = [name for name in lines.columns if name != "line_text"]
     fault = wire.line_fault(F.col("line_text"), F.col("quotes"))
-    checked = with_quotes(lines).select(*kept, "quotes", fault.alias("line_fault"))
+    checked = with_quotes(lines, fields).select(*kept, "quotes", fault.alias("line_fault"))
     elements = F.posexplode(F.coalesce("quotes", F.array(F.lit(None)))).alias("position", "quote")
     quote_no = F.when(F.col("line_fault").isNull(), F.col("position") + 1).otherwise(0)
     exploded = checked.select(*kept, "line_fault", elements)
@@ -41,7 +41,7 @@ def check_quotes(lines: DataFrame, rules: Mapping[str, QuoteRule]) -> DataFrame:
     fields = [name for name in BAR_FIELDS if any(name in rule.fields for rule in rules.values())]
     numbers = {name: F.col(name) for name in fields}
     faults = {rule: F.coalesce("line_fault", wire.quote_fault(quote, numbers, rule)) for rule in set(rules.values())}
-    converted = explode_quotes(lines).withColumns(wire.quote_numbers(quote, fields))
+    converted = explode_quotes(lines, fields).withColumns(wire.quote_numbers(quote, fields))
     return converted.withColumns({name: faults[rule] for name, rule in rules.items()})
 
 
@@ -55,7 +55,7 @@ def parse_ticks(lines: DataFrame, rule: QuoteRule = LOADABLE, on_error: str = FA
     tick = F.struct("quote.symbol", wire.wire_time(F.col("quote.timestamp")).alias("bar_time"), *rule.fields)
     # A generator rather than a filter: no later filter can move ahead of it and hide bad input from a strict run.
     accepted = F.inline(_unless_faulty(F.array(tick), "fault", origin, on_error))
-    ticks = check_quotes(lines, {"fault": rule}).select(*origin, F.col("arrived_at").alias("ts"), accepted)
+    ticks = check_quotes(_hashed(lines), {"fault": rule}).select(*origin, F.col("arrived_at").alias("ts"), accepted)
     return ticks.select(*origin, "symbol", "ts", "bar_time", *rule.fields)
 
 
@@ -69,7 +69,7 @@ def parse_for_each(lines: DataFrame, rules: Mapping[str, QuoteRule], on_error: s
     fields = sorted({name for rule in rules.values() for name in rule.needs})
     ticks = {name: F.struct(F.lit(name).alias("rule"), "quote.symbol", *fields) for name in rules}
     accepted = F.array(*(_unless_faulty(tick, name, _origin(lines), on_error) for name, tick in ticks.items()))
-    offered = check_quotes(lines, rules).select(F.col("arrived_at").alias("ts"), F.inline(accepted))
+    offered = check_quotes(_hashed(lines), rules).select(F.col("arrived_at").alias("ts"), F.inline(accepted))
     return offered.where(F.col("rule").isNotNull())
 
 
@@ -80,6 +80,11 @@ def faulty_lines(lines: DataFrame, rule: QuoteRule = LOADABLE) -> DataFrame:
     return checked.select(*lines.columns, F.explode(F.when(F.size("found") > 0, F.array("found"))).alias("faults"))
 
 
+def _hashed(lines: DataFrame) -> DataFrame:
+    """An error carries its line's hash, by which a line without a number can be found again."""
+    return lines.withColumn("line_hash", F.xxhash64("line_text"))
+
+
 def _origin(lines: DataFrame) -> list[str]:
     return [*(name for name in lines.columns if name not in ("line_text", "arrived_at")), "quote_no"]
 
@@ -91,5 +96,6 @@ def _unless_faulty(value: Column, fault: str, origin: list[str], on_error: str)
     sound = F.when(F.col(fault).isNull(), value)
     if on_error == DROP:
         return sound
-    complaint = "bad input (%s) at " + ", ".join(f"{name}=%s" for name in origin)
-    return sound.otherwise(F.raise_error(F.format_string(complaint, fault, *origin)))
+    named = [*origin, "line_hash"]
+    complaint = "bad input (%s) at " + ", ".join(f"{name}=%s" for name in named)
+    return sound.otherwise(F.raise_error(F.format_string(complaint, fault, *named)))

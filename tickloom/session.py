@@ -57,15 +57,6 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def heap_bytes(spark: SparkSession) -> int:
-    """Heap of all executors together. Without separate executors, it is that of the session's own process."""
-    context = spark._jsc.sc()
-    executors = context.getExecutorMemoryStatus().size() - 1
-    if executors:
-        return executors * context.getConf().getSizeAsMb("spark.executor.memory", "1g") * 2**20
-    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """Number of partitions that the session gives a shuffle."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))

@@ -1,44 +1,58 @@
 """The quote feed: a folder into which collectors drop files of JSON lines."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import PySparkException, SparkRuntimeException, StreamingQueryException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom import files
-from tickloom.sources.tables import FEED_LINES
+from tickloom.sources.tables import FEED_LINES, file_stream
 
 TEXT = "text"
 RECORDED = "recorded"
 LAYOUTS = (TEXT, RECORDED)
 
 _LINE_BREAK = r"\r\n|\r|\n"
+_UNNUMBERED_ORIGIN = re.compile(r"file_name=(.*?), line_no=null(?=, quote_no=\d+, line_hash=(-?\d+))")
 
 
 def read_feed(
-    spark: SparkSession, folder: str, layout: str = TEXT, streaming: bool = False, numbered: bool = True
+    spark: SparkSession,
+    folder: str,
+    layout: str = TEXT,
+    streaming: bool = False,
+    numbered: bool = True,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """The lines of a feed folder and its subfolders: ``file_name, line_no, arrived_at, line_text``.
 
     In the ``text`` layout the folder holds the collectors' own files. The ``recorded`` layout holds the same
     lines as Parquet with those four columns, which keeps the arrival times when a feed is archived or copied.
+    Files and subfolders whose names start with ``_`` or ``.`` are passed over, so that a draft can be hidden.
 
-    To number its lines, a text file, which is normally a single poll, is read whole. Without ``numbered``
-    a file of any size is split among tasks, and ``line_no`` is null.
+    Text files of any size are split among tasks. Without ``numbered`` their ``line_no`` is null, and
+    :func:`naming_lines` finds the number of a line that stops a job. Numbering takes a second scan in batch, and a
+    stream has to read each file whole for it. A text stream takes about ``batch_bytes`` at a time, in order of arrival.
     """
     if layout == RECORDED:
         return FEED_LINES.load(spark, folder, streaming)
     if layout != TEXT:
         raise ValueError(f"unknown feed layout {layout!r}; choose from {', '.join(LAYOUTS)}")
-    reader = spark.readStream if streaming else spark.read
-    texts = reader.text(folder, wholetext=numbered, recursiveFileLookup=True)
+    reader = file_stream(spark, batch_bytes) if streaming else spark.read
+    texts = reader.text(folder, wholetext=numbered and streaming, recursiveFileLookup=True)
     origin = [_name_within(files.absolute_path(spark, folder)).alias("file_name"), arrival_time().alias("arrived_at")]
-    if numbered:
+    if not numbered:
+        lines = texts.select(*origin, F.lit(None).cast("int").alias("line_no"), "value")
+    elif streaming:
         pieces = F.split(F.regexp_replace("value", rf"(?:{_LINE_BREAK})\z", ""), _LINE_BREAK)
-        lines = texts.where(F.col("value") != "").select(*origin, F.posexplode(pieces).alias("position", "line_text"))
+        lines = texts.where(F.col("value") != "").select(*origin, F.posexplode(pieces).alias("position", "value"))
+        lines = lines.withColumn("line_no", F.col("position") + 1)
     else:
-        lines = texts.select(*origin, F.lit(None).cast("int").alias("position"), F.col("value").alias("line_text"))
-    return lines.select("file_name", (F.col("position") + 1).alias("line_no"), "arrived_at", "line_text")
+        lines = _numbered_across_splits(texts, *origin)
+    return lines.select("file_name", "line_no", "arrived_at", F.col("value").alias("line_text"))
 
 
 def arrival_time() -> Column:
@@ -46,6 +60,33 @@ def arrival_time() -> Column:
     return F.col("_metadata.file_modification_time")
 
 
+@contextmanager
+def naming_lines(spark: SparkSession, folder: str) -> Iterator[None]:
+    """If an unnumbered line of ``folder`` stops the block, look its number up in that one file and add it."""
+    try:
+        yield
+    except PySparkException as error:
+        if not (found := _UNNUMBERED_ORIGIN.search(str(error))):
+            raise
+        name, line_hash = found.groups()
+        not_a_pattern = re.sub(r"[][{}*?\\]", r"\\\g<0>", name)
+        lines = _numbered_across_splits(spark.read.text(f"{folder}/{not_a_pattern}"))
+        (number,) = lines.where(F.xxhash64("value") == int(line_hash)).agg(F.min("line_no")).first()
+        kind = StreamingQueryException if isinstance(error, StreamingQueryException) else SparkRuntimeException
+        raise kind(str(error).replace(found[0], f"file_name={name}, line_no={number}")) from error
+
+
+def _numbered_across_splits(texts: DataFrame, *more: Column) -> DataFrame:
+    """Add ``line_no``. A task reads a split in order, so ids that it gives its lines are consecutive within it."""
+    split = ["file_path", "file_block_start"]
+    row = F.monotonically_increasing_id().alias("row")
+    lines = texts.select(*more, "value", *(f"_metadata.{name}" for name in split), row)
+    lines_before = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start")) - F.col("lines")
+    sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.min("row").alias("first_row"))
+    shifts = sizes.select(*split, (lines_before - F.col("first_row") + 1).alias("shift"))
+    return lines.join(shifts, split).withColumn("line_no", (F.col("row") + F.col("shift")).cast("int"))
+
+
 def _name_within(folder: str) -> Column:
     # The path is a URI, in which a plus sign stands for itself and not for a space.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))

@@ -4,12 +4,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tickloom import files
 from tickloom.session import core_count
 
 # Below this much Parquet per core there are too few row groups to give every core a share of the JSON parsing.
 _THIN_BYTES_PER_CORE = 32 * 2**20
+# By default a file stream passes over files that are dated a week before its newest one, without a word.
+_ANY_FILE_AGE = "4000000d"
 
 
 @dataclass(frozen=True, eq=False)
@@ -38,15 +41,22 @@ class Table:
 
     def load(self, spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
         """The rows stored at ``path``, or with ``streaming`` also those of files that appear there later."""
-        reader = spark.readStream if streaming else spark.read
-        source = _as_pattern(path) if streaming and files.is_file(spark, path) else path
+        reader = file_stream(spark) if streaming else spark.read
+        can_grow = streaming and not files.is_file(spark, path)
+        source = _as_pattern(path) if streaming and not can_grow else path
         rows = reader.schema(self.schema).option("recursiveFileLookup", True).parquet(source)
         cores = core_count(spark)
-        if self.holds_json and files.size_bytes(spark, path) < cores * _THIN_BYTES_PER_CORE:
+        if self.holds_json and not can_grow and files.size_bytes(spark, path) < cores * _THIN_BYTES_PER_CORE:
             return rows.repartition(cores)
         return rows
 
 
+def file_stream(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader that takes every new file however old it is, the oldest first, and about ``batch_bytes`` at a time."""
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
+
+
 def _as_pattern(file: str) -> str:
     """A pattern that matches just this file, since a file stream takes only folders and patterns."""
     folder, slash, name = file.rpartition("/")

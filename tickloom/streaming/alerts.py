@@ -11,7 +11,7 @@ from tickloom.operators.quotes import FAIL, parse_ticks
 from tickloom.operators.watchlists import target_hits
 from tickloom.sinks.increment_log import IncrementLog
 from tickloom.sinks.merge_table import MergeTable
-from tickloom.streaming.run import LIVE, Run, StreamJob, job_folder, run_stream
+from tickloom.streaming.run import LIVE, Clock, Run, StreamJob, job_folder, run_stream, run_windows
 
 
 def rsi_alerts(
@@ -29,10 +29,11 @@ def rsi_alerts(
         alerts.append(increment, zone_changes(new, new.limit(0) if earlier is None else last_readings.read(earlier)))
         last_readings.accumulate(increment, new, _last_reading)
 
-    ticks = parse_ticks(run.clocked(lines, "arrived_at"), QuoteRule(needs=("open", "close")), on_error)
+    clock = Clock.of_windows(run, lines, "arrived_at", windows)
+    ticks = parse_ticks(clock.timed(), QuoteRule(needs=("open", "close")), on_error)
     indexes = rsi(ticks, windows).drop("loss_count")
     alerts.declare(zone_changes(indexes, indexes).schema)
-    return StreamJob(run_stream(indexes, output, run, alert), alerts.read)
+    return StreamJob(run_windows(indexes, clock, output, alert), alerts.read)
 
 
 def zone_changes(readings: DataFrame, last_readings: DataFrame) -> DataFrame:

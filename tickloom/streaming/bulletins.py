@@ -5,7 +5,7 @@ A bulletin appears at every slide, whether or not quotes came, so a missing one
 
 import time
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,8 @@ from tickloom.operators.quotes import FAIL, parse_for_each
 from tickloom.operators.totals import measures_from
 from tickloom.sinks.increment_log import IncrementLog
 from tickloom.sinks.reports import write_reports
-from tickloom.sources.feed import TEXT, read_feed
-from tickloom.streaming.run import Run, StreamJob, job_folder, run_stream, without_beats
+from tickloom.sources.feed import TEXT, naming_lines, read_feed
+from tickloom.streaming.run import Clock, Run, StreamJob, job_folder, run_windows, without_beats
 
 BY_WALL_CLOCK = Run(wall_clock=True)
 NOTHING_TO_REPORT = "No usable quotes"
@@ -60,10 +60,11 @@ def watch_by_wall_clock(
         counted = fired.groupBy("fired_at_ms").agg(*(count.alias(name) for name, count in line_counts.items()))
         bulletins.append(increment, counted)
 
-    feed = read_feed(spark, input_folder, layout, streaming=True, numbered=on_error == FAIL)
-    polls = run.with_beats(feed, "arrived_at")
-    since_launch = polls.where(F.col("arrived_at") >= F.timestamp_seconds(F.lit(launch)))
-    return StreamJob(run_stream(_all_measures(since_launch, windows, on_error), home, run, publish), bulletins.read)
+    feed = read_feed(spark, input_folder, layout, streaming=True, numbered=False, batch_bytes=run.batch_bytes)
+    since_launch = F.col("arrived_at") >= F.timestamp_seconds(F.lit(launch))
+    clock = Clock.of_windows(run, feed.where(since_launch), "arrived_at", windows)
+    query = run_windows(_all_measures(clock.with_beats().where(since_launch), windows, on_error), clock, home, publish)
+    return StreamJob(query, bulletins.read, partial(naming_lines, spark, input_folder))
 
 
 def _all_measures(polls: DataFrame, windows: Windows, on_error: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Running a streaming job over a recorded table, to backfill it or to see what it would have reported."""
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import replace
 
@@ -8,21 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import files
-from tickloom.session import core_count, heap_bytes, shuffle_partitions
+from tickloom.session import core_count, shuffle_partitions
 from tickloom.sinks.partitions import save_parquet
 from tickloom.sources.tables import Table
 from tickloom.streaming.run import Mode, Run, StreamJob
 from tickloom.workspace import new_folder
 
+# Delivering a long recording in more increments keeps fewer windows open at a time.
 MIN_INCREMENTS_SETTING = "spark.tickloom.minIncrements"
 
-# A longer recording is delivered in more increments, which keeps the state in proportion to the cluster.
-_INCREMENT_BYTES_PER_CORE = 128 * 2**20
 # Small row groups let every core read a share of an increment, even if few tasks wrote it.
 _ROW_GROUP_BYTES = 8 * 2**20
 _BYTES_PER_STATE_PARTITION = 16 * 2**20
-# State can be ten times the size of its Parquet input, and stays on the heap only if it would take a tenth at most.
-_HEAP_PER_INPUT_BYTE = 100
 
 
 def replay(
@@ -45,12 +41,10 @@ def deliveries(spark: SparkSession, table: Table, data_dir: str, increments: int
 
     After each part this yields the inbox and the run with which to restart the job. The last run finishes it.
     """
-    path, cores = table.path(data_dir), core_count(spark)
-    size = files.size_bytes(spark, path)
-    for_size = math.ceil(size / (cores * _INCREMENT_BYTES_PER_CORE))
-    increments = max(increments, for_size, int(spark.conf.get(MIN_INCREMENTS_SETTING, "1")))
+    path = table.path(data_dir)
+    increments = max(increments, int(spark.conf.get(MIN_INCREMENTS_SETTING, "1")))
     cuts_us = arrival_cuts_us(spark, table, data_dir, increments)[:-1] if increments > 1 else []
-    last_run = _finishing_run(spark, size // (len(cuts_us) + 1))
+    last_run = _finishing_run(spark, files.size_bytes(spark, path) // (len(cuts_us) + 1))
     if not cuts_us:
         yield path, last_run
         return
@@ -74,8 +68,6 @@ def arrival_cuts_us(spark: SparkSession, table: Table, data_dir: str, parts: int
 
 
 def _finishing_run(spark: SparkSession, increment_bytes: int) -> Run:
-    """A run whose state suits the size of an increment. Every state partition costs a file per increment."""
-    cores = core_count(spark)
-    partitions = min(shuffle_partitions(spark), max(cores, increment_bytes // _BYTES_PER_STATE_PARTITION))
-    room = min(min(cores, partitions) * _BYTES_PER_STATE_PARTITION, heap_bytes(spark) // _HEAP_PER_INPUT_BYTE)
-    return Run(Mode.FINISH, state_partitions=partitions, state_on_disk=increment_bytes > room)
+    """A run that believes the recorded times. Each state partition costs a file per increment, so none is wasted."""
+    partitions = min(shuffle_partitions(spark), max(core_count(spark), increment_bytes // _BYTES_PER_STATE_PARTITION))
+    return Run(Mode.FINISH, state_partitions=partitions, max_lead_seconds=None)

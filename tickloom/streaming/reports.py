@@ -1,13 +1,18 @@
 """Watching the quote feed and publishing one of the four analyses as text reports."""
 
+import time
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickloom import files
 from tickloom.catalog import find_analysis
 from tickloom.functions.clock import TEN_MINUTES, Windows
 from tickloom.operators.quotes import FAIL
 from tickloom.sinks.increment_log import IncrementLog
-from tickloom.sources.feed import TEXT, read_feed
-from tickloom.streaming.run import LIVE, Run, StreamJob, job_folder, run_stream
+from tickloom.sources.feed import TEXT, naming_lines, read_feed
+from tickloom.streaming.run import LIVE, Clock, Run, StreamJob, job_folder, run_windows
 
 
 def watch_feed(
@@ -21,20 +26,36 @@ def watch_feed(
     on_error: str = FAIL,
     windows: Windows = TEN_MINUTES,
     signed_single_loss: bool = False,
+    from_launch: bool = False,
 ) -> StreamJob:
     """Run one analysis on the files that are in a feed folder or arrive there, reporting each window as it closes.
 
+    ``from_launch`` passes over the files that arrived before the job's first start with that option. A restart keeps
+    that time, so files that came while the job was down do count.
+
     A report is named by its window's end, so one that is written again after a failure replaces itself. The job
-    also keeps the measures behind the reports, from which its ``read()`` gives the results as typed rows.
+    also keeps what it reported as typed rows, which its ``read()`` gives.
     """
     chosen = find_analysis(analysis, signed_single_loss)
-    feed = read_feed(spark, input_folder, layout, streaming=True, numbered=on_error == FAIL)
-    lines = run.clocked(feed, "arrived_at")
-    measures = IncrementLog(spark, job_folder(output_folder, "measures"))
+    feed = read_feed(spark, input_folder, layout, streaming=True, numbered=False, batch_bytes=run.batch_bytes)
+    if from_launch:
+        feed = feed.where(F.col("arrived_at") >= F.timestamp_seconds(F.lit(_launch_seconds(spark, output_folder))))
+    clock = Clock.of_windows(run, feed, "arrived_at", windows)
+    results = IncrementLog(spark, job_folder(output_folder, "results"))
 
     def publish(closed: DataFrame, increment: int) -> None:
-        if (stored := measures.append(increment, closed)) is not None:
-            chosen.write_reports(stored, output_folder)
+        if not closed.isEmpty():
+            results.append(increment, chosen.conclude(closed))
+            chosen.write_reports(closed, output_folder)
+
+    measures = chosen.measure(clock.timed(), windows, on_error)
+    results.declare(chosen.conclude(measures).schema)
+    query = run_windows(measures, clock, output_folder, publish)
+    return StreamJob(query, results.read, partial(naming_lines, spark, input_folder))
+
 
-    query = run_stream(chosen.measure(lines, windows, on_error), output_folder, run, publish)
-    return StreamJob(query, lambda: chosen.conclude(measures.read()))
+def _launch_seconds(spark: SparkSession, output_folder: str) -> int:
+    record = job_folder(output_folder, "launch")
+    if not files.exists(spark, record):
+        files.publish_text(spark, record, str(int(time.time())))
+    return int(files.read_text(spark, record))

@@ -1,6 +1,9 @@
 """Starting streaming jobs, and the clock that tells them when a window is over."""
 
+import json
+import logging
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from enum import StrEnum
 
@@ -8,25 +11,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickloom.functions.clock import END_OF_TIME_MS
+from tickloom import files
+from tickloom.functions.clock import END_OF_TIME_MS, SECOND_MS, Windows, first_window_end_ms
 from tickloom.session import SHUFFLE_PARTITIONS_SETTING, scoped_settings
 from tickloom.sinks.increment_log import IncrementLog
 from tickloom.sinks.partitions import PARQUET_SETTINGS
+from tickloom.workspace import cached
 
-_STATE_ON_DISK_SETTINGS = {
+LATE = "late"
+AHEAD = "ahead"
+
+_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
 }
+# Only a finishing run moves the watermark this far.
+_FINISHED_MS = END_OF_TIME_MS // 2
+
+_log = logging.getLogger(__name__)
+
+Store = Callable[[DataFrame, int], object]
 
 
 class Mode(StrEnum):
     """How long a run lasts. A job can be restarted in another mode.
 
     ``LIVE`` polls for new input until it is stopped. ``CATCH_UP`` takes what is there and stops, leaving the last
-    windows open. ``FINISH`` does the same and then closes every window for good, so later input would be too late.
+    windows open. ``FINISH`` does the same and then closes every window for good, after which the job refuses input.
     """
 
     LIVE = "live"
@@ -39,10 +53,10 @@ class Run:
     """How a streaming job is run.
 
     A window closes once input has been seen that is ``wait_seconds`` past its end. With ``wall_clock`` the passing
-    of real time closes it too, which suits only input whose times are current.
+    of real time closes it too, which suits only input whose times are current. Input that is dated more than
+    ``max_lead_seconds`` after the present would close windows early, and is set aside unless that is None.
 
-    Two choices are fixed by a job's first run: ``state_partitions``, which overrides the session's shuffle
-    partitions, and ``state_on_disk``, without which state is kept on the heap, where it is faster but must fit.
+    ``state_partitions`` overrides the session's shuffle partitions, and is fixed by a job's first run.
     """
 
     mode: Mode = Mode.LIVE
@@ -50,55 +64,86 @@ class Run:
     wait_seconds: int = 60
     wall_clock: bool = False
     state_partitions: int | None = None
-    state_on_disk: bool = True
+    max_lead_seconds: int | None = 60
+    max_batch_bytes: int | None = 16 * 2**30
 
-    def clocked(self, rows: DataFrame, time: str) -> DataFrame:
-        """Put a watermark on the column ``time`` that can also advance while no rows arrive."""
-        return without_beats(self.with_beats(rows, time))
-
-    def with_beats(self, rows: DataFrame, time: str) -> DataFrame:
-        """Like :meth:`clocked`, but keep the one row per poll, marked ``is_beat``, that advances the watermark."""
-        pulses = rows.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-        beats = pulses.select(self._beat_time().alias(time), F.lit(True).alias("is_beat"))
-        timed = rows.unionByName(beats, allowMissingColumns=True).withWatermark(time, f"{self.wait_seconds} seconds")
-        # Besides reporting the clock, observe keeps later filters from being applied before the watermark.
-        return timed.observe("clock", F.max(time).alias("latest"))
+    @property
+    def batch_bytes(self) -> int | None:
+        """How much of a backlog to take at once. It has to be all where windows close without waiting for input."""
+        return None if self.wall_clock or self.mode == Mode.FINISH else self.max_batch_bytes
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, output: str) -> StreamingQuery:
         """Start ``writer`` with this run's trigger and the checkpoint that belongs to the folder ``output``.
 
-        Where the session has its own settings for state or for Parquet, those are kept.
+        State is kept in RocksDB. Where the session has its own settings for state or for Parquet, those are kept.
         """
         if self.mode == Mode.LIVE:
             writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        wanted = PARQUET_SETTINGS | (_STATE_ON_DISK_SETTINGS if self.state_on_disk else {})
+        wanted = PARQUET_SETTINGS | _STATE_SETTINGS
         settings = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
         if self.state_partitions:
             settings[SHUFFLE_PARTITIONS_SETTING] = self.state_partitions
         with scoped_settings(spark, settings):
             return writer.option("checkpointLocation", job_folder(output, "checkpoint")).start()
 
-    def _beat_time(self) -> Column:
-        if self.mode == Mode.FINISH:
-            return F.timestamp_millis(F.lit(END_OF_TIME_MS))
-        return F.current_timestamp() if self.wall_clock else F.timestamp_millis(F.lit(0))
-
 
 LIVE = Run()
 
 
+@dataclass(frozen=True)
+class Clock:
+    """The input ``rows`` of a job whose windows close as their column ``time`` advances.
+
+    ``closes_ms`` is the time from which a row is too late for at least one of its windows.
+    """
+
+    run: Run
+    rows: DataFrame
+    time: str
+    closes_ms: Column
+
+    @classmethod
+    def of_windows(cls, run: Run, rows: DataFrame, time: str, windows: Windows) -> "Clock":
+        return cls(run, rows, time, first_window_end_ms(time, windows))
+
+    def timed(self) -> DataFrame:
+        """The rows with a watermark that can also advance while none arrive."""
+        return without_beats(self.with_beats())
+
+    def with_beats(self) -> DataFrame:
+        """Like :meth:`timed`, but keep the one row per poll, marked ``is_beat``, that advances the watermark."""
+        reader = self.rows.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+        beats = reader.load().select(self._beat_time().alias(self.time), F.lit(True).alias("is_beat"))
+        both = self.rows.where(~self.is_ahead()).unionByName(beats, allowMissingColumns=True)
+        timed = both.withWatermark(self.time, f"{self.run.wait_seconds} seconds")
+        # Besides reporting the clock, observe keeps later filters from being applied before the watermark.
+        return timed.observe("clock", F.max(self.time).alias("latest"))
+
+    def is_ahead(self) -> Column:
+        if self.run.max_lead_seconds is None:
+            return F.lit(False)
+        return F.unix_millis(self.time) > F.unix_millis(F.current_timestamp()) + self.run.max_lead_seconds * SECOND_MS
+
+    def _beat_time(self) -> Column:
+        if self.run.mode == Mode.FINISH:
+            return F.timestamp_millis(F.lit(END_OF_TIME_MS))
+        return F.current_timestamp() if self.run.wall_clock else F.timestamp_millis(F.lit(0))
+
+
 @dataclass(frozen=True)
 class StreamJob:
-    """A started job. ``read()`` returns what it has stored so far."""
+    """A started job. ``read()`` returns what it has stored so far, and ``explaining()`` may add to its errors."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    explaining: Callable[[], AbstractContextManager] = nullcontext
 
     def wait(self) -> "StreamJob":
         """Block until the run ends, and raise its error if it failed."""
-        self.query.awaitTermination()
+        with self.explaining():
+            self.query.awaitTermination()
         return self
 
 
@@ -111,17 +156,61 @@ def job_folder(output: str, name: str) -> str:
     return f"{output}/_job/{name}"
 
 
-def run_stream(rows: DataFrame, output: str, run: Run, store: Callable[[DataFrame, int], object]) -> StreamingQuery:
+def untimely_input(spark: SparkSession, output: str) -> IncrementLog:
+    """The input rows that a windowed job could not count in all their windows, with the ``reason``: late or ahead."""
+    return IncrementLog(spark, job_folder(output, "untimely"))
+
+
+def run_stream(rows: DataFrame, output: str, run: Run, store: Store) -> StreamingQuery:
     """Hand each increment of a stream and its number to ``store``. After a failure the last one comes again."""
     return run.start(rows.sparkSession, rows.writeStream.outputMode("append").foreachBatch(store), output)
 
 
-def append_stream(
-    rows: DataFrame, output: str, run: Run, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+def run_windows(results: DataFrame, clock: Clock, output: str, store: Store) -> StreamingQuery:
+    """Like :func:`run_stream` for results of closed windows. No input is dropped: see :func:`untimely_input`.
+
+    Spark's aggregates discard late rows unseen, so the input also travels beside the results, where it is compared with
+    the same watermark. Input that comes after a finishing run is an error.
+    """
+    spark, reason = results.sparkSession, F.col("reason")
+    untimely = untimely_input(spark, output)
+    untimely.declare(clock.rows.withColumn("reason", F.lit(LATE)).schema)
+
+    def store_both(batch: DataFrame, increment: int) -> None:
+        closed_ms = _closed_until_ms(spark, output, increment)
+        is_late = F.col("closes_ms") <= closed_ms
+        judged = batch.withColumn("reason", F.when(F.col("is_ahead"), AHEAD).when(is_late, LATE))
+        with cached(judged.where(reason.isNotNull() | F.col("result").isNotNull())) as kept:
+            missed = kept.where(reason.isNotNull()).select("input.*", reason)
+            if count := missed.count():
+                if closed_ms > _FINISHED_MS:
+                    raise RuntimeError(f"the job in {output} is finished and cannot take {count} new rows")
+                untimely.append(increment, missed)
+                _log.warning("%d rows were late or dated ahead, and are kept in %s", count, untimely.path)
+            store(kept.where(reason.isNull()).select("result.*"), increment)
+
+    inputs = clock.rows.select(
+        F.struct("*").alias("input"), clock.is_ahead().alias("is_ahead"), clock.closes_ms.alias("closes_ms")
+    )
+    both = results.select(F.struct("*").alias("result")).unionByName(inputs, allowMissingColumns=True)
+    return run_stream(both, output, clock.run, store_both)
+
+
+def append_windows(
+    results: DataFrame, clock: Clock, output: str, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> StreamJob:
-    """Append a stream to a log in ``output``, exactly once.
+    """Append the results of closed windows to a log in ``output``, exactly once.
 
     ``finish`` is applied to each increment as a batch. A closed window's rows all come in the same increment.
     """
-    log = IncrementLog(rows.sparkSession, output)
-    return StreamJob(run_stream(rows, output, run, lambda batch, number: log.append(number, finish(batch))), log.read)
+    log = IncrementLog(results.sparkSession, output)
+    query = run_windows(results, clock, output, lambda closed, increment: log.append(increment, finish(closed)))
+    return StreamJob(query, log.read)
+
+
+def _closed_until_ms(spark: SparkSession, output: str, increment: int) -> int:
+    """The watermark by which Spark drops rows of an increment: the one that it logged for the increment before."""
+    if increment == 0:
+        return 0
+    entry = files.read_text(spark, f"{job_folder(output, 'checkpoint')}/offsets/{increment - 1}")
+    return json.loads(entry.splitlines()[1])["batchWatermarkMs"]

@@ -8,44 +8,57 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import SECOND_MS, TEN_MINUTES, Windows, last_window_end_ms, output_id, sliding_window
+from tickloom.functions.clock import (
+    SECOND_MS,
+    TEN_MINUTES,
+    Windows,
+    first_window_end_ms,
+    last_window_end_ms,
+    output_id,
+    sliding_window,
+)
 from tickloom.operators import market, ranking, sketches, totals
 from tickloom.operators.quotes import DROP, FAIL, parse_volumes
 from tickloom.operators.ticks import usable
 from tickloom.operators.totals import by_window_end
 from tickloom.sinks.increment_log import IncrementLog
 from tickloom.sources.topic import topic_lines
-from tickloom.streaming.run import LIVE, Run, StreamJob, append_stream, run_stream
-from tickloom.workspace import cached
+from tickloom.streaming.run import LIVE, Clock, Run, StreamJob, append_windows, run_windows
+
+_HOURS = Windows(length_seconds=3600, slide_seconds=3600)
 
 
 def feed_volumes(
     lines: DataFrame, output: str, run: Run = LIVE, windows: Windows = TEN_MINUTES, on_error: str = FAIL
 ) -> StreamJob:
     """Each symbol's number of quotes and total volume in every window of the feed."""
-    volumes = totals.total_volume(parse_volumes(run.clocked(lines, "arrived_at"), on_error), windows).select(
+    clock = Clock.of_windows(run, lines, "arrived_at", windows)
+    volumes = totals.total_volume(parse_volumes(clock.timed(), on_error), windows).select(
         F.unix_millis("window.start").alias("window_start_ms"),
         output_id(),
         "symbol",
         F.col("tick_count").alias("quote_count"),
         "total_volume",
     )
-    return append_stream(volumes, output, run)
+    return append_windows(volumes, clock, output)
 
 
 def volume_ranking(
     lines: DataFrame, output: str, run: Run = LIVE, windows: Windows = TEN_MINUTES, on_error: str = FAIL
 ) -> StreamJob:
     """The full ranking of the feed's symbols by volume, stored whole for each window."""
-    volumes = totals.total_volume(parse_volumes(run.clocked(lines, "arrived_at"), on_error), windows).drop("tick_count")
-    return append_stream(volumes, output, run, lambda closed: by_window_end(ranking.rank_by_volume(closed)))
+    clock = Clock.of_windows(run, lines, "arrived_at", windows)
+    volumes = totals.total_volume(parse_volumes(clock.timed(), on_error), windows).drop("tick_count")
+    return append_windows(volumes, clock, output, lambda closed: by_window_end(ranking.rank_by_volume(closed)))
 
 
 def close_open_profits(ticks: DataFrame, output: str, run: Run = LIVE, windows: Windows = TEN_MINUTES) -> StreamJob:
     """Join a stream of average closes with a stream of average opens, both timed by arrival, into net profits."""
-    arrivals = run.clocked(ticks.drop("ts").withColumnRenamed("received_at", "ts"), "ts")
+    prices = ticks.select("tick_id", "symbol", "open", "close", "received_at")
+    clock = Clock.of_windows(run, prices, "received_at", windows)
+    arrivals = clock.timed().withColumnRenamed("received_at", "ts")
     closes, opens = (totals.average_price(arrivals, price, windows) for price in ("close", "open"))
-    return append_stream(by_window_end(totals.join_close_open(closes, opens)), output, run)
+    return append_windows(by_window_end(totals.join_close_open(closes, opens)), clock, output)
 
 
 def event_time_average(ticks: DataFrame, output: str, run: Run = LIVE, windows: Windows = TEN_MINUTES) -> StreamJob:
@@ -58,16 +71,16 @@ def event_time_average(ticks: DataFrame, output: str, run: Run = LIVE, windows:
     logs = {"average": IncrementLog(spark, f"{output}/averages"), "late": late_ticks(spark, output)}
 
     def store(batch: DataFrame, increment: int) -> None:
-        with cached(batch):
-            for kind, log in logs.items():
-                log.append(increment, batch.where(F.col(kind).isNotNull()).select(f"{kind}.*"))
+        for kind, log in logs.items():
+            log.append(increment, batch.where(F.col(kind).isNotNull()).select(f"{kind}.*"))
 
     # The wait is part of each window's closing time, so the watermark must not add it a second time.
-    arrivals = usable(replace(run, wait_seconds=0).clocked(ticks, "received_at"), finite=["close"])
+    clock = Clock(replace(run, wait_seconds=0), ticks, "received_at", _next_closing_ms(windows, wait_ms))
+    arrivals = usable(clock.timed(), finite=["close"])
     averages = _timely_averages(arrivals, windows, wait_ms).select(F.struct("*").alias("average"))
     missed = arrivals.where(F.unix_millis("received_at") >= last_window_end_ms("ts", windows) + wait_ms)
     both = averages.unionByName(missed.select(F.struct("*").alias("late")), allowMissingColumns=True)
-    return StreamJob(run_stream(both, output, run, store), logs["average"].read)
+    return StreamJob(run_windows(both, clock, output, store), logs["average"].read)
 
 
 def late_ticks(spark: SparkSession, output: str) -> IncrementLog:
@@ -79,14 +92,24 @@ def sector_leaders(
     messages: DataFrame, output: str, run: Run = LIVE, *, listings: DataFrame, windows: Windows = TEN_MINUTES
 ) -> StreamJob:
     """From the topic, the most heavily traded symbol of each sector in every window."""
-    quotes = parse_volumes(topic_lines(run.clocked(messages, "published_at")), DROP)
+    # Copies are told apart only until the clock passes a message's own time, so that is when it becomes late.
+    clock = Clock(run, messages, "published_at", F.ceil(F.unix_micros("published_at") / 1000))
+    quotes = parse_volumes(topic_lines(clock.timed()), DROP)
     volumes = totals.total_volume(_once(quotes.select("ts", "message_id", "quote_no", "symbol", "volume")), windows)
-    return append_stream(volumes, output, run, lambda closed: market.sector_leaders(closed, listings))
+    return append_windows(volumes, clock, output, lambda closed: market.sector_leaders(closed, listings))
 
 
 def delay_quantiles(ticks: DataFrame, output: str, run: Run = LIVE) -> StreamJob:
     """Hourly estimates of the typical and the worst delivery delays."""
-    return append_stream(sketches.delay_quantiles(run.clocked(ticks, "received_at")), output, run)
+    clock = Clock.of_windows(run, ticks.select("ts", "received_at"), "received_at", _HOURS)
+    return append_windows(sketches.delay_quantiles(clock.timed()), clock, output)
+
+
+def _next_closing_ms(windows: Windows, wait_ms: int) -> Column:
+    """When the first window closes that a tick was received in time for, or null if it missed them all."""
+    waited_for = F.timestamp_millis(F.unix_millis("received_at") - wait_ms)
+    end_ms = first_window_end_ms(F.greatest("ts", waited_for), windows)
+    return F.when(end_ms <= last_window_end_ms("ts", windows), end_ms + wait_ms)
 
 
 def _timely_averages(arrivals: DataFrame, windows: Windows, wait_ms: int) -> DataFrame:
