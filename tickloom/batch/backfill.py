@@ -6,7 +6,8 @@ from collections.abc import Callable, Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY_MS, TEN_MINUTES, Windows, utc_date, window_date
+from tickloom import files
+from tickloom.functions.clock import DAY_MS, TEN_MINUTES, Windows, sliding_window, utc_date, window_date
 from tickloom.operators import totals
 from tickloom.sinks.partitions import write_by_date
 
@@ -18,16 +19,17 @@ def backfill(
     dates: Collection[datetime.date] = (),
     windows: Windows = TEN_MINUTES,
 ) -> DataFrame:
-    """Store the results of ``compute`` for the given dates, or for all, and return the whole stored table.
+    """Store the results of ``compute`` for the given dates, or for all of the ticks, and return the table.
 
-    Other dates keep what they hold, and so does a date that now has no results.
+    Other dates keep what they hold. A date that is redone and now has no results is left empty.
     """
     if dates:
         # The last windows of a date reach into the next one.
         since, until = _after_midnight(min(dates), 0), _after_midnight(max(dates), DAY_MS + windows.length_ms)
         ticks = ticks.where((F.col("ts") >= since) & (F.col("ts") < until))
     results = compute(ticks, windows).withColumn("trade_date", window_date(windows))
-    return write_by_date(results.where(F.col("trade_date").isin(*dates)) if dates else results, path)
+    results = results.where(F.col("trade_date").isin(*dates)) if dates else results
+    return write_by_date(results, path, redone=dates or _dates_redone(ticks, path, windows))
 
 
 def store_and_pair_moves(ticks: DataFrame, folder: str, windows: Windows = TEN_MINUTES) -> DataFrame:
@@ -35,12 +37,20 @@ def store_and_pair_moves(ticks: DataFrame, folder: str, windows: Windows = TEN_M
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
         dated = rows.withColumn("trade_date", utc_date("window.start"))
-        return write_by_date(dated, f"{folder}/{name}").drop("trade_date")
+        return write_by_date(dated, f"{folder}/{name}", redone=redone).drop("trade_date")
 
+    redone = _dates_redone(ticks, folder, windows)
     gains = stored(totals.total_gains(ticks, windows), "gains")
     losses = stored(totals.total_losses(ticks, windows), "losses")
     return totals.by_window_end(totals.join_gains_losses(gains, losses))
 
 
+def _dates_redone(ticks: DataFrame, path: str, windows: Windows) -> list[datetime.date]:
+    """If something is stored already, the dates on which a window of any tick starts, however faulty the tick."""
+    if not files.exists(ticks.sparkSession, path):
+        return []
+    return ticks.select(sliding_window("ts", windows)).agg(F.collect_set(utc_date("window.start"))).first()[0]
+
+
 def _after_midnight(date: datetime.date, millis: int) -> Column:
     return F.timestamp_millis(F.unix_date(F.lit(date)).cast("long") * DAY_MS + millis)

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom import files
 from tickloom.catalog import find_analysis
 from tickloom.functions.clock import TEN_MINUTES, Windows, utc_date
 from tickloom.functions.text import tick_line
 from tickloom.operators.quotes import FAIL, faulty_lines
-from tickloom.sinks.partitions import write_by_date
-from tickloom.sources.feed import TEXT, read_feed
+from tickloom.sinks.partitions import write_anew, write_by_date
+from tickloom.sinks.reports import withdraw_other_reports
+from tickloom.sources.feed import TEXT, naming_lines, read_feed
+from tickloom.workspace import cached
 
 
 def replay_feed_folder(
@@ -21,10 +24,14 @@ def replay_feed_folder(
     windows: Windows = TEN_MINUTES,
     signed_single_loss: bool = False,
 ) -> None:
-    """Write the reports that watching a feed folder would have given. A second run replaces them."""
+    """Write the reports that watching a feed folder would have given. A second run replaces the whole set."""
     chosen = find_analysis(analysis, signed_single_loss)
-    lines = read_feed(spark, input_folder, layout, numbered=on_error == FAIL)
-    chosen.write_reports(chosen.measure(lines, windows, on_error), output_folder)
+    measures = chosen.measure(read_feed(spark, input_folder, layout, numbered=False), windows, on_error)
+    is_rerun = files.exists(spark, output_folder)
+    with naming_lines(spark, input_folder), cached(measures):
+        chosen.write_reports(measures, output_folder)
+        if is_rerun:
+            withdraw_other_reports(chosen.conclude(measures), output_folder)
 
 
 def quarantine_bad_input(lines: DataFrame, path: str) -> DataFrame:
@@ -33,7 +40,7 @@ def quarantine_bad_input(lines: DataFrame, path: str) -> DataFrame:
 
 
 def export_tick_lines(ticks: DataFrame, folder: str) -> DataFrame:
-    """Write every tick as a line of UTF-8 text into a new folder. Returns the lines, each with its ``tick_id``."""
+    """Write every tick as a line of UTF-8 text, in place of any earlier export. Returns them with ``tick_id``."""
     lines = ticks.select("tick_id", tick_line().alias("line_text"))
-    lines.select("line_text").write.text(folder)
+    write_anew(ticks.sparkSession, folder, lines.select("line_text").write.text, prefixes=("part-",))
     return lines

@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# What this process has created and so may remove again. Nothing else is ever removed.
+_own_paths: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -56,6 +59,26 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def claim(spark: SparkSession, path: str) -> None:
+    """Note that this process is about to create ``path``, which must not exist."""
+    if exists(spark, path):
+        raise FileExistsError(path)
+    _own_paths.add(path)
+
+
+def is_own(path: str) -> bool:
+    """Whether this process has claimed ``path`` or the folder that holds it."""
+    return path in _own_paths or path.rpartition("/")[0] in _own_paths
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder if it :func:`is_own`, and leave it alone otherwise."""
+    if is_own(path):
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+        _own_paths.discard(path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

@@ -46,9 +46,10 @@ def cluster_volume_profiles(ticks: DataFrame, clusters: int = 4, min_ticks: int
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     k_means = KMeans(k=clusters, predictionCol="cluster_no", initSteps=clusters, maxIter=_MAX_ITERATIONS, tol=_SETTLED)
     models = (k_means.setSeed(seed).fit(points) for seed in range(_ATTEMPTS))
-    model = next((model for model in models if all(model.summary.clusterSizes)), None)
+    settled = (model for model in models if model.summary.numIter < _MAX_ITERATIONS)
+    model = next((model for model in settled if all(model.summary.clusterSizes)), None)
     if model is None:
-        raise ArithmeticError(f"k-means left a cluster empty in each of {_ATTEMPTS} attempts")
+        raise ArithmeticError(f"k-means did not settle, or left a cluster empty, in each of {_ATTEMPTS} attempts")
 
     centre = F.lit([centre.tolist() for centre in model.clusterCenters()])[F.col("cluster_no")]
     squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) ** 2)

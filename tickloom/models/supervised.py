@@ -1,5 +1,6 @@
 """Training on all days but the last, storing the model, and scoring with it."""
 
+import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -9,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.sinks.partitions import write_anew
 from tickloom.workspace import materialize
 
 
@@ -28,14 +30,14 @@ class Learner:
     discrete: bool = False
 
     def train(self, examples: DataFrame, model_path: str) -> PipelineModel:
-        """Fit a model to all ``examples`` and store it at a path that must not exist yet."""
+        """Fit a model to all ``examples`` and store it, in place of any earlier model at that path."""
         if self.discrete:
             weighted = materialize(examples.groupBy(*self.features, "label").agg(F.count("*").alias("weight")))
         else:
             weighted = examples.withColumn("weight", F.lit(1.0))
         assembler = VectorAssembler(inputCols=list(self.features), outputCol="features")
         model = Pipeline(stages=[assembler, self.estimator()]).fit(weighted)
-        model.save(model_path)
+        write_anew(examples.sparkSession, model_path, model.save, prefixes=("metadata", "stages"))
         return model
 
     def score(self, examples: DataFrame, model: PipelineModel | str) -> DataFrame:
@@ -49,6 +51,7 @@ class Learner:
         labelled = materialize(examples.where(F.col("label").isNotNull()))
         first, last = labelled.agg(F.min(date), F.max(date)).first()
         if first == last:
+            warnings.warn("no earlier date to train on: estimates are stand-ins and no model is stored", stacklevel=2)
             return labelled.withColumn("estimate", self.untrained())
         return self.score(labelled.where(date == last), self.train(labelled.where(date < last), model_path))
 

@@ -1,10 +1,21 @@
-"""Parquet tables in which a write replaces just the partitions that it has rows for."""
+"""Output in which a rerun replaces just what it has computed again.
 
-from collections.abc import Sequence
+Where Spark's writer does not replace an outdated result, it is moved to ``_superseded`` in the same output folder.
+Readers pass over that folder, and whoever owns the output decides when to clear it.
+"""
+
+import datetime
+import uuid
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+
+from tickloom import files
+from tickloom.session import core_count, scoped_settings
+from tickloom.workspace import materialize
 
-from tickloom.session import scoped_settings
+SUPERSEDED = "_superseded"
 
 # Spark's default timestamp encoding has no statistics, so a reader could not skip files by time.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -25,8 +36,52 @@ def in_few_files(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.hint("rebalance", *partition_by)
 
 
-def write_by_date(rows: DataFrame, path: str, date: str = "trade_date", sort_by: Sequence[str] = ()) -> DataFrame:
-    """Store ``rows`` split by the column ``date``, replacing only their own dates, and return the whole table."""
-    arranged = in_few_files(rows, date).sortWithinPartitions(date, *sort_by)
-    save_parquet(rows.sparkSession, replacing(arranged, date), path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+def few_listing_tasks(spark: SparkSession):
+    """A ``with`` block for opening many folders. By default Spark lists each of them in a task of its own."""
+    return scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": core_count(spark)})
+
+
+def write_by_date(
+    rows: DataFrame,
+    path: str,
+    date: str = "trade_date",
+    sort_by: Sequence[str] = (),
+    redone: Collection[datetime.date] = (),
+) -> DataFrame:
+    """Store ``rows`` split by the column ``date``, and return the whole table.
+
+    This replaces the rows' own dates and the ``redone`` ones, which are left empty if they now have no rows.
+    """
+    spark, emptied = rows.sparkSession, set(redone)
+    if emptied:
+        rows = materialize(rows)
+        emptied -= set(rows.agg(F.collect_set(date)).first()[0])
+    save_parquet(spark, replacing(in_few_files(rows, date).sortWithinPartitions(date, *sort_by), date), path)
+    supersede(spark, path, (f"{date}={day}" for day in emptied))
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def supersede(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
+    """Take those of ``names`` that are in ``folder`` out of its results, and keep them under ``_superseded``."""
+    kept = f"{folder}/{SUPERSEDED}/{uuid.uuid4().hex[:12]}"
+    for name in names:
+        if files.exists(spark, f"{folder}/{name}"):
+            files.make_folder(spark, kept)
+            files.move(spark, f"{folder}/{name}", f"{kept}/{name}")
+
+
+def write_anew(spark: SparkSession, folder: str, write: Callable[[str], None], prefixes: tuple[str, ...]) -> None:
+    """Let ``write``, which needs a new path, fill ``folder``. Earlier entries with these ``prefixes`` are superseded.
+
+    They stay in place until the new ones are complete.
+    """
+    if not files.exists(spark, folder):
+        write(folder)
+        return
+    draft = f"{folder}/_draft-{uuid.uuid4().hex[:12]}"
+    files.claim(spark, draft)
+    write(draft)
+    supersede(spark, folder, [name for name in files.child_names(spark, folder) if name.startswith(prefixes)])
+    for name in files.child_names(spark, draft):
+        files.move(spark, f"{draft}/{name}", f"{folder}/{name}")
+    files.remove_own(spark, draft)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom import files
 from tickloom.functions.text import pair_line
-from tickloom.session import core_count, scoped_settings
-from tickloom.sinks.partitions import replacing
+from tickloom.session import core_count
+from tickloom.sinks.partitions import few_listing_tasks, replacing, supersede
 
 # On a local disk Hadoop would put a checksum file beside every report. Other file systems ignore these options.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
@@ -35,10 +36,16 @@ def write_reports(lines: DataFrame, folder: str, named_by: str = "window_end_ms"
     replacing(reports, named_by).options(**_NO_CHECKSUM_FILES).text(folder)
 
 
+def withdraw_other_reports(results: DataFrame, folder: str, named_by: str = "window_end_ms") -> None:
+    """Supersede the folder's reports for which ``results`` has no row."""
+    spark, prefix = results.sparkSession, f"{named_by}="
+    current = {f"{prefix}{name}" for name in results.agg(F.collect_set(named_by)).first()[0]}
+    supersede(spark, folder, {name for name in files.child_names(spark, folder) if name.startswith(prefix)} - current)
+
+
 def read_reports(spark: SparkSession, folder: str, named_by: str = "window_end_ms") -> DataFrame:
     """The lines of all reports in a folder, which may have none, as ``named_by`` and ``line``."""
-    # By default Spark lists every report's folder in a task of its own.
-    with scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": core_count(spark)}):
+    with few_listing_tasks(spark):
         lines = spark.read.text(folder)
     name = F.col(named_by) if named_by in lines.columns else F.lit(None)
     return lines.select(name.cast("long").alias(named_by), F.col("value").alias("line"))
