@@ -1,6 +1,7 @@
 """An append-only Parquet table that takes each numbered increment once."""
 
 import json
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ class IncrementLog:
         self.declare(rows.schema)
         numbered = rows.withColumn(_INCREMENT, F.lit(increment))
         save_parquet(rows.sparkSession, replacing(numbered, _INCREMENT, *partition_by), self.path)
-        return self._one(increment) if files.exists(self.spark, self._folder(increment)) else None
+        return self.of([increment]) if self._has_rows(increment) else None
 
     def declare(self, schema: StructType) -> None:
         """Record the columns, so that the log can be read while it has no rows."""
@@ -42,12 +43,16 @@ class IncrementLog:
 
     def newest(self, before: int) -> DataFrame | None:
         """The rows of the last increment before a given one that had any."""
-        stored = (int(name.removeprefix(f"{_INCREMENT}=")) for name in files.child_names(self.spark, self.path))
-        increment = max((number for number in stored if number < before), default=None)
-        return None if increment is None else self._one(increment)
+        increment = next(filter(self._has_rows, reversed(range(before))), None)
+        return None if increment is None else self.of([increment])
 
-    def _one(self, increment: int) -> DataFrame:
-        return self.spark.read.schema(self._schema()).parquet(self._folder(increment))
+    def of(self, increments: Iterable[int]) -> DataFrame:
+        """The rows of some increments, without listing the others."""
+        folders = map(self._folder, filter(self._has_rows, increments))
+        return self.spark.read.schema(self._schema()).parquet(*folders)
+
+    def _has_rows(self, increment: int) -> bool:
+        return files.exists(self.spark, self._folder(increment))
 
     def _folder(self, increment: int) -> str:
         return f"{self.path}/{_INCREMENT}={increment}"

@@ -1,6 +1,7 @@
 """Inserts, updates and deletions in a partitioned Parquet table."""
 
 import json
+import posixpath
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -10,9 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom import files
-from tickloom.sinks.partitions import in_few_files, save_parquet
+from tickloom.sinks.partitions import few_listing_tasks, in_few_files, save_parquet
 from tickloom.workspace import cached
 
+# How many versions a table keeps that changes with every poll.
+LIVE_VERSIONS = 5
+
 _PART = "part"
 
 
@@ -23,13 +27,15 @@ class MergeTable:
     An increment writes new copies of only the partitions it touches. It takes effect when a small commit file,
     listing every partition's current folder, appears under ``commits``. A failure before that changes nothing.
 
-    ``partition`` is an expression with few values, such as a date, that is the same for all versions of a row.
-    Without one, every increment rewrites the table.
+    ``partition`` is an expression, such as a date or a quarter of an hour, that is the same for all versions of a row.
+    Without one, every increment rewrites the table. With ``versions_kept``, what this process wrote for older versions
+    is removed as new ones appear, so a read has to finish within that many increments.
     """
 
     spark: SparkSession
     path: str
     partition: Column | None = None
+    versions_kept: int | None = None
 
     def last_increment(self, before: int | None = None) -> int | None:
         """Number of the newest increment applied, or of the newest ``before`` a given one."""
@@ -70,12 +76,31 @@ class MergeTable:
                 kept = {part: folder for part, folder in commit["folders"].items() if part not in touched}
                 stored = self._scan(commit, touched & commit["folders"].keys())
                 self._write(increment, combine(stored, changes), kept)
+        if self.versions_kept:
+            self._expire()
 
     def superseded_folders(self, keep: int = 2) -> list[str]:
         """Folders that the newest ``keep`` versions no longer use, for housekeeping to remove."""
         used = [set(self._commit(number)["folders"].values()) for number in reversed(self._increments())]
         return sorted(f"{self.path}/{folder}" for folder in set().union(*used[keep:]).difference(*used[:keep]))
 
+    def _expire(self) -> None:
+        """Remove old versions, as far as this process made them. A folder that a version drops never comes back."""
+        increments = self._increments()
+        for old, newer in zip(increments[: -self.versions_kept], increments[1:]):
+            if not files.is_own(self._commit_file(old)):
+                continue
+            in_use = set(self._commit(newer)["folders"].values())
+            attempts_in_use = {posixpath.dirname(folder) for folder in in_use}
+            dropped = set(self._commit(old)["folders"].values()) - in_use
+            emptied = {posixpath.dirname(folder) for folder in dropped} - attempts_in_use
+            for folder in emptied | {folder for folder in dropped if posixpath.dirname(folder) not in emptied}:
+                files.remove_own(self.spark, f"{self.path}/{folder}")
+            files.remove_own(self.spark, self._commit_file(old))
+
+    def _commit_file(self, increment: int) -> str:
+        return f"{self.path}/commits/{increment}.json"
+
     def _increments(self) -> list[int]:
         return sorted(int(name.removesuffix(".json")) for name in files.child_names(self.spark, f"{self.path}/commits"))
 
@@ -84,18 +109,21 @@ class MergeTable:
         return F.coalesce(value.cast("string"), F.lit("none")).alias(_PART)
 
     def _commit(self, increment: int) -> dict:
-        return json.loads(files.read_text(self.spark, f"{self.path}/commits/{increment}.json"))
+        return json.loads(files.read_text(self.spark, self._commit_file(increment)))
 
     def _scan(self, commit: dict, parts: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(commit["schema"])
         folders = [f"{self.path}/{commit['folders'][part]}" for part in sorted(parts)]
-        return self.spark.read.schema(schema).parquet(*folders)
+        with few_listing_tasks(self.spark):
+            return self.spark.read.schema(schema).parquet(*folders)
 
     def _write(self, increment: int, rows: DataFrame, kept: dict[str, str]) -> None:
         attempt = f"data/{increment}-{uuid.uuid4().hex[:12]}"
+        files.claim(self.spark, f"{self.path}/{attempt}")
         arranged = in_few_files(rows.select("*", self._part()), _PART)
         save_parquet(rows.sparkSession, arranged.write.partitionBy(_PART), f"{self.path}/{attempt}")
         names = files.child_names(self.spark, f"{self.path}/{attempt}")
         written = {name.removeprefix(f"{_PART}="): f"{attempt}/{name}" for name in names}
         commit = {"schema": rows.schema.jsonValue(), "folders": kept | written}
-        files.publish_text(self.spark, f"{self.path}/commits/{increment}.json", json.dumps(commit))
+        files.claim(self.spark, self._commit_file(increment))
+        files.publish_text(self.spark, self._commit_file(increment), json.dumps(commit))

@@ -10,8 +10,11 @@ from tickloom.operators.analyses import rsi
 from tickloom.operators.quotes import FAIL, parse_ticks
 from tickloom.operators.watchlists import target_hits
 from tickloom.sinks.increment_log import IncrementLog
-from tickloom.sinks.merge_table import MergeTable
+from tickloom.sinks.merge_table import LIVE_VERSIONS, MergeTable
 from tickloom.streaming.run import LIVE, Clock, Run, StreamJob, job_folder, run_stream, run_windows
+from tickloom.workspace import cached
+
+POLLS_PER_COMPACTION = 10
 
 
 def rsi_alerts(
@@ -20,7 +23,7 @@ def rsi_alerts(
     """Alert whenever a symbol's index becomes overbought, becomes oversold or returns to neutral."""
     alerts = IncrementLog(lines.sparkSession, output)
     readings = IncrementLog(lines.sparkSession, job_folder(output, "readings"))
-    last_readings = MergeTable(lines.sparkSession, job_folder(output, "last_readings"))
+    last_readings = MergeTable(lines.sparkSession, job_folder(output, "last_readings"), versions_kept=LIVE_VERSIONS)
 
     def alert(closed: DataFrame, increment: int) -> None:
         if (new := readings.append(increment, closed)) is None:
@@ -50,12 +53,24 @@ def zone_changes(readings: DataFrame, last_readings: DataFrame) -> DataFrame:
 
 
 def target_alerts(ticks: DataFrame, output: str, run: Run = LIVE, *, entries: DataFrame) -> StreamJob:
-    """Alert once for each watchlist entry, at the first tick that reaches its target price."""
+    """Alert once for each watchlist entry, at the first tick that reaches its target price.
+
+    The ids that have fired are folded into one table every few polls, so a poll reads that and only the latest alerts.
+    """
     alerts = IncrementLog(ticks.sparkSession, output)
+    compacted = MergeTable(ticks.sparkSession, job_folder(output, "fired"), versions_kept=2)
+
+    def fired_before(increment: int) -> DataFrame:
+        if increment - (since := compacted.next_increment()) >= POLLS_PER_COMPACTION:
+            compacted.merge(increment - 1, alerts.of(range(since, increment)).select("entry_id"), DataFrame.union)
+            since = increment
+        recent = alerts.of(range(since, increment)).select("entry_id")
+        return compacted.read().union(recent) if since else recent
 
     def alert(batch: DataFrame, increment: int) -> None:
-        waiting = entries.join(alerts.read(before=increment), "entry_id", "left_anti") if increment else entries
-        alerts.append(increment, target_hits(batch, waiting))
+        waiting = entries.join(fired_before(increment), "entry_id", "left_anti") if increment else entries
+        with cached(waiting.where(F.col("target_price").isNotNull())) as targets:
+            alerts.append(increment, target_hits(batch, targets))
 
     closes = ticks.select("tick_id", "symbol", "close", "received_at")
     return StreamJob(run_stream(closes, output, run, alert), alerts.read)

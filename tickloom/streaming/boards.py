@@ -1,7 +1,8 @@
 """Streaming jobs for which no row is too late, because they keep revising a table.
 
 An increment is first reduced to one row per key and then folded into the stored rows by the same reduction. An
-exact result therefore depends neither on the order of arrival nor on how the stream is cut.
+exact result therefore depends neither on the order of arrival nor on how the stream is cut. Tables that grow with
+time are split by the quarter of an hour, so a poll rewrites only the last few minutes, however long the job has run.
 """
 
 from collections.abc import Callable
@@ -9,16 +10,26 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import SECOND_MS, TEN_MINUTES, Windows, period_start_ms, seconds_between, utc_date
+from tickloom.functions.clock import (
+    MINUTE_MS,
+    SECOND_MS,
+    TEN_MINUTES,
+    Windows,
+    period_start_ms,
+    seconds_between,
+    utc_date,
+)
 from tickloom.functions.wire import BAR_FIELDS, QuoteRule
 from tickloom.operators import sketches
 from tickloom.operators.quotes import FAIL, parse_ticks, parse_volumes
 from tickloom.operators.ticks import TICK_ORDER, usable
 from tickloom.operators.totals import by_window_end, per_window
-from tickloom.sinks.merge_table import MergeTable
+from tickloom.sinks.merge_table import LIVE_VERSIONS, MergeTable
 from tickloom.streaming.ledger import DeliveryLedger
 from tickloom.streaming.run import LIVE, Run, StreamJob, job_folder, run_stream
 
+BUCKET_MS = 15 * MINUTE_MS
+
 _QUOTE_ORDER = ("arrived_at", "file_name", "line_no", "quote_no")
 
 
@@ -35,7 +46,8 @@ def latest_bars(lines: DataFrame, output: str, run: Run = LIVE, on_error: str =
         return bars.select("symbol", "bar_time", *BAR_FIELDS, "arrived_at", "quote_count")
 
     whole_bars = parse_ticks(lines, QuoteRule(needs=BAR_FIELDS), on_error).withColumnRenamed("ts", "arrived_at")
-    return _keep_table(_timed_quotes(whole_bars), output, run, utc_date("bar_time"), newest, published)
+    quotes = _timed_quotes(whole_bars)
+    return _keep_table(quotes, output, run, period_start_ms("bar_time", BUCKET_MS), newest, published)
 
 
 def distinct_bar_volume(
@@ -52,7 +64,7 @@ def distinct_bar_volume(
 
     quoted = [F.sum(name).alias(name) for name in ("quote_count", "quoted_volume")]
     quotes = _timed_quotes(parse_volumes(lines, on_error)).withColumn("quoted_volume", F.col("volume"))
-    return _keep_table(quotes, output, run, utc_date("bar_time"), per_bar, published)
+    return _keep_table(quotes, output, run, period_start_ms("bar_time", BUCKET_MS), per_bar, published)
 
 
 def latest_quotes(ticks: DataFrame, output: str, run: Run = LIVE) -> StreamJob:
@@ -78,7 +90,8 @@ def quote_sessions(ticks: DataFrame, output: str, run: Run = LIVE, gap_seconds:
     A period ends when more than ``gap_seconds`` pass until the next tick arrives. No such pause fits inside a
     stretch of that length, so the table needs only each stretch's first and last arrival and its number of ticks.
     """
-    stretches = MergeTable(ticks.sparkSession, output, utc_date("first_at"))
+    bucket = period_start_ms("first_at", BUCKET_MS)
+    stretches = MergeTable(ticks.sparkSession, output, bucket, LIVE_VERSIONS)
     ledger = DeliveryLedger(ticks.sparkSession, job_folder(output, "delivered"), "tick_id", "received_at")
     extent = [
         F.min("first_at").alias("first_at"),
@@ -87,7 +100,7 @@ def quote_sessions(ticks: DataFrame, output: str, run: Run = LIVE, gap_seconds:
     ]
 
     def per_stretch(rows: DataFrame) -> DataFrame:
-        stretch = [utc_date("first_at"), period_start_ms("first_at", gap_seconds * SECOND_MS)]
+        stretch = [bucket, period_start_ms("first_at", gap_seconds * SECOND_MS)]
         return rows.groupBy("symbol", *stretch).agg(*extent).select(*rows.columns)
 
     def store(batch: DataFrame, increment: int) -> None:
@@ -123,6 +136,6 @@ def _keep_table(
     published: Callable[[DataFrame], DataFrame],
 ) -> StreamJob:
     """Fold a stream into a table by ``reduce``. The job's ``read()`` gives the ``published`` view of that table."""
-    table = MergeTable(rows.sparkSession, output, partition)
+    table = MergeTable(rows.sparkSession, output, partition, LIVE_VERSIONS)
     query = run_stream(rows, output, run, lambda batch, increment: table.accumulate(increment, batch, reduce))
     return StreamJob(query, lambda: published(table.read()))
