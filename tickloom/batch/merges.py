@@ -16,29 +16,36 @@ _WINDOW_KEY = ["window_end_ms", "symbol"]
 
 
 class TickHistory:
-    """Every tick once, as last corrected."""
+    """Every tick once, as last corrected.
+
+    The notices are kept too, each ``revision_id`` once. The table is therefore the same in whatever order and however
+    often ticks and notices are loaded, and a cancelled tick stays gone when it is delivered again.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = MergeTable(spark, path, utc_date("ts"))
+        self.notices = MergeTable(spark, f"{path}/notices", utc_date("revised_at"))
 
     def add(self, ticks: DataFrame) -> None:
-        """Insert the ticks that are not stored. Follow it with :meth:`revise`, since they may have notices."""
-
-        def insert(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.unionByName(new.join(stored, "tick_id", "left_anti"))
-
+        """Insert the ticks that are not stored, as the notices loaded so far leave them."""
         uncorrected = F.lit(0).cast("long").alias("correction_count")
         delivered = each_once(ticks).select("tick_id", "symbol", "ts", *BAR_FIELDS, uncorrected)
-        self.table.merge(self.table.next_increment(), delivered, insert)
+        if self.notices.last_increment() is not None:
+            delivered = revised_ticks(delivered, net_revisions(self.notices.read()))
+        self.table.insert(delivered, "tick_id")
 
     def revise(self, revisions: DataFrame) -> None:
-        """Update and delete ticks. For each tick it mentions, ``revisions`` must hold all notices issued so far."""
+        """Keep some notices, and update or delete the ticks that they mention by all notices about those."""
 
         def apply(stored: DataFrame, net: DataFrame) -> DataFrame:
             return revised_ticks(stored, net.drop("ts"))
 
+        self.notices.insert(revisions.dropDuplicates(["revision_id"]), "revision_id")
+        if self.table.last_increment() is None:
+            return
+        net = net_revisions(self.notices.read().join(revisions.select("tick_id"), "tick_id", "left_semi"))
         # A notice names only its tick, whose time tells which partition has to be rewritten.
-        located = self.table.read().select("tick_id", "ts").join(net_revisions(revisions), "tick_id")
+        located = self.table.read().select("tick_id", "ts").join(net, "tick_id")
         self.table.merge(self.table.next_increment(), located, apply)
 
 

@@ -3,14 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import TEN_MINUTES, Windows
+from tickloom.functions.clock import TEN_MINUTES, Windows, sliding_window
 from tickloom.functions.numbers import is_finite
 from tickloom.functions.wire import BAR_FIELDS
 from tickloom.operators.ticks import usable
-from tickloom.operators.totals import by_window_end, per_window
+from tickloom.operators.totals import WINDOW_KEY, by_window_end
+from tickloom.workspace import materialize
 
 CANCEL = "cancel"
 CORRECT = "correct"
+# Revised ticks, and the windows that they touch, are broadcast up to this number and shuffled beyond it.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def net_revisions(revisions: DataFrame) -> DataFrame:
@@ -42,21 +45,36 @@ def revised_ticks(ticks: DataFrame, net: DataFrame) -> DataFrame:
 
 
 def restated_averages(ticks: DataFrame, revisions: DataFrame, windows: Windows = TEN_MINUTES) -> DataFrame:
-    """The mean close before and after revision, for each window and symbol with a cancelled or corrected close."""
+    """The mean close before and after revision, for each window and symbol with a cancelled or corrected close.
+
+    One scan finds the windows that are touched, and a second picks out their ticks. Only those are aggregated.
+    """
 
     def mean_of_finite(close: Column) -> Column:
         weight = F.when(is_finite(close), F.col("copies"))
         return F.sum(weight * close) / F.sum(weight)
 
-    # Copies count in the averages, but are merged before the join so that no tick can crowd one of its tasks.
-    alike = (F.first(name).alias(name) for name in ("symbol", "ts", "close"))
-    counted = usable(ticks).groupBy("tick_id").agg(*alike, F.count("*").alias("copies"))
     cancelled = F.col("cancelled").eqNullSafe(True)
-    averages = per_window(
-        counted.join(net_revisions(revisions), "tick_id", "left"),
-        windows,
+    changes = net_revisions(revisions).where(cancelled | F.col("new_close").isNotNull())
+    changes = _broadcast_if_few(changes.select("tick_id", "cancelled", "new_close"))
+    revised = usable(ticks).join(changes, "tick_id", "left_semi")
+    touched = _broadcast_if_few(revised.select(sliding_window("ts", windows), "symbol").distinct())
+
+    # Copies count in the averages, but are merged before the join so that no tick can crowd one of its tasks.
+    counted = (
+        usable(ticks)
+        .select(sliding_window("ts", windows), "symbol", "tick_id", "close")
+        .join(touched, WINDOW_KEY, "left_semi")
+        .groupBy(*WINDOW_KEY, "tick_id")
+        .agg(F.first("close").alias("close"), F.count("*").alias("copies"))
+    )
+    averages = counted.join(changes, "tick_id", "left").groupBy(*WINDOW_KEY).agg(
         mean_of_finite(F.col("close")).alias("old_avg_close"),
         mean_of_finite(F.when(~cancelled, F.coalesce("new_close", "close"))).alias("new_avg_close"),
-        F.bool_or(cancelled | F.col("new_close").isNotNull()).alias("touched"),
     )
-    return by_window_end(averages.where("touched").drop("touched"))
+    return by_window_end(averages)
+
+
+def _broadcast_if_few(rows: DataFrame) -> DataFrame:
+    rows = materialize(rows)
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows

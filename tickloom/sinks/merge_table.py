@@ -53,6 +53,14 @@ class MergeTable:
         commit = self._commit(increment)
         return self._scan(commit, commit["folders"])
 
+    def insert(self, rows: DataFrame, key: str) -> None:
+        """As the next increment, add those of some distinct rows whose ``key`` is not stored yet."""
+
+        def add_new(stored: DataFrame, offered: DataFrame) -> DataFrame:
+            return stored.unionByName(offered.join(stored, key, "left_anti"))
+
+        self.merge(self.next_increment(), rows, add_new)
+
     def accumulate(self, increment: int, changes: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
         """Fold ``changes`` into the table. ``reduce`` must turn rows of the table's own shape into one per key."""
         self.merge(increment, reduce(changes), lambda stored, reduced: reduce(stored.unionByName(reduced)))
