@@ -33,6 +33,7 @@ REPEATING = frozenset("p li".split())
 MAX_DEPTH = 120
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_SERIAL_NUMBER = re.compile(r"[-_][0-9]+|[0-9]{4,}")
 _HIDING_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -46,9 +47,13 @@ class Block(NamedTuple):
 
 @dataclass(eq=False, slots=True)
 class Node:
-    """An element. ``names`` are the words of its class, id and role, and ``blocks`` its own text."""
+    """An element with its own text in ``blocks``.
+
+    ``kind`` is its first class or its id, without serial numbers. ``names`` are all words of its class, id and role.
+    """
 
     tag: str
+    kind: str = ""
     names: tuple[str, ...] = ()
     children: list["Node"] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
@@ -72,14 +77,16 @@ def parse_page(html: str | None) -> Node:
     return builder.open[0]
 
 
-def _names(attributes: list[tuple[str, str | None]]) -> tuple[str, ...]:
+def _element(tag: str, attributes: list[tuple[str, str | None]]) -> Node:
     if not attributes:
-        return ()
+        return Node(tag)
     given = dict(attributes)
-    words = _NAME_WORD.findall(" ".join(given.get(name) or "" for name in ("class", "id", "role", "itemprop")))
+    naming = " ".join(given.get(name) or "" for name in ("class", "id", "role", "itemprop")).strip()
+    words = _NAME_WORD.findall(naming)
     style = given.get("style") or ""
     is_hidden = "hidden" in given or given.get("aria-hidden") == "true" or _HIDING_STYLE.search(style)
-    return (*map(str.lower, words), *(["[hidden]"] if is_hidden else []))
+    kind = _SERIAL_NUMBER.sub("", naming.partition(" ")[0])
+    return Node(tag, kind, (*map(str.lower, words), *(["[hidden]"] if is_hidden else [])))
 
 
 class _TreeBuilder(HTMLParser):
@@ -99,7 +106,7 @@ class _TreeBuilder(HTMLParser):
         elif self.unseen:
             return
         elif tag in BLOCKS:
-            self._open(Node(tag, _names(attributes)))
+            self._open(_element(tag, attributes))
         elif tag in LINE_BREAKS:
             self._end_block()
         elif tag == "a":
@@ -130,7 +137,7 @@ class _TreeBuilder(HTMLParser):
             node = self.open.pop()
             siblings = self.open[-1].children
             before = siblings[-1] if siblings else None
-            if before and node.tag in REPEATING and (before.tag, before.names) == (node.tag, node.names):
+            if before and node.tag in REPEATING and (before.tag, before.kind) == (node.tag, node.kind):
                 before.blocks += node.blocks
                 before.children += node.children
             elif node.blocks or node.children:

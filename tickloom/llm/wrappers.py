@@ -6,6 +6,7 @@ weightiest slots is the article. Menus and adverts can vary too, so what the mar
 """
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from tickloom.llm.dom import HEADINGS, PROSE, Block, Node, parse_page
@@ -18,15 +19,18 @@ FURNITURE_NAMES = frozenset(
     "popup promo related replies share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
 
-# Text is constant if this share of the cohort's different pages have it in the same place, and at least two of them.
+# Text is constant if this share of the different pages that have its place have it there, and at least two of them.
 # Inside an element that calls itself the article, stories may share a line by chance, so more is asked.
-CONSTANT_SHARE, CONSTANT_PAGES = 0.6, 2
-CONSTANT_SHARE_IN_ARTICLE, CONSTANT_PAGES_IN_ARTICLE = 0.9, 4
-# A page with a smaller share of new word pairs is a copy. It has no vote, or its story would pass for template.
+CONSTANT = (0.6, 2)
+CONSTANT_IN_ARTICLE = (0.9, 4)
+# A page with a smaller share of new word pairs is a copy. If it voted, its story would pass for template.
 MIN_NEW_SHARE = 0.25
 # Children that are further apart than this are not matched, which keeps matching linear in the number of children.
 MAX_DRIFT = 32
 
+# A table may be part of a text, but may as well lay out the whole page.
+_RUNNING_TEXT = PROSE - {"table"}
+
 
 @dataclass(eq=False, slots=True)
 class Slot:
@@ -93,7 +97,7 @@ def align(slot: Slot, node: Node, matching: Matching, places: dict[Node, Slot])
 
 
 def _label(node: Node) -> tuple[str, ...]:
-    return (node.tag,) if node.tag in ("article", "main") else (node.tag, *node.names[:2])
+    return (node.tag,) if node.tag in ("article", "main") else (node.tag, node.kind)
 
 
 def _weight(node: Node) -> int:
@@ -124,23 +128,54 @@ def _drop_constant_text(trees: list[Node]) -> None:
     template, places = Slot(("body",)), {}
     for tree in trees:
         align(template, tree, simple_tree_matching(template, tree), places)
+    if len(voters := _different_pages(trees)) > 1:
+        for node, varying in _varying_blocks(trees, voters, places).items():
+            node.blocks = varying
+        return
+    # The pages are near copies, or have stories that are tiny beside the template. Only whole parts can safely go.
+    by_text = {tuple(block.text for node in tree.walk() for block in node.blocks): tree for tree in trees}
+    varying = _varying_blocks(trees, list(by_text.values()), places)
+    for tree in trees:
+        _drop_constant_parts(tree, varying)
 
-    def positions(node: Node, parent: Slot | None, in_article: bool):
-        # Like siblings share a position, so that a closing line is found after any number of sections.
-        in_article = in_article or node.tag == "article"
-        yield node, (parent, _label(node)), in_article
-        for child in node.children:
-            yield from positions(child, places[node], in_article)
 
-    voters, votes = _different_pages(trees), Counter()
+def _positions(
+    node: Node, places: dict[Node, Slot], parent: Slot | None = None, in_article: bool = False
+) -> Iterator[tuple[Node, Slot | None, bool]]:
+    """Each node with its parent's slot, by which a closing line is recognized after any number of sections."""
+    in_article = in_article or node.tag == "article"
+    yield node, parent, in_article
+    for child in node.children:
+        yield from _positions(child, places, places[node], in_article)
+
+
+def _varying_blocks(trees: list[Node], voters: list[Node], places: dict[Node, Slot]) -> dict[Node, list[Block]]:
+    votes, turnout = Counter(), Counter()
     for tree in voters:
-        votes.update({(at, block.text) for node, at, _ in positions(tree, None, False) for block in node.blocks})
-    outside = max(CONSTANT_PAGES, CONSTANT_SHARE * len(voters))
-    inside = max(CONSTANT_PAGES_IN_ARTICLE, CONSTANT_SHARE_IN_ARTICLE * len(voters))
-    for tree in trees:
-        for node, at, in_article in positions(tree, None, False):
-            enough = inside if in_article else outside
-            node.blocks = [block for block in node.blocks if votes[at, block.text] < enough]
+        positions = list(_positions(tree, places))
+        turnout.update({parent for _, parent, _ in positions})
+        votes.update({(parent, _label(node), block.text) for node, parent, _ in positions for block in node.blocks})
+
+    def varying(node: Node, parent: Slot | None, in_article: bool) -> list[Block]:
+        share, pages = CONSTANT_IN_ARTICLE if in_article else CONSTANT
+        enough = max(pages, share * turnout[parent])
+        return [block for block in node.blocks if votes[parent, _label(node), block.text] < enough]
+
+    return {position[0]: varying(*position) for tree in trees for position in _positions(tree, places)}
+
+
+def _drop_constant_parts(node: Node, varying: dict[Node, list[Block]]) -> None:
+    """Drop the containers and named paragraphs in which nothing varies, unless they hold the title or the article."""
+
+    def stays(child: Node) -> bool:
+        is_plain_prose = child.tag in _RUNNING_TEXT and not child.kind
+        return is_plain_prose or any(varying[each] or each.tag in ("article", "h1") for each in child.walk())
+
+    if node.tag != "article" and any(varying[each] for each in node.walk()):
+        node.children = list(filter(stays, node.children))
+        for child in node.children:
+            if child.tag not in _RUNNING_TEXT:
+                _drop_constant_parts(child, varying)
 
 
 def _different_pages(trees: list[Node]) -> list[Node]:
@@ -158,7 +193,7 @@ def _different_pages(trees: list[Node]) -> list[Node]:
 def _prose_weight(node: Node) -> int:
     """The varying text that a container holds itself or as paragraphs, and not in further containers."""
     own = sum(block.unlinked for block in node.blocks)
-    return own + sum(_weight(child) for child in node.children if child.tag in PROSE - {"table"})
+    return own + sum(_weight(child) for child in node.children if child.tag in _RUNNING_TEXT)
 
 
 def _article(tree: Node) -> list[Block]:
@@ -189,13 +224,13 @@ def _article(tree: Node) -> list[Block]:
 
 def _sections(core: Node, parent: Node) -> list[Node]:
     """The weightiest container, with the siblings that go on with its text: paragraphs, and containers of its kind."""
-    is_kind = core.tag == "section" or core.names or not core.children
+    is_kind = core.tag == "section" or core.kind or not core.children
     return [
         sibling
         for sibling in parent.children
         if sibling is core
         or sibling.tag in HEADINGS | {"p", "blockquote", "pre"}
-        or (is_kind and (sibling.tag, sibling.names) == (core.tag, core.names) and core.tag != "td")
+        or (is_kind and _label(sibling) == _label(core) and sibling.names == core.names and core.tag != "td")
     ]
 
 
