@@ -136,8 +136,8 @@ class _TreeBuilder(HTMLParser):
         while len(self.open) > depth:
             node = self.open.pop()
             siblings = self.open[-1].children
-            before = siblings[-1] if siblings else None
-            if before and node.tag in REPEATING and (before.tag, before.kind) == (node.tag, node.kind):
+            before = siblings[-1] if siblings and node.tag in REPEATING else None
+            if before and (before.tag, before.kind, before.names) == (node.tag, node.kind, node.names):
                 before.blocks += node.blocks
                 before.children += node.children
             elif node.blocks or node.children:
