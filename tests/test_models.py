@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.building import at, frame, ms, tick, tick_frame
@@ -157,6 +158,32 @@ def test_planted_regimes_are_recovered(spark):
     assert np.allclose(learned, [[0.001, 0.003], [0.01, 0.03]], rtol=0.1)
 
 
+def test_a_crash_is_turbulent_and_more_iterations_change_no_label(spark):
+    returns = np.random.default_rng(0).normal(0, 0.001, 600)
+    returns[302] = -0.3
+    ticks = tick_frame(spark, [tick(n, "A", at(n), 100 * (1 + value), open=100.0) for n, value in enumerate(returns)])
+    found = regimes.volatility_regimes(ticks)
+    assert_rows(found.where(F.col("regime") == "turbulent").select("window_end_ms"), [(ms(305),), (ms(310),)])
+    assert found.first().calm_volatility == pytest.approx(0.001, rel=0.1)
+    stricter = regimes.volatility_regimes(ticks, tolerance=1e-11)
+    assert_rows(stricter.select("window_end_ms", "regime"), found.select("window_end_ms", "regime"))
+    with pytest.raises(PythonException, match="did not settle"):
+        regimes.volatility_regimes(ticks, max_iterations=2).collect()
+
+
+def test_a_model_can_be_trained_again_into_the_same_folder(spark, odd_market, tmp_path):
+    examples = direction.direction_examples(TICKS.read(spark, odd_market)).dropna()
+    for labelled in (examples, examples.withColumn("label", 1 - F.col("label"))):
+        model = direction.DIRECTION.train(labelled, str(tmp_path / "model"))
+    stored, fresh = (direction.DIRECTION.score(examples, each) for each in (str(tmp_path / "model"), model))
+    assert_rows(stored, fresh)
+
+
+def test_stand_in_estimates_come_with_a_warning(spark, tmp_path):
+    with pytest.warns(UserWarning, match="no earlier date to train on"):
+        volume.forecast_volume(tick_frame(spark, [tick(1, "A", at(), 1.0)]), str(tmp_path / "model"))
+
+
 def test_every_window_gets_a_regime_among_odd_rows(spark, odd_market):
     found = research.volatility_regimes(spark, odd_market)
     sound = F.col("turbulent_probability").between(0, 1) & (F.col("calm_volatility") <= F.col("turbulent_volatility"))

@@ -1,13 +1,18 @@
 """Calm and turbulent periods, from a two-state hidden Markov model of each symbol's bar returns.
 
-In either state a symbol's returns are normal around zero, with a variance of their own. The variances and the
-chances of switching are learned per symbol by expectation-maximization, with each day as a chain of its own.
+In either state a symbol's returns are normal around zero, with a variance of their own. A turbulent window may also
+be a shock, whose returns have the heavy tails of a Cauchy law. A crash or a bad print therefore makes its window
+turbulent without distorting what is learned. The variances and the chances of switching are learned per symbol by
+expectation-maximization, until they settle, with each day as a chain of its own.
 Labels are given in hindsight: a window's state also reflects the later windows of its day.
 """
 
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -16,11 +21,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickloom.functions.clock import DAY_MS, TEN_MINUTES, Windows
 from tickloom.functions.indicators import bar_return
-from tickloom.operators.ticks import LARGEST_PLAUSIBLE_RETURN, each_once, usable
+from tickloom.operators.ticks import each_once, usable
 from tickloom.operators.totals import by_window_end, per_window
 
-_ITERATIONS = 20
-_SMALLEST_VARIANCE = 1e-18
+SHOCK_CHANCE = 0.01
+
+# These keep the arithmetic within the range of a double.
+_SMALLEST_VARIANCE, _LARGEST_SQUARE, _CERTAIN = 1e-18, 1e250, 50
 _FITTED = pa.schema(
     {
         "window_end_ms": pa.int64(),
@@ -32,19 +39,32 @@ _FITTED = pa.schema(
 )
 
 
-def volatility_regimes(ticks: DataFrame, windows: Windows = TEN_MINUTES) -> DataFrame:
+class _Evidence(NamedTuple):
+    """The windows of some symbols, end to end. ``owner`` tells whose each one is."""
+
+    owner: np.ndarray
+    bars: np.ndarray
+    squares: np.ndarray
+    shock: np.ndarray
+    continued: np.ndarray
+    steps: list[np.ndarray]
+
+
+def volatility_regimes(
+    ticks: DataFrame, windows: Windows = TEN_MINUTES, tolerance: float = 1e-8, max_iterations: int = 50_000
+) -> DataFrame:
     """Label every window of every symbol with its ``regime``, calm or turbulent, and the probability of the latter.
 
-    Each row also has the symbol's two learned volatilities, as standard deviations of a bar's return. Bad prints
-    count as no evidence. Spark reduces the ticks to two numbers per window, and the fit sees only those.
+    Each row also has the symbol's two learned volatilities, as standard deviations of a bar's return. Spark reduces
+    the ticks to two numbers per window, and the fit sees only those. A symbol's fit ends when no parameter changes by
+    more than the share ``tolerance``. If that takes over ``max_iterations``, the job fails.
     """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_fit_symbols(batch, windows) for batch in batches if len(batch))
+        return (_fit_symbols(batch, windows, tolerance, max_iterations) for batch in batches if len(batch))
 
-    square = F.when(F.abs(bar_return()) <= LARGEST_PLAUSIBLE_RETURN, bar_return() ** 2)
     bars = each_once(usable(ticks, positive=["open", "close"]))
-    evidence = per_window(bars, windows, F.count(square).alias("bars"), F.zeroifnull(F.sum(square)).alias("squares"))
+    evidence = per_window(bars, windows, F.count("*").alias("bars"), F.sum(bar_return() ** 2).alias("squares"))
     history = F.sort_array(F.collect_list(F.struct("window_end_ms", "bars", "squares")))
     histories = by_window_end(evidence).groupBy("symbol").agg(history.alias("history"))
     fitted = histories.mapInArrow(fit, from_arrow_schema(_FITTED))
@@ -52,33 +72,67 @@ def volatility_regimes(ticks: DataFrame, windows: Windows = TEN_MINUTES) -> Data
     return fitted.select("window_end_ms", "symbol", regime.alias("regime"), *fitted.columns[2:])
 
 
-def _fit_symbols(batch: pa.RecordBatch, windows: Windows) -> pa.RecordBatch:
-    """Fit all symbols of a batch at once. Their windows lie end to end, and ``owner`` tells whose each one is."""
+def _fit_symbols(batch: pa.RecordBatch, windows: Windows, tolerance: float, max_iterations: int) -> pa.RecordBatch:
+    """Fit all symbols of a batch at once. Each leaves the fit when it has settled, so no other affects it."""
     owner, history = pc.list_parent_indices(batch["history"]).to_numpy(), batch["history"].flatten()
     end_ms = history.field("window_end_ms").to_numpy()
     # Overlapping windows share their bars, so each window gets only its part of the evidence.
     part = windows.slide_ms / windows.length_ms
-    bars, squares = part * history.field("bars").to_numpy(), part * history.field("squares").to_numpy()
+    bars = part * history.field("bars").to_numpy()
+    squares = part * history.field("squares").to_numpy().clip(max=_LARGEST_SQUARE)
     day = (end_ms - windows.length_ms) // DAY_MS
     continued = np.append((np.diff(owner) == 0) & (np.diff(day) == 0), False)
-    steps = _steps_of_chains(continued)
+
+    typical = pd.Series(squares / bars).where(squares > 0).groupby(owner).median().fillna(0).to_numpy()
+    typical = np.maximum(typical, _SMALLEST_VARIANCE)
+    shock = _log_cauchy(bars, squares, typical[owner])
+    parameters = np.array([typical / 2, typical * 4, np.full(len(batch), 0.05), np.full(len(batch), 0.85)])
+    chance, unsettled, evidence = np.empty(len(owner)), np.ones(len(batch), dtype=bool), None
+    for _ in range(max_iterations):
+        if evidence is None:
+            rows = np.flatnonzero(unsettled[owner])
+            columns = (column[rows] for column in (owner, bars, squares, shock, continued))
+            evidence = _Evidence(*columns, _steps_of_chains(continued[rows]))
+        chance[rows], improved = _improve(evidence, parameters, typical)
+        moving = unsettled & (np.abs(improved / parameters - 1) > tolerance).any(axis=0)
+        parameters = np.where(unsettled, improved, parameters)
+        if not moving.any():
+            fitted = [end_ms, batch["symbol"].take(owner), chance, *np.sqrt(parameters[:2, owner])]
+            return pa.record_batch(fitted, schema=_FITTED)
+        evidence, unsettled = evidence if np.array_equal(moving, unsettled) else None, moving
+    symbols = batch["symbol"].filter(unsettled).to_pylist()
+    raise ArithmeticError(f"the regimes of {symbols} did not settle in {max_iterations} iterations")
+
+
+def _improve(evidence: _Evidence, parameters: np.ndarray, typical: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One step of expectation-maximization: each window's chance of turbulence, and each symbol's new parameters."""
+    owner, bars, squares, shock, continued, steps = evidence
+    calm, turbulent, enter, stay = parameters[:, owner]
+    ordinary = _log_normal(bars, squares, turbulent) + math.log(1 - SHOCK_CHANCE)
+    either = np.logaddexp(ordinary, shock + math.log(SHOCK_CHANCE))
+    log_odds = either - _log_normal(bars, squares, calm)
+    chance, twice = _smoothed_chances(np.exp(log_odds.clip(-_CERTAIN, _CERTAIN)), enter, stay, steps)
+    chance = np.where(log_odds > _CERTAIN, 1.0, chance.clip(0, 1))
 
     def total(values: np.ndarray) -> np.ndarray:
-        return np.bincount(owner, values, len(batch))[owner]
-
-    overall = np.maximum(total(squares) / np.maximum(total(bars), 1), _SMALLEST_VARIANCE)
-    calm, turbulent = overall / 2, overall * 2
-    enter, stay = np.full(len(owner), 0.05), np.full(len(owner), 0.85)
-    for _ in range(_ITERATIONS):
-        log_odds = (bars * np.log(calm / turbulent) + squares * (1 / calm - 1 / turbulent)) / 2
-        chance, twice = _smoothed_chances(np.exp(log_odds.clip(-50, 50)), enter, stay, steps)
-        # One imagined bar of overall variance, and a few imagined steps, keep thinly traded symbols well defined.
-        calm, turbulent = ((total(w * squares) + overall) / (total(w * bars) + 1) for w in (1 - chance, chance))
-        turbulent = np.maximum(turbulent, calm)
-        stay = (total(twice) + 4) / (total(chance * continued) + 5)
-        enter = (total(np.roll(chance, -1) * continued - twice) + 1) / (total((1 - chance) * continued) + 20)
-    fitted = [end_ms, batch["symbol"].take(owner), chance.clip(0, 1), np.sqrt(calm), np.sqrt(turbulent)]
-    return pa.record_batch(fitted, schema=_FITTED)
+        return np.bincount(owner, values, len(typical))
+
+    # One imagined bar of typical variance, and a few imagined steps, keep thinly traded symbols well defined.
+    weights = (1 - chance, chance * np.exp(ordinary - either))
+    calm, turbulent = ((total(weight * squares) + typical) / (total(weight * bars) + 1) for weight in weights)
+    enter = (total(np.roll(chance, -1) * continued - twice) + 1) / (total((1 - chance) * continued) + 20)
+    stay = (total(twice) + 4) / (total(chance * continued) + 5)
+    return chance, np.array([calm, np.maximum(turbulent, calm), enter, stay])
+
+
+def _log_normal(bars: np.ndarray, squares: np.ndarray, variance: np.ndarray) -> np.ndarray:
+    return -(bars * np.log(2 * np.pi * variance) + squares / variance) / 2
+
+
+def _log_cauchy(bars: np.ndarray, squares: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """The log density of a window's returns under a multivariate Cauchy law with this squared ``scale``."""
+    power = (bars + 1) / 2
+    return np.vectorize(math.lgamma)(power) - power * np.log(np.pi * (1 + squares / scale)) - bars * np.log(scale) / 2
 
 
 def _steps_of_chains(continued: np.ndarray) -> list[np.ndarray]:

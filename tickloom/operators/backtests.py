@@ -10,7 +10,7 @@ from tickloom.functions.indicators import RSI_DECIMALS, bar_return, rsi_from_tot
 from tickloom.functions.numbers import comparable
 from tickloom.operators import totals
 from tickloom.operators.analyses import max_profit
-from tickloom.operators.ticks import each_once, earliest, latest, plausible_bars, usable
+from tickloom.operators.ticks import each_once, earliest, latest, usable
 
 # A momentum rule buys strength and sells weakness. A reversal rule does the opposite.
 RULE_STYLES = {"momentum": 1, "reversal": -1}
@@ -86,10 +86,11 @@ def daily_rule_results(ticks: DataFrame, window_minutes: Sequence[int], threshol
     """``trades`` and ``total_return`` of every rule on every day, from one pass over the ticks.
 
     Every five minutes a rule reads each symbol's index over the last ``window_minutes``. Above ``threshold`` the
-    symbol is strong and below 100 minus it weak. A trade earns the mean bar return of the next five minutes.
+    symbol is strong and below 100 minus it weak. A trade earns the mean bar return of the next five minutes,
+    however large: leaving out crashes would be hindsight.
     """
     slots = (
-        each_once(plausible_bars(ticks))
+        each_once(usable(ticks, positive=["open", "close"]))
         .groupBy("symbol", slot_end_ms())
         .agg(F.avg(bar_return()).alias("slot_return"), *totals.gains_and_losses())
     )

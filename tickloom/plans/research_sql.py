@@ -43,7 +43,7 @@ WHERE earlier.rsi IS NOT NULL GROUP BY 1
 WALK_FORWARD_TUNING = f"""
 WITH bars AS (
     SELECT *, {SLOT_END} AS slot
-    FROM {ticks_with("open", "close", also=f"{_POSITIVE} AND abs(close / open - 1) <= 0.2", once=True)}
+    FROM {ticks_with("open", "close", also=_POSITIVE, once=True)}
 ), readings AS (
     SELECT symbol, slot + age * 300000 AS slot, window_minutes, max({date_of("ts")}) AS trade_date,
         round(100 * {GAIN} / ({GAIN} + {LOSS}), 6) AS rsi
