@@ -59,12 +59,38 @@ def test_no_python_and_no_join_of_all_with_all(spark, odd_market, short_segments
 
 
 @pytest.mark.parametrize(
-    ("segment_rows", "distinct_ticks", "shuffles"),
-    [(10**6, 30_000, 1), (1000, 30_000, 1), (1000, 20_000, 2)],
+    ("segment_rows", "distinct_ticks"),
+    [(10**6, 30_000), (1000, 30_000), (1000, 20_000)],
     ids=["uncut", "cut", "a third are copies of one tick"],
 )
-def test_a_series_is_shuffled_once_unless_copies_abound(spark, explained, segment_rows, distinct_ticks, shuffles):
+def test_a_series_is_shuffled_once_even_if_copies_abound(spark, explained, segment_rows, distinct_ticks):
     ticks = spark.range(30_000).select(F.least("id", F.lit(distinct_ticks)).alias("tick_id"))
     ticks = ticks.withColumns({"symbol": (F.col("tick_id") % 2).cast("string"), "ts": F.timestamp_seconds("tick_id")})
     with scoped_settings(spark, {SEGMENT_ROWS_SETTING: segment_rows}):
-        assert nodes(explained(cut_series(ticks, ["symbol"]).rows)).count("Exchange") == shuffles
+        assert nodes(explained(cut_series(ticks, ["symbol"]).rows)).count("Exchange") == 1
+
+
+@pytest.fixture
+def all_plans_of(spark, odd_market, explained, monkeypatch):
+    """The plans of all that a job computes after its sample: what it keeps on the way, and then its result."""
+
+    def run(name):
+        def recording(rows):
+            plans.append(explained(rows))
+            return checkpoint(rows)
+
+        plans, checkpoint = [], type(spark.range(0)).checkpoint
+        monkeypatch.setattr(type(spark.range(0)), "checkpoint", recording)
+        with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+            result = explained(all_plans()[name](spark, odd_market))
+        return "\n".join([*plans[1:], result])
+
+    return run
+
+
+@pytest.mark.parametrize("name", ["price_outliers", "best_single_trade", "session_vwap", *RECURRENCES])
+def test_cut_series_are_read_shuffled_and_smoothed_once(short_segments, all_plans_of, name):
+    plans = all_plans_of(name)
+    shuffles_of_ticks = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[.*\btick_id#", plans, re.MULTILINE)
+    assert len(shuffles_of_ticks) == 1 == len(re.findall(r"^\(\d+\) Scan parquet", plans, re.MULTILINE))
+    assert nodes(plans).count("FlatMapGroupsInArrow") == (name in RECURRENCES)

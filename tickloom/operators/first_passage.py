@@ -24,6 +24,7 @@ def first_reaching(ticks: DataFrame, requests: DataFrame) -> DataFrame:
     distinct rows with ``symbol, since_us, level``. A tick meets one if ``at_us >= since_us`` and ``close >= level``.
     """
     series = cut_series(ticks, ["symbol"], ["close"], order=["at_us", "tick_id"])
+    series = series.stored() if series.is_cut else series
     request_count = requests.count()
     routed = _route(series, requests, request_count) if series.is_cut else requests.withColumn("segment", F.lit(0))
     hits = _search(series.rows, routed, ["symbol", "segment"], "tick_id", request_count)

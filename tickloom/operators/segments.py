@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.session import TASKS_PER_CORE, core_count
+from tickloom.workspace import materialize
 
 SEGMENT_ROWS_SETTING = "spark.tickloom.segmentRows"
 MIN_SEGMENT_ROWS = 50_000
@@ -28,12 +29,24 @@ _TOLERATED_SAMPLED_COPIES = 4
 class Cuts:
     """Where to cut. ``table`` has the keys of each long series and the sorted array ``cuts`` of its cut rows.
 
-    ``most`` is the length of the longest array. ``heavily_copied`` tells that copies of one row could fill a task.
+    ``most`` is the length of the longest array. ``tasks`` is about how many segments' worth of rows there are.
+    ``crowding`` has the rows whose copies could fill a task, of which there are ``crowding_count``.
     """
 
     table: DataFrame | None = None
     most: int = 0
-    heavily_copied: bool = False
+    tasks: int = 0
+    crowding: DataFrame | None = None
+    crowding_count: int = 0
+
+    def thin_out(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Keep just one of the copies of each crowding row. That needs no shuffle unless there are very many such."""
+        if not self.crowding_count:
+            return rows
+        if self.crowding_count > MAX_CUTS:
+            return rows.distinct()
+        once = rows.sparkSession.createDataFrame(self.crowding.toArrow())
+        return rows.join(F.broadcast(once), list(key), "left_anti").unionByName(once)
 
 
 def segment_rows(spark: SparkSession, row_count: int) -> int:
@@ -44,27 +57,35 @@ def segment_rows(spark: SparkSession, row_count: int) -> int:
     return max(wanted, math.ceil(row_count / MAX_CUTS))
 
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int, min_rows: int) -> Cuts:
-    """Pick about every ``size``-th row of each series, and never two that are fewer than ``min_rows`` apart."""
-    stride = max(min(SAMPLES_PER_SEGMENT, size), min_rows)
+def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int) -> Cuts:
+    """Pick rows of each series that are about a segment apart, and never fewer than ``min_rows``.
+
+    The rows are read once, for a sample dense enough for the shortest segments. Its size tells how long they should be.
+    """
+    spark = rows.sparkSession
+    shortest = segment_rows(spark, 0)
+    stride = max(min(SAMPLES_PER_SEGMENT, shortest), min_rows)
+    density = min(1.0, stride / shortest)
+    sample = materialize(rows.sample(fraction=density, seed=0))
+    row_count = round(sample.count() / density)
+    if row_count <= (size := segment_rows(spark, row_count)):
+        return Cuts()
+
     values = [name for name in rows.columns if name not in (*keys, *order)]
     cut = F.when(F.col("number") % stride == 0, F.struct(*order, *values))
+    thinned = sample.sample(fraction=min(1.0, stride / size / density), seed=1_000_000_007)
+    distinct = thinned.groupBy(*rows.columns).agg((F.count("*") > _TOLERATED_SAMPLED_COPIES).alias("is_crowding"))
     found = (
-        rows.sample(fraction=min(1.0, stride / size), seed=0)
-        .groupBy(*rows.columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("number", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        distinct.withColumn("number", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .groupBy(*keys)
-        .agg(
-            F.sort_array(F.collect_list(cut)).alias("cuts"),
-            (F.max("copies") > _TOLERATED_SAMPLED_COPIES).alias("heavily_copied"),
-        )
-        .where((F.size("cuts") > 0) | F.col("heavily_copied"))
+        .agg(F.sort_array(F.collect_list(cut)).alias("cuts"), F.count_if("is_crowding").alias("crowding_count"))
+        .where((F.size("cuts") > 0) | (F.col("crowding_count") > 0))
         .toArrow()
     )
     most = pc.max(pc.list_value_length(found["cuts"])).as_py() or 0
-    table = rows.sparkSession.createDataFrame(found.drop_columns("heavily_copied")) if most else None
-    return Cuts(table, most, bool(pc.any(found["heavily_copied"]).as_py()))
+    table = spark.createDataFrame(found.drop_columns("crowding_count")) if most else None
+    crowding = distinct.where("is_crowding").drop("is_crowding")
+    return Cuts(table, most, row_count // size, crowding, pc.sum(found["crowding_count"]).as_py() or 0)
 
 
 def assign_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Cuts) -> DataFrame:

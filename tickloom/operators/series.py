@@ -2,7 +2,8 @@
 
 A window partitioned by symbol would sort a busy symbol's whole history in one task. Here a long series is cut
 into segments, and windows run within those. What a segment needs from the ones before it comes from a small
-table with one row per segment. Series that are short enough to stay whole pay for none of this.
+table with one row per segment. The rows are shuffled and sorted once, and kept for both uses. Series that are short
+enough to stay whole pay for none of this.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,9 +13,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.operators.segments import Cuts, assign_segments, find_cuts, segment_rows
+from tickloom.operators.segments import assign_segments, find_cuts
 from tickloom.operators.ticks import TICK_ORDER
 from tickloom.session import core_count, uneven_task_count
+from tickloom.workspace import materialize_in_place
 
 
 class Total(NamedTuple):
@@ -49,12 +51,18 @@ class Series:
     keys: Sequence[str]
     order: Sequence[str]
     is_cut: bool
+    is_stored: bool = False
 
     @property
     def segment_key(self) -> list[str]:
         """The columns that identify a segment. With the count among them, a filter on it runs before any window."""
         return [*self.keys, "segment_count", "segment"]
 
+    @property
+    def placement(self) -> list[str]:
+        """The columns by which the rows are partitioned."""
+        return [*self.keys, "segment"] if self.is_cut else [*self.keys]
+
     @property
     def within_segment(self) -> WindowSpec:
         return Window.partitionBy(*self.segment_key).orderBy(*self.order)
@@ -72,8 +80,14 @@ class Series:
         """The same segments over a filtered or extended version of :attr:`rows`."""
         return replace(self, rows=rows)
 
+    def stored(self) -> "Series":
+        """The series with its rows computed and kept where they are, for reading them more than once."""
+        return self if self.is_stored else replace(self, rows=materialize_in_place(self.rows), is_stored=True)
+
     def running(self, **totals: Total) -> DataFrame:
         """Add each total over the series from its first row up to and including the current one."""
+        if self.is_cut and not self.is_stored:
+            return self.stored().running(**totals)
         own = {name: total.aggregate(total.value) for name, total in totals.items()}
         rows = self.rows.withColumns({name: value.over(self.so_far_in_segment) for name, value in own.items()})
         if not self.is_cut:
@@ -84,6 +98,8 @@ class Series:
 
     def numbered(self) -> DataFrame:
         """Add each row's ``position`` in its series, from 1, and the series' ``length``."""
+        if self.is_cut and not self.is_stored:
+            return self.stored().numbered()
         rows = self.rows.select(
             "*",
             F.row_number().over(self.within_segment).cast("long").alias("position"),
@@ -109,13 +125,15 @@ class Series:
     def attach(self, per_series: DataFrame) -> DataFrame:
         """Join every row with its series' row in ``per_series``. Each segment gets a copy, so no key is hot."""
         copies = per_series.withColumn("segment", F.explode(F.sequence(F.lit(0), F.col("segment_count") - 1)))
-        return self.rows.join(copies, self.segment_key)
+        return self.rows.join(copies.drop(*{*self.segment_key} - {*self.placement}), self.placement)
 
     def with_lead_in(self, length: int) -> DataFrame:
         """Start each segment with copies of the ``length`` rows before it, marked by ``lead_in``.
 
         The series must have been cut with ``min_rows`` of at least ``length``.
         """
+        if self.is_cut and not self.is_stored:
+            return self.stored().with_lead_in(length)
         own = self.rows.withColumn("lead_in", F.lit(False))
         if not self.is_cut:
             return own
@@ -153,18 +171,16 @@ def cut_series(
 
     Keys and order must not be null. Rows that agree in both are taken to be copies and are kept once. Each
     column in ``previous`` gets a companion ``previous_<name>``, its value in the row before. Every segment but
-    a series' last has at least ``min_rows`` rows. The rows are counted and sampled at once, in two short jobs.
+    a series' last has at least ``min_rows`` rows. The rows are sampled at once, in a short job.
     """
     spark, rows = rows.sparkSession, rows.select(*keys, *order, *values)
-    row_count = rows.count()
-    size = segment_rows(spark, row_count)
-    cuts = find_cuts(rows, keys, order, size, min_rows) if row_count > size else Cuts()
-
-    # The sort puts copies side by side at no cost, so they get a shuffle of their own only if they could fill a task.
-    placed = assign_segments(rows.distinct() if cuts.heavily_copied else rows, keys, order, cuts)
-    tasks = min(uneven_task_count(spark), max(core_count(spark), row_count // size))
-    spread = placed.repartition(tasks, *keys, "segment") if cuts.most else placed.repartition(tasks, *keys)
-    series = Series(spread, keys, order, is_cut=cuts.most > 0)
+    cuts = find_cuts(rows, keys, order, min_rows)
+
+    # The sort puts copies side by side at no cost, so only those that could fill a task are removed beforehand.
+    placed = assign_segments(cuts.thin_out(rows, [*keys, *order]), keys, order, cuts)
+    tasks = min(uneven_task_count(spark), max(core_count(spark), cuts.tasks))
+    series = Series(placed, keys, order, is_cut=cuts.most > 0)
+    series = series.with_rows(placed.repartition(tasks, *series.placement))
     return series.with_rows(_without_copies(series, previous))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tickloom.operators.series import Series
+from tickloom.workspace import materialize
 
 
 class Smoothed(NamedTuple):
@@ -30,12 +31,13 @@ def smooth(series: Series, averages: Mapping[str, Smoothed], warm_up: int = 1) -
 
     The first segment of a cut series must have at least ``warm_up`` rows.
     """
-    local = _smooth_segments(series, series.rows, averages, warm_up)
+    local = _smooth_segments(series, averages, warm_up)
     if not series.is_cut:
         return local.drop("step")
+    local = materialize(local)
     ends = (
-        _smooth_segments(series, series.cut_rows, averages, warm_up)
-        .groupBy(*series.segment_key)
+        series.with_rows(local)
+        .cut_rows.groupBy(*series.segment_key)
         .agg(F.max("step").alias("steps"), *(F.max_by(name, "step").alias(name) for name in averages))
     )
     starts = _starting_levels(series, ends, averages).select(*series.segment_key, F.struct(*averages).alias("start"))
@@ -46,7 +48,8 @@ def smooth(series: Series, averages: Mapping[str, Smoothed], warm_up: int = 1) -
     return local.join(F.broadcast(starts), series.segment_key, "left").withColumns(corrected).drop("start", "step")
 
 
-def _smooth_segments(series: Series, rows: DataFrame, averages: Mapping[str, Smoothed], warm_up: int) -> DataFrame:
+def _smooth_segments(series: Series, averages: Mapping[str, Smoothed], warm_up: int) -> DataFrame:
+    rows = series.rows
     schema = rows.withColumns({"step": F.lit(0).cast("long"), **{name: F.lit(0.0) for name in averages}}).schema
     arrow_schema = to_arrow_schema(schema)
     ordering = [(name, "ascending") for name in series.order]

@@ -83,7 +83,7 @@ def price_outliers(ticks: DataFrame, lowest_ratio: float = 0.8, highest_ratio: f
     The median is read off the day's closes in sorted order, so no task has to hold all of them.
     """
     closes = usable(ticks, finite=["close"]).withColumn("trade_date", utc_date("ts"))
-    series = cut_series(closes, ["symbol", "trade_date"], ["ts"], order=["close", "tick_id"])
+    series = cut_series(closes, ["symbol", "trade_date"], ["ts"], order=["close", "tick_id"]).stored()
     middle = series.numbered().where(F.abs(2 * F.col("position") - F.col("length") - 1) <= 1)
     medians = series.per_series(middle, F.avg("close").alias("median_close")).where(F.col("median_close") > 0)
 

@@ -20,7 +20,7 @@ def best_single_trade(ticks: DataFrame) -> DataFrame:
 
     Ties go to the earliest sale, then the earliest purchase. If no trade gains, the profit is 0.0 and the ids are null.
     """
-    series = cut_series(_daily_closes(ticks), _DAY, ["close"])
+    series = cut_series(_daily_closes(ticks), _DAY, ["close"]).stored()
     tick = F.struct(*TICK_ORDER)
     gain = F.col("close") - F.col("cheapest")
     best = F.min(F.struct((-comparable(gain)).alias("behind"), tick.alias("tick"), "close", gain.alias("gain")))

@@ -38,6 +38,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_in_place(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but later steps can rely on the rows' partitioning and order, and need no shuffle."""
+    # An adaptive plan does not tell how its output is arranged.
+    with scoped_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        return materialize(rows.select("*"))
+
+
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Like :func:`materialize`, but as Parquet, for wide rows of which later steps read only some columns."""
     folder = new_folder(rows.sparkSession, label)
