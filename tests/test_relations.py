@@ -5,16 +5,18 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tests.building import at, frame, tick, tick_frame
+from tests.building import at, frame, ms, tick, tick_frame
 from tests.comparing import assert_matches_sql, assert_rows
 from tickloom.operators import correlation
 from tickloom.operators.components import connected_components
 from tickloom.operators.factor import market_factor_loadings
 from tickloom.operators.first_passage import first_at_least
 from tickloom.operators.returns import slot_returns
+from tickloom.operators.watchlists import entry_blocks
 from tickloom.plans import research, research_sql
-from tickloom.sources.tables import LISTINGS, TICKS
+from tickloom.sources.tables import LISTINGS, TICKS, WATCHLIST_ENTRIES
 
 
 def ticks_with_returns(spark, returns):
@@ -52,11 +54,31 @@ def test_components_of_long_chains_stars_and_loops(spark):
 
 def test_results_do_not_depend_on_the_tiling(spark, odd_market, monkeypatch):
     monkeypatch.setattr(correlation, "MAX_BLOCK_SYMBOLS", 1)
+    monkeypatch.setattr(correlation, "SLICE_SLOTS", 7)
     pairs = research.industry_correlations(spark, odd_market)
     assert_matches_sql(pairs, odd_market, research_sql.INDUSTRY_CORRELATIONS)
     assert_matches_sql(research.comovement_groups(spark, odd_market), odd_market, research_sql.COMOVEMENT_GROUPS)
 
 
+def test_the_copies_of_a_return_depend_on_its_industrys_size_and_not_on_the_history(spark, monkeypatch):
+    def shuffled_returns(slots):
+        ticks = ticks_with_returns(spark, {symbol: [0.01] * slots for symbol in ("A1", "A2", "A3", "A4", "B1", "B2")})
+        slices = correlation._return_slices(ticks).withColumn("family", F.substring("symbol", 1, 1))
+        return dict(correlation._tiled(slices, 1).groupBy("family").agg(F.sum(F.size("returns"))).collect())
+
+    monkeypatch.setattr(correlation, "MAX_BLOCK_SYMBOLS", 2)
+    monkeypatch.setattr(correlation, "SLICE_SLOTS", 16)
+    assert shuffled_returns(50) == {"A": 400, "B": 100} and shuffled_returns(100) == {"A": 800, "B": 200}
+
+
+def test_a_watchlist_entry_makes_rows_only_for_its_own_span(spark):
+    spans = {1: (at(1), at(3)), 2: (at(days=1), at(5, days=1)), 3: (at(days=200), None)}
+    rows = [{"entry_id": entry_id, "added_at": since, "removed_at": until} for entry_id, (since, until) in spans.items()]
+    first_block = ms(0) // 300_000 // 64
+    blocks = entry_blocks(frame(spark, WATCHLIST_ENTRIES, rows), F.sequence(F.lit(first_block), F.lit(first_block + 902)))
+    assert_rows(blocks.groupBy("entry_id").count(), [(2, 1), (3, 3)])
+
+
 def test_a_chain_of_links_joins_symbols_that_are_not_correlated(spark, monkeypatch):
     monkeypatch.setattr(correlation, "MAX_BLOCK_SYMBOLS", 2)
     shocks = np.random.default_rng(0).normal(0, 0.01, (10, 1000))

@@ -2,61 +2,84 @@
 
 Joining returns on the slot would emit a row for every two symbols in every slot. Here symbols are dealt into
 blocks of bounded size, and each tile, which is a pair of blocks, is one task that multiplies their matrices.
-Only finished correlations leave a tile.
+A tile takes the history one slice of time after another and merges the slices' moments, so its memory is bounded
+and the shuffle grows in proportion to the history. Only finished correlations leave a tile.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.clock import SLOT_MS
 from tickloom.functions.numbers import COMPARISON_DECIMALS
 from tickloom.operators.components import connected_components
-from tickloom.operators.returns import FLAT_DEVIATION, return_histories, return_matrix
+from tickloom.operators.returns import FLAT_DEVIATION, slot_returns
 from tickloom.session import core_count, uneven_task_count
 from tickloom.workspace import materialize
 
 MIN_BLOCK_SYMBOLS = 16
 MAX_BLOCK_SYMBOLS = 1024
-MAX_BLOCK_RETURNS = 4_000_000
+SLICE_SLOTS = 2048
 
-# A variance this small beside the mean square has lost too many digits and is worked out again directly.
+# A sum of squared deviations this small beside the sum of squares has lost too many digits and is worked out again.
 _CANCELLATION = 1e-5
+_PAIRS_PER_REPAIR = 1024
 
 
 class _Pairs(NamedTuple):
-    """Pairs of a tile's rows, by position, with their number of shared slots and their correlation."""
+    """Pairs of a tile's sorted ``symbols``, by position, with their number of shared slots and their correlation."""
 
+    family: str
+    symbols: pa.Array
     one: np.ndarray
     other: np.ndarray
     slot_count: np.ndarray
     correlation: np.ndarray
 
 
+class _Moments(NamedTuple):
+    """For each pair over its shared slots: their number, both means, and sums of squared and multiplied deviations."""
+
+    count: np.ndarray
+    means: np.ndarray
+    squares: np.ndarray
+    products: np.ndarray
+
+    def merge(self, later: "_Moments") -> "_Moments":
+        """The moments over the slots of both, by the update of Chan, Golub and LeVeque."""
+        count, shift = self.count + later.count, later.means - self.means
+        share = later.count / np.maximum(count, 1)
+        squares = self.squares + later.squares + shift**2 * self.count * share
+        products = self.products + later.products + shift.prod(axis=0) * self.count * share
+        return _Moments(count, self.means * (1 - share) + later.means * share, squares, products)
+
+
 def industry_correlations(ticks: DataFrame, listings: DataFrame, min_slots: int = 20) -> DataFrame:
     """The correlation of every two listed symbols of one industry that share at least ``min_slots`` slots."""
 
-    def list_pairs(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("symbol")
-        pairs = _correlate(tile, min_slots)
-        return pa.table(
+    def list_pairs(pairs: _Pairs) -> pa.RecordBatch:
+        return pa.record_batch(
             {
-                "symbol_a": tile["symbol"].take(np.minimum(pairs.one, pairs.other)),
-                "symbol_b": tile["symbol"].take(np.maximum(pairs.one, pairs.other)),
-                "industry": tile["industry"].take(pairs.one),
+                "symbol_a": pairs.symbols.take(np.minimum(pairs.one, pairs.other)),
+                "symbol_b": pairs.symbols.take(np.maximum(pairs.one, pairs.other)),
+                "industry": pa.repeat(pairs.family, len(pairs.one)),
                 "slot_count": pairs.slot_count,
                 "correlation": pairs.correlation,
             }
         )
 
-    histories = return_histories(ticks).join(listings.select("symbol", "industry").dropna(), "symbol")
+    slices = _return_slices(ticks).join(listings.select("symbol", F.col("industry").alias("family")).dropna(), "symbol")
     schema = "symbol_a string, symbol_b string, industry string, slot_count bigint, correlation double"
-    return _per_tile(materialize(histories), ["industry"], min_slots, list_pairs, schema)
+    return _per_tile(materialize(slices), min_slots, list_pairs, schema)
 
 
 def comovement_groups(ticks: DataFrame, min_correlation: float = 0.4, min_slots: int = 50) -> DataFrame:
@@ -65,18 +88,17 @@ def comovement_groups(ticks: DataFrame, min_correlation: float = 0.4, min_slots:
     A group is named by its smallest symbol. A symbol that is linked to no other is a group of one.
     """
 
-    def link_symbols(tile: pa.Table) -> pa.Table:
+    def link_symbols(pairs: _Pairs) -> pa.RecordBatch:
         # One link per symbol keeps the tile's groups connected, however many of its pairs are correlated.
-        tile = tile.sort_by("symbol")
-        pairs = _correlate(tile, min_slots)
         linked = pairs.correlation.round(COMPARISON_DECIMALS) >= min_correlation
-        roots = _local_roots(len(tile), pairs.one[linked], pairs.other[linked])
-        return pa.table({"symbol": tile["symbol"], "linked_to": tile["symbol"].take(roots)})
+        roots = _local_roots(len(pairs.symbols), pairs.one[linked], pairs.other[linked])
+        return pa.record_batch({"symbol": pairs.symbols, "linked_to": pairs.symbols.take(roots)})
 
-    histories = materialize(return_histories(ticks))
-    roots = connected_components(_per_tile(histories, [], min_slots, link_symbols, "symbol string, linked_to string"))
+    slices = materialize(_return_slices(ticks).withColumn("family", F.lit("")))
+    roots = connected_components(_per_tile(slices, min_slots, link_symbols, "symbol string, linked_to string"))
     members = (
-        histories.select("symbol")
+        slices.select("symbol")
+        .distinct()
         .join(roots, F.col("symbol") == F.col("node"), "left")
         .select("symbol", F.coalesce("root", "symbol").alias("group_symbol"))
     )
@@ -84,61 +106,118 @@ def comovement_groups(ticks: DataFrame, min_correlation: float = 0.4, min_slots:
     return members.join(sizes, "group_symbol").select("symbol", "group_symbol", "group_size")
 
 
-def _per_tile(
-    histories: DataFrame, within: list[str], min_slots: int, work: Callable[[pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    """Run ``work`` on tiles such that any two symbols that agree in the columns ``within`` meet in exactly one."""
-    histories = histories.where(F.col("slot_count") >= min_slots)
-    blocks = _block_count(histories, within)
-    tile = [*within, "low_block", "high_block"]
+def _return_slices(ticks: DataFrame) -> DataFrame:
+    """For each symbol and ``slice`` of time, its ``returns`` and their ``slots``, counted from the slice's start."""
+    slot = F.floor(F.col("slot_end_ms") / SLOT_MS)
     return (
-        histories.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-        .repartition(uneven_task_count(histories.sparkSession), *tile)
-        .groupBy(*tile)
-        .applyInArrow(work, schema)
+        slot_returns(ticks)
+        .groupBy("symbol", F.floor(slot / SLICE_SLOTS).alias("slice"))
+        .agg(F.collect_list(F.struct(F.pmod(slot, F.lit(SLICE_SLOTS)).cast("int").alias("slot"), "slot_return")))
+        .toDF("symbol", "slice", "both")
+        .select("symbol", "slice", F.col("both.slot").alias("slots"), F.col("both.slot_return").alias("returns"))
+    )
+
+
+def _tiled(slices: DataFrame, min_slots: int) -> DataFrame:
+    """Copy slices into tiles such that any two symbols of a ``family`` meet in exactly one.
+
+    A family gets enough blocks for a tile to fit in memory and, if it has enough symbols, for every core to get one.
+    """
+    members = F.count("*").over(Window.partitionBy("family"))
+    for_cores = F.least(F.lit(math.sqrt(2 * core_count(slices.sparkSession))), members / MIN_BLOCK_SYMBOLS)
+    blocks = F.ceil(F.greatest(for_cores, members / MAX_BLOCK_SYMBOLS))
+    number = F.row_number().over(Window.partitionBy("family").orderBy("symbol")) - 1
+    symbols = (
+        slices.groupBy("family", "symbol")
+        .agg(F.sum(F.size("slots")).alias("slot_count"))
+        .where(F.col("slot_count") >= min_slots)
+        .withColumns({"blocks": blocks, "block": number % blocks})
+        .withColumns({"place": F.floor(number / blocks), "places": F.ceil(members / blocks)})
+        .drop("family", "slot_count")
     )
+    return (
+        slices.join(symbols, "symbol")
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .drop("blocks", "partner")
+    )
+
+
+def _per_tile(slices: DataFrame, min_slots: int, report: Callable[[_Pairs], pa.RecordBatch], schema: str) -> DataFrame:
+    tile = ["family", "low", "high"]
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, runs in groupby(_runs(batches, [*tile, "slice"]), key=lambda run: run[0][:-1]):
+            if pairs := _correlate(*key, map(itemgetter(1), runs), min_slots):
+                yield report(pairs)
+
+    tiles = _tiled(slices, min_slots).repartition(uneven_task_count(slices.sparkSession), *tile)
+    return tiles.sortWithinPartitions(*tile, "slice").mapInArrow(work, schema)
+
+
+def _runs(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple, pa.Table]]:
+    """The consecutive rows that agree in ``keys``, each with those values."""
+
+    def pieces() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            start = 0
+            for key, rows in groupby(zip(*(batch[name].to_pylist() for name in keys))):
+                yield key, batch.slice(start, count := len(list(rows)))
+                start += count
+
+    for key, same in groupby(pieces(), key=itemgetter(0)):
+        yield key, pa.Table.from_batches(map(itemgetter(1), same))
 
 
-def _block_count(histories: DataFrame, within: list[str]) -> int:
-    """Enough blocks for a tile to fit in memory and, if there are enough symbols, for every core to get a tile."""
-    sizes = histories.groupBy(*within).agg(F.count("*").alias("symbols"), F.max("slot_count").alias("slots"))
-    symbols, slots = sizes.agg(F.zeroifnull(F.max("symbols")), F.zeroifnull(F.max("slots"))).first()
-    for_cores = min(math.sqrt(2 * core_count(histories.sparkSession)), symbols / MIN_BLOCK_SYMBOLS)
-    return math.ceil(max(1, for_cores, symbols / MAX_BLOCK_SYMBOLS, symbols * slots / MAX_BLOCK_RETURNS))
+def _correlate(family: str, low: int, high: int, slices: Iterable[pa.Table], min_slots: int) -> _Pairs | None:
+    """The tile's pairs that share ``min_slots`` slots, over which neither symbol is flat, if there are any."""
+    names = {}
 
+    def moments_of(rows: pa.Table) -> _Moments:
+        names.update(zip(zip(rows["block"].to_pylist(), rows["place"].to_pylist()), rows["symbol"].to_pylist()))
+        return _slice_moments(_return_matrix(rows, low), _return_matrix(rows, high))
 
-def _correlate(tile: pa.Table, min_slots: int) -> _Pairs:
-    """The tile's pairs that share ``min_slots`` slots, over which neither symbol is flat."""
-    block = tile["block"].to_numpy()
-    low, high = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low_block", "high_block"))
-    returns = return_matrix(tile, np.sort(pc.unique(pc.list_flatten(tile["slots"])).to_numpy()))
-    present = (~np.isnan(returns)).astype(float)
-    centred = np.nan_to_num(returns - tile["mean"].to_numpy()[:, None])
+    count, _, squares, products = reduce(_Moments.merge, map(moments_of, slices))
+    wanted = (count >= max(min_slots, 1)) & (squares > count * FLAT_DEVIATION**2).all(axis=0)
+    wanted = np.triu(wanted, 1) if low == high else wanted
+    if not wanted.any():
+        return None
 
-    shared = present[low] @ present[high].T
-    wanted = shared >= max(min_slots, 1)
-    if np.array_equal(low, high):
-        wanted = np.triu(wanted, 1)
+    in_order = sorted(names, key=names.get)
+    position = {block: np.zeros(len(count), dtype=np.int64) for block in (low, high)}
+    for number, (block, place) in enumerate(in_order):
+        position[block][place] = number
     rows, columns = np.nonzero(wanted)
-    one, other, count = low[rows], high[columns], shared[wanted]
-
-    def mean_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return (left[low] @ right[high].T)[wanted] / count
-
-    means = np.array([mean_product(centred, present), mean_product(present, centred)])
-    squares = np.array([mean_product(centred**2, present), mean_product(present, centred**2)])
-    variances = squares - means**2
-    covariance = mean_product(centred, centred) - means.prod(axis=0)
-    for pair in np.flatnonzero((variances < _CANCELLATION * squares).any(axis=0)):
-        both = returns[[one[pair], other[pair]]]
-        moments = np.cov(both[:, ~np.isnan(both).any(axis=0)], bias=True)
-        variances[:, pair], covariance[pair] = moments.diagonal(), moments[0, 1]
-
-    varying = (variances > FLAT_DEVIATION**2).all(axis=0)
-    correlation = covariance[varying] / np.sqrt(variances[:, varying].prod(axis=0))
-    return _Pairs(one[varying], other[varying], count[varying].astype(np.int64), correlation.clip(-1, 1))
+    correlation = (products[wanted] / np.sqrt(squares[:, wanted]).prod(axis=0)).clip(-1, 1)
+    symbols = pa.array([names[at] for at in in_order])
+    return _Pairs(family, symbols, position[low][rows], position[high][columns], count[wanted], correlation)
+
+
+def _return_matrix(rows: pa.Table, block: int) -> np.ndarray:
+    """One block's returns, with a row for each place and a column for each slot that the tile has; gaps are NaN."""
+    slots, columns = np.unique(pc.list_flatten(rows["slots"]).to_numpy(), return_inverse=True)
+    lengths = pc.list_value_length(rows["slots"]).to_numpy()
+    own, places = np.repeat(rows["block"].to_numpy() == block, lengths), np.repeat(rows["place"].to_numpy(), lengths)
+    matrix = np.full((rows["places"][0].as_py(), len(slots)), np.nan)
+    matrix[places[own], columns[own]] = pc.list_flatten(rows["returns"]).to_numpy()[own]
+    return matrix
+
+
+def _slice_moments(left: np.ndarray, right: np.ndarray) -> _Moments:
+    """The moments of every row of ``left`` with every row of ``right``, from six matrix products."""
+    (x, has_x), (y, has_y) = ((np.nan_to_num(side), (~np.isnan(side)).astype(float)) for side in (left, right.T))
+    count = (has_x @ has_y).astype(np.int64)
+    means = np.array([x @ has_y, has_x @ y]) / np.maximum(count, 1)
+    raw_squares = np.array([x**2 @ has_y, has_x @ y**2])
+    squares, products = raw_squares - count * means**2, x @ y - count * means.prod(axis=0)
+
+    rows, columns = np.nonzero((squares < _CANCELLATION * raw_squares).any(axis=0) & (count > 1))
+    for start in range(0, len(rows), _PAIRS_PER_REPAIR):
+        one, other = rows[start : start + _PAIRS_PER_REPAIR], columns[start : start + _PAIRS_PER_REPAIR]
+        deviations = np.array([left[one], right[other]]) - means[:, one, other, None]
+        deviations = np.where(np.isnan(deviations).any(axis=0), 0, deviations)
+        squares[:, one, other], products[one, other] = (deviations**2).sum(axis=2), deviations.prod(axis=0).sum(axis=1)
+    return _Moments(count, means, squares, products)
 
 
 def _local_roots(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -25,26 +25,30 @@ _TICK, _ADDED, _REMOVED = range(3)
 
 
 def watchlist_winners(ticks: DataFrame, entries: DataFrame, windows: Windows = TEN_MINUTES) -> DataFrame:
-    """How many windows each symbol was the most profitable member of each list, and its best profit among them."""
+    """How many windows each symbol was the most profitable member of each list, and its best profit among them.
+
+    Lists that have the same members throughout a block of windows are one basket, whose contests are held once.
+    """
     gains = materialize(_ranked_gains(ticks, windows))
-    memberships = _memberships(entries, gains.agg(F.collect_set("block")).scalar(), windows)
+    held = materialize(_baskets(entries, gains.agg(F.collect_set("block")).scalar(), windows))
+    members = held.select("basket", "block", F.posexplode("members")).select("basket", "block", "pos", "col.*")
     lanes = find_lanes(entries, ["symbol"])
-    # Memberships compress so well that Spark would take them for small and broadcast them, hence the hint.
-    # After the join a list has one row per symbol and block, so even a very long list fits a task block by block.
-    winners = (
-        lanes.deal(memberships, "watchlist_id")
+    # Members compress so well that Spark would take them for small and broadcast them, hence the hint.
+    # After the join a basket has one row per symbol, so even a very long list fits a task.
+    wins = (
+        lanes.deal(members.distinct(), "basket")
         .join(lanes.copy(gains).hint("merge"), ["symbol", "block", "lane"])
-        .repartition(uneven_task_count(ticks.sparkSession), "watchlist_id", "block")
-        .select("watchlist_id", "block", "entry_id", "mask", F.inline("gains"))
+        .repartition(uneven_task_count(ticks.sparkSession), "basket")
+        .select("basket", "pos", "mask", F.inline("gains"))
         .where(F.bit_get("mask", "bit") == 1)
-        .groupBy("watchlist_id", "block", "bit")
-        .agg(F.min_by("entry_id", "profit_rank").alias("entry_id"), F.min_by("profit", "profit_rank").alias("profit"))
+        .groupBy("basket", "bit")
+        .agg(F.min_by("pos", "profit_rank").alias("pos"), F.min_by("profit", "profit_rank").alias("profit"))
+        .groupBy("basket", "pos")
+        .agg(F.count("*").alias("wins"), F.max("profit").alias("best_profit"))
     )
     return (
-        winners.groupBy("entry_id")
-        .agg(F.count("*").alias("wins"), F.max("profit").alias("best_profit"))
-        .join(entries, "entry_id")
-        .groupBy("watchlist_id", "symbol")
+        held.join(wins.hint("merge"), "basket")
+        .groupBy("watchlist_id", F.col("members")[F.col("pos")].symbol.alias("symbol"))
         .agg(F.sum("wins").alias("wins"), F.max("best_profit").alias("best_profit"))
     )
 
@@ -96,6 +100,27 @@ def target_hits(ticks: DataFrame, entries: DataFrame) -> DataFrame:
     return in_time.select("entry_id", "watchlist_id", "symbol", "tick_id", received_at, "close")
 
 
+def entry_blocks(entries: DataFrame, blocks: Column, windows: Windows = TEN_MINUTES) -> DataFrame:
+    """Each entry once for every ``block`` of the array ``blocks`` in its own span, with the ``mask`` of its windows."""
+    first, last = F.col("first_window"), F.col("last_window")
+    until = F.coalesce("removed_at", F.timestamp_millis(F.lit(END_OF_TIME_MS)))
+    span = {
+        "first_window": _first_window_from(F.col("added_at"), windows),
+        "last_window": _first_window_from(until, windows) - 1,
+    }
+    own = F.filter("blocks", lambda block: block.between(*(F.shiftright(end, _BLOCK_BITS) for end in (first, last))))
+    start = F.shiftleft("block", _BLOCK_BITS)
+    bits = {"first_bit": F.greatest(first - start, F.lit(0)), "last_bit": F.least(last - start, F.lit(_LAST_BIT))}
+    mask = F.expr(f"shiftleft(-1L, int(first_bit)) & shiftrightunsigned(-1L, {_LAST_BIT} - int(last_bit))")
+    return (
+        entries.withColumns({**span, "blocks": blocks})
+        .where(first <= last)
+        .withColumn("block", F.explode(own))
+        .withColumns(bits)
+        .select(*entries.columns, "block", mask.alias("mask"))
+    )
+
+
 def _first_window_from(time: Column, windows: Windows) -> Column:
     """Serial number of the first window that ends at or after ``time``."""
     slide_us = F.lit(windows.slide_ms * 1000)
@@ -114,25 +139,18 @@ def _ranked_gains(ticks: DataFrame, windows: Windows) -> DataFrame:
     )
 
 
-def _memberships(entries: DataFrame, blocks: Column, windows: Windows) -> DataFrame:
-    """For each list, symbol and block, the ``mask`` of windows at whose end the symbol was on the list.
+def _baskets(entries: DataFrame, blocks: Column, windows: Windows) -> DataFrame:
+    """For each list and block, its sorted ``members`` and a 128-bit ``basket`` that equal ones share.
 
-    Overlapping entries merge into one row, for which one of their ids stands.
+    A member is a ``symbol`` with the ``mask`` of windows at whose end it was on the list, by any of its entries.
     """
-    first_window = _first_window_from(F.col("added_at"), windows)
-    last_window = _first_window_from(F.col("removed_at"), windows) - 1
-    block_start = F.shiftleft("block", _BLOCK_BITS)
-    bits = {
-        "first_bit": F.greatest(F.col("first_window") - block_start, F.lit(0)),
-        "last_bit": F.least(F.col("last_window") - block_start, F.lit(_LAST_BIT)),
-    }
-    mask = F.expr(f"shiftleft(-1L, int(first_bit)) & shiftrightunsigned(-1L, {_LAST_BIT} - int(last_bit))")
+    members = F.sort_array(F.collect_list(F.struct("symbol", "mask")))
+    basket = F.struct(*(F.xxhash64(F.lit(half), "block", "members").alias(half) for half in ("high", "low")))
     return (
-        entries.repartition(shuffle_partitions(entries.sparkSession), "entry_id")
-        .withColumns({"first_window": first_window, "last_window": last_window})
-        .withColumn("block", F.explode(blocks))
-        .withColumns(bits)
-        .where(F.col("first_bit") <= F.col("last_bit"))
-        .groupBy("watchlist_id", "symbol", "block")
-        .agg(F.bit_or(mask).alias("mask"), F.min("entry_id").alias("entry_id"))
+        entry_blocks(entries.repartition(shuffle_partitions(entries.sparkSession), "entry_id"), blocks, windows)
+        .groupBy("watchlist_id", "block", "symbol")
+        .agg(F.bit_or("mask").alias("mask"))
+        .groupBy("watchlist_id", "block")
+        .agg(members.alias("members"))
+        .withColumn("basket", basket)
     )
