@@ -29,6 +29,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().getPath()
 
 
+def scheme(spark: SparkSession, path: str) -> str:
+    """The kind of file system that a path is on, such as ``file`` or ``hdfs``."""
+    system, _ = _locate(spark, path)
+    return system.getUri().getScheme()
+
+
 def size_bytes(spark: SparkSession, path: str) -> int:
     """Size of a file, or of everything in a folder."""
     system, location = _locate(spark, path)
