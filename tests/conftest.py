@@ -37,7 +37,9 @@ def short_segments(spark):
 
 @pytest.fixture(scope="session")
 def sample_market():
-    """The market tables at a scale that is large enough for statistics."""
+    """The sample tables at a scale that is large enough for statistics."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder with the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

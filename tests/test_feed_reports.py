@@ -67,6 +67,14 @@ def test_batch_reports_are_exact_and_a_second_run_replaces_them(spark, feed, out
         assert report_files(output) == REPORTS[analysis]
 
 
+def test_a_replay_of_a_corrected_feed_withdraws_the_reports_that_it_no_longer_gives(spark, feed, output):
+    drop_three_polls(feed)
+    replay_feed_folder(spark, "rsi", feed, output)
+    drop_file(feed, "a/2.json", at(4), [])
+    replay_feed_folder(spark, "rsi", feed, output)
+    assert report_files(output) == {ms(10): ["(ACME,60.0)"]}
+
+
 def test_a_failure_after_writing_neither_loses_nor_repeats_a_report(spark, feed, output, monkeypatch):
     def write_and_fail(analysis, measures, folder):
         write_reports(analysis, measures, folder)

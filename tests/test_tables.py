@@ -12,7 +12,8 @@ from tickloom.batch.archive import compact_tick_archive
 from tickloom.batch.backfill import backfill, store_and_pair_moves
 from tickloom.batch.merges import PriceTotals, PublishedAverages, TickHistory
 from tickloom.batch.reports import export_tick_lines
-from tickloom.operators.analyses import moving_average
+from tickloom.operators import revisions
+from tickloom.operators.analyses import moving_average, rsi
 from tickloom.session import SHUFFLE_PARTITIONS_SETTING, core_count, scoped_settings
 from tickloom.sinks.increment_log import IncrementLog
 from tickloom.sinks.merge_table import MergeTable
@@ -43,6 +44,26 @@ def test_rerunning_a_date_replaces_only_that_date_and_keeps_midnight_windows_who
     assert {path.name for path in tmp_path.glob("trade_date=*")} == {"trade_date=2023-12-31", "trade_date=2024-01-01"}
 
 
+@pytest.mark.parametrize("dates", [[at().date()], []], ids=["named", "taken from the ticks"])
+def test_a_rerun_date_without_results_is_left_empty_and_other_files_are_untouched(spark, tmp_path, dates):
+    rows = [tick(2 * day + n, "A", at(60, days=day), 1.0 + 2 * n, open=2.0) for day in range(2) for n in range(2)]
+    assert backfill(tick_frame(spark, rows), rsi, str(tmp_path)).count() == 4
+    other_files = {path: path.stat().st_mtime_ns for path in tmp_path.glob("trade_date=2024-01-02/*")}
+
+    stored = backfill(tick_frame(spark, rows[1:2]), rsi, str(tmp_path), dates)
+    assert_rows(stored.select("trade_date"), [(at(days=1).date(),)] * 2)
+    assert {path: path.stat().st_mtime_ns for path in tmp_path.glob("trade_date=*/*")} == other_files
+    assert [path.name for path in tmp_path.glob("_superseded/*/*")] == ["trade_date=2024-01-01"]
+
+
+def test_a_second_export_replaces_the_first_and_leaves_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    for symbol in ("OLD", "NEW"):
+        export_tick_lines(tick_frame(spark, [tick(1, symbol, at(), 1.0)]), str(tmp_path))
+    assert "".join(path.read_text() for path in tmp_path.glob("part-*")) == "NEW,100.0,1.0,1.0,1.0,1.0\n"
+    assert (tmp_path / "notes.txt").exists() and not list(tmp_path.glob("_draft*"))
+
+
 def test_the_gains_and_losses_tables_keep_one_sided_symbols(spark, tmp_path):
     ticks = tick_frame(spark, [tick(1, "UP", at(), 2.0, open=1.0), tick(2, "DOWN", at(), 1.0, open=2.0)])
     assert store_and_pair_moves(ticks, str(tmp_path)).isEmpty()
@@ -90,7 +111,25 @@ def test_revisions_can_be_applied_again_and_extended(spark, tmp_path):
     assert_rows(stored, [(1, 6.0, 5.0, 2), (4, 4.0, 4.0, 0)])
 
 
-def test_restating_updates_inserts_and_deletes_averages_and_leaves_the_rest(spark, tmp_path):
+@pytest.mark.parametrize("order", ["ticks newer older", "newer ticks older", "older newer ticks"])
+def test_loads_in_any_order_give_the_same_history_and_a_cancelled_tick_stays_gone(spark, tmp_path, order):
+    def correction(revision_id, days, **values):
+        return {"revision_id": revision_id, "tick_id": 1, "kind": "correct", "revised_at": at(days=days), **values}
+
+    history = TickHistory(spark, str(tmp_path))
+    loads = {
+        "ticks": (history.add, tick_frame(spark, [tick(1, "A", at(), 1.0), tick(2, "A", at(), 2.0)])),
+        "newer": (history.revise, notices(spark, {"tick_id": 2, "kind": "cancel"}, correction(7, 9, close=9.0))),
+        "older": (history.revise, notices(spark, correction(8, 3, open=3.0, close=3.0))),
+    }
+    for load, rows in map(loads.get, [*order.split(), "older", "ticks"]):
+        load(rows)
+    assert_rows(history.table.read().select("tick_id", "open", "close", "correction_count"), [(1, 3.0, 9.0, 2)])
+
+
+@pytest.mark.parametrize("broadcast_rows", [1000, 0], ids=["few revisions", "too many to broadcast"])
+def test_restating_updates_inserts_and_deletes_only_touched_averages(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(revisions, "MAX_BROADCAST_ROWS", broadcast_rows)
     closes = {"FIXED": 1.0, "GONE": 2.0, "FOUND": math.nan, "KEPT": 4.0}
     rows = [tick(number, symbol, at(60), close) for number, (symbol, close) in enumerate(closes.items())]
     ticks = tick_frame(spark, [*rows, tick(9, "LATER", at(60, days=1), 5.0)])
