@@ -11,7 +11,8 @@ from tickloom.llm.dom import parse_page
 from tickloom.llm.extraction import extract_main_text
 from tickloom.llm.queries import page_texts
 from tickloom.llm.tables import PAGES
-from tickloom.llm.wrappers import Slot, align, extract_articles, simple_tree_matching
+from tickloom.llm.tree_matching import align_pages, simple_tree_matching
+from tickloom.llm.wrappers import extract_articles
 
 NOTICE = prose("notice", 45)
 LAYOUTS = {
@@ -65,6 +66,19 @@ def test_stories_that_differ_in_one_word_still_show_what_is_template():
     assert extract_articles(markup) == stories
 
 
+def test_the_cohort_finds_a_story_that_is_shorter_than_what_varies_beside_it():
+    stories = ["Brief.", *(prose(seed, 45) for seed in range(4))]
+    markup = [f"<div class=x><p>{prose(story, 15)}</div><div class=y><p>{story}</div>" for story in stories]
+    assert extract_articles(markup) == stories
+
+
+@pytest.mark.parametrize(("caption", "comment_words"), [("", 100), ("<h3>12 Comments</h3>", 1000)])
+def test_unmarked_comments_are_left_out_though_they_outweigh_the_story(caption, comment_words):
+    stories = [(prose(seed, 3), prose(-seed, 40)) for seed in range(1, 4)]
+    markup = [f"<div><h1>{h}</h1><p>{p}</div><div>{caption}<p>{prose(h, comment_words)}</div>" for h, p in stories]
+    assert extract_articles(markup) == ["\n".join(story) for story in stories]
+
+
 def test_a_host_may_use_several_layouts():
     markup, articles = zip(*(page(layout, 10 * n + seed) for seed in range(4) for n, layout in enumerate(LAYOUTS)))
     assert extract_articles(list(markup)) == list(articles)
@@ -102,8 +116,8 @@ def test_very_wide_pages_are_extracted_whole():
 
 
 def test_tree_matching_keeps_order_and_ancestry():
-    template = Slot(("body",))
-    align(template, parse_page("<h1>a</h1><div><h2>b</h2><p>c</p></div><pre>d</pre>"), (0, []), {})
+    first = parse_page("<h1>a</h1><div><h2>b</h2><p>c</p></div><pre>d</pre>")
+    template = align_pages([first])[first]
     score, pairs = simple_tree_matching(template, parse_page("<pre>w</pre><div><h2>x</h2><p>y</p></div><h2>z</h2>"))
     assert (score, [node.tag for _, node, _ in pairs]) == (4, ["div"])
 

@@ -58,6 +58,21 @@ class Node:
     children: list["Node"] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
 
+    @property
+    def label(self) -> tuple[str, str]:
+        """What two nodes must share to be matched. The classes of an article tend to name its topics."""
+        return self.tag, "" if self.tag in ("article", "main") else self.kind
+
+    def all_blocks(self) -> Iterator[Block]:
+        return (block for node in self.walk() for block in node.blocks)
+
+    def weight(self) -> int:
+        """The number of characters outside links, here and below."""
+        return sum(block.unlinked for block in self.all_blocks())
+
+    def holds(self, *tags: str) -> bool:
+        return any(node.tag in tags for node in self.walk())
+
     def walk(self) -> Iterator["Node"]:
         """This node and all below it, in page order."""
         waiting = [self]

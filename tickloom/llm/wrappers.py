@@ -1,111 +1,53 @@
 """Wrapper induction for a small cohort of pages from one host.
 
-Each page's tree is aligned with a growing template by simple tree matching (Yang, 1991). Text that stays the same in
-its place from page to page belongs to the template. The places where it varies are slots, and the region with the
-weightiest slots is the article. Menus and adverts can vary too, so what the markup itself calls such is left out first.
+The pages' trees are aligned with each other. Text that stays the same in its place from page to page belongs to the
+template. The places where it varies are slots, and the slot that weighs most across the cohort holds the article.
+Menus and adverts can vary too, so what the markup itself calls such is left out first.
 """
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from statistics import fmean
 
 from tickloom.llm.dom import HEADINGS, PROSE, Block, Node, parse_page
+from tickloom.llm.tree_matching import Slot, align_pages
 
-# Elements, and words in classes, ids and roles, by which pages mark what surrounds their article.
+# Elements, words in classes, ids and roles, and captions by which pages mark what surrounds their article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_NAMES = frozenset(
     "[hidden] ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo related replies share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+FURNITURE_CAPTION = re.compile(
+    r"(?i)(\d+ )?(advertisement|(reader )?comments?|replies|leave a (comment|reply)|related (articles|posts))[\W\d]*"
+)
 
-# Text is constant if this share of the different pages that have its place have it there, and at least two of them.
+# Text is constant if this share of the different pages that have its place have it there, and at least so many pages.
 # Inside an element that calls itself the article, stories may share a line by chance, so more is asked.
 CONSTANT = (0.6, 2)
 CONSTANT_IN_ARTICLE = (0.9, 4)
 # A page with a smaller share of new word pairs is a copy. If it voted, its story would pass for template.
 MIN_NEW_SHARE = 0.25
-# Children that are further apart than this are not matched, which keeps matching linear in the number of children.
-MAX_DRIFT = 32
+# The first paragraph after the title most likely opens the article, so its container weighs this many times more.
+LEAD_CHARS, LEAD_FACTOR = 80, 4
 
 # A table may be part of a text, but may as well lay out the whole page.
 _RUNNING_TEXT = PROSE - {"table"}
 
-
-@dataclass(eq=False, slots=True)
-class Slot:
-    """A place in the template, with the first text that was seen there."""
-
-    label: tuple[str, ...]
-    sample: str | None = None
-    children: list["Slot"] = field(default_factory=list)
-
-
-Matching = tuple[int, list[tuple[Slot, Node, "Matching"]]]
+Places = dict[Node, Slot]
 
 
 def extract_articles(pages: list[str | None]) -> list[str]:
     """The main text of each of some pages of one host, as blocks joined by line feeds."""
     trees = [parse_page(html) for html in pages]
     for tree in trees:
-        _drop_furniture(tree, _weight(tree), in_article=False)
-    _drop_constant_text(trees)
-    return ["\n".join(block.text for block in sorted(_article(tree))) for tree in trees]
-
-
-def simple_tree_matching(slot: Slot, node: Node) -> Matching:
-    """The score of the best matching of two trees that keeps order and ancestry, and its pairs of children.
-
-    Every pair of equal labels scores one, and one more for equal text, which settles ties between like siblings.
-    """
-    # best[j] is the score and the chain of pairs for the slot's children so far and the node's first j children.
-    best = [(0, None)] * (len(node.children) + 1)
-    for row, child_slot in enumerate(slot.children):
-        first, last = max(row - MAX_DRIFT, 0), min(row + MAX_DRIFT + 1, len(node.children))
-        diagonal = best[min(first, last)]
-        for column in range(first, last):
-            child, above = node.children[column], best[column + 1]
-            chosen = above if above[0] >= best[column][0] else best[column]
-            if child_slot.label == _label(child):
-                below = simple_tree_matching(child_slot, child)
-                if diagonal[0] + below[0] > chosen[0]:
-                    chosen = diagonal[0] + below[0], ((child_slot, child, below), diagonal[1])
-            diagonal, best[column + 1] = above, chosen
-    (score, chain), pairs = max(best, key=lambda entry: entry[0]), []
-    while chain:
-        pair, chain = chain
-        pairs.append(pair)
-    return score + 1 + bool(node.blocks and node.blocks[0].text == slot.sample), pairs[::-1]
-
-
-def align(slot: Slot, node: Node, matching: Matching, places: dict[Node, Slot]) -> None:
-    """Record the slot of each node in ``places``, and give the template new slots for the nodes that had none."""
-    places[node] = slot
-    matched = {child: (child_slot, below) for child_slot, child, below in matching[1]}
-    inserted: dict[Slot | None, list[Slot]] = {}
-    anchor = None
-    for child in node.children:
-        if child in matched:
-            anchor, below = matched[child]
-            align(anchor, child, below, places)
-        else:
-            new = Slot(_label(child), child.blocks[0].text if child.blocks else None)
-            inserted.setdefault(anchor, []).append(new)
-            align(new, child, (0, []), places)
-    merged = [each for old in slot.children for each in (old, *inserted.get(old, ()))]
-    slot.children = inserted.get(None, []) + merged
-
-
-def _label(node: Node) -> tuple[str, ...]:
-    return (node.tag,) if node.tag in ("article", "main") else (node.tag, node.kind)
-
-
-def _weight(node: Node) -> int:
-    return sum(block.unlinked for each in node.walk() for block in each.blocks)
-
-
-def _holds(node: Node, *tags: str) -> bool:
-    return any(each.tag in tags for each in node.walk())
+        _drop_furniture(tree, tree.weight(), in_article=False)
+    places = align_pages(trees)
+    _drop_constant_text(trees, places)
+    articles = map(_article_around, trees, _content_nodes(trees, places))
+    return ["\n".join(block.text for block in sorted(blocks)) for blocks in articles]
 
 
 def _drop_furniture(node: Node, page_weight: int, in_article: bool) -> None:
@@ -117,30 +59,44 @@ def _drop_furniture(node: Node, page_weight: int, in_article: bool) -> None:
 
 def _is_furniture(node: Node, page_weight: int, in_article: bool) -> bool:
     """Marked elements are spared if they hold the article's title, or wrap it like ``<div class="with-sidebar">``."""
-    if node.tag not in FURNITURE_TAGS and FURNITURE_NAMES.isdisjoint(node.names):
+    opening = node.blocks or node.children[0].blocks
+    has_caption = node.tag in ("div", "section") and opening and FURNITURE_CAPTION.fullmatch(opening[0].text)
+    if node.tag not in FURNITURE_TAGS and FURNITURE_NAMES.isdisjoint(node.names) and not has_caption:
         return False
-    if _holds(node, "main") or in_article and _holds(node, "h1"):
+    if node.holds("main") or in_article and node.holds("h1"):
         return False
-    return not (_holds(node, "h1") and _holds(node, "p") and 2 * _weight(node) > page_weight and node.tag != "header")
+    wraps_page = node.tag != "header" and node.holds("h1") and node.holds("p") and 2 * node.weight() > page_weight
+    return not wraps_page
 
 
-def _drop_constant_text(trees: list[Node]) -> None:
-    template, places = Slot(("body",)), {}
-    for tree in trees:
-        align(template, tree, simple_tree_matching(template, tree), places)
+def _drop_constant_text(trees: list[Node], places: Places) -> None:
     if len(voters := _different_pages(trees)) > 1:
         for node, varying in _varying_blocks(trees, voters, places).items():
             node.blocks = varying
         return
     # The pages are near copies, or have stories that are tiny beside the template. Only whole parts can safely go.
-    by_text = {tuple(block.text for node in tree.walk() for block in node.blocks): tree for tree in trees}
+    by_text = {tuple(block.text for block in tree.all_blocks()): tree for tree in trees}
     varying = _varying_blocks(trees, list(by_text.values()), places)
     for tree in trees:
         _drop_constant_parts(tree, varying)
 
 
+def _different_pages(trees: list[Node]) -> list[Node]:
+    """The pages that are no copies of earlier ones."""
+    seen, different = set(), []
+    for tree in trees:
+        pairs = set()
+        for block in tree.all_blocks():
+            words = block.text.split(" ")
+            pairs.update(map(hash, zip(["", *words], words)))
+        if len(pairs - seen) > MIN_NEW_SHARE * len(pairs):
+            different.append(tree)
+        seen |= pairs
+    return different
+
+
 def _positions(
-    node: Node, places: dict[Node, Slot], parent: Slot | None = None, in_article: bool = False
+    node: Node, places: Places, parent: Slot | None = None, in_article: bool = False
 ) -> Iterator[tuple[Node, Slot | None, bool]]:
     """Each node with its parent's slot, by which a closing line is recognized after any number of sections."""
     in_article = in_article or node.tag == "article"
@@ -149,17 +105,17 @@ def _positions(
         yield from _positions(child, places, places[node], in_article)
 
 
-def _varying_blocks(trees: list[Node], voters: list[Node], places: dict[Node, Slot]) -> dict[Node, list[Block]]:
+def _varying_blocks(trees: list[Node], voters: list[Node], places: Places) -> dict[Node, list[Block]]:
     votes, turnout = Counter(), Counter()
     for tree in voters:
         positions = list(_positions(tree, places))
         turnout.update({parent for _, parent, _ in positions})
-        votes.update({(parent, _label(node), block.text) for node, parent, _ in positions for block in node.blocks})
+        votes.update({(parent, node.label, block.text) for node, parent, _ in positions for block in node.blocks})
 
     def varying(node: Node, parent: Slot | None, in_article: bool) -> list[Block]:
         share, pages = CONSTANT_IN_ARTICLE if in_article else CONSTANT
         enough = max(pages, share * turnout[parent])
-        return [block for block in node.blocks if votes[parent, _label(node), block.text] < enough]
+        return [block for block in node.blocks if votes[parent, node.label, block.text] < enough]
 
     return {position[0]: varying(*position) for tree in trees for position in _positions(tree, places)}
 
@@ -167,70 +123,75 @@ def _varying_blocks(trees: list[Node], voters: list[Node], places: dict[Node, Sl
 def _drop_constant_parts(node: Node, varying: dict[Node, list[Block]]) -> None:
     """Drop the containers and named paragraphs in which nothing varies, unless they hold the title or the article."""
 
+    def varies(part: Node) -> bool:
+        return any(varying[each] for each in part.walk())
+
     def stays(child: Node) -> bool:
-        is_plain_prose = child.tag in _RUNNING_TEXT and not child.kind
-        return is_plain_prose or any(varying[each] or each.tag in ("article", "h1") for each in child.walk())
+        return child.tag in _RUNNING_TEXT and not child.kind or varies(child) or child.holds("article", "h1")
 
-    if node.tag != "article" and any(varying[each] for each in node.walk()):
+    if node.tag not in _RUNNING_TEXT | {"article"} and varies(node):
         node.children = list(filter(stays, node.children))
         for child in node.children:
-            if child.tag not in _RUNNING_TEXT:
-                _drop_constant_parts(child, varying)
+            _drop_constant_parts(child, varying)
 
 
-def _different_pages(trees: list[Node]) -> list[Node]:
-    """The pages that are no copies of earlier ones."""
-    seen, different = set(), []
-    for tree in trees:
-        texts = (block.text.split(" ") for node in tree.walk() for block in node.blocks)
-        pairs = {pair for words in texts for pair in zip(["", *words], words)}
-        if len(pairs - seen) > MIN_NEW_SHARE * len(pairs):
-            different.append(tree)
-        seen |= pairs
-    return different
+def _content_nodes(trees: list[Node], places: Places) -> list[Node]:
+    """In each page, the container whose slot holds the largest share of the varying text on average over the pages."""
+    weights, shares = [_container_weights(tree) for tree in trees], defaultdict(list)
+    for own in weights:
+        total = sum(own.values())
+        for node, weight in own.items():
+            shares[places[node]].append(weight / total)
+    return [max(own, key=lambda node: fmean(shares[places[node]]), default=tree) for own, tree in zip(weights, trees)]
 
 
-def _prose_weight(node: Node) -> int:
-    """The varying text that a container holds itself or as paragraphs, and not in further containers."""
-    own = sum(block.unlinked for block in node.blocks)
-    return own + sum(_weight(child) for child in node.children if child.tag in _RUNNING_TEXT)
+def _container_weights(tree: Node) -> dict[Node, int]:
+    """How much text each container holds itself or as paragraphs, within what the page declares as its main part."""
+    titled_articles = (node for node in tree.walk() if node.tag == "article" and node.holds("h1"))
+    declared = [*titled_articles, *(node for node in tree.walk() if node.tag == "main")]
+    scope = next(filter(Node.weight, declared), tree)
+    texts = {node: _running_text(node) for node in scope.walk() if node.tag not in PROSE}
+    titles = _titles(tree)
+    after_title = (block for block in scope.all_blocks() if titles and block.order > titles[0].order)
+    lead = min((block for block in after_title if block.unlinked >= LEAD_CHARS), default=None)
+    return {
+        node: weight * (LEAD_FACTOR if lead in blocks else 1)
+        for node, blocks in texts.items()
+        if (weight := sum(block.unlinked for block in blocks))
+    }
 
 
-def _article(tree: Node) -> list[Block]:
-    parents = {child: node for node in tree.walk() for child in node.children}
+def _running_text(container: Node) -> list[Block]:
+    paragraphs = (child for child in container.children if child.tag in _RUNNING_TEXT)
+    return container.blocks + [block for paragraph in paragraphs for block in paragraph.all_blocks()]
 
-    def lineage(node: Node | None):
-        while node:
-            yield node
-            node = parents.get(node)
-
-    def declared_article(node: Node) -> Node | None:
-        return next((above for above in lineage(node) if above.tag == "article"), None)
-
-    scope = next((node for node in tree.walk() if node.tag == "article" and _holds(node, "h1") and _weight(node)), None)
-    scope = scope or next((node for node in tree.walk() if node.tag == "main" and _weight(node)), tree)
-    core = max((node for node in scope.walk() if node.tag not in PROSE), key=_prose_weight)
-    if article := declared_article(core):
-        blocks = _without_link_lists(article)
-    else:
-        parts = _sections(core, parents[core]) if core in parents else [core]
-        blocks = [block for part in parts for block in _without_link_lists(part)]
-    first = min(blocks).order if blocks else float("inf")
-    titles = [block for node in tree.walk() if node.tag == "h1" for block in node.blocks]
-    if set(titles).isdisjoint(blocks):
-        blocks += [title for title in titles if title.order < first][-1:]
+
+def _titles(tree: Node) -> list[Block]:
+    return [block for node in tree.walk() if node.tag == "h1" for block in node.blocks]
+
+
+def _article_around(tree: Node, core: Node) -> list[Block]:
+    """The declared article that holds ``core``, or else ``core`` with the siblings that go on with its text."""
+    parents = {child: node for node in tree.walk() for child in node.children}
+    article = core
+    while article and article.tag != "article":
+        article = parents.get(article)
+    parts = [article or core] if article or core is tree else _sections(core, parents[core])
+    blocks, titles = [block for part in parts for block in _without_link_lists(part)], _titles(tree)
+    if blocks and set(titles).isdisjoint(blocks):
+        first = min(blocks)
+        blocks += [title for title in titles if title < first][-1:]
     return blocks
 
 
 def _sections(core: Node, parent: Node) -> list[Node]:
-    """The weightiest container, with the siblings that go on with its text: paragraphs, and containers of its kind."""
-    is_kind = core.tag == "section" or core.kind or not core.children
+    has_kin = core.tag == "section" or core.tag != "td" and (core.kind or not core.children)
     return [
         sibling
         for sibling in parent.children
         if sibling is core
         or sibling.tag in HEADINGS | {"p", "blockquote", "pre"}
-        or (is_kind and _label(sibling) == _label(core) and sibling.names == core.names and core.tag != "td")
+        or (has_kin and (sibling.label, sibling.names) == (core.label, core.names))
     ]
 
 
