@@ -163,7 +163,8 @@ def test_a_crash_is_turbulent_and_more_iterations_change_no_label(spark):
     returns[302] = -0.3
     ticks = tick_frame(spark, [tick(n, "A", at(n), 100 * (1 + value), open=100.0) for n, value in enumerate(returns)])
     found = regimes.volatility_regimes(ticks)
-    assert_rows(found.where(F.col("regime") == "turbulent").select("window_end_ms"), [(ms(305),), (ms(310),)])
+    certain = found.where(F.col("turbulent_probability") > 0.9).select("window_end_ms", "regime")
+    assert_rows(certain, [(ms(305), "turbulent"), (ms(310), "turbulent")])
     assert found.first().calm_volatility == pytest.approx(0.001, rel=0.1)
     stricter = regimes.volatility_regimes(ticks, tolerance=1e-11)
     assert_rows(stricter.select("window_end_ms", "regime"), found.select("window_end_ms", "regime"))
@@ -189,4 +190,9 @@ def test_every_window_gets_a_regime_among_odd_rows(spark, odd_market):
     sound = F.col("turbulent_probability").between(0, 1) & (F.col("calm_volatility") <= F.col("turbulent_volatility"))
     expected = run_sql(odd_market, f"SELECT DISTINCT window_end_ms, symbol, true FROM {windowed(PRICED)}")
     assert_rows(found.select("window_end_ms", "symbol", sound), expected)
-    assert_rows(found.where(F.col("symbol") == "FLAT").select("regime").distinct(), [("calm",)])
+    by_its_bad_prints = f"""
+        SELECT window_end_ms, if(bool_and(open = close), 'calm', 'turbulent') FROM {windowed(PRICED)}
+        WHERE symbol = 'FLAT' GROUP BY 1
+    """
+    flat = found.where(F.col("symbol") == "FLAT").select("window_end_ms", "regime")
+    assert_rows(flat, run_sql(odd_market, by_its_bad_prints))

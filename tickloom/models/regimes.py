@@ -25,6 +25,8 @@ from tickloom.operators.ticks import each_once, usable
 from tickloom.operators.totals import by_window_end, per_window
 
 SHOCK_CHANCE = 0.01
+# Without a least ratio of their variances, the states of a symbol that never changes could swap their meaning.
+MIN_VARIANCE_RATIO = 2
 
 # These keep the arithmetic within the range of a double.
 _SMALLEST_VARIANCE, _LARGEST_SQUARE, _CERTAIN = 1e-18, 1e250, 50
@@ -86,7 +88,7 @@ def _fit_symbols(batch: pa.RecordBatch, windows: Windows, tolerance: float, max_
     typical = pd.Series(squares / bars).where(squares > 0).groupby(owner).median().fillna(0).to_numpy()
     typical = np.maximum(typical, _SMALLEST_VARIANCE)
     shock = _log_cauchy(bars, squares, typical[owner])
-    parameters = np.array([typical / 2, typical * 4, np.full(len(batch), 0.05), np.full(len(batch), 0.85)])
+    parameters = np.array([typical, typical * 4, np.full(len(batch), 0.05), np.full(len(batch), 0.85)])
     chance, unsettled, evidence = np.empty(len(owner)), np.ones(len(batch), dtype=bool), None
     for _ in range(max_iterations):
         if evidence is None:
@@ -119,10 +121,13 @@ def _improve(evidence: _Evidence, parameters: np.ndarray, typical: np.ndarray) -
 
     # One imagined bar of typical variance, and a few imagined steps, keep thinly traded symbols well defined.
     weights = (1 - chance, chance * np.exp(ordinary - either))
-    calm, turbulent = ((total(weight * squares) + typical) / (total(weight * bars) + 1) for weight in weights)
+    sums = np.array([total(weight * squares) + typical for weight in weights])
+    counts = np.array([total(weight * bars) + 1 for weight in weights])
+    calm, turbulent = sums / counts
+    calm = np.minimum(calm, (sums[0] + sums[1] / MIN_VARIANCE_RATIO) / counts.sum(axis=0))
     enter = (total(np.roll(chance, -1) * continued - twice) + 1) / (total((1 - chance) * continued) + 20)
     stay = (total(twice) + 4) / (total(chance * continued) + 5)
-    return chance, np.array([calm, np.maximum(turbulent, calm), enter, stay])
+    return chance, np.array([calm, np.maximum(turbulent, MIN_VARIANCE_RATIO * calm), enter, stay])
 
 
 def _log_normal(bars: np.ndarray, squares: np.ndarray, variance: np.ndarray) -> np.ndarray:
