@@ -30,6 +30,12 @@ class Lanes:
         every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
         return self._with_lanes(rows).withColumn("lane", every_lane).drop("lanes")
 
+    def join(self, rows: DataFrame, partners: DataFrame, *by: str, how: str = "inner") -> DataFrame:
+        """Join ``rows``, dealt by the columns ``by``, with ``partners`` that have few rows for each key."""
+        if self.crowded is None:
+            return rows.join(partners, list(self.keys), how)
+        return self.deal(rows, *by).join(self.copy(partners), [*self.keys, "lane"], how).drop("lane")
+
     def _with_lanes(self, rows: DataFrame) -> DataFrame:
         crowded = F.broadcast(rows.sparkSession.createDataFrame(self.crowded))
         matched = rows.join(crowded, F.xxhash64(*self.keys) == F.col("key_hash"), "left")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom import files
 from tickloom.sources.tables import FEED_LINES, file_stream
+from tickloom.workspace import materialize
 
 TEXT = "text"
 RECORDED = "recorded"
@@ -34,7 +35,7 @@ def read_feed(
     Files and subfolders whose names start with ``_`` or ``.`` are passed over, so that a draft can be hidden.
 
     Text files of any size are split among tasks. Without ``numbered`` their ``line_no`` is null, and
-    :func:`naming_lines` finds the number of a line that stops a job. Numbering takes a second scan in batch, and a
+    :func:`naming_lines` finds the number of a line that stops a job. Numbering takes a working copy in batch, and a
     stream has to read each file whole for it. A text stream takes about ``batch_bytes`` at a time, in order of arrival.
     """
     if layout == RECORDED:
@@ -80,7 +81,7 @@ def _numbered_across_splits(texts: DataFrame, *more: Column) -> DataFrame:
     """Add ``line_no``. A task reads a split in order, so ids that it gives its lines are consecutive within it."""
     split = ["file_path", "file_block_start"]
     row = F.monotonically_increasing_id().alias("row")
-    lines = texts.select(*more, "value", *(f"_metadata.{name}" for name in split), row)
+    lines = materialize(texts.select(*more, "value", *(f"_metadata.{name}" for name in split), row))
     lines_before = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start")) - F.col("lines")
     sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.min("row").alias("first_row"))
     shifts = sizes.select(*split, (lines_before - F.col("first_row") + 1).alias("shift"))
