@@ -26,7 +26,8 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES, lane_p
 
     A host's pages are put in a fixed pseudo-random order and cut into cohorts of about ``cohort_pages``. Each cohort
     induces its own wrapper, so every page is aligned, is parsed once and crosses the network once. A host with more
-    than ``lane_pages`` is dealt over several tasks. The result does not depend on how the input is partitioned.
+    than ``lane_pages`` is dealt over several tasks, by its pages' ids and addresses or, where more than a lane's worth
+    share those, by their place in the input. Only in that case can the input's partitions affect the cohorts.
 
     Every row gives one row, and pages are read whole. Null or empty ``html`` gives an empty text. Pages without a
     readable ``url`` count as one host. A page that has only copies beside it, or nothing, is judged by its own markup

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tickloom.llm import pii_rules
 from tickloom.llm.expressions import document_key, with_text
 from tickloom.llm.phrase_counts import count_phrases
+from tickloom.operators.lanes import find_lanes
 from tickloom.workspace import materialize
 
 _MENTIONS = "array<struct<start:long,end:long,kind:string,value:string,patterns:array<string>>>"
@@ -85,8 +86,10 @@ def propagate_trust(links: DataFrame, known: DataFrame, min_confidence: float) -
 
     ``links`` has each distinct ``pattern`` and ``value`` that occur together, with the pattern's ``n_values``.
     """
+    by_value, by_pattern = find_lanes(links, ["value"]), find_lanes(links, ["pattern"])
     while True:
-        by_kind = links.join(known, "value").groupBy("pattern", "n_values", "kind").agg(F.sum("trust").alias("trust"))
+        trusted = by_value.join(links, known, "pattern")
+        by_kind = trusted.groupBy("pattern", "n_values", "kind").agg(F.sum("trust").alias("trust"))
         confidence = (F.sum("trust") / (F.col("n_values") + 1)).cast(_TRUST)
         confident = (
             by_kind.groupBy("pattern", "n_values")
@@ -94,7 +97,7 @@ def propagate_trust(links: DataFrame, known: DataFrame, min_confidence: float) -
             .where(F.col("trust") >= min_confidence)
         )
         best = F.max(F.struct("trust", "kind", F.col("pattern").alias("found_by")))
-        offered = links.join(confident, "pattern").groupBy("value").agg(best.alias("best"))
+        offered = by_pattern.join(links, confident, "value").groupBy("value").agg(best.alias("best"))
         found = materialize(offered.join(known, "value", "left_anti").select("value", "best.*"))
         if found.isEmpty():
             return known
@@ -108,7 +111,8 @@ def _with_spans(rows: DataFrame, documents: DataFrame, seeds: DataFrame | None,
     known = propagate_trust(links, materialize(_seeds(mentions, seeds)), bootstrap.min_confidence)
 
     by_rule = _fully_trusted(mentions.where("kind IS NOT NULL"), "rule")
-    by_value = mentions.where("kind IS NULL").drop("kind").join(known, "value")
+    candidates = mentions.where("kind IS NULL").drop("kind")
+    by_value = find_lanes(candidates, ["value"]).join(candidates, known, "document", "start")
     spans = by_rule.unionByName(by_value).groupBy("document").agg(_ordered_spans().alias("spans"))
     return rows.join(spans, "document", "left").withColumn("spans", F.coalesce("spans", F.array()))
 
@@ -135,14 +139,14 @@ def _links(mentions: DataFrame, documents: DataFrame, bootstrap: Bootstrap) -> D
     links = mentions.select(F.explode("patterns").alias("pattern"), "value")
     links = materialize(links.groupBy("pattern", "value").count())
     patterns = links.groupBy("pattern").agg(F.count("*").alias("n_values"), F.sum("count").alias("n_mentions"))
-    patterns = patterns.where(F.col("n_values") >= bootstrap.min_values)
+    patterns = materialize(patterns.where(F.col("n_values") >= bootstrap.min_values))
     is_shape = F.col("pattern").startswith(pii_rules.SHAPE)
     contexts = patterns.where(~is_shape).withColumn("phrase", F.col("pattern"))
     selective = count_phrases(contexts, documents, pii_rules.CONTEXT_WORDS).where(
         F.col("n_mentions") >= bootstrap.min_selectivity * F.col("occurrences")
     )
     usable = patterns.where(is_shape).unionByName(selective.select(*patterns.columns))
-    return links.join(usable, "pattern").select("pattern", "value", "n_values")
+    return find_lanes(links, ["pattern"]).join(links, usable, "value").select("pattern", "value", "n_values")
 
 
 def _mentions(texts: pa.Array) -> pa.Array:

@@ -31,6 +31,8 @@ HASH_SEED = 42
 
 _SHINGLES_PER_VOTE = 2**16
 _POINTS_PER_BATCH = 200_000
+_MAX_BROADCAST_CELLS = 200_000
+_CELL = ("axes", "cell")
 
 
 @dataclass(frozen=True)
@@ -129,16 +131,20 @@ def fingerprint_links(fingerprints: DataFrame, grid: Grid = Grid()) -> DataFrame
     """
     points = fingerprints.select("fingerprint", grid.point("fingerprint").alias("point"), F.expr("0L AS axes"))
     settled, count = [], 0
-    while points is not None:
+    while True:
         points = points.withColumn("axes", F.explode(grid.finer_axes(F.col("axes"))))
         points = materialize(points.withColumn("cell", F.col("point").bitwiseAND(F.col("axes"))))
-        sizes = points.groupBy("axes", "cell").count()
+        sizes = materialize(points.groupBy(*_CELL).count())
         is_crowded = (F.col("count") > grid.cell_points) & grid.can_divide(F.col("axes"))
-        total, crowded_cells = sizes.agg(F.sum("count"), F.count_if(is_crowded)).first()
-        count += total or 0
-        crowded = sizes.where(is_crowded)
-        settled.append(points.join(crowded, ["axes", "cell"], "left_anti") if crowded_cells else points)
-        points = points.join(crowded, ["axes", "cell"], "left_semi") if crowded_cells else None
+        total, crowded_cells = sizes.agg(F.zeroifnull(F.sum("count")), F.count_if(is_crowded)).first()
+        count += total
+        if not crowded_cells:
+            settled.append(points)
+            break
+        lanes, crowded = find_lanes(points, _CELL, total), sizes.where(is_crowded)
+        crowded = F.broadcast(crowded) if crowded_cells <= _MAX_BROADCAST_CELLS else crowded
+        settled.append(lanes.join(points, crowded, "fingerprint", how="left_anti"))
+        points = lanes.join(points, crowded, "fingerprint", how="left_semi")
 
     batches = max(uneven_task_count(fingerprints.sparkSession), math.ceil(count / _POINTS_PER_BATCH))
     batch = F.pmod(F.xxhash64("axes", "cell"), F.lit(batches))
@@ -152,10 +158,11 @@ def _grouped(documents: DataFrame, shingle_words: int, grid: Grid) -> DataFrame:
     marked = materialize(documents.select(document_key().alias("document"), mark.alias("fingerprint")))
     distinct = materialize(marked.groupBy("fingerprint").agg(F.min("document.doc_id").alias("first_id")))
     roots = connected_components(fingerprint_links(distinct, grid)).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = rooted.join(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
-    lanes = find_lanes(marked, ["fingerprint"])
-    return lanes.deal(marked, "document").join(lanes.copy(groups), ["fingerprint", "lane"])
+    rooted = distinct.join(roots, "fingerprint", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    first_ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    groups = find_lanes(rooted, ["root"]).join(rooted, first_ids, "fingerprint")
+    return find_lanes(marked, ["fingerprint"]).join(marked, groups, "document")
 
 
 def _simhash(words: list[bytes], shingle_words: int) -> int:
