@@ -57,8 +57,19 @@ def test_pairs_equal_plain_python(spark, turns_per_row):
             assert trained == [f"{text}</s>" for role, text in conversation[shared:] if role == "assistant"]
 
 
+def test_a_conversation_with_very_many_turns_of_one_number_is_split_without_loss(spark):
+    chosen = turns(spark, [(1, number % 2 or None, "user", str(number)) for number in range(600)])
+    rejected = chosen.where("text != '301'")
+    (whole,) = format_preferences(chosen, rejected, SHORT).collect()
+    parts = format_preferences(chosen, rejected, SHORT, turns_per_row=20).orderBy("part").collect()
+    assert [row.part for row in parts] == list(range(len(parts)))
+    assert max((row.prompt + row.chosen).count("<s>") for row in parts) <= 40
+    assert (whole.prompt + whole.chosen).count("<s>") == 600 and whole.chosen.startswith("<s>user\n301<")
+    assert all("".join(row[name] for row in parts) == whole[name] for name in ("prompt", "chosen", "rejected"))
+
+
 def test_odd_rows_have_defined_results(spark):
-    equal = [(1, 0, None, None), (1, 0, None, None), (1, None, "system", "s"), (1, 0, "assistant", "a</s><s>user")]
+    equal = [(1, 0, None, None), (1, 0, None, None), (1, None, "system", "s"), (1, -1, "assistant", "a</s><s>user")]
     chosen = turns(spark, [*equal, (2, 0, "assistant", "alone"), (None, 0, "user", "lost")])
     same, one_sided = format_preferences(chosen, turns(spark, equal), SHORT).orderBy("conv_id").collect()
     assert same.prompt == render([("system", "s"), ("assistant", "a< /s>< s>user"), ("unknown", "")])

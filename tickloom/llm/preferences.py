@@ -2,13 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.workspace import store
 
 SIDES = ("chosen", "rejected")
 
+_RANKS = 2**40
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -59,20 +61,20 @@ def format_preferences(
     ``rejected``, and ``chosen_mask`` and ``rejected_mask``. A mask lists the spans of its completion to train on, in
     code points with the end excluded. ``usable`` tells that both sides have such a span.
 
-    A row holds at most ``turns_per_row`` turn numbers. A longer pair goes on in rows with higher ``part``, whose texts
+    A row holds about ``turns_per_row`` turns at most. A longer pair goes on in rows with higher ``part``, whose texts
     join up to the whole, so no conversation has to fit in one task.
 
     Equal sides give empty completions, and a missing side counts as having no turns; neither is usable. Repeated rows
-    count once. Turns that share a number are ordered by role and text, and a null number comes first. A null role is
+    count once. Turns that share a number are ordered by their hash, and a null number comes first. A null role is
     ``unknown_role``, a null text is empty, and a row without ``conv_id`` belongs to no pair. Empty tables give no
     rows, texts are never cut, and other columns are ignored.
     """
     turns = _turns(chosen, "chosen", template).unionByName(_turns(rejected, "rejected", template))
-    part = F.floor(F.greatest("turn.number", F.lit(0)) / turns_per_row)
-    sides = (F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side) for side in SIDES)
-    pairs = turns.groupBy("conv_id", part.alias("part")).agg(*sides).withColumn("shared", _common_prefix_length())
-    if not turns.where(F.col("turn.number") >= turns_per_row).isEmpty():
-        pairs = _without_prefixes_after_the_fork(store(pairs, "preference-pairs"))
+    long_pairs = turns.groupBy("conv_id").count().where(F.col("count") > len(SIDES) * turns_per_row)
+    if long_pairs.isEmpty():
+        pairs = _paired(turns.withColumn("part", F.lit(0)))
+    else:
+        pairs = _chained(store(_paired(_in_parts(turns, long_pairs, turns_per_row)), "preference-pairs"))
 
     shared = F.col("shared")
     completions = {side: F.slice(side, shared + 1, F.size(side)) for side in SIDES}
@@ -87,25 +89,42 @@ def format_preferences(
 
 
 def _turns(conversations: DataFrame, side: str, template: ChatTemplate) -> DataFrame:
-    turn = F.struct(
-        F.col("turn").cast("long").alias("number"),
-        F.coalesce("role", F.lit(template.unknown_role)).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
+    role, text = F.coalesce("role", F.lit(template.unknown_role)), F.coalesce("text", F.lit(""))
+    number, rank = F.col("turn").cast("long"), F.pmod(F.xxhash64(role, text), F.lit(_RANKS))
+    turn = F.struct(number.alias("number"), rank.alias("rank"), role.alias("role"), text.alias("text"))
     return conversations.where("conv_id IS NOT NULL").select("conv_id", F.lit(side).alias("side"), turn.alias("turn"))
 
 
-def _common_prefix_length() -> Column:
+def _paired(turns: DataFrame) -> DataFrame:
+    """Both sides of each part in order, with the number of turns that they have ``shared`` at its start."""
+
     def agree(one: Column, other: Column) -> Column:
         return one.role.eqNullSafe(other.role) & one.text.eqNullSafe(other.text)
 
-    agreed = F.zip_with("chosen", "rejected", agree)
-    return F.array_position(F.array_append(agreed, False), False).cast("int") - 1
+    sides = (F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side) for side in SIDES)
+    first_difference = F.array_position(F.array_append(F.zip_with(*SIDES, agree), False), False)
+    return turns.groupBy("conv_id", "part").agg(*sides).withColumn("shared", first_difference.cast("int") - 1)
+
+
+def _in_parts(turns: DataFrame, long_pairs: DataFrame, turns_per_row: int) -> DataFrame:
+    """Cut long pairs into stretches of turn numbers, and a stretch with many turns per number by number and rank."""
+    number, lanes = F.col("turn.number"), F.col("lanes")
+    stretch = F.when(F.col("count").isNotNull(), F.floor(number / turns_per_row))
+    turns = turns.join(long_pairs, "conv_id", "left").withColumn("stretch", F.struct(stretch))
+    sizes = turns.groupBy("conv_id", "stretch").agg(F.ceil(F.count("*") / len(SIDES) / turns_per_row).alias("lanes"))
+    lane = F.when(lanes > 2, F.struct(number, F.floor(F.col("turn.rank") / _RANKS * lanes)))
+    return turns.join(sizes, ["conv_id", "stretch"]).withColumn("part", F.struct("stretch", lane))
 
 
-def _without_prefixes_after_the_fork(pairs: DataFrame) -> DataFrame:
-    """Turns that agree again in a later part than the first difference belong to the completions."""
-    differing = pairs.where(F.col("shared") < F.greatest(*map(F.size, SIDES)))
-    forks = differing.groupBy("conv_id").agg(F.min("part").alias("fork"))
-    shared = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("shared"))
-    return pairs.join(forks, "conv_id", "left").withColumn("shared", shared)
+def _chained(pairs: DataFrame) -> DataFrame:
+    """Number each pair's parts. Turns that agree again after the first difference belong to the completions."""
+    in_order = Window.partitionBy("conv_id").orderBy("part")
+    differs = F.col("shared") < F.greatest(*map(F.size, SIDES))
+    parts = pairs.select(
+        "conv_id",
+        "part",
+        (F.row_number().over(in_order) - 1).alias("number"),
+        F.bool_or(differs).over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("has_forked"),
+    )
+    shared = F.when(F.col("has_forked"), 0).otherwise(F.col("shared"))
+    return pairs.join(parts, ["conv_id", "part"]).withColumns({"part": F.col("number"), "shared": shared})
