@@ -1,21 +1,26 @@
 """Tokenizing documents and cutting the long ones into pieces."""
 
-from collections.abc import Iterator
-from itertools import chain, islice
+import os
+import string
+from array import array
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickloom.llm.word_arrays import offsets_of, split_words, text_slices
+from tickloom.llm.word_arrays import split_words, text_slices
 
 ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_WORDS = 1_000_000
 
-_WORDS_PER_CALL = 4096
+_TEXTS_PER_CALL = 256
+_CLOSING_MARKS = '.,:;!?")]*#%&$'
+_PROBE = "The  tokenizer's\nQUICK test: 12 naïve Élans, (e.g.) done?!"
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
@@ -28,57 +33,92 @@ def token_pieces(
 
     The result has ``doc_id``, ``piece`` from 0, the number ``start`` of ids before it, its ``length`` and its ``ids``
     as little-endian unsigned 32-bit numbers. ``tokenizer_file`` is a ``tokenizers`` file on the submitting machine.
-    ``by_word`` is for tokenizers that drop white space and never look across it: each distinct word is then encoded
-    once, which gives the same ids several times faster.
+
+    ``by_word`` is for tokenizers that use lower case, drop white space and part words from their punctuation. Each
+    distinct word is then encoded once, which gives the same ids several times faster. A tokenizer that fails a probe
+    of this raises ``ValueError``.
 
     A null or empty text is the one id ``end_id``. Null ids are carried, repeated rows repeat their pieces, an empty
     table gives no rows, and other columns are ignored.
     """
+    definition = Path(tokenizer_file).read_text("utf-8")
+    if by_word:
+        tokenizer, probe = _load(definition), pa.array([_PROBE])
+        if _encode_by_word(tokenizer, probe, _empty_memory()) != _encode(tokenizer, probe):
+            raise ValueError(f"{tokenizer_file} cannot be applied word by word")
     # A worker keeps a broadcast between tasks, so the words that it has encoded stay with the tokenizer.
-    shared = documents.sparkSession.sparkContext.broadcast((Path(tokenizer_file).read_text("utf-8"), {}))
+    shared = documents.sparkSession.sparkContext.broadcast((definition, _empty_memory()))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        definition, remembered = shared.value
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        # Spark gives every core a task of its own, so the tokenizer's threads would only compete with those.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer, memory = _load(shared.value[0]), shared.value[1]
         ending = np.array(end_id, ID_TYPE).tobytes()
         for batch in batches:
             for rows in text_slices(batch["text"]):
                 texts = batch["text"][rows].fill_null("")
-                if by_word:
-                    encoded = _encode_by_word(tokenizer, texts, remembered)
-                else:
-                    encoded = _encode(tokenizer, texts.to_pylist())
-                yield _pieces(batch["doc_id"][rows].to_pylist(), [ids + ending for ids in encoded], max_tokens)
+                encoded = _encode_by_word(tokenizer, texts, memory) if by_word else _encode(tokenizer, texts)
+                yield _pieces(batch["doc_id"][rows].to_pylist(), [ids.as_py() + ending for ids in encoded], max_tokens)
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    encoded = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE).tobytes()
-    return _cut(ids, offsets_of(list(map(len, encoded))) * ID_TYPE.itemsize)
-
-
-def _cut(data: bytes, offsets: np.ndarray) -> list[bytes]:
-    offsets = offsets.tolist()
-    return [data[start:end] for start, end in zip(offsets, offsets[1:])]
-
-
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, remembered: dict[bytes, bytes]) -> list[bytes]:
-    words = split_words(texts)
-    vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-    encoded = list(map(remembered.get, vocabulary))
-    unknown = [place for place, ids in enumerate(encoded) if ids is None]
-    for start in range(0, len(unknown), _WORDS_PER_CALL):
-        places = unknown[start : start + _WORDS_PER_CALL]
-        for place, ids in zip(places, _encode(tokenizer, [vocabulary[at].decode(errors="replace") for at in places])):
-            encoded[place] = ids
-    remembered.update((vocabulary[at], encoded[at]) for at in islice(unknown, MAX_REMEMBERED_WORDS - len(remembered)))
-    _, offsets, ids = pa.array(encoded, pa.large_binary()).take(words.ids).buffers()
-    return _cut(ids.to_pybytes(), np.frombuffer(offsets, np.int64)[words.bounds])
+def _load(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _as_binary(id_lists: Iterable[list[int]]) -> pa.Array:
+    ids, ends = array("I"), array("q", [0])
+    for own in id_lists:
+        ids.fromlist(own)
+        ends.append(len(ids))
+    buffers = [None, pa.py_buffer(np.asarray(ends) * ID_TYPE.itemsize), pa.py_buffer(np.asarray(ids, ID_TYPE))]
+    return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, buffers)
+
+
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    texts = texts.to_numpy(zero_copy_only=False).tolist()
+    calls = (texts[start : start + _TEXTS_PER_CALL] for start in range(0, len(texts), _TEXTS_PER_CALL))
+    return _as_binary(one.ids for some in calls for one in tokenizer.encode_batch_fast(some, add_special_tokens=False))
+
+
+def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, memory: dict[str, pa.Array]) -> pa.Array:
+    """Like :func:`_encode`, but from the ids of each distinct word's stem and of the marks that close it."""
+    words, nothing = split_words(texts), pa.scalar(b"", pa.large_binary())
+    whole = words.vocabulary.view(pa.large_string())
+    stems = pc.ascii_rtrim(whole, _CLOSING_MARKS)
+    is_plain = pc.ascii_is_alpha(stems)
+    marks = pc.if_else(is_plain, pc.ascii_ltrim(whole, string.ascii_letters), "")
+    parts = pa.concat_arrays([pc.if_else(is_plain, pc.ascii_lower(stems), whole), marks]).dictionary_encode()
+    part_ids = _recall(tokenizer, parts.dictionary, memory).take(parts.indices)
+    word_ids = pc.binary_join_element_wise(part_ids[: len(whole)], part_ids[len(whole) :], nothing)
+    return pc.binary_join(pa.LargeListArray.from_arrays(words.bounds, word_ids.take(words.ids)), nothing)
+
+
+def _empty_memory() -> dict[str, pa.Array]:
+    return {"words": pa.array([], pa.large_string()), "ids": pa.array([], pa.large_binary())}
+
+
+def _recall(tokenizer: Tokenizer, words: pa.Array, memory: dict[str, pa.Array]) -> pa.Array:
+    """The ids of distinct words. Those that ``memory`` lacks are encoded, and added to it while it has room."""
+    in_use = pc.is_in(memory["words"], words)
+    known = memory["words"].filter(in_use)
+    new = words.filter(pc.invert(pc.is_in(words, known)))
+    # Plain letters are in lower case by now and need no splitting, so they go straight to the tokenizer's model.
+    plain, other = new.filter(pc.ascii_is_alpha(new)), new.filter(pc.invert(pc.ascii_is_alpha(new)))
+    tokenized = map(tokenizer.model.tokenize, plain.to_numpy(zero_copy_only=False))
+    added = {
+        "words": [plain, other],
+        "ids": [_as_binary([token.id for token in tokens] for tokens in tokenized), _encode(tokenizer, other)],
+    }
+    ids = pa.concat_arrays([memory["ids"].filter(in_use), *added["ids"]])
+    if len(memory["words"]) + len(new) <= MAX_REMEMBERED_WORDS:
+        memory.update({name: pa.concat_arrays([memory[name], *more]) for name, more in added.items()})
+    return ids.take(pc.index_in(words, pa.concat_arrays([known, plain, other])))
 
 
 def _pieces(doc_ids: list[int | None], encoded: list[bytes], max_tokens: int) -> pa.RecordBatch:
