@@ -234,3 +234,18 @@ def test_sources_are_compared_by_their_earliest_quote_with_ties_to_the_smallest_
             ("TOPIC", None, 1.0, "topic_only", None),
         ],
     )
+
+
+def test_neither_a_split_nor_a_new_member_moves_the_index(run):
+    ticks = closes(("A", 1, 100.0), ("B", 6, 7.0), ("A", DAY + 1, 50.0), ("B", DAY + 6, 28.0), ("LOOSE", 1, 1.0))
+    listings = [{"symbol": "A", "sector": "Tools"}, {"symbol": "B", "sector": "Tools"}, {"symbol": "LOOSE"}]
+    splits = [{"symbol": "A", "ex_date": TUESDAY, "new_shares": 2, "old_shares": 1}] * 2
+    found = run("sector_price_index", ticks=ticks, listings=listings, share_splits=splits).drop("sector")
+    assert_rows(found, [(ms(5), 0, 100.0), (ms(10), 1, 100.0), (ms(DAY + 5), 2, 100.0), (ms(DAY + 10), 2, 200.0)])
+
+
+def test_the_twenty_first_hour_brings_a_second_loss_into_the_tail(run):
+    ticks = bars(*(("A", 60 * hour, 100.0, 100.0 - hour) for hour in range(20)), ("B", 60 * 20, 100.0, 50.0))
+    held = entries(*((1, symbol, 0, None) for symbol in ("A", "A", "B", "NEVER")), (2, "A", 0, None), (2, "B", 0, 5))
+    found = run("watchlist_value_at_risk", ticks=ticks, watchlist_entries=held)
+    assert_rows(found, [(1, 2, 21, 0.095, 0.1725), (2, 1, 20, 0.19, 0.19)])

@@ -10,7 +10,8 @@ from tests.building import at, frame, ms, report_files, tick, tick_frame
 from tests.comparing import assert_rows, rows_of
 from tickloom.batch.archive import compact_tick_archive
 from tickloom.batch.backfill import backfill, store_and_pair_moves
-from tickloom.batch.merges import PriceTotals, PublishedAverages, TickHistory
+from tickloom.batch.closing import publish_daily_prices
+from tickloom.batch.merges import PriceTotals, PublishedAverages, TickHistory, TickVersions
 from tickloom.batch.reports import export_tick_lines
 from tickloom.operators import revisions
 from tickloom.operators.analyses import moving_average, rsi
@@ -18,7 +19,7 @@ from tickloom.session import SHUFFLE_PARTITIONS_SETTING, core_count, scoped_sett
 from tickloom.sinks.increment_log import IncrementLog
 from tickloom.sinks.merge_table import MergeTable
 from tickloom.sinks.reports import write_reports
-from tickloom.sources.tables import TICK_REVISIONS
+from tickloom.sources.tables import LISTINGS, TICK_REVISIONS
 
 
 def notices(spark, *rows):
@@ -144,6 +145,34 @@ def test_restating_updates_inserts_and_deletes_only_touched_averages(spark, tmp_
     assert [Path(path).parent.name for path in first_files & set(stored.inputFiles())] == ["part=2024-01-02"]
 
 
+def test_versions_do_not_depend_on_whether_notices_come_before_their_tick(spark, tmp_path):
+    def notice(revision_id, kind, minute, close=None):
+        return {"revision_id": revision_id, "tick_id": 1, "kind": kind, "revised_at": at(minute), "close": close}
+
+    history, ticks = TickVersions(spark, str(tmp_path)), tick_frame(spark, [tick(1, "A", at(10), 1.0)])
+    history.revise(notices(spark, notice(1, "correct", 40, 4.0), notice(2, "correct", 20)))
+    history.add(ticks)
+    history.revise(notices(spark, notice(3, "cancel", 30), notice(4, "correct", 5, 2.0), notice(2, "correct", 20)))
+    history.add(ticks)
+    spans = history.table.read().select("version_no", "close", *map(F.unix_millis, ("valid_from", "valid_to")))
+    assert_rows(spans, [(1, 1.0, ms(10), ms(10)), (2, 2.0, ms(10), ms(20)), (3, 2.0, ms(20), ms(30))])
+    assert_rows(history.as_known_at(at(20)).select("version_no"), [(3,)])
+
+
+def test_the_close_quarantines_rejects_is_replaced_by_a_rerun_and_must_add_up(spark, tmp_path):
+    rows = [tick(1, "A", at(), -1.0), tick(2, "A", None, 1.0), tick(3, "?", at(), 1.0), tick(4, "A", at(), 4.0)]
+    ticks, listings = tick_frame(spark, rows * 2), frame(spark, LISTINGS, [{"symbol": "A"}])
+    prices = publish_daily_prices(ticks, notices(spark), listings, str(tmp_path))
+    assert_rows(prices.drop("trade_date"), [("A", 4.0, 4.0, 4.0, 4.0, 100.0, 1, 1, 0)])
+    reasons = spark.read.parquet(f"{tmp_path}/quarantine").select("tick_id", "reason")
+    assert_rows(reasons, [(1, "non_positive_price"), (2, "missing_key"), (3, "unlisted_symbol")])
+
+    prices = publish_daily_prices(ticks, notices(spark, {"tick_id": 4, "kind": "cancel"}), listings, str(tmp_path))
+    with pytest.raises(ArithmeticError, match="4 ticks were read"):
+        publish_daily_prices(ticks, notices(spark), listings.union(listings), str(tmp_path))
+    assert_rows(prices.drop("trade_date"), [("A", None, None, None, None, None, 0, 1, 1)])
+
+
 def test_a_late_tick_updates_old_totals_and_a_repeated_load_adds_nothing(spark, tmp_path):
     ticks = tick_frame(spark, [tick(1, "A", at(60), 1.0), tick(2, "A", at(61), 2.0, received_at=at(days=2))])
     for minutes in (60, 60, 3000, 60, 3000):

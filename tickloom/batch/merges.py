@@ -1,25 +1,29 @@
 """Tables that are kept up to date as revisions and late ticks come in. Only the dates affected are rewritten."""
 
+import datetime
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import TEN_MINUTES, Windows, utc_date, window_date
 from tickloom.functions.wire import BAR_FIELDS
 from tickloom.operators.analyses import moving_average
-from tickloom.operators.revisions import net_revisions, restated_averages, revised_ticks
+from tickloom.operators.revisions import net_revisions, restated_averages, revised_ticks, tick_versions
 from tickloom.operators.ticks import each_once
 from tickloom.operators.totals import by_window_end, price_totals
 from tickloom.sinks.increment_log import IncrementLog
 from tickloom.sinks.merge_table import MergeTable
+from tickloom.sources.tables import TICK_REVISIONS
 
 _WINDOW_KEY = ["window_end_ms", "symbol"]
 
 
-class TickHistory:
-    """Every tick once, as last corrected.
+class _RevisedTicks(ABC):
+    """A table of ticks that follows the source's notices.
 
     The notices are kept too, each ``revision_id`` once. The table is therefore the same in whatever order and however
-    often ticks and notices are loaded, and a cancelled tick stays gone when it is delivered again.
+    often ticks and notices are loaded, and a cancelled tick stays cancelled when it is delivered again.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -28,25 +32,56 @@ class TickHistory:
 
     def add(self, ticks: DataFrame) -> None:
         """Insert the ticks that are not stored, as the notices loaded so far leave them."""
-        uncorrected = F.lit(0).cast("long").alias("correction_count")
-        delivered = each_once(ticks).select("tick_id", "symbol", "ts", *BAR_FIELDS, uncorrected)
-        if self.notices.last_increment() is not None:
-            delivered = revised_ticks(delivered, net_revisions(self.notices.read()))
-        self.table.insert(delivered, "tick_id")
+        none_yet = self.notices.last_increment() is None
+        notices = TICK_REVISIONS.empty(self.table.spark) if none_yet else self.notices.read()
+        self.table.insert(self._new_rows(each_once(ticks), notices), "tick_id")
 
     def revise(self, revisions: DataFrame) -> None:
-        """Keep some notices, and update or delete the ticks that they mention by all notices about those."""
+        """Keep some notices, and bring the ticks that they mention in line with all notices about those."""
+        self.notices.insert(revisions.dropDuplicates(["revision_id"]), "revision_id")
+        if self.table.last_increment() is not None:
+            self._apply(self.notices.read().join(revisions.select("tick_id"), "tick_id", "left_semi"))
 
-        def apply(stored: DataFrame, net: DataFrame) -> DataFrame:
-            return revised_ticks(stored, net.drop("ts"))
+    @abstractmethod
+    def _new_rows(self, ticks: DataFrame, notices: DataFrame) -> DataFrame:
+        """The table's rows for distinct ticks as they were delivered."""
 
-        self.notices.insert(revisions.dropDuplicates(["revision_id"]), "revision_id")
-        if self.table.last_increment() is None:
-            return
-        net = net_revisions(self.notices.read().join(revisions.select("tick_id"), "tick_id", "left_semi"))
+    @abstractmethod
+    def _apply(self, notices: DataFrame) -> None:
+        """Change the stored ticks of which these are all the notices."""
+
+
+class TickHistory(_RevisedTicks):
+    """Every tick once, as last corrected."""
+
+    def _new_rows(self, ticks: DataFrame, notices: DataFrame) -> DataFrame:
+        uncorrected = F.lit(0).cast("long").alias("correction_count")
+        return revised_ticks(ticks.select("tick_id", "symbol", "ts", *BAR_FIELDS, uncorrected), net_revisions(notices))
+
+    def _apply(self, notices: DataFrame) -> None:
         # A notice names only its tick, whose time tells which partition has to be rewritten.
-        located = self.table.read().select("tick_id", "ts").join(net, "tick_id")
-        self.table.merge(self.table.next_increment(), located, apply)
+        located = self.table.read().select("tick_id", "ts").join(net_revisions(notices), "tick_id")
+        self.table.merge(self.table.next_increment(), located, lambda old, net: revised_ticks(old, net.drop("ts")))
+
+
+class TickVersions(_RevisedTicks):
+    """Every version of every tick, with the span of time in which it was the current one."""
+
+    def as_known_at(self, time: datetime.datetime) -> DataFrame:
+        """The ticks as they stood at a time, for checking a past report against what was known then."""
+        is_current = (F.col("valid_from") <= time) & (F.col("valid_to").isNull() | (F.col("valid_to") > time))
+        return self.table.read().where(is_current)
+
+    def _new_rows(self, ticks: DataFrame, notices: DataFrame) -> DataFrame:
+        return tick_versions(ticks, notices)
+
+    def _apply(self, notices: DataFrame) -> None:
+        def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.join(new.where(F.col("version_no") == 1), "tick_id", "left_anti").unionByName(new)
+
+        delivered = self.table.read().where(F.col("version_no") == 1).withColumnRenamed("valid_from", "received_at")
+        mentioned = delivered.drop("version_no", "valid_to").join(notices, "tick_id", "left_semi")
+        self.table.merge(self.table.next_increment(), tick_versions(mentioned, notices), replace)
 
 
 class PublishedAverages:

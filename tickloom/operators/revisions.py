@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import TEN_MINUTES, Windows, sliding_window
 from tickloom.functions.numbers import is_finite
 from tickloom.functions.wire import BAR_FIELDS
+from tickloom.operators.series import cut_series, max_of, sum_of
 from tickloom.operators.ticks import usable
 from tickloom.operators.totals import WINDOW_KEY, by_window_end
 from tickloom.workspace import materialize
@@ -33,17 +34,55 @@ def net_revisions(revisions: DataFrame) -> DataFrame:
     )
 
 
+def corrected_values(*more: str) -> dict[str, Column]:
+    """Each field of a bar, and each of ``more``, as its ``new_<name>`` where that is given."""
+    return {name: F.coalesce(f"new_{name}", name) for name in (*BAR_FIELDS, *more)}
+
+
 def revised_ticks(ticks: DataFrame, net: DataFrame) -> DataFrame:
     """Apply net revisions to ticks that have a ``correction_count``. Doing it twice is the same as doing it once."""
     changes = net.withColumnRenamed("correction_count", "new_correction_count")
     return (
         ticks.join(changes, "tick_id", "left")
         .where(~F.col("cancelled").eqNullSafe(True))
-        .withColumns({name: F.coalesce(f"new_{name}", name) for name in (*BAR_FIELDS, "correction_count")})
+        .withColumns(corrected_values("correction_count"))
         .select(*ticks.columns)
     )
 
 
+def tick_versions(ticks: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Every version of some distinct ticks, numbered from 1, with the span ``valid_from`` to ``valid_to`` (excluded).
+
+    A notice takes effect when it is issued, but not before its tick was received. Nothing follows a cancellation.
+    """
+    cancels, order = F.col("kind") == CANCEL, ["revised_at", "revision_id"]
+    given = {f"new_{name}": max_of(F.when(F.col(name).isNotNull(), F.struct(*order, name))) for name in BAR_FIELDS}
+    series = cut_series(revisions.where(F.col("kind").isin(CANCEL, CORRECT)), ["tick_id"], ["kind", *BAR_FIELDS], order)
+    notices = series.running(number=sum_of(F.lit(1)), cancellations=sum_of(cancels.cast("int")), **given)
+
+    # The n-th notice ends version n and, if it is a correction, starts the next.
+    starts = F.col("starts") == 1
+    spans = (
+        notices.where(F.col("cancellations") == cancels.cast("int"))
+        .withColumn("starts", F.explode(F.when(cancels, F.lit([0])).otherwise(F.lit([0, 1]))))
+        .groupBy("tick_id", (F.col("number") + F.col("starts")).cast("int").alias("version_no"))
+        .agg(
+            F.max(F.when(starts, F.col("revised_at"))).alias("starts_at"),
+            F.max(F.when(~starts, F.col("revised_at"))).alias("ends_at"),
+            *(F.max(F.when(starts, F.col(f"new_{name}")[name])).alias(f"new_{name}") for name in BAR_FIELDS),
+        )
+    )
+    return ticks.join(spans, "tick_id", "left").select(
+        "tick_id",
+        F.coalesce("version_no", F.lit(1)).alias("version_no"),
+        "symbol",
+        "ts",
+        *(value.alias(name) for name, value in corrected_values().items()),
+        F.greatest("received_at", "starts_at").alias("valid_from"),
+        F.when(F.col("ends_at").isNotNull(), F.greatest("received_at", "ends_at")).alias("valid_to"),
+    )
+
+
 def restated_averages(ticks: DataFrame, revisions: DataFrame, windows: Windows = TEN_MINUTES) -> DataFrame:
     """The mean close before and after revision, for each window and symbol with a cancelled or corrected close.
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.batch import archive, reports
-from tickloom.batch.merges import PriceTotals, PublishedAverages, TickHistory
+from tickloom.batch import archive, closing, reports
+from tickloom.batch.merges import PriceTotals, PublishedAverages, TickHistory, TickVersions
 from tickloom.operators.quotes import DROP
-from tickloom.sources.tables import FEED_LINES, TICK_REVISIONS, TICKS, TOPIC_MESSAGES
+from tickloom.sources.tables import FEED_LINES, LISTINGS, TICK_REVISIONS, TICKS, TOPIC_MESSAGES
 from tickloom.streaming import boards, ingest
 from tickloom.streaming.replay import arrival_cuts_us, replay
 from tickloom.workspace import new_folder
@@ -56,6 +56,29 @@ def merge_tick_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.table.read()
 
 
+def tick_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that each tick has had, and from when until when it was believed.
+
+    An old report can be audited against what was known then. Ticks and notices are each loaded in two parts.
+    """
+    history = TickVersions(spark, new_folder(spark, "tick_versions"))
+    ticks, revisions = TICKS.read(spark, data_dir), TICK_REVISIONS.read(spark, data_dir)
+    halfway = F.timestamp_micros(F.lit(min(arrival_cuts_us(spark, TICKS, data_dir, parts=2), default=0)))
+    for is_early in (True, False):
+        history.add(ticks.where((F.col("received_at") <= halfway) == is_early))
+        history.revise(revisions.where((F.col("revised_at") <= halfway) == is_early))
+    return history.table.read()
+
+
+def end_of_day_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed symbol's official open, high, low, close and volume of the day, from revised and valid ticks only.
+
+    Every tick is counted as accepted, rejected or cancelled, and the rejected ones are kept with the reason.
+    """
+    tables = (table.read(spark, data_dir) for table in (TICKS, TICK_REVISIONS, LISTINGS))
+    return closing.publish_daily_prices(*tables, new_folder(spark, "end_of_day"))
+
+
 def restate_revised_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published mean closes that later notices affect, before and after.
 

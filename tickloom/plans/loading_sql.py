@@ -72,3 +72,44 @@ SELECT {date_of("ts")} AS trade_date, count(*) AS rows_read, count(DISTINCT tick
     count(DISTINCT symbol) AS symbol_count, min(ts) AS first_ts, max(ts) AS last_ts
 FROM ticks WHERE ts IS NOT NULL GROUP BY ALL
 """
+
+_FIELDS = ", ".join(BAR_FIELDS)
+
+TICK_VERSION_HISTORY = f"""
+WITH delivered AS (
+    SELECT DISTINCT * FROM ticks
+), events AS (
+    SELECT tick_id, symbol, ts, {_FIELDS}, received_at AS valid_from, 'tick' AS kind, 0 AS place FROM delivered
+    UNION ALL
+    SELECT tick_id, symbol, ts, {_FIELDS}, greatest(revised_at, received_at), kind,
+        row_number() OVER (PARTITION BY tick_id ORDER BY revised_at, revision_id)
+    FROM tick_revisions JOIN (SELECT tick_id, symbol, ts, received_at FROM delivered) USING (tick_id)
+    WHERE kind IN ('cancel', 'correct')
+)
+SELECT tick_id, (place + 1)::INTEGER AS version_no, symbol, ts,
+    {", ".join(f"last_value({name} IGNORE NULLS) OVER so_far AS {name}" for name in BAR_FIELDS)},
+    valid_from, lead(valid_from) OVER so_far AS valid_to
+FROM events WINDOW so_far AS (PARTITION BY tick_id ORDER BY place)
+QUALIFY NOT bool_or(kind = 'cancel') OVER so_far
+"""
+
+END_OF_DAY_PRICES = f"""
+WITH corrected AS (
+    SELECT tick_id, symbol, ts, {", ".join(f"coalesce(new_{name}, {name}) AS {name}" for name in BAR_FIELDS)},
+        {_CANCELLED} AS cancelled
+    FROM {ticks_with(also="symbol IN (SELECT symbol FROM listings)", once=True)}
+    LEFT JOIN {_CORRECTIONS} USING (tick_id)
+), judged AS (
+    SELECT *, NOT cancelled AND coalesce(
+        {" AND ".join(f"isfinite({name})" for name in BAR_FIELDS)} AND volume >= 0 AND low > 0
+            AND open BETWEEN low AND high AND close BETWEEN low AND high, false
+    ) AS accepted
+    FROM corrected
+)
+SELECT {date_of("ts")} AS trade_date, symbol, first(open ORDER BY ts, tick_id) FILTER (accepted) AS open,
+    max(high) FILTER (accepted) AS high, min(low) FILTER (accepted) AS low,
+    last(close ORDER BY ts, tick_id) FILTER (accepted) AS close, sum(volume) FILTER (accepted) AS volume,
+    count(*) FILTER (accepted) AS accepted_ticks, count(*) FILTER (NOT accepted AND NOT cancelled) AS rejected_ticks,
+    count(*) FILTER (cancelled) AS cancelled_ticks
+FROM judged GROUP BY ALL
+"""

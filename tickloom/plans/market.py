@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import market, watchlists
-from tickloom.sources.tables import LISTINGS, TICKS, WATCHLIST_ENTRIES
+from tickloom.operators import market, portfolios, watchlists
+from tickloom.sources.tables import LISTINGS, SHARE_SPLITS, TICKS, WATCHLIST_ENTRIES
 
 
 def leader_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +38,14 @@ def sector_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.sector_rollup(TICKS.read(spark, data_dir), LISTINGS.read(spark, data_dir))
 
 
+def sector_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A five-minute price index for each sector, starting at 100, in which every member weighs the same.
+
+    Neither a share split nor a symbol's joining moves it, so sectors can be compared over any span.
+    """
+    return portfolios.sector_price_index(*(table.read(spark, data_dir) for table in (TICKS, LISTINGS, SHARE_SPLITS)))
+
+
 def relative_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window's volume as a multiple of what is normal for that symbol at that time of day.
 
@@ -60,3 +68,11 @@ def watchlist_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     The ratio shows a user how a pick turned out. Splits are not allowed for.
     """
     return watchlists.watchlist_performance(TICKS.read(spark, data_dir), WATCHLIST_ENTRIES.read(spark, data_dir))
+
+
+def watchlist_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each user's current list would have lost in the worst twentieth of past hours.
+
+    The value at risk is the mildest of those hours, and the expected shortfall their mean.
+    """
+    return portfolios.watchlist_value_at_risk(TICKS.read(spark, data_dir), WATCHLIST_ENTRIES.read(spark, data_dir))

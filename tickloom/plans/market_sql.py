@@ -1,6 +1,6 @@
 """DuckDB definitions of the market and watchlist overviews."""
 
-from tickloom.plans.common_sql import WINDOW_DATE, date_of, profits_of, ticks_with, volumes_of, windowed
+from tickloom.plans.common_sql import SLOT_END, WINDOW_DATE, date_of, profits_of, ticks_with, volumes_of, windowed
 from tickloom.plans.history_sql import HIGHEST_VOLUME_HISTORY, WINDOW_SUMMARY
 
 LEADER_STREAKS = f"""
@@ -76,3 +76,46 @@ SELECT entry_id, watchlist_id, symbol,
 FROM watchlist_entries LEFT JOIN {ticks_with("close", also="close > 0")} USING (symbol)
 GROUP BY entry_id, watchlist_id, symbol
 """
+
+SECTOR_PRICE_INDEX = f"""
+WITH prices AS (
+    SELECT sector, symbol, {SLOT_END} AS slot_end_ms, {date_of("ts")} AS day, last(close ORDER BY ts, tick_id) AS price
+    FROM {ticks_with("close", also="close > 0")} JOIN listings USING (symbol) WHERE sector IS NOT NULL GROUP BY ALL
+), moves AS (
+    SELECT *, price / lag(price) OVER in_time AS ratio, lag(day) OVER in_time AS day_before
+    FROM prices WINDOW in_time AS (PARTITION BY symbol ORDER BY slot_end_ms)
+), steps AS (
+    SELECT sector, slot_end_ms, product(ratio * (
+        SELECT coalesce(product(new_shares / old_shares), 1) FROM (SELECT DISTINCT * FROM share_splits) AS splits
+        WHERE splits.symbol = moves.symbol AND new_shares > 0 AND old_shares > 0
+            AND ex_date > day_before AND ex_date <= day
+    )) AS ratios
+    FROM moves GROUP BY sector, slot_end_ms
+), counted AS (
+    SELECT sector, slot_end_ms, ratios, count(*) FILTER (joined_ms < slot_end_ms) AS member_count
+    FROM steps JOIN (SELECT sector, symbol, min(slot_end_ms) AS joined_ms FROM prices GROUP BY ALL) USING (sector)
+    GROUP BY ALL
+)
+SELECT sector, slot_end_ms, member_count,
+    100 * product(coalesce(ratios ** (1 / member_count), 1)) OVER so_far AS index_level
+FROM counted WINDOW so_far AS (PARTITION BY sector ORDER BY slot_end_ms)
+"""
+
+WATCHLIST_VALUE_AT_RISK = f"""
+WITH hours AS (
+    SELECT symbol, epoch_us(ts) // 3600000000 AS hour,
+        last(close ORDER BY ts, tick_id) / first(open ORDER BY ts, tick_id) - 1 AS move
+    FROM {ticks_with("open", "close", also="open > 0 AND close > 0")} GROUP BY ALL
+), members AS (
+    SELECT watchlist_id, symbol, count(*) OVER (PARTITION BY watchlist_id) AS member_count FROM watchlist_entries
+    WHERE removed_at IS NULL AND symbol IN (SELECT symbol FROM hours) GROUP BY watchlist_id, symbol
+), scenarios AS (
+    SELECT watchlist_id, member_count, hour, -sum(move) / member_count AS loss
+    FROM members JOIN hours USING (symbol) GROUP BY watchlist_id, member_count, hour
+), tails AS (
+    SELECT watchlist_id, member_count, count(*) AS scenario_count,
+        list(loss ORDER BY loss DESC)[:(count(*) + 19) // 20] AS worst
+    FROM scenarios GROUP BY watchlist_id, member_count
+)
+SELECT * EXCLUDE (worst), worst[-1] AS value_at_risk, list_avg(worst) AS expected_shortfall FROM tails
+"""

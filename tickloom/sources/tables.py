@@ -32,6 +32,10 @@ class Table:
         """The table narrowed to some columns and its arrival time, for a job that would otherwise copy them all."""
         return replace(self, columns={name: self.columns[name] for name in (*names, self.arrival)})
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """The table without rows, which the optimizer knows it to be."""
+        return spark.createDataFrame([], self.schema).limit(0)
+
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 
