@@ -92,7 +92,7 @@ def test_phrase_lists_can_be_replaced_or_emptied(spark):
 
 def test_the_rules_run_once_and_without_python(spark):
     kept = keep_quality_documents(documents(spark, [prose(0)]))
-    assert is_built_in(kept) and executed_plan(kept).count("sort_array(") == 1
+    assert is_built_in(kept) and executed_plan(kept).count("xxhash64(") == 1
 
 
 def test_verdicts_agree_with_the_labels_of_the_sample(spark, sample_market):

@@ -4,6 +4,7 @@ Everything is a built-in expression over one row, so the work needs no shuffle a
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -48,6 +49,11 @@ BOILERPLATE_PHRASES = (
     "uses cookies",
 )
 
+# White space other than the space, and every character of SYMBOL, MENU_SEPARATOR and REPEATED_MARKS.
+_ANYTHING_UNUSUAL = r"[\x09-\x0D#*$%&|<>›·•»/!?]"
+# A window is sorted as one number, with its start in these low bits and part of its hash above them.
+_START_BITS = 31
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -77,9 +83,8 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -
     that just meets its limit passes. Time is O(n log n) in a text's words. Other columns pass through, unless they
     have the name of an added one, which replaces them.
     """
-    text = F.coalesce("text", F.lit(""))
-    findings = F.struct(_measures(text).alias("text"), _judged_lines(text, rules).alias("lines"))
-    return with_fields(documents, let(findings, lambda found: _verdict(found.text, found.lines, rules)))
+    lines = _judged_lines(F.coalesce("text", F.lit("")), rules)
+    return with_fields(documents, let(lines, lambda judged: _verdict(judged, rules)))
 
 
 def keep_quality_documents(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -89,50 +94,66 @@ def keep_quality_documents(documents: DataFrame, rules: QualityRules = QualityRu
     return with_text(cleaned.select("document.*"), F.col("text"))
 
 
-def _verdict(measures: Column, lines: Column, rules: QualityRules) -> Column:
+def _verdict(lines: Column, rules: QualityRules) -> Column:
     removed = F.filter(lines, lambda line: line.rule.isNotNull())
-    lost = F.aggregate(removed.n_words, F.lit(0).cast("long"), lambda total, count: total + count)
-    words = measures.n_words
-    base_failed = (words < rules.min_words) | (100 * measures.n_repeat_words > rules.max_repeated_percent * words)
-    return F.struct(
-        *(measures[name].alias(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines")),
-        measures.n_repeat_words.alias("n_repeat_words"),
-        base_failed.alias("base_failed"),
-        (~base_failed & (100 * lost <= rules.max_lost_percent * words)).alias("kept"),
-        lost.alias("n_lost_words"),
-        F.transform(removed, lambda line: line.dropFields("text", "n_words")).alias("removed_lines"),
-        F.array_join(F.filter(lines, lambda line: line.rule.isNull()).text, "\n").alias("clean_text"),
-    )
+    worded = F.filter(lines, lambda line: F.size(line.words) > 0).text
+
+    def measure(words: Column) -> Column:
+        measures = {
+            "n_words": F.size(words),
+            "word_chars": F.length(F.concat_ws("", words)),
+            "n_symbols": F.aggregate(lines.n_symbols, F.lit(0), lambda total, count: total + count),
+            "n_dup_lines": F.size(worded) - F.size(F.array_distinct(worded)),
+            "n_repeat_words": _repeated_word_count(words),
+        }
+        return F.struct(*(value.cast("long").alias(name) for name, value in measures.items()))
+
+    def conclude(measures: Column) -> Column:
+        words, lost = measures.n_words, F.size(F.flatten(removed.words)).cast("long")
+        base_failed = (words < rules.min_words) | (100 * measures.n_repeat_words > rules.max_repeated_percent * words)
+        return (
+            measures.withField("base_failed", base_failed)
+            .withField("kept", ~base_failed & (100 * lost <= rules.max_lost_percent * words))
+            .withField("n_lost_words", lost)
+            .withField("removed_lines", F.transform(removed, lambda line: line.dropFields("text", "words", "n_symbols")))
+            .withField("clean_text", F.array_join(F.filter(lines, lambda line: line.rule.isNull()).text, "\n"))
+        )
+
+    return let(let(F.flatten(lines.words), measure), conclude)
 
 
 def _judged_lines(text: Column, rules: QualityRules) -> Column:
-    def judge(line: Column, number: Column) -> Column:
-        return let(
-            F.size(words_of(line)),
-            lambda words: F.struct(
-                number.alias("line"),
-                _broken_rule(line, words, rules).alias("rule"),
-                line.alias("text"),
-                words.alias("n_words"),
-            ),
-        )
+    def scan(line: Column, number: Column) -> Column:
+        # Most lines have only words, spaces and plain punctuation. One scan shows that, and spares them several others.
+        is_plain = ~line.rlike(_ANYTHING_UNUSUAL)
+        plain = F.struct(F.array_remove(F.split(line, " "), "").alias("words"), F.lit(True).alias("is_plain"))
+        other = F.struct(words_of(line).alias("words"), F.lit(False).alias("is_plain"))
+        return let(F.when(is_plain, plain).otherwise(other), lambda found: judge(line, number, found))
+
+    def judge(line: Column, number: Column, found: Column) -> Column:
+        def count(pattern: str) -> Column:
+            return F.when(found.is_plain, 0).otherwise(F.regexp_count(line, F.lit(pattern)))
+
+        rule = _broken_rule(line, F.size(found.words), count, rules)
+        fields = {"line": number, "rule": rule, "text": line, "words": found.words, "n_symbols": count(SYMBOL)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    return F.transform(F.split(text, "\n"), judge)
+    return F.transform(F.split(text, "\n"), scan)
 
 
-def _broken_rule(line: Column, words: Column, rules: QualityRules) -> Column:
+def _broken_rule(line: Column, words: Column, count: Callable[[str], Column], rules: QualityRules) -> Column:
     """The first rule that a line breaks, or null. A line that is cut off after a whole sentence still is prose."""
     is_short = words <= rules.max_notice_words
-    is_menu = F.regexp_count(line, F.lit(MENU_SEPARATOR)) >= F.greatest(F.lit(2), words / 5)
+    is_menu = count(MENU_SEPARATOR) >= F.greatest(F.lit(2), words / 5)
     is_label = is_short & line.rlike(f"(?i)^\\W*+{_any_of(rules.navigation_labels)}\\W*+$")
     is_notice = is_short & line.rlike(f"(?i)\\b{_any_of(rules.boilerplate_phrases)}\\b")
-    is_cluttered = 100 * _symbol_count(line) > rules.max_symbol_percent * F.length(line).cast("long")
-    is_shouted = F.regexp_count(line, F.lit(REPEATED_MARKS)) >= F.greatest(F.lit(2), words / 4)
+    is_cluttered = 100 * count(SYMBOL).cast("long") > rules.max_symbol_percent * F.length(line).cast("long")
+    is_shouted = count(REPEATED_MARKS) >= F.greatest(F.lit(2), words / 4)
     return (
         F.when(words == 0, None)
         .when(is_menu | is_label, "navigation")
         .when(is_notice, "boilerplate")
-        .when(~line.rlike(SENTENCE_END) | is_cluttered | is_shouted, "punctuation")
+        .when(~(line.endswith(".") | line.rlike(SENTENCE_END)) | is_cluttered | is_shouted, "punctuation")
     )
 
 
@@ -140,38 +161,34 @@ def _any_of(phrases: tuple[str, ...]) -> str:
     return f"(?:{'|'.join(map(re.escape, phrases))})" if phrases else "(?!)"
 
 
-def _symbol_count(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(SYMBOL)).cast("long")
+def _repeated_word_count(words: Column) -> Column:
+    """Count the words under repeated windows. Sorting numbers finds the suspects, and sorting their words decides."""
+    start_mask = 2**_START_BITS - 1
 
+    def window(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(REPEAT_WINDOW_WORDS)]
 
-def _measures(text: Column) -> Column:
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BLANK}]"))
-    repeated_lines = let(worded_lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
-    return let(
-        words_of(text),
-        lambda words: F.struct(
-            F.size(words).cast("long").alias("n_words"),
-            F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
-            _symbol_count(text).alias("n_symbols"),
-            repeated_lines.cast("long").alias("n_dup_lines"),
-            _repeated_word_count(words).cast("long").alias("n_repeat_words"),
-        ),
-    )
+    def hashed(start: Column) -> Column:
+        return F.xxhash64(*window(start)).bitwiseAND(~start_mask).bitwiseOR(start)
 
+    def spelled(suspect: Column) -> Column:
+        start = suspect.bitwiseAND(start_mask).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
 
-def _repeated_word_count(words: Column) -> Column:
-    """Sort a text's windows so that equal ones are neighbours, and count the words that those cover."""
+    windows = F.transform(indices(F.size(words) - (REPEAT_WINDOW_WORDS - 1)), hashed)
+    suspects = _twins(windows, lambda packed: F.shiftright(packed, _START_BITS))
+    starts = _twins(F.transform(suspects, spelled), lambda suspect: suspect.phrase).start
+    spans = F.transform(starts, lambda start: F.array(*(start + step for step in range(REPEAT_WINDOW_WORDS))))
+    return F.size(F.array_distinct(F.flatten(spans)))
 
-    def window(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW_WORDS)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
 
-    def repeated(windows: Column) -> Column:
-        def has_twin(this: Column, place: Column) -> Column:
-            return (this.phrase == F.get(windows, place - 1).phrase) | (this.phrase == F.get(windows, place + 1).phrase)
+def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key`` with another. Sorting the items must sort their keys."""
 
-        return F.filter(windows, has_twin).start
+    def among(ordered: Column) -> Column:
+        def has_twin(item: Column, place: Column) -> Column:
+            return (key(item) == key(F.get(ordered, place - 1))) | (key(item) == key(F.get(ordered, place + 1)))
 
-    ordered = F.sort_array(F.transform(indices(F.size(words) - (REPEAT_WINDOW_WORDS - 1)), window))
-    spans = F.transform(let(ordered, repeated), lambda start: F.sequence(start, start + (REPEAT_WINDOW_WORDS - 1)))
-    return F.size(F.array_distinct(F.flatten(spans)))
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), among)
