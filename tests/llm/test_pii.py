@@ -75,6 +75,12 @@ def test_common_words_mixed_contexts_and_copies_make_no_patterns(spark):
     assert set(found_values(spark, [*common, *mixed, *copied])) == set(emails)
 
 
+def test_a_secret_that_is_too_regular_to_be_a_seed_is_found_by_its_context(spark):
+    secrets = [f"{n}abcdefghijklmnopq" for n in range(4)] + ["1111aaaa1111aaaa"]
+    found = found_values(spark, [*(f'token = "{secret}"' for secret in secrets), 'key = "name_of_a_quirky_setting"'])
+    assert {value: span.found_by for value, span in found.items()} == dict(zip(secrets, ["rule"] * 4 + ["token _"]))
+
+
 def test_given_seeds_teach_the_shape_of_their_kind(spark):
     badges = [f"EMP-4{n}21X" for n in range(7)]
     seeds = spark.createDataFrame([*((badge, "badge") for badge in badges[:6]), (None, "x")], "value string, kind string")

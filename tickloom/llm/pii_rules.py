@@ -3,13 +3,17 @@
 Every scan takes time in proportion to the text, whatever it holds.
 """
 
+import math
 import re
 import string
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 RULE_KINDS = ("email", "ip", "card", "phone", "secret")
 CONTEXT_WORDS = 3
 MIN_CANDIDATE_LENGTH = 6
+# A wrong seed teaches wrong patterns, so a quoted value counts as a secret only if it looks random.
+MIN_SECRET_BITS_PER_CHARACTER = 3.5
 
 # How a pattern marks the place of the identifier, and how a pattern about the identifier's own form begins.
 SLOT = "_"
@@ -43,7 +47,7 @@ def rule_spans(text: str) -> list[Span]:
         *_checked(_IP, text, "ip", _is_address),
         *_checked(_CARD, text, "card", _is_card),
         *_checked(_PHONE, text, "phone", lambda match: 9 <= sum(map(str.isdigit, match)) <= 15),
-        *((*match.span(1), "secret") for match in _SECRET.finditer(text)),
+        *((*match.span(1), "secret") for match in _SECRET.finditer(text) if _looks_random(match[1])),
     ]
 
 
@@ -102,6 +106,11 @@ def _is_card(match: str) -> bool:
     return (sum(map(int, digits[::2])) + sum(sum(divmod(2 * int(digit), 10)) for digit in digits[1::2])) % 10 == 0
 
 
+def _looks_random(value: str) -> bool:
+    entropy = -sum(count / len(value) * math.log2(count / len(value)) for count in Counter(value).values())
+    return entropy >= MIN_SECRET_BITS_PER_CHARACTER and any(map(str.isdigit, value))
+
+
 def _is_candidate(value: str) -> bool:
     return len(value) >= MIN_CANDIDATE_LENGTH and _DIGIT_OR_AT.search(value) is not None
 
