@@ -103,7 +103,8 @@ def test_crossover_injects_whole_bins_and_leaves_no_item_in_two():
 
 def test_many_pools_lose_almost_nothing_even_if_all_pieces_share_an_id(spark):
     lengths = random.Random(0).choices([1, 2, 3, 7, 20, 35, 60, 100], k=3000)
-    given = with_clashing_columns(pieces(spark, lengths)).withColumns({"doc_id": F.lit(None).cast("long"), "offset": F.lit("x")})
+    odd = {"doc_id": F.lit(None).cast("long"), "offset": F.lit("old")}
+    given = with_clashing_columns(pieces(spark, lengths)).withColumns(odd)
     packed = pack_pieces(given, 100, Evolution(pool_pieces=150, islands=2, epochs=2)).collect()
     assert sorted(row.length for row in packed) == sorted(lengths) and keeps_clashing_columns(packed)
     assert len(sequences_of(packed, 100)) <= sum(lengths) / 100 + 3

@@ -83,7 +83,8 @@ def test_a_secret_that_is_too_regular_to_be_a_seed_is_found_by_its_context(spark
 
 def test_given_seeds_teach_the_shape_of_their_kind(spark):
     badges = [f"EMP-4{n}21X" for n in range(7)]
-    seeds = spark.createDataFrame([*((badge, "badge") for badge in badges[:6]), (None, "x")], "value string, kind string")
+    known = [*((badge, "badge") for badge in badges[:6]), (None, "x")]
+    seeds = spark.createDataFrame(known, "value string, kind string")
     found = found_values(spark, [f"{prose(badge, 4)} {badge}" for badge in badges], seeds=seeds)
     assert [(found[badge].kind, found[badge].found_by) for badge in badges[5:]] == [
         ("badge", "seed"),

@@ -1,7 +1,7 @@
 """Preference formatting by hand and against plain Python. All chat turns here are made up for the tests."""
 
 import random
-from itertools import takewhile
+from itertools import product, takewhile
 
 import pytest
 
@@ -27,7 +27,8 @@ def render(conversation):
 
 def test_the_prefix_is_rendered_once_and_only_answers_are_trained(spark):
     start = [("user", "Hi 𝒳"), ("assistant", "Hello"), ("user", "2+2?")]
-    chosen, rejected = [*start, ("assistant", "4"), ("user", "Sure?"), ("assistant", "Yes")], [*start, ("assistant", "5")]
+    chosen = [*start, ("assistant", "4"), ("user", "Sure?"), ("assistant", "Yes")]
+    rejected = [*start, ("assistant", "5")]
     found = format_preferences(turns(spark, numbered([chosen])), turns(spark, numbered([rejected])), SHORT)
     row = found.first()
     assert (row.n_prompt_turns, row.prompt) == (3, "<s>user\nHi 𝒳</s>\n<s>assistant\nHello</s>\n<s>user\n2+2?</s>\n")
@@ -41,7 +42,7 @@ def test_pairs_equal_plain_python(spark, turns_per_row):
     chance = random.Random(0)
 
     def some_turns(most):
-        return [(chance.choice(["user", "assistant"]), chance.choice(["é𝒳", ""])) for _ in range(chance.randrange(most))]
+        return chance.choices(list(product(["user", "assistant"], ["é𝒳", ""])), k=chance.randrange(most))
 
     starts = [[("user", "long " * 50_000)], *([("system", "s"), *some_turns(4)] for _ in range(120))]
     sides = {side: [start + some_turns(6) for start in starts] for side in ("chosen", "rejected")}

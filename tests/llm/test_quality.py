@@ -69,7 +69,8 @@ def test_measures_equal_plain_python_on_random_and_odd_texts(spark):
     chance = random.Random(0)
     parts = ["a", "A", "b", "é", "𝒳", "#", "<|", " ", " ", " ", "\n", "\r\n", "\t", " "]
     texts = ["".join(chance.choices(parts, k=chance.randrange(400))) for _ in range(150)]
-    rows = [*enumerate([*texts, *ODD_TEXTS, prose(0, 100_000), "again " * 100_000]), (None, "a b c a b c"), (0, texts[0])]
+    texts += [*ODD_TEXTS, prose(0, 100_000), "again " * 100_000]
+    rows = [*enumerate(texts), (None, "a b c a b c"), (0, texts[0])]
     found = assess_quality(documents(spark, rows))
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     assert in_any_order(found.select(columns).collect()) == in_any_order((n, *measures(text)) for n, text in rows)

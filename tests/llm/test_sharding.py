@@ -28,7 +28,8 @@ def test_the_traced_swaps_equal_the_textbook_loop(spark):
     count, seed = F.col("count"), F.col("seed")
     cases = [(size, seed) for size in (0, 1, 2, 3, 4, 5, 17, 3000) for seed in range(25)]
     draws = F.transform(indices(count), lambda step: draw(seed, step))
-    for drawn, order in spark.createDataFrame(cases, "count int, seed long").select(draws, fisher_yates(count, seed)).collect():
+    shuffled = spark.createDataFrame(cases, "count int, seed long").select(draws, fisher_yates(count, seed))
+    for drawn, order in shuffled.collect():
         items = list(range(len(drawn)))
         for step in reversed(range(len(drawn))):
             items[step], items[drawn[step]] = items[drawn[step]], items[step]

@@ -73,10 +73,9 @@ def test_groups_equal_brute_force_on_near_copies_and_odd_rows(spark, short_segme
     rows = [*enumerate(texts), (None, near[7]), (None, "only without an id"), (3, near[3]), (3, "a reused id")]
     marks = [simhash(text) for _, text in rows]
     group = groups_of(marks, close_pairs(marks, 3))
-    expected = [
-        (doc_id, mark, min((n for (n, _), other in zip(rows, marks) if other in group[mark] and n is not None), default=None))
-        for (doc_id, _), mark in zip(rows, marks)
-    ]
+    ids = [(doc_id, mark) for (doc_id, _), mark in zip(rows, marks)]
+    members = {mark: [n for n, other in ids if other in group[mark] and n is not None] for mark in marks}
+    expected = [(doc_id, mark, min(members[mark], default=None)) for doc_id, mark in ids]
     assert max(map(len, group.values())) > 2
     found = near_duplicate_groups(with_clashing_columns(documents(spark, rows)))
     assert in_any_order(found.collect()) == in_any_order(expected)

@@ -57,7 +57,7 @@ def test_long_texts_and_a_row_that_is_repeated_many_times(spark):
 
 def test_the_text_around_a_removed_passage_is_untouched(spark):
     found = remove_repeated_passages(documents(spark, ["b c d", "a\tb c\nd  é b c d", None]), 3).orderBy("doc_id")
-    assert [(row.text, row.removed) for row in found.collect()] == [("b c d", []), ("a\t  é ", [(1, 4), (5, 8)]), (None, [])]
+    assert found.select("text", "removed").collect() == [("b c d", []), ("a\t  é ", [(1, 4), (5, 8)]), (None, [])]
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
 
 

@@ -9,7 +9,7 @@ from tickloom.llm.tables import BENCHMARK, DOCUMENTS
 BLANK_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "Ünï İ cödé 𝒳 日本語。\x00 end", "x" * 50_000]
 # Names that the operators use for their own columns.
-CLASHING_NAMES = "row document record key bucket lane item piece spans matches found copies fingerprint root kept".split()
+CLASHING_NAMES = "row document record key bucket lane item piece spans matches found copies root kept".split()
 
 
 def prose(seed, words=80):

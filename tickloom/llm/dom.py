@@ -10,8 +10,8 @@ from typing import NamedTuple
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | frozenset("p blockquote pre ul ol dl table figure".split())
 BLOCKS = PROSE | frozenset(
-    "address article aside caption center dd details dialog div dt fieldset figcaption footer form header hgroup legend "
-    "li main menu nav section summary td th tr".split()
+    "address article aside caption center dd details dialog div dt fieldset figcaption footer form header hgroup "
+    "legend li main menu nav section summary td th tr".split()
 )
 LINE_BREAKS = frozenset("br hr".split())
 UNSEEN = frozenset(

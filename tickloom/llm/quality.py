@@ -96,6 +96,7 @@ def keep_quality_documents(documents: DataFrame, rules: QualityRules = QualityRu
 
 def _verdict(lines: Column, rules: QualityRules) -> Column:
     removed = F.filter(lines, lambda line: line.rule.isNotNull())
+    findings = F.transform(removed, lambda line: line.dropFields("text", "words", "n_symbols"))
     worded = F.filter(lines, lambda line: F.size(line.words) > 0).text
 
     def measure(words: Column) -> Column:
@@ -115,7 +116,7 @@ def _verdict(lines: Column, rules: QualityRules) -> Column:
             measures.withField("base_failed", base_failed)
             .withField("kept", ~base_failed & (100 * lost <= rules.max_lost_percent * words))
             .withField("n_lost_words", lost)
-            .withField("removed_lines", F.transform(removed, lambda line: line.dropFields("text", "words", "n_symbols")))
+            .withField("removed_lines", findings)
             .withField("clean_text", F.array_join(F.filter(lines, lambda line: line.rule.isNull()).text, "\n"))
         )
 
