@@ -40,8 +40,8 @@ def bars(*rows):
 def entries(*rows):
     """Watchlist entries, numbered from 0, from ``(list, symbol, minute added, minute removed or None)``."""
     return [
-        {"entry_id": n, "watchlist_id": owner, "symbol": symbol, "added_at": at(added), "removed_at": until and at(until)}
-        for n, (owner, symbol, added, until) in enumerate(rows)
+        {"entry_id": n, "watchlist_id": owner, "symbol": symbol, "added_at": at(start), "removed_at": end and at(end)}
+        for n, (owner, symbol, start, end) in enumerate(rows)
     ]
 
 
@@ -197,14 +197,16 @@ def test_a_close_exactly_a_fifth_off_the_median_is_no_outlier(run, short_segment
 
 
 def test_a_tick_received_exactly_at_the_deadline_misses_the_window(run):
-    ticks = [tick(minute, None, at(1), 1.0, received_at=at(minute)) for minute in (4, 6, 15)] + [tick(0, "A", None, 1.0)]
+    ticks = [tick(minute, None, at(1), 1.0, received_at=at(minute)) for minute in (4, 6, 15)]
+    ticks.append(tick(0, "A", None, 1.0))
     expected = [(0, 1, 1, 1), (60, 1, 1, 1), (300, 2, 0, 1), (900, 3, 0, 0), (3600, 3, 0, 0)]
     assert_rows(run("late_tick_impact", ticks=ticks), expected)
 
 
 def test_range_rules_apply_only_to_ticks_with_five_finite_values(run):
     incomplete = tick(1, None, at(), -1.0, open=None, high=math.inf, volume=-1.0)
-    ticks = [incomplete, incomplete, tick(2, "A", at(), 0.0, open=1.0, volume=-1.0), tick(3, "A", at(), 1.0, volume=0.0)]
+    impossible = tick(2, "A", at(), 0.0, open=1.0, volume=-1.0)
+    ticks = [incomplete, incomplete, impossible, tick(3, "A", at(), 1.0, volume=0.0)]
     assert_rows(run("tick_quality_report", ticks=ticks), [(MONDAY, 4, 1, 2, 2, 2, 1, 1, 1)])
 
 

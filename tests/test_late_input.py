@@ -78,7 +78,8 @@ def test_late_lines_are_kept_and_a_future_date_closes_no_window(spark, feed, out
 
 
 def test_a_tick_whose_file_comes_after_its_windows_closed_is_kept(spark, feed, output):
-    for name, ticks in {"a": [tick(1, "A", at(30), 1.0)], "b": [tick(2, "A", at(1), 1.0), tick(3, "A", at(29), 1.0)]}.items():
+    loads = {"a": [tick(1, "A", at(30), 1.0)], "b": [tick(2, "A", at(1), 1.0), tick(3, "A", at(29), 1.0)]}
+    for name, ticks in loads.items():
         write_table(feed, TICKS, ticks, name=name)
         windowed.event_time_average(TICKS.load(spark, feed, streaming=True), output, Run(Mode.CATCH_UP)).wait()
     assert_rows(untimely_input(spark, output).read().select("tick_id", "reason"), [(2, "late")])

@@ -73,9 +73,9 @@ def test_the_copies_of_a_return_depend_on_its_industrys_size_and_not_on_the_hist
 
 def test_a_watchlist_entry_makes_rows_only_for_its_own_span(spark):
     spans = {1: (at(1), at(3)), 2: (at(days=1), at(5, days=1)), 3: (at(days=200), None)}
-    rows = [{"entry_id": entry_id, "added_at": since, "removed_at": until} for entry_id, (since, until) in spans.items()]
-    first_block = ms(0) // 300_000 // 64
-    blocks = entry_blocks(frame(spark, WATCHLIST_ENTRIES, rows), F.sequence(F.lit(first_block), F.lit(first_block + 902)))
+    rows = [{"entry_id": n, "added_at": since, "removed_at": until} for n, (since, until) in spans.items()]
+    first_block = F.lit(ms(0) // 300_000 // 64)
+    blocks = entry_blocks(frame(spark, WATCHLIST_ENTRIES, rows), F.sequence(first_block, first_block + 902))
     assert_rows(blocks.groupBy("entry_id").count(), [(2, 1), (3, 3)])
 
 
