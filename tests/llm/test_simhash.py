@@ -59,6 +59,15 @@ def test_links_connect_exactly_what_all_close_pairs_connect(spark, grid):
     assert groups_of(values, links) == groups_of(values, close_pairs(values, grid.max_distance))
 
 
+def test_many_fingerprints_with_one_and_the_same_point_are_still_told_apart(spark):
+    chance = random.Random(0)
+    values = {sum(chance.choice([1, 2]) << at for at in range(0, 62, 2)) for _ in range(300)}
+    values = sorted(values | {value ^ 3 for value in sorted(values)[:50]})
+    fingerprints = spark.createDataFrame([(value,) for value in values], "fingerprint long")
+    links = fingerprint_links(fingerprints, Grid(cell_points=20)).collect()
+    assert groups_of(values, links) == groups_of(values, close_pairs(values, 3))
+
+
 @pytest.mark.parametrize("segment_bits", [2, 4, 16])
 def test_a_point_holds_the_bit_count_of_each_segment(spark, segment_bits):
     ones = 2**segment_bits - 1

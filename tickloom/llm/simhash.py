@@ -11,7 +11,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import islice, repeat
+from itertools import count, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,7 @@ HASH_SEED = 42
 _SHINGLES_PER_VOTE = 2**16
 _POINTS_PER_BATCH = 200_000
 _MAX_BROADCAST_CELLS = 200_000
+_LEVELS_BY_COUNTS = 3
 _CELL = ("axes", "cell")
 
 
@@ -130,14 +131,16 @@ def fingerprint_links(fingerprints: DataFrame, grid: Grid = Grid()) -> DataFrame
     A task reports a spanning forest of the pairs that it finds, so a dense group gives few links and not all pairs.
     """
     points = fingerprints.select("fingerprint", grid.point("fingerprint").alias("point"), F.expr("0L AS axes"))
-    settled, count = [], 0
-    while True:
+    settled, point_count = [], 0
+    for level in count():
+        # Fingerprints may share a point without being close. Where cells stay crowded, their own bits divide them.
+        place = F.col("point" if level < _LEVELS_BY_COUNTS else "fingerprint")
         points = points.withColumn("axes", F.explode(grid.finer_axes(F.col("axes"))))
-        points = materialize(points.withColumn("cell", F.col("point").bitwiseAND(F.col("axes"))))
+        points = materialize(points.withColumn("cell", place.bitwiseAND(F.col("axes"))))
         sizes = materialize(points.groupBy(*_CELL).count())
         is_crowded = (F.col("count") > grid.cell_points) & grid.can_divide(F.col("axes"))
         total, crowded_cells = sizes.agg(F.zeroifnull(F.sum("count")), F.count_if(is_crowded)).first()
-        count += total
+        point_count += total
         if not crowded_cells:
             settled.append(points)
             break
@@ -146,7 +149,7 @@ def fingerprint_links(fingerprints: DataFrame, grid: Grid = Grid()) -> DataFrame
         settled.append(lanes.join(points, crowded, "fingerprint", how="left_anti"))
         points = lanes.join(points, crowded, "fingerprint", how="left_semi")
 
-    batches = max(uneven_task_count(fingerprints.sparkSession), math.ceil(count / _POINTS_PER_BATCH))
+    batches = max(uneven_task_count(fingerprints.sparkSession), math.ceil(point_count / _POINTS_PER_BATCH))
     batch = F.pmod(F.xxhash64("axes", "cell"), F.lit(batches))
     by_batch = reduce(DataFrame.unionByName, settled).withColumn("batch", batch).groupBy("batch")
     return by_batch.applyInArrow(lambda cells: _join_cells(cells, grid.max_distance), "one long, other long")
