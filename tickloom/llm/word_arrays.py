@@ -13,7 +13,7 @@ BLANKS = b" \t\n\x0b\x0c\r"
 NOT_ALPHANUMERIC = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 
 # Text that a task works on at once. Its arrays take some twenty times as much.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 _ROLLING_BASE = 0x9E3779B97F4A7C15
 
@@ -104,4 +104,11 @@ def bounded_runs(weights: np.ndarray, limit: int) -> Iterator[slice]:
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about ``limit`` bytes."""
-    return bounded_runs(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+    yield from bounded_runs(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. A worker is reused, and Arrow's allocator and NumPy's would each keep their own peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
