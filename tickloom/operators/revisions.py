@@ -9,7 +9,7 @@ from tickloom.functions.wire import BAR_FIELDS
 from tickloom.operators.series import cut_series, max_of, sum_of
 from tickloom.operators.ticks import usable
 from tickloom.operators.totals import WINDOW_KEY, by_window_end
-from tickloom.workspace import materialize
+from tickloom.workspace import broadcast_if_few
 
 CANCEL = "cancel"
 CORRECT = "correct"
@@ -95,9 +95,9 @@ def restated_averages(ticks: DataFrame, revisions: DataFrame, windows: Windows =
 
     cancelled = F.col("cancelled").eqNullSafe(True)
     changes = net_revisions(revisions).where(cancelled | F.col("new_close").isNotNull())
-    changes = _broadcast_if_few(changes.select("tick_id", "cancelled", "new_close"))
+    changes = broadcast_if_few(changes.select("tick_id", "cancelled", "new_close"), MAX_BROADCAST_ROWS)
     revised = usable(ticks).join(changes, "tick_id", "left_semi")
-    touched = _broadcast_if_few(revised.select(sliding_window("ts", windows), "symbol").distinct())
+    touched = broadcast_if_few(revised.select(sliding_window("ts", windows), "symbol").distinct(), MAX_BROADCAST_ROWS)
 
     # Copies count in the averages, but are merged before the join so that no tick can crowd one of its tasks.
     counted = (
@@ -112,8 +112,3 @@ def restated_averages(ticks: DataFrame, revisions: DataFrame, windows: Windows =
         mean_of_finite(F.when(~cancelled, F.coalesce("new_close", "close"))).alias("new_avg_close"),
     )
     return by_window_end(averages)
-
-
-def _broadcast_if_few(rows: DataFrame) -> DataFrame:
-    rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows

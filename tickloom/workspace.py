@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.session import is_local, scoped_settings
 
@@ -45,6 +46,12 @@ def materialize_in_place(rows: DataFrame) -> DataFrame:
         return materialize(rows.select("*"))
 
 
+def broadcast_if_few(rows: DataFrame, most: int) -> DataFrame:
+    """Compute and count narrow ``rows``, and mark them for a broadcast join unless there are more than ``most``."""
+    rows = materialize(rows)
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Like :func:`materialize`, but as Parquet, for wide rows of which later steps read only some columns."""
     folder = new_folder(rows.sparkSession, label)
