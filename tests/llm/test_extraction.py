@@ -4,6 +4,8 @@ import html
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.building import frame
 from tests.llm.texts import in_any_order, prose, with_clashing_columns
@@ -29,6 +31,11 @@ LAYOUTS = {
         "<div class=a1>{menu}</div><div class='w with-sidebar'><div class=q><h1>{title}</h1></div>"
         "<div class=k7>{body}</div><div class=k8><p>{other}</p></div><div class=z>" + NOTICE + "</div></div>"
     ),
+    "blog in a form": (
+        "<form><div class=site-header><h1>Site</h1>{menu}</div><div class='post category-social'>"
+        "<div class=entry-header><h1>{title}</h1></div><div class='entry has-ads'>{body}</div></div>"
+        "<div class=commentList><p>{other}</div></form>"
+    ),
     "table": (
         "<table><tr><td colspan=2>Site name<tr><td>{menu}<td><h1>{title}</h1>{body}<tr><td>" + NOTICE + "</table>"
     ),
@@ -79,6 +86,17 @@ def test_unmarked_comments_are_left_out_though_they_outweigh_the_story(caption,
     assert extract_articles(markup) == ["\n".join(story) for story in stories]
 
 
+@pytest.mark.parametrize("paragraph", ["<div>{}</div>", "<div><p>{}</p></div>", "<div class=t>{}</div>"])
+def test_a_story_may_have_a_container_for_each_paragraph(paragraph):
+    stories = [[prose(f"{seed} {n}", 20) for n in range(4 + seed)] for seed in range(3)]
+    layout = "<div class=s><p>{teaser}</div><div><div><a href=/>{teaser}</a></div>{body}<ul><li>{last}</ul></div>"
+    markup = [
+        layout.format(teaser=prose(story[0], 30), body="".join(map(paragraph.format, story[:-1])), last=story[-1])
+        for story in stories
+    ]
+    assert extract_articles(markup) == ["\n".join(story) for story in stories]
+
+
 def test_a_host_may_use_several_layouts():
     markup, articles = zip(*(page(layout, 10 * n + seed) for seed in range(4) for n, layout in enumerate(LAYOUTS)))
     assert extract_articles(list(markup)) == list(articles)
@@ -100,15 +118,27 @@ def test_copies_and_near_copies_do_not_turn_their_story_into_template(layout):
         ("<article>a<ul><li>b<li>c</ul>d<table><tr><td>e<td>f</table></article></div></p>", "a\nb\nc\nd\ne\nf"),
         ("<![bogus[ x ]]><p>still read", "still read"),
         ("<div>" * 5000 + "deep", "deep"),
+        ("<div><p>a<button><div>no</div>never closed</p><p>b&#" + "9" * 5000, "a\nb\ufffd"),
         ("just text", "just text"),
         ("<nav>only a menu</nav>", ""),
     ],
-    ids=["references", "unseen", "order", "marked section", "deep", "bare", "no article"],
+    ids=["references", "unseen", "order", "marked section", "deep", "unclosed", "bare", "no article"],
 )
 def test_markup_becomes_blocks_of_text(markup, text):
     assert extract_articles([markup]) == [text]
 
 
+TAGS = "a article div form h1 h2 li main nav p script section svg table td tr ul".split()
+FRAGMENTS = [*(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")), "<div class=ad>", "<!--", "<![", "<", "&#"]
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, *["word "] * 20]), max_size=30).map("".join), max_size=4))
+def test_any_tag_soup_gives_tidy_blocks(markup):
+    for text in extract_articles(markup):
+        assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
+
+
 def test_very_wide_pages_are_extracted_whole():
     blocks = [[f"part {seed} {n}" for n in range(6000)] for seed in range(2)]
     markup = ["".join(f"<h2>{a}</h2><p>{b}</p>" for a, b in zip(own[::2], own[1::2])) for own in blocks]
@@ -127,10 +157,10 @@ def test_a_hot_host_is_split_and_every_odd_row_stays(spark):
     small = [(200 + n, f"http://small.example/{n}?a=b", *page("table", n)) for n in range(2)]
     odd = [(300, None, "<p>no address", "no address"), (None, "::", None, ""), (301, "", "", "")]
     rows = [*hot, *small, *odd, *[(400, "http://copies.example/", *page("semantic", 1))] * 60]
-    given = with_clashing_columns(pages(spark, rows)).repartition(5)
-    found = extract_main_text(given, cohort_pages=6, lane_pages=25).collect()
+    table = with_clashing_columns(pages(spark, rows)).repartition(5)
+    found = extract_main_text(table, cohort_pages=6, lane_pages=25).collect()
     assert in_any_order(found) == in_any_order((page_id, url, text) for page_id, url, _, text in rows)
-    assert extract_main_text(given.limit(0)).isEmpty()
+    assert extract_main_text(table.limit(0)).isEmpty()
 
 
 def test_sample_pages_give_exactly_their_articles(spark, sample_market):

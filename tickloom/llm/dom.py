@@ -33,6 +33,9 @@ REPEATING = frozenset("p li".split())
 MAX_DEPTH = 120
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-sidebar" or "tag-social" do not say what the element itself is.
+_ABOUT_SOMETHING_ELSE = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S+")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 _SERIAL_NUMBER = re.compile(r"[-_][0-9]+|[0-9]{4,}")
 _HIDING_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -85,8 +88,8 @@ class Node:
 def parse_page(html: str | None) -> Node:
     """The tree of a page, however broken its markup. Character references are decoded and white space is collapsed."""
     builder = _TreeBuilder()
-    # The parser gives up on marked sections that it does not know, which browsers take for comments.
-    builder.feed((html or "").replace("<![", "<!-["))
+    # The parser gives up on unknown marked sections, which browsers take for comments, and on endless numbers.
+    builder.feed(_ENDLESS_REFERENCE.sub("\ufffd", html or "").replace("<![", "<!-["))
     builder.close()
     builder.close_down_to(1)
     return builder.open[0]
@@ -97,7 +100,7 @@ def _element(tag: str, attributes: list[tuple[str, str | None]]) -> Node:
         return Node(tag)
     given = dict(attributes)
     naming = " ".join(given.get(name) or "" for name in ("class", "id", "role", "itemprop")).strip()
-    words = _NAME_WORD.findall(naming)
+    words = _NAME_WORD.findall(_ABOUT_SOMETHING_ELSE.sub("", naming))
     style = given.get("style") or ""
     is_hidden = "hidden" in given or given.get("aria-hidden") == "true" or _HIDING_STYLE.search(style)
     kind = _SERIAL_NUMBER.sub("", naming.partition(" ")[0])
@@ -116,10 +119,8 @@ class _TreeBuilder(HTMLParser):
         self.block_count = 0
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
-        if tag in UNSEEN:
+        if self.unseen or tag in UNSEEN:
             self.unseen.append(tag)
-        elif self.unseen:
-            return
         elif tag in BLOCKS:
             self._open(_element(tag, attributes))
         elif tag in LINE_BREAKS:
@@ -128,8 +129,8 @@ class _TreeBuilder(HTMLParser):
             self.in_link = any(name == "href" for name, _ in attributes)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.unseen:
-            while tag in self.unseen[-MAX_DEPTH:] and self.unseen.pop() != tag:
+        if tag in self.unseen[-MAX_DEPTH:] or tag in self.unseen[:1]:
+            while self.unseen.pop() != tag:
                 pass
         elif tag == "a":
             self.in_link = False
@@ -149,6 +150,7 @@ class _TreeBuilder(HTMLParser):
     def close_down_to(self, depth: int) -> None:
         self._end_block()
         while len(self.open) > depth:
+            self.unseen.clear()
             node = self.open.pop()
             siblings = self.open[-1].children
             before = siblings[-1] if siblings and node.tag in REPEATING else None

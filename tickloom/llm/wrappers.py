@@ -23,6 +23,7 @@ FURNITURE_NAMES = frozenset(
 FURNITURE_CAPTION = re.compile(
     r"(?i)(\d+ )?(advertisement|(reader )?comments?|replies|leave a (comment|reply)|related (articles|posts))[\W\d]*"
 )
+ARTICLE_NAMES = frozenset("article content entry post story".split())
 
 # Text is constant if this share of the different pages that have its place have it there, and at least so many pages.
 # Inside an element that calls itself the article, stories may share a line by chance, so more is asked.
@@ -58,12 +59,12 @@ def _drop_furniture(node: Node, page_weight: int, in_article: bool) -> None:
 
 
 def _is_furniture(node: Node, page_weight: int, in_article: bool) -> bool:
-    """Marked elements are spared if they hold the article's title, or wrap it like ``<div class="with-sidebar">``."""
+    """Marked elements are spared if they hold the article's title, or wrap the whole page as some forms do."""
     opening = node.blocks or node.children[0].blocks
     has_caption = node.tag in ("div", "section") and opening and FURNITURE_CAPTION.fullmatch(opening[0].text)
     if node.tag not in FURNITURE_TAGS and FURNITURE_NAMES.isdisjoint(node.names) and not has_caption:
         return False
-    if node.holds("main") or in_article and node.holds("h1"):
+    if node.holds("main") or node.holds("h1") and (in_article or not ARTICLE_NAMES.isdisjoint(node.names)):
         return False
     wraps_page = node.tag != "header" and node.holds("h1") and node.holds("p") and 2 * node.weight() > page_weight
     return not wraps_page
@@ -145,20 +146,39 @@ def _content_nodes(trees: list[Node], places: Places) -> list[Node]:
     return [max(own, key=lambda node: fmean(shares[places[node]]), default=tree) for own, tree in zip(weights, trees)]
 
 
-def _container_weights(tree: Node) -> dict[Node, int]:
-    """How much text each container holds itself or as paragraphs, within what the page declares as its main part."""
+def _container_weights(tree: Node) -> dict[Node, float]:
+    """How much text each container holds itself or as paragraphs, within what the page declares as its main part.
+
+    The text of its kin counts by half, because a row of like containers may be sections as well as comments.
+    """
     titled_articles = (node for node in tree.walk() if node.tag == "article" and node.holds("h1"))
     declared = [*titled_articles, *(node for node in tree.walk() if node.tag == "main")]
     scope = next(filter(Node.weight, declared), tree)
-    texts = {node: _running_text(node) for node in scope.walk() if node.tag not in PROSE}
-    titles = _titles(tree)
+    titles = _titles(tree) or _titles(tree, "h2")
     after_title = (block for block in scope.all_blocks() if titles and block.order > titles[0].order)
     lead = min((block for block in after_title if block.unlinked >= LEAD_CHARS), default=None)
-    return {
-        node: weight * (LEAD_FACTOR if lead in blocks else 1)
-        for node, blocks in texts.items()
-        if (weight := sum(block.unlinked for block in blocks))
-    }
+
+    families = defaultdict(list, {None: [scope]})
+    for parent in scope.walk():
+        for child in parent.children:
+            if child.tag not in PROSE:
+                families[parent, _kinship(child)].append(child)
+    weights = {}
+    for family in families.values():
+        texts = {node: _running_text(node) for node in family}
+        own = {node: sum(block.unlinked for block in blocks) for node, blocks in texts.items()}
+        total, factor = sum(own.values()), LEAD_FACTOR if any(lead in blocks for blocks in texts.values()) else 1
+        weights |= {node: factor * (weight + total) / 2 for node, weight in own.items() if weight}
+    return weights
+
+
+def _kinship(container: Node) -> object:
+    """What siblings share if they go on with each other's text: their names or, without any, their build."""
+    if container.tag in ("article", "td"):
+        return container
+    if container.kind or container.tag == "section":
+        return container.label, container.names
+    return container.label, frozenset(child.tag for child in container.children) - (HEADINGS - {"h1"})
 
 
 def _running_text(container: Node) -> list[Block]:
@@ -166,8 +186,8 @@ def _running_text(container: Node) -> list[Block]:
     return container.blocks + [block for paragraph in paragraphs for block in paragraph.all_blocks()]
 
 
-def _titles(tree: Node) -> list[Block]:
-    return [block for node in tree.walk() if node.tag == "h1" for block in node.blocks]
+def _titles(tree: Node, tag: str = "h1") -> list[Block]:
+    return [block for node in tree.walk() if node.tag == tag for block in node.blocks]
 
 
 def _article_around(tree: Node, core: Node) -> list[Block]:
@@ -176,23 +196,18 @@ def _article_around(tree: Node, core: Node) -> list[Block]:
     article = core
     while article and article.tag != "article":
         article = parents.get(article)
-    parts = [article or core] if article or core is tree else _sections(core, parents[core])
-    blocks, titles = [block for part in parts for block in _without_link_lists(part)], _titles(tree)
+    region = article or (tree if core is tree else _with_kin(core, parents[core]))
+    blocks, titles = _without_link_lists(region), _titles(tree)
     if blocks and set(titles).isdisjoint(blocks):
         first = min(blocks)
         blocks += [title for title in titles if title < first][-1:]
     return blocks
 
 
-def _sections(core: Node, parent: Node) -> list[Node]:
-    has_kin = core.tag == "section" or core.tag != "td" and (core.kind or not core.children)
-    return [
-        sibling
-        for sibling in parent.children
-        if sibling is core
-        or sibling.tag in HEADINGS | {"p", "blockquote", "pre"}
-        or (has_kin and (sibling.label, sibling.names) == (core.label, core.names))
-    ]
+def _with_kin(core: Node, parent: Node) -> Node:
+    kinship = _kinship(core)
+    parts = [part for part in parent.children if part.tag in _RUNNING_TEXT or _kinship(part) == kinship]
+    return Node(parent.tag, children=parts)
 
 
 def _without_link_lists(node: Node) -> list[Block]:
