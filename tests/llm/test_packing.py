@@ -61,6 +61,20 @@ def test_pieces_hold_the_tokenizers_own_ids(spark, name, by_word):
     assert in_any_order((*row[:4], ids_of(row)) for row in found) == in_any_order(expected)
 
 
+def test_encoding_by_word_equals_encoding_whole_texts_on_random_characters(spark):
+    parts = [*map(chr, range(0x20, 0x180)), *"aAjJI  ..,'\u0301\u030c\u0307\n" * 20]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>", "'S"]
+    texts = ["".join(random.Random(seed).choices(parts, k=3000)) for seed in range(60)]
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    for row in token_pieces(documents(spark, texts), tokenizer_file(), 10**6, 0, by_word=True).collect():
+        assert ids_of(row)[:-1] == tokenizer.encode(texts[row.doc_id], add_special_tokens=False).ids
+
+
+def test_a_tokenizer_that_looks_across_words_is_not_applied_by_word(spark):
+    with pytest.raises(ValueError, match="word by word"):
+        token_pieces(documents(spark, []), tokenizer_file("byte_bpe_50k.json"), 16, 0, by_word=True)
+
+
 def test_a_task_whose_texts_have_no_words_gives_only_end_marks(spark):
     found = token_pieces(documents(spark, [None, " "]), tokenizer_file(), 16, 9, by_word=True)
     assert [ids_of(row) for row in found.collect()] == [[9], [9]]

@@ -19,6 +19,10 @@ ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_WORDS = 1_000_000
 
 _TEXTS_PER_CALL = 256
+# The more text is encoded at once, the more of its words are repeats.
+_SLICE_BYTES = 4 * 2**20
+# Letters that Unicode normalization leaves alone and that have a lower case of one letter: those of Latin-1.
+_PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _CLOSING_MARKS = '.,:;!?")]*#%&$'
 _PROBE = "The  tokenizer's\nQUICK test: 12 naïve Élans, (e.g.) done?!"
 _PIECES = pa.schema(
@@ -55,7 +59,7 @@ def token_pieces(
         tokenizer, memory = _load(shared.value[0]), shared.value[1]
         ending = np.array(end_id, ID_TYPE).tobytes()
         for batch in batches:
-            for rows in text_slices(batch["text"]):
+            for rows in text_slices(batch["text"], _SLICE_BYTES):
                 texts = batch["text"][rows].fill_null("")
                 encoded = _encode_by_word(tokenizer, texts, memory) if by_word else _encode(tokenizer, texts)
                 yield _pieces(batch["doc_id"][rows].to_pylist(), [ids.as_py() + ending for ids in encoded], max_tokens)
@@ -90,10 +94,10 @@ def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, memory: dict[str, pa.
     """Like :func:`_encode`, but from the ids of each distinct word's stem and of the marks that close it."""
     words, nothing = split_words(texts), pa.scalar(b"", pa.large_binary())
     whole = words.vocabulary.view(pa.large_string())
-    stems = pc.ascii_rtrim(whole, _CLOSING_MARKS)
-    is_plain = pc.ascii_is_alpha(stems)
-    marks = pc.if_else(is_plain, pc.ascii_ltrim(whole, string.ascii_letters), "")
-    parts = pa.concat_arrays([pc.if_else(is_plain, pc.ascii_lower(stems), whole), marks]).dictionary_encode()
+    marks = pc.utf8_ltrim(whole, _PLAIN_LETTERS)
+    is_plain = pc.equal(pc.ascii_rtrim(marks, _CLOSING_MARKS), "")
+    stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(whole, _CLOSING_MARKS)), whole)
+    parts = pa.concat_arrays([stems, pc.if_else(is_plain, marks, "")]).dictionary_encode()
     part_ids = _recall(tokenizer, parts.dictionary, memory).take(parts.indices)
     word_ids = pc.binary_join_element_wise(part_ids[: len(whole)], part_ids[len(whole) :], nothing)
     return pc.binary_join(pa.LargeListArray.from_arrays(words.bounds, word_ids.take(words.ids)), nothing)
@@ -105,20 +109,25 @@ def _empty_memory() -> dict[str, pa.Array]:
 
 def _recall(tokenizer: Tokenizer, words: pa.Array, memory: dict[str, pa.Array]) -> pa.Array:
     """The ids of distinct words. Those that ``memory`` lacks are encoded, and added to it while it has room."""
-    in_use = pc.is_in(memory["words"], words)
-    known = memory["words"].filter(in_use)
-    new = words.filter(pc.invert(pc.is_in(words, known)))
-    # Plain letters are in lower case by now and need no splitting, so they go straight to the tokenizer's model.
-    plain, other = new.filter(pc.ascii_is_alpha(new)), new.filter(pc.invert(pc.ascii_is_alpha(new)))
-    tokenized = map(tokenizer.model.tokenize, plain.to_numpy(zero_copy_only=False))
-    added = {
-        "words": [plain, other],
-        "ids": [_as_binary([token.id for token in tokens] for tokens in tokenized), _encode(tokenizer, other)],
-    }
-    ids = pa.concat_arrays([memory["ids"].filter(in_use), *added["ids"]])
-    if len(memory["words"]) + len(new) <= MAX_REMEMBERED_WORDS:
-        memory.update({name: pa.concat_arrays([memory[name], *more]) for name, more in added.items()})
-    return ids.take(pc.index_in(words, pa.concat_arrays([known, plain, other])))
+    among_words = pc.index_in(memory["words"], words)
+    places = np.full(len(words), -1)
+    places[among_words.drop_null()] = pc.indices_nonzero(among_words.is_valid())
+    unknown = np.flatnonzero(places < 0)
+    new = words.take(unknown)
+    is_stem = np.asarray(pc.and_(pc.equal(pc.utf8_ltrim(new, _PLAIN_LETTERS), ""), pc.not_equal(new, "")))
+    stems, others = new.filter(is_stem), new.filter(~is_stem)
+    places[np.append(unknown[is_stem], unknown[~is_stem])] = len(memory["words"]) + np.arange(len(new))
+    ids = pa.concat_arrays([memory["ids"], _encode_stems(tokenizer, stems), _encode(tokenizer, others)])
+    if len(ids) <= MAX_REMEMBERED_WORDS:
+        memory.update(words=pa.concat_arrays([memory["words"], stems, others]), ids=ids)
+    return ids.take(places)
+
+
+def _encode_stems(tokenizer: Tokenizer, stems: pa.Array) -> pa.Array:
+    """Plain letters in lower case need no normalizing or splitting, so they go straight to the tokenizer's model."""
+    spelling = {ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0] for letter in _PLAIN_LETTERS}
+    spelled = (stem if stem.isascii() else stem.translate(spelling) for stem in stems.to_numpy(zero_copy_only=False))
+    return _as_binary([token.id for token in tokens] for tokens in map(tokenizer.model.tokenize, spelled))
 
 
 def _pieces(doc_ids: list[int | None], encoded: list[bytes], max_tokens: int) -> pa.RecordBatch:
