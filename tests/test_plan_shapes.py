@@ -83,7 +83,7 @@ def all_plans_of(spark, odd_market, explained, monkeypatch):
         monkeypatch.setattr(type(spark.range(0)), "checkpoint", recording)
         with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
             result = explained(all_plans()[name](spark, odd_market))
-        return "\n".join([*plans[1:], result])
+        return "\n".join([*plans, result])
 
     return run
 

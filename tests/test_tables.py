@@ -6,13 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import at, frame, ms, report_files, tick, tick_frame
+from tests.building import at, frame, line_frame, ms, report_files, tick, tick_frame
 from tests.comparing import assert_rows, rows_of
 from tickloom.batch.archive import compact_tick_archive
 from tickloom.batch.backfill import backfill, store_and_pair_moves
 from tickloom.batch.closing import publish_daily_prices
 from tickloom.batch.merges import PriceTotals, PublishedAverages, TickHistory, TickVersions
-from tickloom.batch.reports import export_tick_lines
+from tickloom.batch.reports import export_tick_lines, quarantine_bad_input
 from tickloom.operators import revisions
 from tickloom.operators.analyses import moving_average, rsi
 from tickloom.session import SHUFFLE_PARTITIONS_SETTING, core_count, scoped_settings
@@ -57,6 +57,11 @@ def test_a_rerun_date_without_results_is_left_empty_and_other_files_are_untouche
     assert [path.name for path in tmp_path.glob("_superseded/*/*")] == ["trade_date=2024-01-01"]
 
 
+def test_the_quarantine_of_a_mended_day_is_emptied(spark, tmp_path):
+    assert quarantine_bad_input(line_frame(spark, ["a made-up error page"]), str(tmp_path)).count() == 1
+    assert quarantine_bad_input(line_frame(spark, ["[]"]), str(tmp_path)).isEmpty()
+
+
 def test_a_second_export_replaces_the_first_and_leaves_other_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     for symbol in ("OLD", "NEW"):

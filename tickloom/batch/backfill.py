@@ -6,10 +6,9 @@ from collections.abc import Callable, Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom import files
 from tickloom.functions.clock import DAY_MS, TEN_MINUTES, Windows, sliding_window, utc_date, window_date
 from tickloom.operators import totals
-from tickloom.sinks.partitions import write_by_date
+from tickloom.sinks.partitions import dates_redone, write_by_date
 
 
 def backfill(
@@ -46,10 +45,8 @@ def store_and_pair_moves(ticks: DataFrame, folder: str, windows: Windows = TEN_M
 
 
 def _dates_redone(ticks: DataFrame, path: str, windows: Windows) -> list[datetime.date]:
-    """If something is stored already, the dates on which a window of any tick starts, however faulty the tick."""
-    if not files.exists(ticks.sparkSession, path):
-        return []
-    return ticks.select(sliding_window("ts", windows)).agg(F.collect_set(utc_date("window.start"))).first()[0]
+    """A date is redone if a window of any tick starts on it, however faulty the tick."""
+    return dates_redone(ticks.select(sliding_window("ts", windows)), utc_date("window.start"), path)
 
 
 def _after_midnight(date: datetime.date, millis: int) -> Column:

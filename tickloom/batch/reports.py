@@ -7,7 +7,7 @@ from tickloom.catalog import find_analysis
 from tickloom.functions.clock import TEN_MINUTES, Windows, utc_date
 from tickloom.functions.text import tick_line
 from tickloom.operators.quotes import FAIL, faulty_lines
-from tickloom.sinks.partitions import write_anew, write_by_date
+from tickloom.sinks.partitions import dates_redone, write_anew, write_by_date
 from tickloom.sinks.reports import withdraw_other_reports
 from tickloom.sources.feed import TEXT, naming_lines, read_feed
 from tickloom.workspace import cached
@@ -36,7 +36,9 @@ def replay_feed_folder(
 
 def quarantine_bad_input(lines: DataFrame, path: str) -> DataFrame:
     """Store each line that cannot be loaded whole, with its raw text and its ``faults``, and return the table."""
-    return write_by_date(faulty_lines(lines).withColumn("arrival_date", utc_date("arrived_at")), path, "arrival_date")
+    date = utc_date("arrived_at")
+    faulty = faulty_lines(lines).withColumn("arrival_date", date)
+    return write_by_date(faulty, path, "arrival_date", redone=dates_redone(lines, date, path))
 
 
 def export_tick_lines(ticks: DataFrame, folder: str) -> DataFrame:

@@ -142,15 +142,19 @@ def _stream(arguments: argparse.Namespace) -> None:
     for name, table in SIDE_TABLES.items():
         if name in arguments:
             options[name] = table.load(spark, getattr(arguments, name))
-    if arguments.table is not FEED_LINES:
-        rows = arguments.table.load(spark, arguments.input, streaming=True)
+    if "on_error" in arguments:
+        options["on_error"] = arguments.on_error
+    if arguments.table is not FEED_LINES or arguments.layout != TEXT:
+        # Parquet files need not be dated in the order of their rows, so only jobs that ignore order take them in parts.
+        any_order = inspect.getmodule(arguments.start) in (boards, ingest)
+        rows = arguments.table.load(spark, arguments.input, True, arguments.batch_bytes if any_order else None)
         arguments.start(rows, arguments.output, _run_of(arguments), **options).wait()
         return
     for run in _runs_of(arguments):
         reading = {"streaming": True, "numbered": arguments.start in NUMBERING_JOBS, "batch_bytes": run.batch_bytes}
         lines = read_feed(spark, arguments.input, arguments.layout, **reading)
         with naming_lines(spark, arguments.input):
-            arguments.start(lines, arguments.output, run, on_error=arguments.on_error, **options).wait()
+            arguments.start(lines, arguments.output, run, **options).wait()
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -199,7 +203,7 @@ def _run_options(parser: argparse.ArgumentParser) -> None:
     _seconds_option(parser, "--poll", LIVE.poll_seconds, "time between looks for new input")
     _seconds_option(parser, "--wait", LIVE.wait_seconds, "time that a window waits for late input")
     parser.add_argument("--wall-clock", action="store_true", help="also close windows as real time passes")
-    backlog = "how much of a backlog of text files to take at once (default: %(default)s)"
+    backlog = "how much of a backlog to take at once (default: %(default)s)"
     parser.add_argument("--batch-bytes", type=int, default=LIVE.max_batch_bytes, metavar="BYTES", help=backlog)
 
 

@@ -6,14 +6,15 @@ all day or because of one burst. The sample decides only how the work is divided
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.session import TASKS_PER_CORE, core_count
-from tickloom.workspace import materialize
+from tickloom.workspace import cached
 
 SEGMENT_ROWS_SETTING = "spark.tickloom.segmentRows"
 MIN_SEGMENT_ROWS = 50_000
@@ -23,29 +24,30 @@ MAX_CUTS = 500_000
 SAMPLES_PER_SEGMENT = 32
 
 _TOLERATED_SAMPLED_COPIES = 4
+# Spark adds the number of a partition to a seed, so seeds for independent samples must be far apart.
+_UNRELATED_SEED = 2**40
 
 
 @dataclass(frozen=True)
 class Cuts:
     """Where to cut. ``table`` has the keys of each long series and the sorted array ``cuts`` of its cut rows.
 
-    ``most`` is the length of the longest array. ``tasks`` is about how many segments' worth of rows there are.
-    ``crowding`` has the rows whose copies could fill a task, of which there are ``crowding_count``.
+    ``most`` is the length of the longest array, and ``tasks`` about how many segments' worth of rows there are.
+    ``crowding`` has the rows whose copies could fill a task. If it has more than ``MAX_CUTS``, it is incomplete.
     """
 
     table: DataFrame | None = None
     most: int = 0
     tasks: int = 0
-    crowding: DataFrame | None = None
-    crowding_count: int = 0
+    crowding: pa.Table | None = None
 
     def thin_out(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Keep just one of the copies of each crowding row. That needs no shuffle unless there are very many such."""
-        if not self.crowding_count:
+        if self.crowding is None:
             return rows
-        if self.crowding_count > MAX_CUTS:
+        if len(self.crowding) > MAX_CUTS:
             return rows.distinct()
-        once = rows.sparkSession.createDataFrame(self.crowding.toArrow())
+        once = rows.sparkSession.createDataFrame(self.crowding)
         return rows.join(F.broadcast(once), list(key), "left_anti").unionByName(once)
 
 
@@ -66,26 +68,29 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_ro
     shortest = segment_rows(spark, 0)
     stride = max(min(SAMPLES_PER_SEGMENT, shortest), min_rows)
     density = min(1.0, stride / shortest)
-    sample = materialize(rows.sample(fraction=density, seed=0))
-    row_count = round(sample.count() / density)
-    if row_count <= (size := segment_rows(spark, row_count)):
-        return Cuts()
+    with cached(rows.sample(fraction=density, seed=0)) as sample:
+        row_count = round(sample.count() / density)
+        if row_count <= (size := segment_rows(spark, row_count)):
+            return Cuts()
+        thinned = sample.sample(fraction=min(1.0, stride / size / density), seed=_UNRELATED_SEED)
+        return replace(_every_nth(thinned, keys, order, stride), tasks=row_count // size)
 
-    values = [name for name in rows.columns if name not in (*keys, *order)]
+
+def _every_nth(sample: DataFrame, keys: Sequence[str], order: Sequence[str], stride: int) -> Cuts:
+    values = [name for name in sample.columns if name not in (*keys, *order)]
     cut = F.when(F.col("number") % stride == 0, F.struct(*order, *values))
-    thinned = sample.sample(fraction=min(1.0, stride / size / density), seed=1_000_000_007)
-    distinct = thinned.groupBy(*rows.columns).agg((F.count("*") > _TOLERATED_SAMPLED_COPIES).alias("is_crowding"))
+    distinct = sample.groupBy(*sample.columns).agg((F.count("*") > _TOLERATED_SAMPLED_COPIES).alias("is_crowding"))
     found = (
         distinct.withColumn("number", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(cut)).alias("cuts"), F.count_if("is_crowding").alias("crowding_count"))
-        .where((F.size("cuts") > 0) | (F.col("crowding_count") > 0))
+        .agg(F.sort_array(F.collect_list(cut)).alias("cuts"), F.bool_or("is_crowding").alias("is_crowded"))
+        .where((F.size("cuts") > 0) | F.col("is_crowded"))
         .toArrow()
     )
     most = pc.max(pc.list_value_length(found["cuts"])).as_py() or 0
-    table = spark.createDataFrame(found.drop_columns("crowding_count")) if most else None
-    crowding = distinct.where("is_crowding").drop("is_crowding")
-    return Cuts(table, most, row_count // size, crowding, pc.sum(found["crowding_count"]).as_py() or 0)
+    table = sample.sparkSession.createDataFrame(found.drop_columns("is_crowded")) if most else None
+    crowding = distinct.where("is_crowding").drop("is_crowding").limit(MAX_CUTS + 1)
+    return Cuts(table, most, crowding=crowding.toArrow() if pc.any(found["is_crowded"]).as_py() else None)
 
 
 def assign_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Cuts) -> DataFrame:

@@ -15,6 +15,7 @@ _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": False,
     "spark.ui.showConsoleProgress": False,
+    "spark.cleaner.referenceTracking.cleanCheckpoints": True,
     # Recording the Python line behind every column expression slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": False,
 }

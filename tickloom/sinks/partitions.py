@@ -8,7 +8,7 @@ import datetime
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import files
@@ -61,6 +61,11 @@ def write_by_date(
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def dates_redone(inputs: DataFrame, date: Column, path: str) -> list[datetime.date]:
+    """The dates of a job's input, if it has stored anything at ``path`` before. A first run is spared the scan."""
+    return inputs.agg(F.collect_set(date)).first()[0] if files.exists(inputs.sparkSession, path) else []
+
+
 def supersede(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
     """Take those of ``names`` that are in ``folder`` out of its results, and keep them under ``_superseded``."""
     kept = f"{folder}/{SUPERSEDED}/{uuid.uuid4().hex[:12]}"

@@ -43,9 +43,11 @@ class Table:
         """The table as it is in a data folder."""
         return self.load(spark, self.path(data_dir))
 
-    def load(self, spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    def load(
+        self, spark: SparkSession, path: str, streaming: bool = False, batch_bytes: int | None = None
+    ) -> DataFrame:
         """The rows stored at ``path``, or with ``streaming`` also those of files that appear there later."""
-        reader = file_stream(spark) if streaming else spark.read
+        reader = file_stream(spark, batch_bytes) if streaming else spark.read
         can_grow = streaming and not files.is_file(spark, path)
         source = _as_pattern(path) if streaming and not can_grow else path
         rows = reader.schema(self.schema).option("recursiveFileLookup", True).parquet(source)
