@@ -146,7 +146,7 @@ def _broken_rule(line: Column, words: Column, count: Callable[[str], Column], ru
     """The first rule that a line breaks, or null. A line that is cut off after a whole sentence still is prose."""
     is_short = words <= rules.max_notice_words
     is_menu = count(MENU_SEPARATOR) >= F.greatest(F.lit(2), words / 5)
-    is_label = is_short & line.rlike(f"(?i)^\\W*+{_any_of(rules.navigation_labels)}\\W*+$")
+    is_label = is_short & line.rlike(f"(?i)^\\PL*+{_any_of(rules.navigation_labels)}\\PL*+$")
     is_notice = is_short & line.rlike(f"(?i)\\b{_any_of(rules.boilerplate_phrases)}\\b")
     is_cluttered = 100 * count(SYMBOL).cast("long") > rules.max_symbol_percent * F.length(line).cast("long")
     is_shouted = count(REPEATED_MARKS) >= F.greatest(F.lit(2), words / 4)
