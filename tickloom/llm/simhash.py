@@ -20,18 +20,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.expressions import document_key, indices, let
-from tickloom.llm.word_arrays import run_heads, utf8_texts
+from tickloom.llm.word_arrays import run_heads, text_slices, utf8_texts
 from tickloom.operators.components import connected_components
 from tickloom.operators.lanes import find_lanes
 from tickloom.session import uneven_task_count
-from tickloom.workspace import materialize
+from tickloom.workspace import broadcast_if_few, materialize
 
 BITS = 64
 HASH_SEED = 42
 
 _SHINGLES_PER_VOTE = 2**16
 _POINTS_PER_BATCH = 200_000
-_MAX_BROADCAST_CELLS = 200_000
+_MAX_BROADCAST_ROWS = 200_000
 _LEVELS_BY_COUNTS = 3
 _CELL = ("axes", "cell")
 
@@ -90,7 +90,8 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     """
 
     def of_batch(texts: pa.Array) -> pa.Array:
-        return pa.array([_simhash(text.lower().split(), shingle_words) for text in utf8_texts(texts)], pa.int64())
+        encoded = (text for rows in text_slices(texts) for text in utf8_texts(texts[rows]))
+        return pa.array([_simhash(text.lower().split(), shingle_words) for text in encoded], pa.int64())
 
     return F.arrow_udf(of_batch, "long")(text)
 
@@ -145,7 +146,7 @@ def fingerprint_links(fingerprints: DataFrame, grid: Grid = Grid()) -> DataFrame
             settled.append(points)
             break
         lanes, crowded = find_lanes(points, _CELL, total), sizes.where(is_crowded)
-        crowded = F.broadcast(crowded) if crowded_cells <= _MAX_BROADCAST_CELLS else crowded
+        crowded = F.broadcast(crowded) if crowded_cells <= _MAX_BROADCAST_ROWS else crowded
         settled.append(lanes.join(points, crowded, "fingerprint", how="left_anti"))
         points = lanes.join(points, crowded, "fingerprint", how="left_semi")
 
@@ -163,8 +164,10 @@ def _grouped(documents: DataFrame, shingle_words: int, grid: Grid) -> DataFrame:
     roots = connected_components(fingerprint_links(distinct, grid)).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
-    first_ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = find_lanes(rooted, ["root"]).join(rooted, first_ids, "fingerprint")
+    by_root = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("members"))
+    linked = broadcast_if_few(by_root.where("members > 1").drop("members"), _MAX_BROADCAST_ROWS)
+    groups = find_lanes(rooted, ["root"]).join(rooted, linked, "fingerprint", how="left")
+    groups = groups.withColumn("component_id", F.coalesce("component_id", "first_id"))
     return find_lanes(marked, ["fingerprint"]).join(marked, groups, "document")
 
 
