@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.building import at, tick, tick_frame
 from tickloom.catalog import ANALYSES
 from tickloom.functions.clock import TEN_MINUTES
 from tickloom.operators.quotes import DROP, faulty_lines
 from tickloom.operators.segments import SEGMENT_ROWS_SETTING
 from tickloom.operators.series import cut_series
+from tickloom.operators.ticks import earliest, latest
 from tickloom.plans import all_plans
 from tickloom.session import scoped_settings
 from tickloom.sources.tables import FEED_LINES, TICKS
@@ -94,3 +96,10 @@ def test_cut_series_are_read_shuffled_and_smoothed_once(short_segments, all_plan
     shuffles_of_ticks = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[.*\btick_id#", plans, re.MULTILINE)
     assert len(shuffles_of_ticks) == 1 == len(re.findall(r"^\(\d+\) Scan parquet", plans, re.MULTILINE))
     assert nodes(plans).count("FlatMapGroupsInArrow") == (name in RECURRENCES)
+
+
+def test_first_and_last_ticks_are_found_without_sorting(spark, odd_market, explained):
+    assert "Sort" not in explained(all_plans()["candles"](spark, odd_market))
+    ids = [-(2**63), 2**63 - 1]
+    ticks = tick_frame(spark, [tick(n, "A", at(microseconds=late), late + n / 2**65) for n in ids for late in (0, 1)])
+    assert ticks.agg(earliest("close"), latest("close")).first() == (-0.25, 1.25)

@@ -34,14 +34,19 @@ def each_once(ticks: DataFrame) -> DataFrame:
     return ticks.dropDuplicates(["tick_id", "symbol"])
 
 
+def tick_order() -> Column:
+    """One number that sorts like ``ts``, then ``tick_id``. Unlike a struct, it lets Spark aggregate without sorting."""
+    return F.expr(f"CAST(unix_micros(ts) AS DECIMAL(18)) * {2**64}BD + tick_id")
+
+
 def earliest(column: str) -> Column:
     """Aggregate: ``column`` of a group's first tick by ``ts``, then ``tick_id``."""
-    return F.min_by(column, F.struct(*TICK_ORDER))
+    return F.min_by(column, tick_order())
 
 
 def latest(column: str) -> Column:
     """Aggregate: ``column`` of a group's last tick by ``ts``, then ``tick_id``."""
-    return F.max_by(column, F.struct(*TICK_ORDER))
+    return F.max_by(column, tick_order())
 
 
 def select_measure(ticks: DataFrame, *measures: str) -> DataFrame:
