@@ -76,9 +76,9 @@ def test_common_words_mixed_contexts_and_copies_make_no_patterns(spark):
 
 
 def test_a_secret_that_is_too_regular_to_be_a_seed_is_found_by_its_context(spark):
-    secrets = [f"{n}abcdefghijklmnopq" for n in range(4)] + ["1111aaaa1111aaaa"]
+    secrets = [f"{n}abcdefghijklmnopq" for n in range(5)] + ["1111aaaa1111aaaa"]
     found = found_values(spark, [*(f'token = "{secret}"' for secret in secrets), 'key = "name_of_a_quirky_setting"'])
-    assert {value: span.found_by for value, span in found.items()} == dict(zip(secrets, ["rule"] * 4 + ["token _"]))
+    assert {value: span.found_by for value, span in found.items()} == dict(zip(secrets, ["rule"] * 5 + ["token _"]))
 
 
 def test_given_seeds_teach_the_shape_of_their_kind(spark):
