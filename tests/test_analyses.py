@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tests.building import at, ms, tick, tick_frame, write_table
 from tests.comparing import assert_rows
 from tickloom.catalog import find_analysis
+from tickloom.functions.clock import TEN_MINUTES
 from tickloom.operators import analyses, ranking, totals
 from tickloom.sources.tables import TICKS
-from tickloom.streaming.run import Mode, Run, append_stream
+from tickloom.streaming.run import Clock, Mode, Run, append_windows
 
 MOVES = {
     "MIX": [3, -1, -1],
@@ -67,9 +68,9 @@ def test_floating_point_noise_neither_breaks_a_tie_nor_makes_a_profit(spark):
 
 def test_an_analysis_gives_the_same_on_a_stream(spark, tmp_path):
     write_table(tmp_path / "in", TICKS, moving_bars())
-    run = Run(Mode.FINISH)
-    stream = run.clocked(TICKS.load(spark, str(tmp_path / "in"), streaming=True), "ts")
-    job = append_stream(analyses.max_profit(stream), str(tmp_path / "out"), run)
+    stream = TICKS.load(spark, str(tmp_path / "in"), streaming=True)
+    clock = Clock.of_windows(Run(Mode.FINISH), stream, "ts", TEN_MINUTES)
+    job = append_windows(analyses.max_profit(clock.timed()), clock, str(tmp_path / "out"))
     assert_rows(job.wait().read(), analyses.max_profit(tick_frame(spark, moving_bars())))
 
 
