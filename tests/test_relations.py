@@ -13,6 +13,7 @@ from tickloom.operators import correlation
 from tickloom.operators.components import connected_components
 from tickloom.operators.factor import market_factor_loadings
 from tickloom.operators.first_passage import first_at_least
+from tickloom.operators.lanes import find_lanes
 from tickloom.operators.returns import slot_returns
 from tickloom.operators.watchlists import entry_blocks
 from tickloom.plans import research, research_sql
@@ -52,6 +53,21 @@ def test_components_of_long_chains_stars_and_loops(spark):
     assert_rows(found, [(node, min(group)) for group in (chain, star, ring) for node in group if node != min(group)])
 
 
+def test_hubs_that_are_dealt_over_lanes_keep_all_their_links(spark, short_segments):
+    stars = {0: range(1, 60), 150: range(100, 200), 299: range(240, 299)}
+    edges = [*((hub, leaf) for hub, leaves in stars.items() for leaf in leaves), (199, 298)]
+    found = connected_components(spark.createDataFrame(pa.table(list(zip(*edges)), ["one", "other"])))
+    joined = [*range(101, 200), *range(240, 300)]
+    assert_rows(found, [*((node, 0) for node in stars[0]), *((node, 100) for node in joined)])
+
+
+def test_equal_rows_are_dealt_by_their_partition_and_each_finds_its_partner_once(spark):
+    rows = spark.range(3000, numPartitions=20).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    lanes = find_lanes(rows, ["key"], lane_rows=50)
+    assert lanes.deal(rows).groupBy("key", "lane").count().agg(F.max("count")).first()[0] <= 250
+    assert_rows(lanes.join(rows, rows.distinct()), [tuple(row) for row in rows.collect()])
+
+
 def test_results_do_not_depend_on_the_tiling(spark, odd_market, monkeypatch):
     monkeypatch.setattr(correlation, "MAX_BLOCK_SYMBOLS", 1)
     monkeypatch.setattr(correlation, "SLICE_SLOTS", 7)

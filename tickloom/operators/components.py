@@ -3,19 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.lanes import Lanes, find_lanes
 from tickloom.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From two columns of linked nodes, each ``node`` with its ``root``, the smallest node that it can reach.
 
-    Roots get no row of their own. The number of steps grows with the logarithm of the graph's size.
+    Roots get no row of their own. The number of steps grows with the logarithm of the graph's size. The links of a
+    hub are dealt over several tasks.
     """
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     links = materialize(links.where(F.col("node") != F.col("root")).distinct())
     while not _forms_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        # A large star step gives no node more roots than it had links, so the same lanes serve both steps.
+        hubs = find_lanes(links.unionByName(_reversed(links)), ["node"])
+        links = materialize(_small_star(_large_star(links, hubs), hubs))
     return links
 
 
@@ -27,16 +31,16 @@ def _lowest_roots(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hubs: Lanes) -> DataFrame:
     """Link every node's larger neighbours to the smallest node in its neighbourhood."""
-    upward = _reversed(links).join(_lowest_roots(links), "node", "left")
+    upward = hubs.join(_reversed(links), _lowest_roots(links), "root", how="left")
     return upward.select(F.col("root").alias("node"), F.coalesce("lowest", "node").alias("root")).distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hubs: Lanes) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    downward = links.join(_lowest_roots(links), "node")
+    downward = hubs.join(links, _lowest_roots(links), "root")
     return downward.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
 

@@ -1,13 +1,14 @@
 """Salting only the keys that need it, for joins in which one key may hold a large share of one side's rows."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.segments import SAMPLES_PER_SEGMENT, segment_rows
+from tickloom.operators.segments import MAX_CUTS, SAMPLES_PER_SEGMENT, segment_rows
+from tickloom.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -15,13 +16,18 @@ class Lanes:
     """``crowded`` gives some keys, told by their hash so that null is one too, more than one lane."""
 
     keys: Sequence[str]
-    crowded: pa.Table | None = None
+    crowded: DataFrame | None = None
 
     def deal(self, rows: DataFrame, *by: str) -> DataFrame:
-        """Put each row in one ``lane`` of its key, chosen by the columns ``by``."""
+        """Put each row in one ``lane`` of its key, chosen by the columns ``by``.
+
+        Without any, the partition that a row comes from decides. That parts even equal rows, and a task that is run
+        again deals them as before, in whatever order it gets them.
+        """
         if self.crowded is None:
             return rows.withColumn("lane", F.lit(0))
-        return self._with_lanes(rows).withColumn("lane", F.pmod(F.hash(*by), "lanes")).drop("lanes")
+        salt = F.hash(*by) if by else F.xxhash64(F.spark_partition_id())
+        return self._with_lanes(rows).withColumn("lane", F.pmod(salt, "lanes").cast("int")).drop("lanes")
 
     def copy(self, rows: DataFrame) -> DataFrame:
         """Put each row in every ``lane`` of its key."""
@@ -37,26 +43,29 @@ class Lanes:
         return self.deal(rows, *by).join(self.copy(partners), [*self.keys, "lane"], how).drop("lane")
 
     def _with_lanes(self, rows: DataFrame) -> DataFrame:
-        crowded = F.broadcast(rows.sparkSession.createDataFrame(self.crowded))
-        matched = rows.join(crowded, F.xxhash64(*self.keys) == F.col("key_hash"), "left")
+        matched = rows.join(F.broadcast(self.crowded), F.xxhash64(*self.keys) == F.col("key_hash"), "left")
         return matched.drop("key_hash").fillna({"lanes": 1})
 
 
-def find_lanes(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> Lanes:
+def find_lanes(
+    rows: DataFrame, keys: Sequence[str], row_count: int | None = None, lane_rows: int | None = None
+) -> Lanes:
     """Give a key one lane for each segment's worth of ``rows`` that a sample shows it to have.
 
-    There can be no more crowded keys than cuts of a series, so their table is just as safe to broadcast.
+    ``lane_rows`` asks for shorter lanes, as wide rows need. Either way there can be no more crowded keys than cuts of a
+    series, so their table is just as safe to broadcast.
     """
     row_count = rows.count() if row_count is None else row_count
     size = segment_rows(rows.sparkSession, row_count)
+    if lane_rows:
+        size = min(size, max(lane_rows, math.ceil(row_count / MAX_CUTS)))
     if row_count <= size:
         return Lanes(keys)
     samples_per_lane = min(SAMPLES_PER_SEGMENT, size)
-    crowded = (
+    crowded = materialize(
         rows.sample(fraction=samples_per_lane / size, seed=0)
         .groupBy(F.xxhash64(*keys).alias("key_hash"))
         .agg(F.ceil(F.count("*") / samples_per_lane).cast("int").alias("lanes"))
         .where(F.col("lanes") > 1)
-        .toArrow()
     )
-    return Lanes(keys, crowded if len(crowded) else None)
+    return Lanes(keys, None if crowded.isEmpty() else crowded)
