@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tickloom.llm import pii_rules
 from tickloom.llm.expressions import document_key, with_text
 from tickloom.llm.phrase_counts import count_phrases
+from tickloom.llm.skew import document_lanes
 from tickloom.operators.lanes import find_lanes
 from tickloom.workspace import materialize
 
@@ -112,9 +113,9 @@ def _with_spans(rows: DataFrame, documents: DataFrame, seeds: DataFrame | None,
 
     by_rule = _fully_trusted(mentions.where("kind IS NOT NULL"), "rule")
     candidates = mentions.where("kind IS NULL").drop("kind")
-    by_value = find_lanes(candidates, ["value"]).join(candidates, known, "document", "start")
+    by_value = find_lanes(candidates, ["value"]).join(candidates, known)
     spans = by_rule.unionByName(by_value).groupBy("document").agg(_ordered_spans().alias("spans"))
-    return rows.join(spans, "document", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    return document_lanes(documents).join(rows, spans, how="left").withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def _ordered_spans() -> Column:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.expressions import document_key, indices, let
+from tickloom.llm.skew import document_lanes
 from tickloom.llm.word_arrays import run_heads, text_slices, utf8_texts
 from tickloom.operators.components import connected_components
 from tickloom.operators.lanes import find_lanes
@@ -119,10 +120,11 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, grid: Gri
     keepers = counted.groupBy("root").agg(F.min(F.struct("document", "copies")).alias("keeper"))
     keepers = materialize(keepers.select("keeper.*"))
     rows = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
-    kept, tied = rows.join(keepers.where("copies = 1"), "document", "left_semi"), keepers.where("copies > 1")
+    lanes = document_lanes(documents)
+    kept, tied = lanes.join(rows, keepers.where("copies = 1"), how="left_semi"), keepers.where("copies > 1")
     if not tied.isEmpty():
         one_row = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
-        kept = kept.unionByName(rows.join(tied, "document", "left_semi").groupBy("document").agg(one_row))
+        kept = kept.unionByName(lanes.join(rows, tied, how="left_semi").groupBy("document").agg(one_row))
     return kept.select("row.*")
 
 
@@ -168,7 +170,7 @@ def _grouped(documents: DataFrame, shingle_words: int, grid: Grid) -> DataFrame:
     linked = broadcast_if_few(by_root.where("members > 1").drop("members"), _MAX_BROADCAST_ROWS)
     groups = find_lanes(rooted, ["root"]).join(rooted, linked, "fingerprint", how="left")
     groups = groups.withColumn("component_id", F.coalesce("component_id", "first_id"))
-    return find_lanes(marked, ["fingerprint"]).join(marked, groups, "document")
+    return find_lanes(marked, ["fingerprint"]).join(marked, groups)
 
 
 def _simhash(words: list[bytes], shingle_words: int) -> int:
