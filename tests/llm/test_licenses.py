@@ -55,6 +55,19 @@ def test_odd_templates_and_a_match_exactly_at_the_limit_without_broadcasts(spark
     assert in_any_order(found.collect()) == [(0, "A", "nine", 0.8, 0, 8), (2, None, None, 1.0, 1, 2)]
 
 
+@pytest.mark.parametrize("filter_rows", [licenses.FILTER_ROWS, 1], ids=["sparse filter", "full filter"])
+def test_joins_in_lanes_lose_no_match_of_a_common_notice_or_a_repeated_row(
+    spark, monkeypatch, short_segments, filter_rows
+):
+    monkeypatch.setattr(licenses, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(licenses, "FILTER_ROWS", filter_rows)
+    common = [f"{prose(number, 9)} All rights reserved" for number in range(40)]
+    rows = [*enumerate([*planted_notices(), *common, *ODD_TEXTS]), *[(None, "CC BY 4.0")] * 60]
+    found = scan_licenses(documents(spark, rows), common_templates(spark))
+    assert in_any_order(found.collect()) == in_any_order(brute_force(rows))
+    assert is_built_in(found)
+
+
 def test_empty_tables_match_nothing(spark):
     assert scan_licenses(documents(spark, []), common_templates(spark)).isEmpty()
     assert scan_licenses(documents(spark, ["All rights reserved"]), common_templates(spark).limit(0)).isEmpty()

@@ -4,6 +4,9 @@ Texts are covered by windows that overlap enough for every shingle to lie whole
 template's shingle are compared as sets of short word grams. If the window holds the shingle, their Jaccard similarity
 is at least ``grams of the shingle / grams of a window``. That floor is known before any document is read, so the
 number of bands can be set to guarantee the recall. Only built-in expressions and joins are used.
+
+A band collides only if the gram behind its MinHash is one that a template has too. A bit filter of the templates'
+grams therefore spares most bands from being computed or joined, and what is retrieved stays the same.
 """
 
 import math
@@ -14,11 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.expressions import document_key, indices, let, with_fields, words_of
+from tickloom.llm.skew import document_lanes, text_lanes
+from tickloom.operators.lanes import find_lanes
 from tickloom.workspace import materialize
 
 MAX_GRAM_WORDS = 3
-# Tables of narrow rows are broadcast up to this size, and shuffled beyond it.
+# Tables of narrow rows are broadcast up to this size, and joined in lanes beyond it.
 MAX_BROADCAST_ROWS = 500_000
+# The filter has at most this many rows of 64 bits, however many templates there are. A full one only costs time.
+FILTER_ROWS = 2**19
 
 
 @dataclass(frozen=True)
@@ -62,21 +69,33 @@ def scan_licenses(
     shingle_count = sum(size.shingles for size in sizes)
 
     texts = documents.select(document_key().alias("document"), "text")
-    index = _small(_template_bands(templates, banding, gram_words, bands), shingle_count * bands)
+    shingles = _template_shingles(templates)
+    windows = _windows(texts, materialize(_gram_filter(shingles, gram_words)), banding, gram_words)
+    index = _template_bands(shingles, banding, gram_words, bands)
     retrieved = materialize(
-        _window_bands(texts, banding, gram_words, bands)
-        .join(index, "band_hash")
+        _collisions(_window_bands(windows, banding, gram_words, bands), index, shingle_count * bands)
         .groupBy("document", "template_id", "n_shingles")
         .agg(F.size(F.collect_set("shingle_no")).alias("n_retrieved"))
         .where(F.col("n_retrieved") / F.col("n_shingles") >= min_containment)
         .select("document", "template_id")
     )
-    candidates = texts.join(_small(retrieved, retrieved.count()), "document")
-    return _verified(candidates.join(_small(templates, shingle_count), "template_id"), min_containment)
+    if retrieved.count() <= MAX_BROADCAST_ROWS:
+        candidates = texts.join(F.broadcast(retrieved), "document")
+    else:
+        candidates = document_lanes(documents).join(texts, retrieved)
+    if shingle_count <= MAX_BROADCAST_ROWS:
+        pairs = candidates.join(F.broadcast(templates), "template_id")
+    else:
+        candidates = materialize(candidates)
+        pairs = text_lanes(candidates, "template_id").join(candidates, templates)
+    return _verified(pairs, min_containment)
 
 
-def _small(rows: DataFrame, row_count: int) -> DataFrame:
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+def _collisions(window_bands: DataFrame, index: DataFrame, index_rows: int) -> DataFrame:
+    if index_rows <= MAX_BROADCAST_ROWS:
+        return window_bands.join(F.broadcast(index), "band_hash")
+    distinct = materialize(window_bands.distinct())
+    return find_lanes(distinct, ["band_hash"]).join(distinct, index, "document")
 
 
 def _words() -> Column:
@@ -107,35 +126,66 @@ def _gram_hash(start: Column, gram_words: int) -> Column:
     return F.xxhash64(*(F.get("words", start + step) for step in range(gram_words)))
 
 
-def _template_bands(templates: DataFrame, banding: Banding, gram_words: int, bands: int) -> DataFrame:
+def _template_shingles(templates: DataFrame) -> DataFrame:
+    words = F.posexplode(F.transform("shingles", lambda shingle: F.split(shingle, " ")))
+    return templates.select("template_id", F.size("shingles").alias("n_shingles"), words.alias("shingle_no", "words"))
+
+
+def _shingle_grams(gram_words: int) -> Column:
+    return F.transform(indices(F.size("words") - (gram_words - 1)), lambda start: _gram_hash(start, gram_words))
+
+
+def _template_bands(shingles: DataFrame, banding: Banding, gram_words: int, bands: int) -> DataFrame:
     def min_hash(seed: Column) -> Column:
-        starts = indices(F.size("words") - (gram_words - 1))
-        return F.array_min(F.transform(starts, lambda start: F.xxhash64(seed, _gram_hash(start, gram_words))))
+        return F.array_min(F.transform("grams", lambda gram: F.xxhash64(seed, gram)))
 
-    shingles = F.posexplode(F.transform("shingles", lambda shingle: F.split(shingle, " ")))
     return (
-        templates.select("template_id", F.size("shingles").alias("n_shingles"), shingles.alias("shingle_no", "words"))
+        shingles.withColumn("grams", _shingle_grams(gram_words))
         .withColumn("band", F.explode(indices(F.lit(bands))))
         .select("template_id", "n_shingles", "shingle_no", _band_hash(banding, min_hash))
     )
 
 
-def _window_bands(texts: DataFrame, banding: Banding, gram_words: int, bands: int) -> DataFrame:
-    """A row per window and band. Without lambdas these rows are just loop variables of the generated code."""
+def _filter_place(gram: Column) -> tuple[Column, Column]:
+    """The row of the filter that stands for a gram, and the gram's bit in that row."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), gram.bitwiseAND(63).cast("int"))
+    return F.pmod(F.shiftright(gram, 6), F.lit(FILTER_ROWS)), bit
+
+
+def _gram_filter(shingles: DataFrame, gram_words: int) -> DataFrame:
+    row, bit = _filter_place(F.col("gram"))
+    grams = shingles.select(F.explode(_shingle_grams(gram_words)).alias("gram"))
+    return grams.groupBy(row.alias("filter_row")).agg(F.bit_or(bit).alias("bits"))
+
+
+def _windows(texts: DataFrame, gram_filter: DataFrame, banding: Banding, gram_words: int) -> DataFrame:
+    """The windows that may share a gram with a template, with each ``gram_N`` and whether it is ``known_N`` there."""
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - gram_words, F.lit(0)), F.lit(banding.stride))
-    grams = {
-        f"gram_{place}": _gram_hash(F.col("start") + place, gram_words)
-        for place in range(banding.window_grams(gram_words))
-    }
+    places = range(banding.window_grams(gram_words))
+    windows = (
+        texts.select("document", _words().alias("words"))
+        .withColumn("start", F.explode(starts))
+        .select("document", *(_gram_hash(F.col("start") + at, gram_words).alias(f"gram_{at}") for at in places))
+    )
+    for at in places:
+        row, bit = _filter_place(F.col(f"gram_{at}"))
+        looked_up = windows.join(F.broadcast(gram_filter), row == F.col("filter_row"), "left")
+        windows = looked_up.withColumn(f"known_{at}", F.col("bits").bitwiseAND(bit) != 0).drop("filter_row", "bits")
+    return windows.where(F.greatest(F.lit(False), *(f"known_{at}" for at in places)))
+
+
+def _window_bands(windows: DataFrame, banding: Banding, gram_words: int, bands: int) -> DataFrame:
+    """A row per window and band that can collide. Without lambdas, rows are just loop variables of generated code."""
+    places = range(banding.window_grams(gram_words))
 
     def min_hash(seed: Column) -> Column:
-        return F.least(F.lit(None), *(F.xxhash64(seed, gram) for gram in grams))
+        return F.least(F.lit(None), *(F.xxhash64(seed, f"gram_{at}") for at in places))
 
+    first_seed = F.col("band") * banding.rows_per_band
+    known_hashes = (F.when(F.col(f"known_{at}"), F.xxhash64(first_seed, f"gram_{at}")) for at in places)
     return (
-        texts.select("document", _words().alias("words"))
-        .withColumn("start", F.explode(starts))
-        .withColumns(grams)
-        .select("document", *grams, F.explode(indices(F.lit(bands))).alias("band"))
+        windows.withColumn("band", F.explode(indices(F.lit(bands))))
+        .where(F.least(F.lit(None), *known_hashes) == min_hash(first_seed))
         .select("document", _band_hash(banding, min_hash))
     )
 
