@@ -7,6 +7,7 @@ import pytest
 
 from tests.building import frame
 from tests.llm.texts import is_built_in, with_clashing_columns
+from tickloom.llm import preferences
 from tickloom.llm.preferences import ChatTemplate, format_preferences
 from tickloom.llm.tables import CONVERSATIONS
 
@@ -69,6 +70,17 @@ def test_a_conversation_with_very_many_turns_of_one_number_is_split_without_loss
     assert all("".join(row[name] for row in parts) == whole[name] for name in ("prompt", "chosen", "rejected"))
 
 
+def test_long_pairs_give_the_same_parts_when_they_are_too_many_to_broadcast(spark, monkeypatch, short_segments):
+    long = [(1, number if number % 2 else None, "assistant", str(number)) for number in range(200)]
+    chosen = turns(spark, [*long, *[(2, 0, "user", "again")] * 100, (3, 0, "user", "short")]).repartition(5)
+    rejected = chosen.where("text != '101'")
+    by_broadcast = format_preferences(chosen, rejected, SHORT, turns_per_row=10).orderBy("conv_id", "part").collect()
+    monkeypatch.setattr(preferences, "MAX_BROADCAST_ROWS", 0)
+    in_lanes = format_preferences(chosen, rejected, SHORT, turns_per_row=10).orderBy("conv_id", "part")
+    assert in_lanes.collect() == by_broadcast and is_built_in(in_lanes)
+    assert sum((row.prompt + row.chosen).count("<s>") for row in by_broadcast) == 202
+
+
 def test_odd_rows_have_defined_results(spark):
     equal = [(1, 0, None, None), (1, 0, None, None), (1, None, "system", "s"), (1, -1, "assistant", "a</s><s>user")]
     chosen = turns(spark, [*equal, (2, 0, "assistant", "alone"), (None, 0, "user", "lost")])

@@ -5,9 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.workspace import store
+from tickloom.llm.skew import text_lanes
+from tickloom.workspace import materialize, store
 
 SIDES = ("chosen", "rejected")
+# Tables about long pairs are broadcast up to this size, and joined in lanes beyond it.
+MAX_BROADCAST_ROWS = 500_000
 
 _RANKS = 2**40
 
@@ -62,7 +65,7 @@ def format_preferences(
     code points with the end excluded. ``usable`` tells that both sides have such a span.
 
     A row holds about ``turns_per_row`` turns at most. A longer pair goes on in rows with higher ``part``, whose texts
-    join up to the whole, so no conversation has to fit in one task.
+    join up to the whole, so no conversation has to fit in one task. Only long pairs take those extra steps.
 
     Equal sides give empty completions, and a missing side counts as having no turns; neither is usable. Repeated rows
     count once. Turns that share a number are ordered by their hash, and a null number comes first. A null role is
@@ -70,11 +73,14 @@ def format_preferences(
     rows, texts are never cut, and other columns are ignored.
     """
     turns = _turns(chosen, "chosen", template).unionByName(_turns(rejected, "rejected", template))
-    long_pairs = turns.groupBy("conv_id").count().where(F.col("count") > len(SIDES) * turns_per_row)
+    is_long = F.col("count") > len(SIDES) * turns_per_row
+    long_pairs = materialize(turns.groupBy("conv_id").count().where(is_long).drop("count"))
     if long_pairs.isEmpty():
         pairs = _paired(turns.withColumn("part", F.lit(0)))
     else:
-        pairs = _chained(store(_paired(_in_parts(turns, long_pairs, turns_per_row)), "preference-pairs"))
+        short, long = (_looked_up(turns, long_pairs, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+        in_parts = _chained(store(_paired(_in_parts(long, turns_per_row)), "preference-pairs"))
+        pairs = _paired(short.withColumn("part", F.lit(0))).unionByName(in_parts)
 
     shared = F.col("shared")
     completions = {side: F.slice(side, shared + 1, F.size(side)) for side in SIDES}
@@ -106,14 +112,21 @@ def _paired(turns: DataFrame) -> DataFrame:
     return turns.groupBy("conv_id", "part").agg(*sides).withColumn("shared", first_difference.cast("int") - 1)
 
 
-def _in_parts(turns: DataFrame, long_pairs: DataFrame, turns_per_row: int) -> DataFrame:
+def _looked_up(turns: DataFrame, facts: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join turns with stored, narrow ``facts`` without bringing the turns of one key together."""
+    if facts.count() <= MAX_BROADCAST_ROWS:
+        return turns.join(F.broadcast(facts), keys, how)
+    return text_lanes(turns, *keys).join(turns, facts, how=how)
+
+
+def _in_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
     """Cut long pairs into stretches of turn numbers, and a stretch with many turns per number by number and rank."""
-    number, lanes = F.col("turn.number"), F.col("lanes")
-    stretch = F.when(F.col("count").isNotNull(), F.floor(number / turns_per_row))
-    turns = turns.join(long_pairs, "conv_id", "left").withColumn("stretch", F.struct(stretch))
-    sizes = turns.groupBy("conv_id", "stretch").agg(F.ceil(F.count("*") / len(SIDES) / turns_per_row).alias("lanes"))
-    lane = F.when(lanes > 2, F.struct(number, F.floor(F.col("turn.rank") / _RANKS * lanes)))
-    return turns.join(sizes, ["conv_id", "stretch"]).withColumn("part", F.struct("stretch", lane))
+    number, shares, keys = F.col("turn.number"), F.col("shares"), ["conv_id", "stretch"]
+    turns = turns.withColumn("stretch", F.struct(F.floor(number / turns_per_row)))
+    sizes = turns.groupBy(*keys).agg(F.ceil(F.count("*") / len(SIDES) / turns_per_row).alias("shares"))
+    share = F.when(shares.isNotNull(), F.struct(number, F.floor(F.col("turn.rank") / _RANKS * shares)))
+    crowded = materialize(sizes.where(shares > 2))
+    return _looked_up(turns, crowded, keys, "left").withColumn("part", F.struct("stretch", share))
 
 
 def _chained(pairs: DataFrame) -> DataFrame:
@@ -127,4 +140,5 @@ def _chained(pairs: DataFrame) -> DataFrame:
         F.bool_or(differs).over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("has_forked"),
     )
     shared = F.when(F.col("has_forked"), 0).otherwise(F.col("shared"))
-    return pairs.join(parts, ["conv_id", "part"]).withColumns({"part": F.col("number"), "shared": shared})
+    numbered = pairs.join(parts, ["conv_id", "part"])
+    return numbered.select("conv_id", F.col("number").alias("part"), *SIDES, shared.alias("shared"))
