@@ -1,6 +1,6 @@
 """Rules against their plain definitions, and bootstrapping on planted patterns.
 
-Every address, number and credential here is made up for the tests.
+Every name, address, number and credential here is made up for the tests.
 """
 
 import re
@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.texts import ODD_TEXTS, documents, in_any_order, keeps_clashing_columns, prose, with_clashing_columns
 from tickloom.llm.phrase_counts import count_phrases
-from tickloom.llm.pii import find_personal_data, redact_personal_data
+from tickloom.llm.pii import Bootstrap, find_personal_data, redact_personal_data
 from tickloom.llm.pii_rules import mentions, rule_spans
 
 
@@ -92,6 +92,25 @@ def test_given_seeds_teach_the_shape_of_their_kind(spark):
     ]
 
 
+def test_known_names_lead_to_unseen_ones_and_other_capitalized_words_stay(spark):
+    known = [f"{first} {last}" for first in ("Ada", "Bo", "Cy", "Di") for last in ("Quill", "Rook", "Sedge")]
+    unseen = ["Émile O'Tarn", "Ивана Брод-Лес"]
+    texts = [f"Patient {name}'s {prose(name, 5)} in Upper Fernmoor" for name in known + unseen]
+    seeds = spark.createDataFrame([(name, "name") for name in known], "value string, kind string")
+    found = found_values(spark, texts, seeds=seeds, bootstrap=Bootstrap(names=True))
+    expected = dict.fromkeys(known, ("name", "seed")) | dict.fromkeys(unseen, ("name", "patient _"))
+    assert {value: (span.kind, span.found_by) for value, span in found.items()} == expected
+
+
+def test_names_are_candidates_only_on_request_and_take_linear_time():
+    assert mentions("Dear Ada Quill") == []
+    assert [found["value"] for found in mentions("Dear Ada Quill", names=True)] == ["Ada Quill", "Dear Ada Quill"]
+    started = time.process_time()
+    for text in (*ODD_TEXTS, *(unit * 50_000 + "1" for unit in ("A", "Aa ", "A-", "A'", "Aa1 "))):
+        mentions(text, names=True)
+    assert time.process_time() - started < 10
+
+
 def test_spans_count_code_points_and_every_odd_row_stays(spark):
     late = f"{prose(0, 50_000)} 10.0.0.1"
     rows = [*enumerate(ODD_TEXTS), *[(None, "𝒳 1.2.3.4@x.org")] * 2, (0, late)]

@@ -45,11 +45,15 @@ class Bootstrap:
 
     Its words must also stand by a possible identifier in ``min_selectivity`` of their occurrences in the whole corpus,
     which rules out words like "the" that stand by everything.
+
+    A possible identifier has a digit or an ``@``. With ``names``, two or three capitalized words are one too, so that
+    people's names among the seeds can lead to others.
     """
 
     min_values: int = 3
     min_confidence: float = 0.7
     min_selectivity: float = 0.2
+    names: bool = False
 
 
 def find_personal_data(
@@ -106,7 +110,7 @@ def propagate_trust(links: DataFrame, known: DataFrame, min_confidence: float) -
 
 
 def _with_spans(rows: DataFrame, documents: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap) -> DataFrame:
-    found = F.inline(F.arrow_udf(_mentions, _MENTIONS)("text"))
+    found = F.inline(_mentions(F.col("text"), bootstrap.names))
     mentions = materialize(documents.select(document_key().alias("document"), found))
     links = materialize(_links(mentions, documents, bootstrap))
     known = propagate_trust(links, materialize(_seeds(mentions, seeds)), bootstrap.min_confidence)
@@ -150,8 +154,11 @@ def _links(mentions: DataFrame, documents: DataFrame, bootstrap: Bootstrap) -> D
     return find_lanes(links, ["pattern"]).join(links, usable, "value").select("pattern", "value", "n_values")
 
 
-def _mentions(texts: pa.Array) -> pa.Array:
-    return pa.array([pii_rules.mentions(text.as_py()) for text in texts], _ARROW_MENTIONS)
+def _mentions(text: Column, names: bool) -> Column:
+    def of_batch(texts: pa.Array) -> pa.Array:
+        return pa.array([pii_rules.mentions(one.as_py(), names) for one in texts], _ARROW_MENTIONS)
+
+    return F.arrow_udf(of_batch, _MENTIONS)(text)
 
 
 def _redact(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 RULE_KINDS = ("email", "ip", "card", "phone", "secret")
 CONTEXT_WORDS = 3
 MIN_CANDIDATE_LENGTH = 6
+NAME_WORDS = (2, 3)
 # A wrong seed teaches wrong patterns, so a quoted value counts as a secret only if it looks random.
 MIN_SECRET_BITS_PER_CHARACTER = 3.5
 
@@ -31,6 +32,9 @@ _CANDIDATE = re.compile(
     r"(?<![\w@.+/-])(?=\(?[\w.+/-]*?[0-9@])(?:\+|\((?=[0-9]+\)))?[\w@]+"
     r"(?:[.+/-][\w@]+|(?<=[0-9])[ ()]{1,2}[0-9]++(?![\w@]))*"
 )
+_CAPITAL = f"[{''.join(filter(str.isupper, map(chr, range(0x2000))))}]"
+_NAME_WORD = rf"{_CAPITAL}(?:[^\W\d_]|['’-](?={_CAPITAL}))++(?![\w@])"
+_NAME_RUN = re.compile(rf"(?<!\w)(?<!\w['’-]){_NAME_WORD}(?: {_NAME_WORD})++")
 _DIGIT_OR_AT = re.compile(r"[0-9@]")
 _ANY_SIGN = re.compile(r"[0-9@=:]")
 _CONTEXT_WORD = re.compile(rb"[a-z0-9\x80-\xff]+")
@@ -51,14 +55,16 @@ def rule_spans(text: str) -> list[Span]:
     ]
 
 
-def mentions(text: str | None) -> list[dict]:
-    """The seeds of a text and the other strings that could be identifiers, whose ``kind`` is null."""
-    if not text or not _ANY_SIGN.search(text):
+def mentions(text: str | None, names: bool = False) -> list[dict]:
+    """The seeds of a text and the other strings that could be identifiers, or ``names``, whose ``kind`` is null."""
+    if not text or not (names or _ANY_SIGN.search(text)):
         return []
     spans = rule_spans(text)
     rest = replace_spans(text, spans, lambda start, end, _: "\n" * (end - start))
     if _DIGIT_OR_AT.search(rest):
         spans += [(*match.span(), None) for match in _CANDIDATE.finditer(rest) if _is_candidate(match[0])]
+    if names:
+        spans += _possible_names(rest)
     return [
         {"start": start, "end": end, "kind": kind, "value": text[start:end], "patterns": _patterns(text, start, end)}
         for start, end, kind in spans
@@ -90,6 +96,15 @@ def _emails(text: str) -> Iterator[Span]:
         floor = domain.end() if start < domain.start() else domain.start()
 
 
+def _possible_names(text: str) -> Iterator[Span]:
+    """The last words of each run of capitalized words, since the first may be a title or just open the sentence."""
+    for run in _NAME_RUN.finditer(text):
+        words = run[0].split(" ")
+        for count in NAME_WORDS:
+            if count <= len(words):
+                yield run.end() - len(" ".join(words[-count:])), run.end(), None
+
+
 def _checked(pattern: re.Pattern, text: str, kind: str, is_valid: Callable[[str], bool]) -> Iterator[Span]:
     return ((*match.span(), kind) for match in pattern.finditer(text) if is_valid(match[0]))
 
@@ -116,12 +131,12 @@ def _is_candidate(value: str) -> bool:
 
 
 def _patterns(text: str, start: int, end: int) -> list[str]:
-    """The words before and after a mention, and its shape. Plain numbers have none: theirs fits anything counted."""
+    """The words before and after a mention, and its shape. Plain numbers and names have none: theirs fit too much."""
     before = _context_words(text[max(start - _CONTEXT_CHARS, 0) : start])[-CONTEXT_WORDS:]
     after = _context_words(text[end : end + _CONTEXT_CHARS])[:CONTEXT_WORDS]
     patterns = [" ".join([*before[place:], SLOT]) for place in range(len(before))]
     patterns += [" ".join([SLOT, *after[:count]]) for count in range(2, len(after) + 1)]
-    if _LETTER.search(text, start, end):
+    if _LETTER.search(text, start, end) and _DIGIT_OR_AT.search(text, start, end):
         patterns.append(SHAPE + _ALPHANUMERIC_RUN.sub(_run_shape, text[start:end]))
     return patterns
 
