@@ -3,6 +3,7 @@
 Every job also runs in a session made elsewhere: results depend neither on its time zone nor on ANSI mode.
 """
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -63,6 +64,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """Number of bytes of input that the session gives one task."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get("spark.sql.files.maxPartitionBytes").lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def uneven_task_count(spark: SparkSession) -> int:
     """Number of tasks for a few large groups. Having more tasks than cores makes up for groups that share one."""
     return max(shuffle_partitions(spark), TASKS_PER_CORE * core_count(spark))

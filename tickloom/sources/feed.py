@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom import files
+from tickloom.sources.mounted import is_mounted_folder, read_folder
 from tickloom.sources.tables import FEED_LINES, file_stream
 from tickloom.workspace import materialize
 
@@ -35,25 +36,20 @@ def read_feed(
     Files and subfolders whose names start with ``_`` or ``.`` are passed over, so that a draft can be hidden.
 
     Text files of any size are split among tasks. Without ``numbered`` their ``line_no`` is null, and
-    :func:`naming_lines` finds the number of a line that stops a job. Numbering takes a working copy in batch, and a
+    :func:`naming_lines` finds the number of a line that stops a job. Numbering takes a second pass in batch, and a
     stream has to read each file whole for it. A text stream takes about ``batch_bytes`` at a time, in order of arrival.
+
+    In batch, a mounted folder is listed in tasks, so it may hold any number of files.
     """
     if layout == RECORDED:
         return FEED_LINES.load(spark, folder, streaming)
     if layout != TEXT:
         raise ValueError(f"unknown feed layout {layout!r}; choose from {', '.join(LAYOUTS)}")
-    reader = file_stream(spark, batch_bytes) if streaming else spark.read
-    texts = reader.text(folder, wholetext=numbered and streaming, recursiveFileLookup=True)
-    origin = [_name_within(files.absolute_path(spark, folder)).alias("file_name"), arrival_time().alias("arrived_at")]
-    if not numbered:
-        lines = texts.select(*origin, F.lit(None).cast("int").alias("line_no"), "value")
-    elif streaming:
-        pieces = F.split(F.regexp_replace("value", rf"(?:{_LINE_BREAK})\z", ""), _LINE_BREAK)
-        lines = texts.where(F.col("value") != "").select(*origin, F.posexplode(pieces).alias("position", "value"))
-        lines = lines.withColumn("line_no", F.col("position") + 1)
+    if not streaming and is_mounted_folder(spark, folder):
+        lines = read_folder(spark, folder, numbered)
     else:
-        lines = _numbered_across_splits(texts, *origin)
-    return lines.select("file_name", "line_no", "arrived_at", F.col("value").alias("line_text"))
+        lines = _listed_by_spark(spark, folder, streaming, numbered, batch_bytes)
+    return lines.select("file_name", "line_no", arrival_time().alias("arrived_at"), F.col("value").alias("line_text"))
 
 
 def arrival_time() -> Column:
@@ -77,6 +73,23 @@ def naming_lines(spark: SparkSession, folder: str) -> Iterator[None]:
         raise kind(str(error).replace(found[0], f"file_name={name}, line_no={number}")) from error
 
 
+def _listed_by_spark(
+    spark: SparkSession, folder: str, streaming: bool, numbered: bool, batch_bytes: int | None
+) -> DataFrame:
+    """The lines from Spark's text reader, which reaches every file system but keeps all file names in memory."""
+    reader = file_stream(spark, batch_bytes) if streaming else spark.read
+    texts = reader.text(folder, wholetext=numbered and streaming, recursiveFileLookup=True)
+    name = _name_within(files.absolute_path(spark, folder))
+    origin = [name.alias("file_name"), F.struct("_metadata.file_modification_time").alias("_metadata")]
+    if not numbered:
+        return texts.select(*origin, F.lit(None).cast("int").alias("line_no"), "value")
+    if not streaming:
+        return _numbered_across_splits(texts, *origin)
+    pieces = F.split(F.regexp_replace("value", rf"(?:{_LINE_BREAK})\z", ""), _LINE_BREAK)
+    lines = texts.where(F.col("value") != "").select(*origin, F.posexplode(pieces).alias("position", "value"))
+    return lines.withColumn("line_no", F.col("position") + 1)
+
+
 def _numbered_across_splits(texts: DataFrame, *more: Column) -> DataFrame:
     """Add ``line_no``. A task reads a split in order, so ids that it gives its lines are consecutive within it."""
     split = ["file_path", "file_block_start"]
