@@ -2,12 +2,13 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.building import at, drop_file, ms
 from tests.comparing import assert_rows
-from tickloom.session import core_count
+from tickloom.session import core_count, scoped_settings
 from tickloom.sources.feed import read_feed
 
 
@@ -36,3 +37,57 @@ def test_arrival_times_need_no_list_of_all_files_in_memory(spark, feed, many_nam
     arrivals = read_feed(spark, str(feed)).select("file_name", F.unix_millis("arrived_at"))
     assert_rows(arrivals, [(name, ms(0) + number) for number, name in enumerate(many_names)])
     assert files_indexed(spark) - before < len(many_names) / 4
+
+
+@pytest.mark.parametrize("numbered", [True, False])
+def test_lines_need_no_list_of_all_files_in_memory(spark, feed, many_names, numbered):
+    for name in many_names:
+        drop_file(feed, name, at(), f"{name} 1", f"{name} 2")
+    before = files_indexed(spark)
+    expected = [(name, number if numbered else None, f"{name} {number}") for name in many_names for number in (1, 2)]
+    assert_rows(read_feed(spark, str(feed), numbered=numbered).drop("arrived_at"), expected)
+    assert files_indexed(spark) - before < len(many_names) / 4
+
+
+def assert_read_as_by_spark(spark, feed, file_count):
+    """Compare a folder with itself as seen through a file system that only Spark's reader can open."""
+
+    def lines(folder):
+        rows = read_feed(spark, folder).withColumn("line_text", F.hex("line_text"))
+        return rows.orderBy("file_name", "line_no").collect()
+
+    store = f"store{abs(hash(feed))}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{store}.link./in", feed.parent.as_uri())
+    expected = lines(f"viewfs://{store}/in/feed")
+    assert len({row.file_name for row in expected}) == file_count
+    assert lines(str(feed)) == expected
+
+
+@pytest.mark.parametrize("split_bytes", ["4", "7b", "1m"])
+def test_odd_files_give_the_same_lines_wherever_they_are_split(spark, feed, split_bytes):
+    # The broken UTF-8 is made up for the test.
+    contents = [b"a\r\nbb\rccc\n\n\r\r\n" * 5, b"\xef\xbb\xbfmarked\n\xef\xbb\xbfkept", b"\n", b"\xff\xc3\n\x00"]
+    contents += ["one\u2028\x0b\x0c\x85line".encode(), b"\xef\xbb\xbf", b""]
+    for number, content in enumerate(contents):
+        (feed / f"{number}.json").write_bytes(content)
+    for name in (".draft", "_draft", "_held/1.json", "c/.held/1.json", "c/1.json._COPYING_", "_day=1/a/b/seen.json"):
+        drop_file(feed, name, at(), "[]")
+    (feed / "linked").symlink_to(feed / "_day=1")
+    (feed / "dangling").symlink_to(feed / "nothing")
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert_read_as_by_spark(spark, feed, file_count=7)
+
+
+def test_compressed_files_are_unpacked(spark, feed):
+    codecs = ["gzip", "bzip2", "deflate", "lz4", "snappy", "none"]
+    width = F.when(F.col("id") == 50, 300_000).otherwise(F.col("id")).cast("int")
+    lines = spark.range(100, numPartitions=1).select(F.repeat(F.col("id").cast("string"), width))
+    for codec in codecs:
+        lines.write.text(str(feed / codec), compression=codec)
+        lines.limit(0).write.text(str(feed / f"empty-{codec}"), compression=codec)
+    suffixes = {"gzip": "gzip", "GZ": "gzip", "zst": "zstd", "Zstd": "zstd", "ZST": "zstd"}
+    for suffix, codec in suffixes.items():
+        (feed / f"twice.{suffix}").write_bytes(pa.compress(b"one\ntwo\n", codec, asbytes=True) * 2)
+    (feed / "empty.gz").touch()
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        assert_read_as_by_spark(spark, feed, file_count=len(codecs) + len(suffixes))
