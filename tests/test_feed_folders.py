@@ -1,15 +1,20 @@
 """Feed folders are listed and read in tasks, with the results of Spark's own text reader."""
 
 import os
+import time
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.building import at, drop_file, ms
+from tests.building import at, drop_file, ms, quote
 from tests.comparing import assert_rows
+from tests.test_feed_reports import volumes_reported
 from tickloom.session import core_count, scoped_settings
 from tickloom.sources.feed import read_feed
+from tickloom.streaming.reports import watch_feed
+from tickloom.streaming.run import Mode, Run, untimely_input
 
 
 @pytest.fixture
@@ -91,3 +96,47 @@ def test_compressed_files_are_unpacked(spark, feed):
     (feed / "empty.gz").touch()
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
         assert_read_as_by_spark(spark, feed, file_count=len(codecs) + len(suffixes))
+
+
+def watch_volume(spark, feed, mode, **settings):
+    run = Run(mode, poll_seconds=1, wait_seconds=0, state_partitions=1, **settings)
+    return watch_feed(spark, "highest_volume", str(feed), str(feed.parent / "output"), run)
+
+
+def test_a_stream_needs_no_list_of_all_files_in_memory(spark, feed, many_names):
+    for name in many_names:
+        drop_file(feed, name, at(1), [quote("A", volume=1)])
+    before = files_indexed(spark)
+    watch_volume(spark, feed, Mode.FINISH).wait()
+    assert volumes_reported(feed.parent / "output") == {ms(5): len(many_names), ms(10): len(many_names)}
+    assert files_indexed(spark) - before < len(many_names) / 4
+
+
+@pytest.mark.parametrize("catches_up_first", [True, False])
+def test_each_file_counts_once_across_modes(spark, feed, catches_up_first):
+    output = feed.parent / "output"
+    drop_file(feed, "1.json", at(1), [quote("A", volume=1)])
+    if catches_up_first:
+        watch_volume(spark, feed, Mode.CATCH_UP).wait()
+    query, deadline = watch_volume(spark, feed, Mode.LIVE).query, time.time() + 180
+    try:
+        drop_file(feed, "new/2.json", at(6), [quote("A", volume=10)])
+        while query.isActive and time.time() < deadline and not (output / f"window_end_ms={ms(5)}").exists():
+            time.sleep(0.2)
+    finally:
+        query.stop()
+    assert volumes_reported(output) == {ms(5): 1}
+    watch_volume(spark, feed, Mode.FINISH).wait()
+    assert volumes_reported(output) == {ms(5): 1, ms(10): 11, ms(15): 10}
+    assert untimely_input(spark, str(output)).read().isEmpty()
+
+
+def test_a_stopped_job_goes_on_once_its_broken_files_are_mended_or_withdrawn(spark, feed):
+    for name in ("mended.json", "withdrawn.json"):
+        drop_file(feed, name, at(1), "a made-up error page")
+    with pytest.raises(StreamingQueryException, match="line_no=1"):
+        watch_volume(spark, feed, Mode.FINISH).wait()
+    drop_file(feed, "mended.json", at(1), [quote("A", volume=1)], [quote("A", volume=10)])
+    (feed / "withdrawn.json").unlink()
+    watch_volume(spark, feed, Mode.FINISH).wait()
+    assert volumes_reported(feed.parent / "output") == {ms(5): 11, ms(10): 11}

@@ -65,6 +65,11 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def set_modified(spark: SparkSession, path: str, time_ms: int) -> None:
+    system, location = _locate(spark, path)
+    system.setTimes(location, time_ms, -1)
+
+
 def claim(spark: SparkSession, path: str) -> None:
     """Note that this process is about to create ``path``, which must not exist."""
     if exists(spark, path):

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom import files
+from tickloom.sources.file_log import log_new_files, stream_lines
 from tickloom.sources.mounted import is_mounted_folder, read_folder
 from tickloom.sources.tables import FEED_LINES, file_stream
 from tickloom.workspace import materialize
@@ -28,6 +29,7 @@ def read_feed(
     streaming: bool = False,
     numbered: bool = True,
     batch_bytes: int | None = None,
+    file_log: str | None = None,
 ) -> DataFrame:
     """The lines of a feed folder and its subfolders: ``file_name, line_no, arrived_at, line_text``.
 
@@ -39,13 +41,19 @@ def read_feed(
     :func:`naming_lines` finds the number of a line that stops a job. Numbering takes a second pass in batch, and a
     stream has to read each file whole for it. A text stream takes about ``batch_bytes`` at a time, in order of arrival.
 
-    In batch, a mounted folder is listed in tasks, so it may hold any number of files.
+    In batch, a mounted folder is listed in tasks, so it may hold any number of files. The same goes for an unnumbered
+    text stream that is given a folder ``file_log``. It sees later files once :func:`log_new_files` has added them.
     """
     if layout == RECORDED:
         return FEED_LINES.load(spark, folder, streaming)
     if layout != TEXT:
         raise ValueError(f"unknown feed layout {layout!r}; choose from {', '.join(LAYOUTS)}")
-    if not streaming and is_mounted_folder(spark, folder):
+    if file_log:
+        if numbered or not streaming:
+            raise ValueError("only an unnumbered stream keeps a file log")
+        log_new_files(spark, folder, file_log, batch_bytes)
+        lines = stream_lines(spark, file_log, batch_bytes)
+    elif not streaming and is_mounted_folder(spark, folder):
         lines = read_folder(spark, folder, numbered)
     else:
         lines = _listed_by_spark(spark, folder, streaming, numbered, batch_bytes)

@@ -8,7 +8,7 @@ import logging
 import os
 import re
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -43,7 +43,10 @@ def read_folder(spark: SparkSession, folder: str, numbered: bool) -> DataFrame:
     listing = store(describe(file_names(spark, folder, new_folder(spark, "file_names")), folder), "listing")
     (total_bytes,) = listing.agg(F.sum(work_bytes(split_bytes(spark)))).first()
     tasks = max(core_count(spark), (total_bytes or 0) // split_bytes(spark))
-    return read_lines(listing, folder, tasks, numbered)
+    root, splits = files.absolute_path(spark, folder), into_splits(listing, split_bytes(spark))
+    if numbered:
+        splits = _with_lines_before(splits, root)
+    return read_lines(splits.repartition(tasks).withColumn("root", F.lit(root)))
 
 
 def file_names(spark: SparkSession, folder: str, scratch: str) -> DataFrame:
@@ -79,20 +82,32 @@ def describe(names: DataFrame, folder: str) -> DataFrame:
     return _expand(names.repartition(task_count(names.sparkSession)), status, _LISTING)
 
 
-def read_lines(listing: DataFrame, folder: str, tasks: int, numbered: bool) -> DataFrame:
-    """``file_name, line_no, value`` and ``_metadata.file_modification_time`` of each line of the listed files.
+def into_splits(listing: DataFrame, step: int) -> DataFrame:
+    """Cut uncompressed files into ranges of ``size`` bytes from ``start`` to ``end``, which is null for the last."""
+    is_compressed = F.regexp_extract(F.lower("file_name"), r"\.\w+\z", 0).isin(*COMPRESSED_SUFFIXES)
+    last_byte = F.when(is_compressed, 0).otherwise(F.greatest(F.col("size") - 1, F.lit(0)))
+    starts = listing.withColumn("start", F.explode(F.sequence(F.lit(0), last_byte, F.lit(step))))
+    end = F.when(F.col("start") + step <= last_byte, F.col("start") + step)
+    return starts.withColumns({"end": end, "size": F.coalesce(end, "size") - F.col("start")})
+
+
+def read_lines(splits: DataFrame) -> DataFrame:
+    """``file_name, line_no, value`` and ``_metadata.file_modification_time`` of each line of some splits.
 
-    Large files are split among the ``tasks`` unless they are compressed. Without ``numbered``, ``line_no`` is null.
+    The column ``root`` names a split's folder. ``line_no`` is null unless the splits tell the lines ``before`` them.
+    A stream passes over a file that has been withdrawn, or it could never get beyond one that stopped it.
     """
-    root = files.absolute_path(listing.sparkSession, folder)
+    guard = _unless_withdrawn if splits.isStreaming else nullcontext
 
-    def lines(name: str, modified_ms: int, start: int, end: int | None, before: int | None = None) -> Iterator[tuple]:
-        for number, line in enumerate(lines_between(f"{root}/{name}", start, end), (before or 0) + 1):
-            yield line, name, number if numbered else None, modified_ms
+    def lines(root: str, name: str, time_ms: int, start: int, end: int | None, before: int | None) -> Iterator[tuple]:
+        with guard(root):
+            for number, line in enumerate(lines_between(f"{root}/{name}", start, end), 1):
+                yield line, name, None if before is None else before + number, time_ms
 
-    splits = _with_lines_before(_splits(listing), root) if numbered else _splits(listing)
+    before = F.col("before") if "before" in splits.columns else F.lit(None).cast("long")
+    tasks = splits.select("root", "file_name", "modified_ms", "start", "end", before.alias("before"))
     metadata = F.struct(F.timestamp_millis("modified_ms").alias("file_modification_time"))
-    return _expand(splits.repartition(tasks), lines, _LINES).select(
+    return _expand(tasks, lines, _LINES).select(
         "file_name", "line_no", F.col("value").cast("string"), metadata.alias("_metadata")
     )
 
@@ -107,18 +122,8 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions(spark), core_count(spark))
 
 
-def _splits(listing: DataFrame) -> DataFrame:
-    """Cut files into byte ranges from ``start`` to ``end``, which is null for a file's last range."""
-    step = split_bytes(listing.sparkSession)
-    is_compressed = F.regexp_extract(F.lower("file_name"), r"\.\w+\z", 0).isin(*COMPRESSED_SUFFIXES)
-    last_byte = F.when(is_compressed, 0).otherwise(F.greatest(F.col("size") - 1, F.lit(0)))
-    starts = listing.withColumn("start", F.explode(F.sequence(F.lit(0), last_byte, F.lit(step))))
-    end = F.col("start") + step
-    return starts.select("file_name", "modified_ms", "start", F.when(end <= last_byte, end).alias("end"))
-
-
 def _with_lines_before(splits: DataFrame, root: str) -> DataFrame:
-    """Add the number of lines in the earlier splits of the same file, or null if it has none."""
+    """Add the number of lines in the earlier splits of the same file."""
 
     def count(name: str, start: int, end: int) -> Iterator[tuple]:
         yield name, end, sum(1 for _ in lines_between(f"{root}/{name}", start, end))
@@ -127,7 +132,7 @@ def _with_lines_before(splits: DataFrame, root: str) -> DataFrame:
     counts = _expand(followed.repartition(task_count(splits.sparkSession)), count, _COUNTS)
     so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("end"))
     shifts = counts.select("file_name", F.col("end").alias("start"), so_far.alias("before"))
-    return splits.join(shifts, ["file_name", "start"], "left").select(*splits.columns, "before")
+    return splits.join(shifts, ["file_name", "start"], "left").fillna({"before": 0})
 
 
 @contextmanager

@@ -12,7 +12,8 @@ from tickloom.functions.clock import TEN_MINUTES, Windows
 from tickloom.operators.quotes import FAIL
 from tickloom.sinks.increment_log import IncrementLog
 from tickloom.sources.feed import TEXT, naming_lines, read_feed
-from tickloom.streaming.run import LIVE, Clock, Run, StreamJob, job_folder, run_windows
+from tickloom.sources.file_log import can_log, log_new_files
+from tickloom.streaming.run import LIVE, Clock, Mode, Run, StreamJob, job_folder, run_windows
 
 
 def watch_feed(
@@ -35,9 +36,15 @@ def watch_feed(
 
     A report is named by its window's end, so one that is written again after a failure replaces itself. The job
     also keeps what it reported as typed rows, which its ``read()`` gives.
+
+    A job whose first run catches up on or finishes a mounted folder of text files keeps their names in a table, so
+    there may be any number of them. If it is restarted live, each poll reads the files that the one before has found.
     """
     chosen = find_analysis(analysis, signed_single_loss)
-    feed = read_feed(spark, input_folder, layout, streaming=True, numbered=False, batch_bytes=run.batch_bytes)
+    file_log = _file_log(spark, input_folder, output_folder, run) if layout == TEXT else None
+    feed = read_feed(
+        spark, input_folder, layout, streaming=True, numbered=False, batch_bytes=run.batch_bytes, file_log=file_log
+    )
     if from_launch:
         feed = feed.where(F.col("arrived_at") >= F.timestamp_seconds(F.lit(_launch_seconds(spark, output_folder))))
     clock = Clock.of_windows(run, feed, "arrived_at", windows)
@@ -47,6 +54,8 @@ def watch_feed(
         if not closed.isEmpty():
             results.append(increment, chosen.conclude(closed))
             chosen.write_reports(closed, output_folder)
+        if file_log and run.mode == Mode.LIVE:
+            log_new_files(closed.sparkSession, input_folder, file_log, run.batch_bytes)
 
     measures = chosen.measure(clock.timed(), windows, on_error)
     results.declare(chosen.conclude(measures).schema)
@@ -54,6 +63,15 @@ def watch_feed(
     return StreamJob(query, results.read, partial(naming_lines, spark, input_folder))
 
 
+def _file_log(spark: SparkSession, input_folder: str, output_folder: str, run: Run) -> str | None:
+    """Where the job logs its input files, if it does. A checkpoint fits only the kind of source that it began with."""
+    log = job_folder(output_folder, "files")
+    if files.exists(spark, log):
+        return log
+    is_new = not files.exists(spark, job_folder(output_folder, "checkpoint"))
+    return log if is_new and run.mode != Mode.LIVE and can_log(spark, input_folder, log) else None
+
+
 def _launch_seconds(spark: SparkSession, output_folder: str) -> int:
     record = job_folder(output_folder, "launch")
     if not files.exists(spark, record):
