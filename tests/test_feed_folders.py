@@ -6,6 +6,7 @@ import time
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tests.building import at, drop_file, ms, quote
@@ -98,6 +99,46 @@ def test_compressed_files_are_unpacked(spark, feed):
         assert_read_as_by_spark(spark, feed, file_count=len(codecs) + len(suffixes))
 
 
+def unmounted(spark, feed):
+    """A path to the folder on a file system that only Spark's readers can open."""
+    store = f"unmounted{abs(hash(feed))}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{store}.link./in", feed.parent.as_uri())
+    return f"viewfs://{store}/in/feed"
+
+
+@pytest.mark.parametrize("numbered", [True, False])
+def test_an_unmounted_folder_is_listed_a_few_files_at_a_time(spark, feed, monkeypatch, numbered):
+    names = ["top.json", "[a]*.json", "{b}/1.json", "c 1/é+%.json", "_day=1/1.json", "deep/er/1.json", "deep/er/2.json"]
+    names += [f"deep/{number}.json" for number in range(6)]
+    for minute, name in enumerate([*names, ".draft", "_held/1.json", "deep/.held/1.json", "deep/1.json._COPYING_"]):
+        drop_file(feed, name, at(minute), *(f"{name} {number}" for number in (1, 2, 3)))
+    listed, read_text = [], DataFrameReader.text
+
+    def counting(*arguments, **options):
+        texts = read_text(*arguments, **options)
+        listed.append(len(texts.inputFiles()))
+        return texts
+
+    monkeypatch.setattr(DataFrameReader, "text", counting)
+    with scoped_settings(spark, {"spark.tickloom.listedFiles": 5, "spark.sql.files.maxPartitionBytes": 25}):
+        lines = read_feed(spark, unmounted(spark, feed), numbered=numbered)
+    expected = [
+        (name, number if numbered else None, ms(minute), f"{name} {number}")
+        for minute, name in enumerate(names)
+        for number in (1, 2, 3)
+    ]
+    assert_rows(lines.withColumn("arrived_at", F.unix_millis("arrived_at")), expected)
+    assert max(listed) <= 5
+    assert sum(listed) == len(names)
+
+
+def test_an_unmounted_folder_of_many_drafts_has_no_lines(spark, feed):
+    for name in ("_1.json", "_2.json", "_held/3.json"):
+        drop_file(feed, name, at(), "[]")
+    with scoped_settings(spark, {"spark.tickloom.listedFiles": 2}):
+        assert read_feed(spark, unmounted(spark, feed)).isEmpty()
+
+
 def watch_volume(spark, feed, mode, **settings):
     run = Run(mode, poll_seconds=1, wait_seconds=0, state_partitions=1, **settings)
     return watch_feed(spark, "highest_volume", str(feed), str(feed.parent / "output"), run)

@@ -1,6 +1,8 @@
 """Small file operations on any file system that Spark can reach."""
 
+import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.isDirectory(location)
+
+
+def not_a_pattern(name: str) -> str:
+    """The name with the characters escaped that Spark's readers would take for wildcards."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", name)
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from its file system's root, without scheme or host."""
     system, location = _locate(spark, path)
@@ -41,6 +53,21 @@ def size_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def file_count(spark: SparkSession, folder: str) -> int:
+    """Number of files in a folder and its subfolders, hidden ones included."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getFileCount()
+
+
+def children(spark: SparkSession, folder: str) -> Iterator[tuple[str, bool]]:
+    """Each name in a folder and whether it is a subfolder, fetched page by page where the file system can do that."""
+    system, location = _locate(spark, folder)
+    statuses = system.listStatusIterator(location)
+    while statuses.hasNext():
+        status = statuses.next()
+        yield status.getPath().getName(), status.isDirectory()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in a folder, without hidden ones. A missing folder has none."""
     system, location = _locate(spark, folder)

@@ -3,12 +3,14 @@
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.errors import PySparkException, SparkRuntimeException, StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom import files
+from tickloom.sources.crowded import is_crowded_folder, read_in_groups
 from tickloom.sources.file_log import log_new_files, stream_lines
 from tickloom.sources.mounted import is_mounted_folder, read_folder
 from tickloom.sources.tables import FEED_LINES, file_stream
@@ -18,6 +20,7 @@ TEXT = "text"
 RECORDED = "recorded"
 LAYOUTS = (TEXT, RECORDED)
 
+_LINES_SCHEMA = "file_name string, line_no int, value string, _metadata struct<file_modification_time: timestamp>"
 _LINE_BREAK = r"\r\n|\r|\n"
 _UNNUMBERED_ORIGIN = re.compile(r"file_name=(.*?), line_no=null(?=, quote_no=\d+, line_hash=(-?\d+))")
 
@@ -43,6 +46,7 @@ def read_feed(
 
     In batch, a mounted folder is listed in tasks, so it may hold any number of files. The same goes for an unnumbered
     text stream that is given a folder ``file_log``. It sees later files once :func:`log_new_files` has added them.
+    Any other folder with very many files is read in batch a group of files at a time, and its lines are stored.
     """
     if layout == RECORDED:
         return FEED_LINES.load(spark, folder, streaming)
@@ -56,7 +60,9 @@ def read_feed(
     elif not streaming and is_mounted_folder(spark, folder):
         lines = read_folder(spark, folder, numbered)
     else:
-        lines = _listed_by_spark(spark, folder, streaming, numbered, batch_bytes)
+        read = partial(_listed_by_spark, spark, folder, streaming, numbered, batch_bytes)
+        in_groups = not streaming and is_crowded_folder(spark, folder)
+        lines = read_in_groups(spark, folder, read, _LINES_SCHEMA) if in_groups else read(folder)
     return lines.select("file_name", "line_no", arrival_time().alias("arrived_at"), F.col("value").alias("line_text"))
 
 
@@ -74,19 +80,18 @@ def naming_lines(spark: SparkSession, folder: str) -> Iterator[None]:
         if not (found := _UNNUMBERED_ORIGIN.search(str(error))):
             raise
         name, line_hash = found.groups()
-        not_a_pattern = re.sub(r"[][{}*?\\]", r"\\\g<0>", name)
-        lines = _numbered_across_splits(spark.read.text(f"{folder}/{not_a_pattern}"))
+        lines = _numbered_across_splits(spark.read.text(f"{folder}/{files.not_a_pattern(name)}"))
         (number,) = lines.where(F.xxhash64("value") == int(line_hash)).agg(F.min("line_no")).first()
         kind = StreamingQueryException if isinstance(error, StreamingQueryException) else SparkRuntimeException
         raise kind(str(error).replace(found[0], f"file_name={name}, line_no={number}")) from error
 
 
 def _listed_by_spark(
-    spark: SparkSession, folder: str, streaming: bool, numbered: bool, batch_bytes: int | None
+    spark: SparkSession, folder: str, streaming: bool, numbered: bool, batch_bytes: int | None, paths: str | list[str]
 ) -> DataFrame:
-    """The lines from Spark's text reader, which reaches every file system but keeps all file names in memory."""
+    """The lines of ``paths`` in ``folder``. Spark's reader reaches every file system but keeps all names in memory."""
     reader = file_stream(spark, batch_bytes) if streaming else spark.read
-    texts = reader.text(folder, wholetext=numbered and streaming, recursiveFileLookup=True)
+    texts = reader.text(paths, wholetext=numbered and streaming, recursiveFileLookup=True)
     name = _name_within(files.absolute_path(spark, folder))
     origin = [name.alias("file_name"), F.struct("_metadata.file_modification_time").alias("_metadata")]
     if not numbered:

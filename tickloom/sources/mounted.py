@@ -21,11 +21,11 @@ from tickloom.sources.text_files import COMPRESSED_SUFFIXES, lines_between
 from tickloom.workspace import new_folder, store
 
 # Opening a file takes about as long as reading this much of it.
-_OPEN_BYTES = 4096
+OPEN_BYTES = 4096
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 4 * 2**20
 # The names that Spark's readers pass over.
-_HIDDEN = re.compile(r"\A\.|\A_[^=]*\Z|\._COPYING_\Z")
+HIDDEN = re.compile(r"\A\.|\A_[^=]*\Z|\._COPYING_\Z")
 
 _ENTRIES = pa.schema({"file_name": pa.string(), "is_folder": pa.bool_()})
 _LISTING = pa.schema({"file_name": pa.string(), "size": pa.int64(), "modified_ms": pa.int64()})
@@ -56,7 +56,7 @@ def file_names(spark: SparkSession, folder: str, scratch: str) -> DataFrame:
     def entries(parent: str) -> Iterator[tuple]:
         with os.scandir(os.path.join(root, parent)) as children:
             for child in children:
-                if not _HIDDEN.search(child.name):
+                if not HIDDEN.search(child.name):
                     yield os.path.join(parent, child.name), child.is_dir()
 
     reader, levels = spark.read.schema(from_arrow_schema(_ENTRIES)), []
@@ -114,7 +114,7 @@ def read_lines(splits: DataFrame) -> DataFrame:
 
 def work_bytes(share_bytes: int) -> Column:
     """What a listed file weighs when work is divided into shares. Opening it never counts for more than one share."""
-    return F.col("size") + min(_OPEN_BYTES, share_bytes)
+    return F.col("size") + min(OPEN_BYTES, share_bytes)
 
 
 def task_count(spark: SparkSession) -> int:
