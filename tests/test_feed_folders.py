@@ -1,5 +1,6 @@
 """Feed folders are listed and read in tasks, with the results of Spark's own text reader."""
 
+import gc
 import os
 import time
 
@@ -132,6 +133,41 @@ def test_an_unmounted_folder_is_listed_a_few_files_at_a_time(spark, feed, monkey
     assert sum(listed) == len(names)
 
 
+@pytest.fixture
+def no_automatic_collection():
+    """Leave reference cycles alone, as Python does for a long time with those that have outlived a few collections."""
+    gc.disable()
+    yield
+    gc.enable()
+
+
+@pytest.mark.parametrize("numbered", [True, False])
+def test_groups_of_files_leave_memory_once_they_are_read(spark, feed, monkeypatch, no_automatic_collection, numbered):
+    names = [f"c{number}/1.json" for number in range(3)]
+    for name in names:
+        drop_file(feed, name, at(), name)
+    groups, held, read_text = [], [], DataFrameReader.text
+
+    def groups_in_memory():
+        deadline = time.time() + 10
+        while (count := sum(not group.refersTo(None) for group in groups)) and time.time() < deadline:
+            time.sleep(0.3)
+            spark._jvm.System.gc()
+        return count
+
+    def tracking(*arguments, **options):
+        held.append(groups_in_memory())
+        texts = read_text(*arguments, **options)
+        groups.append(spark._jvm.java.lang.ref.WeakReference(texts._jdf))
+        return texts
+
+    monkeypatch.setattr(DataFrameReader, "text", tracking)
+    with scoped_settings(spark, {"spark.tickloom.listedFiles": 1}):
+        lines = read_feed(spark, unmounted(spark, feed), numbered=numbered)
+    assert [*held, groups_in_memory()] == [0, 0, 0, 0]
+    assert_rows(lines.drop("arrived_at"), [(name, 1 if numbered else None, name) for name in names])
+
+
 def test_an_unmounted_folder_of_many_drafts_has_no_lines(spark, feed):
     for name in ("_1.json", "_2.json", "_held/3.json"):
         drop_file(feed, name, at(), "[]")

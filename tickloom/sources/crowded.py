@@ -4,6 +4,7 @@ The readers keep an entry for every file in one process. So they are given a gro
 and the group's rows are stored before the next one is listed.
 """
 
+import gc
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,8 @@ def read_in_groups(spark: SparkSession, folder: str, read: Callable[[list[str]],
     with scoped_settings(spark, settings):
         for paths in _groups(spark, folder, _group_size(spark)):
             read(paths).select(columns).write.parquet(stored, mode="append")
+            # The JVM keeps a group's list as long as Python has handles to its plans, and those form reference cycles.
+            gc.collect()
     return reader.parquet(stored)
 
 
